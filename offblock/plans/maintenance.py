@@ -1,0 +1,194 @@
+"""Keeping the stored fact table right and fast without rebuilding it."""
+
+import datetime
+import math
+from collections.abc import Collection
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+from offblock.functions.dates import flight_date, month_start
+from offblock.operators.joins import join_lookup
+from offblock.operators.windows import running_total
+from offblock.plans.fact import FACT, ORIGIN, fact_rows, in_months
+from offblock.plans.load import DIMENSION_TABLES
+from offblock.plans.staging import stage
+from offblock.schemas import BIGINT, struct
+from offblock.session import small_frame
+from offblock.sources.scratch import materialize
+from offblock.sources.warehouse import Warehouse
+
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+Months = Collection[datetime.date | None]
+
+
+def months_of(flights: DataFrame) -> Months:
+    """The months that these flights fall in. The calendar bounds their number."""
+    return {month for (month,) in flights.select(month_start(flight_date())).distinct().collect()}
+
+
+def refresh_months(
+    warehouse: Warehouse, months: Months, sources: dict[str, DataFrame] | None = None
+) -> None:
+    """Derive these months of the fact table anew, and leave the files of all others alone.
+
+    ``sources`` stand in for the warehouse tables of the same names.
+    """
+
+    def read(name: str) -> DataFrame:
+        return sources[name] if name in (sources or {}) else warehouse.table(name)
+
+    flights = read("flights")
+    if None not in months:
+        # Unlike the date, these are partition columns of the flights, so the scan can skip by them.
+        flights = flights.where(F.col("year").isin(list({month.year for month in months})))
+        flights = flights.where(F.col("month").isin(list({month.month for month in months})))
+    staged = stage(flights).where(in_months(month_start(), months))
+    warehouse.overwrite_partitions(FACT, fact_rows(staged, read))
+
+
+def airport_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The codes whose rows differ between two editions, in what the fact table shows of them."""
+    shown = ["iata", *ORIGIN.details]
+    tagged = old.selectExpr(*shown, "1 AS in_old", "0 AS in_new").union(
+        new.selectExpr(*shown, "0", "1")
+    )
+    return (
+        tagged.where("iata IS NOT NULL")
+        .groupBy(*shown)
+        .agg(F.sum("in_old").alias("in_old"), F.sum("in_new").alias("in_new"))
+        .groupBy("iata")
+        .agg(
+            F.sum("in_old").alias("old_rows"),
+            F.sum("in_new").alias("new_rows"),
+            F.bool_or(F.expr("in_old <> in_new")).alias("differs"),
+        )
+        .where("differs")
+        .selectExpr(
+            "iata",
+            "if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS change_kind",
+            "old_rows",
+            "new_rows",
+        )
+    )
+
+
+def refresh_airports(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
+    """Carry a new airports list into the months that use a changed code, and report per code.
+
+    The airports table is replaced last. Until then a repeated run finds the same changes, so a
+    stop on the way leaves no month with stale details.
+    """
+    changed = materialize(airport_changes(warehouse.table("airports"), edition))
+    codes = changed.select("iata")
+
+    def uses(rows: DataFrame) -> DataFrame:
+        ends = rows.withColumn("iata", F.explode(F.expr("array(origin, nullif(dest, origin))")))
+        return join_lookup(ends, codes, ["iata"], "left_semi")
+
+    def usage(name: str) -> DataFrame:
+        return uses(warehouse.read(FACT)).groupBy("iata").agg(F.count("*").alias(name))
+
+    before = materialize(usage("fact_rows_before"))
+    refresh_months(warehouse, months_of(uses(warehouse.table("flights"))), {"airports": edition})
+    warehouse.replace(DIMENSION_TABLES["airports"], edition)
+    report = changed.join(before, "iata", "left").join(usage("fact_rows_after"), "iata", "left")
+    return report.fillna(0)
+
+
+def file_statistics(warehouse: Warehouse) -> DataFrame:
+    """Each month's number of ``files``, their ``bytes``, and its ``rows``."""
+    return (
+        warehouse.table(FACT.name)
+        .groupBy("month_start", "_metadata.file_name", "_metadata.file_size")
+        .count()
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+            F.sum("count").alias("rows"),
+        )
+    )
+
+
+def recluster(
+    warehouse: Warehouse, months: Months | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite months in cluster order, in as few files as the target size needs.
+
+    By default all months are rewritten. Returns their ``file_statistics`` from before.
+    """
+    warehouse.open(FACT)
+    chosen = F.lit(True) if months is None else in_months(F.col("month_start"), months)
+    statistics = file_statistics(warehouse).where(chosen)
+    before = statistics.collect()
+    files = [math.ceil(month.bytes / target_bytes) for month in before]
+    layout = small_frame(
+        warehouse.spark,
+        [
+            (month.month_start, end - count, math.ceil(month.rows / count))
+            for month, count, end in zip(before, files, accumulate(files), strict=True)
+        ],
+        struct(_month=DateType(), _first_file=BIGINT, _rows_per_file=BIGINT),
+    )
+    # A task writes one file per month it meets. Small months can share tasks, as long as there
+    # are enough tasks to keep the files of the largest month apart.
+    tasks = max(
+        math.ceil(sum(month.bytes for month in before) / target_bytes),
+        warehouse.spark.sparkContext.defaultParallelism,
+    )
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        file = F.col("_first_file")
+        if max(files) > 1:
+            rows = _with_cluster_place(rows)
+            file += F.expr("_place div _rows_per_file")
+        return (
+            rows.join(F.broadcast(layout), F.expr("month_start <=> _month"))
+            .repartitionById(tasks, (file % tasks).cast("int"))
+            .sortWithinPartitions(*FACT.partition_by, *FACT.cluster_by)
+        )
+
+    if before:
+        warehouse.rewrite_partitions(FACT, warehouse.read(FACT).where(chosen), arrange)
+    return small_frame(warehouse.spark, before, statistics.schema)
+
+
+def recluster_report(warehouse: Warehouse, before: DataFrame) -> DataFrame:
+    """Check figures of each stored month, with its number of files now and in ``before``."""
+    after = (
+        warehouse.table(FACT.name)
+        .groupBy("month_start", "origin", "_metadata.file_name")
+        .agg(F.count("*").alias("rows"), F.sum("arrdelay_filled").alias("minutes"))
+        .groupBy("month_start")
+        .agg(
+            F.sum("rows").alias("fact_rows"),
+            F.count_distinct("origin").alias("origins"),
+            F.sum("minutes").alias("arrdelay_sum"),
+            F.count_distinct("file_name").alias("files_after"),
+        )
+    )
+    earlier = before.selectExpr("month_start AS month", "files AS files_before")
+    return after.join(earlier, F.expr("month_start <=> month"), "left").select(
+        *after.columns[:-1], "files_before", "files_after"
+    )
+
+
+def _with_cluster_place(fact: DataFrame) -> DataFrame:
+    """Add ``_place``: about where a row would stand if its month were sorted in cluster order.
+
+    Counts per origin give each origin's stretch of the month, and a hash spreads the origin's rows
+    over that stretch. So even the largest hub is cut into files of the target size.
+    """
+    cluster: Column = F.struct(*FACT.partition_by, *FACT.cluster_by).alias("_cluster")
+    stretches = (
+        fact.groupBy(cluster)
+        .agg(F.count("*").alias("_length"))
+        .withColumn("_end", running_total("_length", ["_cluster.month_start"], "_cluster"))
+    )
+    placed = join_lookup(fact.select("*", cluster), materialize(stretches), ["_cluster"], "inner")
+    within = F.pmod(F.xxhash64(*fact.columns), F.col("_length"))
+    return placed.withColumn("_place", F.col("_end") - F.col("_length") + within)
