@@ -10,16 +10,18 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.analytics.timetable import dated
 from offblock.functions.outcomes import LATE_MINUTES
 from offblock.operators.joins import join_lookup
 from offblock.schemas import BIGINT, DOUBLE, STRING, struct
+from offblock.session import small_frame
 from offblock.sources.scratch import checkpoint
 from offblock.sources.storage import Storage
 
@@ -147,41 +149,33 @@ def train(flights: DataFrame, target: Target, folder: str, shrinkage: float = 20
         .where("label IS NOT NULL")
     )
     totals = dict(cells.groupBy("label").agg(F.sum("flights")).collect())
-    pairs = ", ".join(f"'{factor}', {factor}_level" for factor in FACTORS)
-    levels = (
-        cells.selectExpr(f"stack({len(FACTORS)}, {pairs}) AS (factor, level)", "flights")
-        .groupBy("factor", "level")
-        .agg(F.sum("flights").alias("flights"))
-    )
     if len(totals) == 2:
-        intercept, levels = _fit(cells, levels, penalty=shrinkage / sum(totals.values()))
+        base_log_odds, weights = _fit(cells, penalty=shrinkage / sum(totals.values()))
     else:
         # With one outcome or none there is nothing to tell apart, only a smoothed overall rate.
-        intercept = math.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5))
-        levels = levels.withColumn("raw", F.lit(0.0))
-
-    factor = Window.partitionBy("factor")
-    average = F.sum(F.expr("raw * flights")).over(factor) / F.sum("flights").over(factor)
-    levels = checkpoint(levels.select("factor", "level", "flights", "raw", average.alias("mean")))
-    means = dict(levels.select("factor", "mean").distinct().collect())
-    levels.where("level IS NOT NULL").selectExpr(
-        "factor", "level", "flights", "raw - mean AS weight"
-    ).write.parquet(f"{folder}/weights", "overwrite")
-    record = {"target": [target.name, target.sql], "base_log_odds": intercept + sum(means.values())}
+        base_log_odds, weights = math.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5)), []
+    small_frame(spark, weights, WEIGHTS_SCHEMA).write.parquet(f"{folder}/weights", "overwrite")
+    record = {"target": [target.name, target.sql], "base_log_odds": base_log_odds}
     Storage(spark).write_record(f"{folder}/model.json", record)
     return RiskModel.load(spark, folder)
 
 
-def _fit(cells: DataFrame, levels: DataFrame, penalty: float) -> tuple[float, DataFrame]:
-    """The fitted intercept, and ``levels`` with the fitted weight of each as ``raw``."""
-    hasher = FeatureHasher(inputCols=_LEVELS, outputCol="features", numFeatures=1 << 15)
-    regression = LogisticRegression(
+def _fit(cells: DataFrame, penalty: float) -> tuple[float, list[tuple]]:
+    """The log odds of the average flight, and a row of ``WEIGHTS_SCHEMA`` for each level."""
+    terms = F.array(*(F.concat(F.lit(f"{factor}="), f"{factor}_level") for factor in FACTORS))
+    cells = cells.select(F.array_compact(terms).alias("terms"), "label", "flights")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(cells)
+    encoded = encoder.transform(cells)
+    fitted = LogisticRegression(
         weightCol="flights", regParam=penalty, standardization=False, maxIter=50, tol=1e-5
-    )
-    fitted = regression.fit(hasher.transform(cells))
-    # The hasher skips nulls, so a row with one level alone scores the intercept plus its weight.
-    alone = levels.selectExpr(
-        "*", *(f"if(factor = '{factor}', level, NULL) AS {factor}_level" for factor in FACTORS)
-    )
-    weight = vector_to_array(F.col("rawPrediction"))[1] - fitted.intercept
-    return fitted.intercept, fitted.transform(hasher.transform(alone)).withColumn("raw", weight)
+    ).fit(encoded)
+    counts, total = encoded.agg(
+        Summarizer.sum(F.col("features"), F.col("flights").cast("double")), F.sum("flights")
+    ).first()
+
+    levels = pd.DataFrame(
+        [term.split("=", 1) for term in encoder.vocabulary], columns=["factor", "level"]
+    ).assign(flights=counts.toArray().astype("int64"), weight=fitted.coefficients.toArray())
+    means = (levels["weight"] * levels["flights"]).groupby(levels["factor"]).sum() / total
+    levels["weight"] -= levels["factor"].map(means)
+    return fitted.intercept + means.sum(), levels.to_records(index=False).tolist()

@@ -10,7 +10,7 @@ and nothing is cached.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,24 +77,17 @@ class Lake:
 
     def replace_years(self, years: Collection[int], parsed: DataFrame) -> None:
         """Replace these file years of flights whole, and touch no other year's files."""
-        held = {
-            (kind, year)
-            for kind in (ACCEPTED, REJECTED)
-            for year in years
-            if self.storage.exists(self._year_folder(kind, year))
-        }
-        written = Observation()
-        rows = lake_rows(parsed, FLIGHT_FEED, "file_year")
-        if held:
-            rows = rows.observe(written, F.collect_set(F.struct("outcome", "file_year")).alias("all"))
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+        folders = [self._year_folder(kind, year) for kind in (ACCEPTED, REJECTED) for year in years]
+        held = {folder: files for folder in folders if (files := self.storage.names(folder))}
+        writer = lake_rows(parsed, FLIGHT_FEED, "file_year").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.parquet_folder(FLIGHT_FEED), "overwrite", partitionBy=["outcome", "file_year"]
         )
-        if held:
-            # A dynamic overwrite passes over the partitions for which it has no rows.
-            nothing = small_frame(self.spark, [], FLIGHT_FEED.schema)
-            for kind, year in held - set(map(tuple, written.get["all"])):
-                nothing.write.parquet(self._year_folder(kind, year), "overwrite")
+        # A dynamic overwrite passes over the partitions for which it has no rows. Every write
+        # names its files anew, so those partitions are the ones whose files are still the same.
+        for folder, files in held.items():
+            if self.storage.names(folder) == files:
+                small_frame(self.spark, [], FLIGHT_FEED.schema).write.parquet(folder, "overwrite")
 
     def _year_folder(self, kind: str, year: int) -> str:
         return f"{self.typed_folder(FLIGHT_FEED, kind)}/file_year={year}"
