@@ -47,9 +47,8 @@ def year_over_year(flights: DataFrame) -> DataFrame:
             F.count("*").alias("flights"),
             share(late("arrdelay"), among=arrived()).alias("delay_rate"),
         )
-        .withColumns(
-            {f"prior_{name}": F.max(name).over(a_year_earlier) for name in ("flights", "delay_rate")}
-        )
+        .withColumn("prior_flights", F.max("flights").over(a_year_earlier))
+        .withColumn("prior_delay_rate", F.max("delay_rate").over(a_year_earlier))
         .selectExpr(
             "*",
             "flights / prior_flights AS traffic_ratio",

@@ -12,7 +12,7 @@ SERVICE = ("uniquecarrier", "flightnum", "origin", "dest")
 
 
 def yearly_ranking(flights: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Listed carriers by their share of on-time arrivals, in which a cancellation counts against."""
+    """Listed carriers by their share of on-time arrivals; a cancellation counts against them."""
     names = carriers.groupBy(F.col("code").alias("uniquecarrier")).agg(
         F.min("description").alias("carrier_name")
     )

@@ -5,6 +5,7 @@ on delay therefore count only the flights that operated or completed.
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from offblock.functions.outcomes import (
     share,
     top_by,
 )
-from offblock.plans.fact import in_period
+from offblock.plans.fact import FACT, in_period
 from offblock.schemas import BIGINT, DELAY_CAUSES, DOUBLE, STRING, struct
-from offblock.sources.warehouse import Table
+from offblock.session import run_together
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 SUMMARY = Table(
     "dashboard_summary",
@@ -53,6 +56,7 @@ def _departure_figures() -> list[Column]:
 
 
 def monthly_delay(fact: DataFrame) -> DataFrame:
+    """Completed flights per month, how many arrived late, and their mean delay."""
     return (
         fact.where(completed())
         .groupBy("month_start")
@@ -65,6 +69,7 @@ def monthly_delay(fact: DataFrame) -> DataFrame:
 
 
 def yearly_delay_rates(fact: DataFrame) -> DataFrame:
+    """Per year, the shares of completed flights that were late in, late out, or either."""
     late_in, late_out = late("arrdelay_filled"), late("depdelay_filled")
     return (
         fact.where(completed())
@@ -79,11 +84,13 @@ def yearly_delay_rates(fact: DataFrame) -> DataFrame:
 
 
 def origin_delay(fact: DataFrame) -> DataFrame:
+    """Departures, cancellations and mean delay for each point on the map."""
     place = ("origin_airport_city", "origin", "origin_airport_latitude", "origin_airport_longitude")
     return fact.groupBy(*place).agg(*_departure_figures())
 
 
 def cancellation_reasons(fact: DataFrame) -> DataFrame:
+    """Cancelled flights per reason. A reason given on any other flight is ignored."""
     reasons = (
         fact.where(cancelled())
         .groupBy("cancellation_code_description")
@@ -99,6 +106,7 @@ def cancellation_reasons(fact: DataFrame) -> DataFrame:
 
 
 def monthly_cancellations(fact: DataFrame) -> DataFrame:
+    """Per month, cancelled and diverted flights as shares of all, those with odd flags included."""
     diverted = F.col("diverted") == 1
     both_known = F.col("cancelled").isin(0, 1) & F.col("diverted").isin(0, 1)
     return fact.groupBy("month_start").agg(
@@ -112,6 +120,7 @@ def monthly_cancellations(fact: DataFrame) -> DataFrame:
 
 
 def carrier_monthly_delay(fact: DataFrame) -> DataFrame:
+    """Mean arrival delay per carrier and month."""
     return (
         fact.where(completed())
         .groupBy("uniquecarrier", "carrier_description", "month_start")
@@ -140,6 +149,7 @@ def monthly_delay_causes(fact: DataFrame) -> DataFrame:
 
 
 def busiest_routes(fact: DataFrame, how_many: int = 20) -> DataFrame:
+    """The routes with the most flights, ranked from 1; ties go by origin, then destination."""
     best = (
         fact.where(present("origin", "dest"))
         .groupBy("origin", "dest")
@@ -182,6 +192,7 @@ def filter_cube(fact: DataFrame) -> DataFrame:
 
 
 def aircraft_type_delay(fact: DataFrame) -> DataFrame:
+    """Fleet size and outcomes per manufacturer, airframe and engine."""
     return fact.groupBy("plane_manufacturer", "plane_aircraft_type", "plane_engine_type").agg(
         F.count("*").alias("flights"),
         F.count_distinct("tailnum").alias("aircraft"),
@@ -192,6 +203,7 @@ def aircraft_type_delay(fact: DataFrame) -> DataFrame:
 
 
 def city_flows(fact: DataFrame) -> DataFrame:
+    """One row per pair of cities, with the traffic and delay of each direction side by side."""
     start, end = F.col("origin_airport_city"), F.col("dest_airport_city")
     return (
         fact.where(start != end)
@@ -218,3 +230,30 @@ def city_slice(
         .groupBy("date", "origin", "origin_airport_city")
         .agg(*_departure_figures())
     )
+
+
+# The tables that a dashboard reads, and the figures that each holds.
+PAGES = {
+    SUMMARY.name: filter_cube,
+    "dashboard_monthly_delay": monthly_delay,
+    "dashboard_yearly_delay_rates": yearly_delay_rates,
+    "dashboard_origin_delay": origin_delay,
+    "dashboard_cancellation_reasons": cancellation_reasons,
+    "dashboard_monthly_cancellations": monthly_cancellations,
+    "dashboard_carrier_monthly_delay": carrier_monthly_delay,
+    "dashboard_monthly_delay_causes": monthly_delay_causes,
+    "dashboard_busiest_routes": busiest_routes,
+    "dashboard_aircraft_type_delay": aircraft_type_delay,
+    "dashboard_city_flows": city_flows,
+}
+
+
+def publish(warehouse: Warehouse) -> None:
+    """Replace all ``PAGES`` from the stored fact table. Each scans only the columns it needs."""
+    fact = warehouse.read(warehouse.require(FACT.name))
+
+    def store(name: str) -> None:
+        figures = PAGES[name](fact)
+        warehouse.replace(Table(name, figures.schema.toNullable()), figures)
+
+    run_together(warehouse.spark, [partial(store, name) for name in PAGES])

@@ -9,7 +9,7 @@ from offblock.functions.dates import month_start
 from offblock.functions.outcomes import arrived_late, departed, has_known_aircraft, present
 from offblock.schemas import BIGINT, STRING, struct
 from offblock.sources.scratch import checkpoint
-from offblock.sources.warehouse import Table
+from offblock.sources.tables import Table
 
 AIRCRAFT_SKETCHES = Table(
     "aircraft_sketches",

@@ -17,7 +17,7 @@ from offblock.analytics import (
 )
 from offblock.operators.sampling import stratified_sample
 from offblock.plans.fact import FACT, unstored_fact
-from offblock.plans.queries import fact_warehouse
+from offblock.plans.sandbox import fact_warehouse
 from offblock.sources.dataset import Dataset, read_flights
 from offblock.sources.warehouse import Warehouse
 

@@ -1,5 +1,6 @@
 WITH bad AS (
-    SELECT origin, date, count(*) AS n, count(*) FILTER (cancelled = 1 OR depdelay >= 15) AS troubled
+    SELECT origin, date, count(*) AS n,
+        count(*) FILTER (cancelled = 1 OR depdelay >= 15) AS troubled
     FROM (${dated_flights}) WHERE origin IS NOT NULL GROUP BY origin, date HAVING 3 * troubled >= n
 ), marked AS (
     SELECT *, lag(date) OVER (PARTITION BY origin ORDER BY date) IS DISTINCT FROM date - 1 AS opens

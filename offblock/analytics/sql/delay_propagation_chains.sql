@@ -3,7 +3,8 @@ WITH marked AS (
         AND depdelay >= 15) IS TRUE AS linked
     FROM (${aircraft_legs}) WINDOW rotation AS (PARTITION BY tailnum, date ORDER BY leg_no)
 ), chained AS (
-    SELECT *, count(*) FILTER (NOT linked) OVER (PARTITION BY tailnum, date ORDER BY leg_no) AS chain
+    SELECT *,
+        count(*) FILTER (NOT linked) OVER (PARTITION BY tailnum, date ORDER BY leg_no) AS chain
     FROM marked
 )
 SELECT tailnum, date, min(crsdeptime) AS first_crsdeptime, arg_min(origin, leg_no) AS first_origin,

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT origin, month_start, count(*) AS flights, avg(delayed::INT) FILTER (arrived) AS delay_rate
+    SELECT origin, month_start, count(*) AS flights,
+        avg(delayed::INT) FILTER (arrived) AS delay_rate
     FROM (${dated_flights}) WHERE origin IS NOT NULL GROUP BY ALL
 )
 SELECT m.*, p.flights AS prior_flights, p.delay_rate AS prior_delay_rate,

@@ -5,6 +5,8 @@ time arithmetic in integers and out of reach of the session's time zone. Every f
 gives null for impossible input instead of failing, whether or not ANSI mode is on.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +33,13 @@ def flight_date() -> Column:
     return F.expr(FLIGHT_DATE_SQL)
 
 
+def date_literal(day: datetime.date) -> Column:
+    """A date as a constant. ``F.lit`` goes through a Java class that refuses years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def month_start(date: Column | str = "date") -> Column:
+    """The first day of the date's month."""
     return F.trunc(date, "month")
 
 
@@ -48,7 +56,8 @@ def is_valid_clock(column: str) -> Column:
 
 def clock_minutes(column: str) -> Column:
     """Minutes after midnight of a valid hhmm value, so 1440 for 2400."""
-    return F.when(is_valid_clock(column), F.expr(f"{column} div 100 * 60 + {column} % 100"))
+    clock = f"bigint({column})"
+    return F.when(is_valid_clock(column), F.expr(f"{clock} div 100 * 60 + {clock} % 100"))
 
 
 def whole_minutes(column: str) -> Column:

@@ -23,17 +23,25 @@ FACTORS = ("origin", "carrier", "month", "weekday")
 
 _RESULT = struct(factor=STRING, factor_level=STRING, flights=BIGINT, effect=DOUBLE)
 
+# Without rounding, the solver needs one step per level. It gives up after this many times that.
+_SWEEPS = 100
+
 
 def delay_effects(flights: DataFrame, penalty: float = 10) -> DataFrame:
-    """The intercept and effects with the least squared error plus ``penalty`` times squared effects."""
+    """The effects that minimise the squared error plus ``penalty`` times their own squares."""
     moments = _moments(flights).toArrow().to_pandas()
-    if moments.empty:
-        return small_frame(flights.sparkSession, [], _RESULT)
+    rows = [] if moments.empty else _ridge_solution(moments, penalty)
+    return small_frame(flights.sparkSession, rows, _RESULT)
+
+
+def _ridge_solution(moments: pd.DataFrame, penalty: float) -> list[tuple]:
     alone = moments["factor"] == moments["other_factor"]
     levels = moments[alone].set_index(["factor", "level"]).sort_index()
     pairs = moments[~alone]
-    one = levels.index.get_indexer(pd.MultiIndex.from_frame(pairs[["factor", "level"]]))
-    other = levels.index.get_indexer(pd.MultiIndex.from_frame(pairs[["other_factor", "other_level"]]))
+    one, other = (
+        levels.index.get_indexer(pd.MultiIndex.from_frame(pairs[columns]))
+        for columns in (["factor", "level"], ["other_factor", "other_level"])
+    )
     counts, shared = levels["flights"].to_numpy(float), pairs["flights"].to_numpy(float)
     total = counts.sum() / len(FACTORS)
     mean_delay = levels["minutes"].sum() / counts.sum()
@@ -48,9 +56,8 @@ def delay_effects(flights: DataFrame, penalty: float = 10) -> DataFrame:
     effects = pd.Series(_solve(normal_matrix_times, target, counts + penalty), levels.index)
     # Only the penalty fixes a factor's mean, at 0, and with many flights rounding outweighs it.
     effects -= effects.groupby("factor").transform("mean")
-    rows = [("intercept", "all", int(total), mean_delay - counts @ effects / total)]
-    rows += levels.assign(effect=effects)[["flights", "effect"]].to_records().tolist()
-    return small_frame(flights.sparkSession, rows, _RESULT)
+    intercept = ("intercept", "all", int(total), mean_delay - counts @ effects / total)
+    return [intercept, *levels.assign(effect=effects)[["flights", "effect"]].to_records().tolist()]
 
 
 def _moments(flights: DataFrame) -> DataFrame:
@@ -82,11 +89,13 @@ def _solve(
     direction = residual / diagonal
     size = residual @ direction
     goal = size * 1e-30
-    while size > goal:
+    for _ in range(_SWEEPS * len(target)):
+        if size <= goal:
+            return solution
         pushed = times(direction)
         step = size / (direction @ pushed)
         solution += step * direction
         residual -= step * pushed
         size, previous = residual @ (residual / diagonal), size
         direction = residual / diagonal + size / previous * direction
-    return solution
+    raise ArithmeticError("the effects did not converge")

@@ -40,7 +40,7 @@ def rank_factors(model: RiskModel, flights: DataFrame) -> DataFrame:
     family = F.coalesce(
         *(F.when(F.col("factor").isin(*members), name) for name, members in FAMILIES.items())
     )
-    ranking = _ranking(model.score(flights), list(FACTORS))
+    ranking = _ranking(model.score(flights), list(FACTORS)).where("importance IS NOT NULL")
     return ranking.select("factor_rank", "factor", family.alias("family"), "importance")
 
 

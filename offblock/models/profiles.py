@@ -19,13 +19,11 @@ PROFILE = {
 def airport_profiles(flights: DataFrame, min_departures: int = 10) -> DataFrame:
     """The shares of late departures of each origin that has enough of every kind."""
     scarcest = F.least(*(F.count_if(F.expr(among)) for among in PROFILE.values()))
+    rates = [share(late("depdelay"), F.expr(among)).alias(rate) for rate, among in PROFILE.items()]
     return (
         flights.where(departed() & present("origin"))
         .groupBy("origin")
-        .agg(
-            *(share(late("depdelay"), F.expr(among)).alias(rate) for rate, among in PROFILE.items()),
-            scarcest.alias("scarcest"),
-        )
+        .agg(*rates, scarcest.alias("scarcest"))
         .where(F.col("scarcest") >= min_departures)
         .drop("scarcest")
     )

@@ -35,7 +35,7 @@ def arrival_delay_fit(flights: DataFrame, min_flights: int = 100) -> DataFrame:
     )
 
     def determinant(columns: Sequence[str]) -> str:
-        return _determinant([[_covariance(row, column) for column in columns] for row in predictors])
+        return _determinant([[_covariance(x, column) for column in columns] for x in predictors])
 
     variances = " * ".join(_covariance(x, x) for x in predictors)
     unique = f"all_vary AND {determinant(predictors)} > {_COLLINEAR} * {variances}"
@@ -47,7 +47,7 @@ def arrival_delay_fit(flights: DataFrame, min_flights: int = 100) -> DataFrame:
     fits = materialize(
         moments.where(F.col("flights") >= min_flights)
         .withColumn("divisor", F.expr(f"if({unique}, {determinant(predictors)}, NULL)"))
-        .selectExpr("*", *(f"{dividend} / divisor AS {slope}" for slope, dividend in slopes.items()))
+        .selectExpr("*", *(f"{term} / divisor AS {slope}" for slope, term in slopes.items()))
         .selectExpr("uniquecarrier", "flights", f"arrdelay - ({explained}) AS intercept", *slopes)
     )
     return (

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +40,12 @@ WEIGHTS_SCHEMA = struct(factor=STRING, level=STRING, flights=BIGINT, weight=DOUB
 
 _LEVELS = [f"{factor}_level" for factor in FACTORS]
 
+# The term that every flight has, so that its count is the total.
+_EVERY_FLIGHT = "all"
+
+# The optimiser runs a job per step; with fewer cells than this, a task is mostly overhead.
+_CELLS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Target:
@@ -55,6 +60,8 @@ DELAY = Target(
 )
 CANCELLATION = Target("is_cancelled", "if(cancelled IN (0, 1), cancelled = 1, NULL)")
 
+TARGETS = {"delay": DELAY, "cancellation": CANCELLATION}
+
 
 def _with_levels(flights: DataFrame) -> DataFrame:
     levels = [f"string({sql}) AS {factor}_level" for factor, sql in FACTORS.items()]
@@ -134,48 +141,71 @@ class RiskModel:
         return report
 
 
-def train(flights: DataFrame, target: Target, folder: str, shrinkage: float = 20) -> RiskModel:
+def train(
+    flights: DataFrame, target: Target, folder: str, shrinkage: float = 20, min_flights: int = 20
+) -> RiskModel:
     """Fit a model on all flights whose outcome is known, and store it in ``folder``.
 
-    Flights that agree in every factor are first merged into one weighted row, so the optimiser's
+    Flights that agree in every factor are first merged into one weighted cell, so the optimiser's
     many passes do not grow with the traffic. ``shrinkage`` is the precision of a normal prior on
-    each weight: it holds rare levels near average and fades for well-observed ones.
+    each weight: it holds rare levels near average and fades for well-observed ones. It would leave
+    next to nothing to a level with fewer than ``min_flights``, so such a level gets no weight.
     """
     spark = flights.sparkSession
+    terms = [F.concat(F.lit(f"{factor}="), f"{factor}_level") for factor in FACTORS]
     cells = checkpoint(
         _with_levels(flights)
         .groupBy(*_LEVELS, F.expr(f"double({target.sql}) AS label"))
         .agg(F.count("*").alias("flights"))
         .where("label IS NOT NULL")
+        .select(F.array_compact(F.array(*terms)).alias("terms"), "label", "flights")
     )
-    totals = dict(cells.groupBy("label").agg(F.sum("flights")).collect())
-    if len(totals) == 2:
-        base_log_odds, weights = _fit(cells, penalty=shrinkage / sum(totals.values()))
-    else:
-        # With one outcome or none there is nothing to tell apart, only a smoothed overall rate.
-        base_log_odds, weights = math.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5)), []
+    base_log_odds, weights = _fit(cells, shrinkage, min_flights)
     small_frame(spark, weights, WEIGHTS_SCHEMA).write.parquet(f"{folder}/weights", "overwrite")
     record = {"target": [target.name, target.sql], "base_log_odds": base_log_odds}
     Storage(spark).write_record(f"{folder}/model.json", record)
     return RiskModel.load(spark, folder)
 
 
-def _fit(cells: DataFrame, penalty: float) -> tuple[float, list[tuple]]:
+def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
+    """The ``cells``, ``flights`` and ``hits`` of each term that gets a weight, and of all."""
+    return (
+        cells.withColumn("term", F.explode(F.array_append("terms", _EVERY_FLIGHT)))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("flights").alias("flights"),
+            F.expr("sum(flights * label) AS hits"),
+        )
+        .where((F.col("flights") >= min_flights) | (F.col("term") == _EVERY_FLIGHT))
+        .toArrow()
+        .to_pandas()
+        .set_index("term")
+        .sort_index()
+    )
+
+
+def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, list[tuple]]:
     """The log odds of the average flight, and a row of ``WEIGHTS_SCHEMA`` for each level."""
-    terms = F.array(*(F.concat(F.lit(f"{factor}="), f"{factor}_level") for factor in FACTORS))
-    cells = cells.select(F.array_compact(terms).alias("terms"), "label", "flights")
-    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(cells)
-    encoded = encoder.transform(cells)
+    counts = _term_counts(cells, min_flights)
+    total = counts.reindex([_EVERY_FLIGHT], fill_value=0).iloc[0]
+    levels = counts.drop(_EVERY_FLIGHT, errors="ignore")
+    if levels.empty or total.hits in (0, total.flights):
+        # There is nothing to tell flights apart by, only a smoothed overall rate.
+        return math.log((total.hits + 0.5) / (total.flights - total.hits + 0.5)), []
+
+    encoder = CountVectorizerModel.from_vocabulary(list(levels.index), "terms", "features")
     fitted = LogisticRegression(
-        weightCol="flights", regParam=penalty, standardization=False, maxIter=50, tol=1e-5
-    ).fit(encoded)
-    counts, total = encoded.agg(
-        Summarizer.sum(F.col("features"), F.col("flights").cast("double")), F.sum("flights")
-    ).first()
-
-    levels = pd.DataFrame(
-        [term.split("=", 1) for term in encoder.vocabulary], columns=["factor", "level"]
-    ).assign(flights=counts.toArray().astype("int64"), weight=fitted.coefficients.toArray())
-    means = (levels["weight"] * levels["flights"]).groupby(levels["factor"]).sum() / total
+        weightCol="flights",
+        regParam=shrinkage / total.flights,
+        standardization=False,
+        maxIter=50,
+        tol=1e-5,
+    ).fit(encoder.transform(cells.coalesce(math.ceil(total.cells / _CELLS_PER_TASK))))
+
+    levels[["factor", "level"]] = [term.split("=", 1) for term in levels.index]
+    levels["weight"] = fitted.coefficients.toArray()
+    means = (levels["weight"] * levels["flights"]).groupby(levels["factor"]).sum() / total.flights
     levels["weight"] -= levels["factor"].map(means)
-    return fitted.intercept + means.sum(), levels.to_records(index=False).tolist()
+    rows = levels[WEIGHTS_SCHEMA.names].to_records(index=False).tolist()
+    return fitted.intercept + means.sum(), rows

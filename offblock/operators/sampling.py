@@ -51,9 +51,10 @@ def stratified_sample(
         distinct.withColumn("order", F.struct(*fingerprint))
         .withColumn("through", running_total("copies", ["stratum", "range"], "order"))
         .join(ranges, ["stratum", "range"])
+        .withColumn("place", F.expr("before + through"))
         .selectExpr(
             *fingerprint,
-            f"{draws_up_to('before + through')} - {draws_up_to('before + through - copies')} _draws",
+            f"{draws_up_to('place')} - {draws_up_to('place - copies')} AS _draws",
             "n / k AS sample_weight",
         )
         .where("_draws > 0")
@@ -62,6 +63,7 @@ def stratified_sample(
         join_lookup(marked, drawn, fingerprint, "inner")
         .distinct()
         .withColumn("_done", F.expr(f"explode(sequence(0, _draws - 1, {_COPIES_AT_ONCE}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_draws - _done, {_COPIES_AT_ONCE})))"))
+        .withColumn("_piece", F.expr(f"least(_draws - _done, {_COPIES_AT_ONCE})"))
+        .withColumn("_copy", F.expr("explode(sequence(1, _piece))"))
         .select(*rows.columns, "sample_weight")
     )

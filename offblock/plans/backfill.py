@@ -32,6 +32,10 @@ class Ledger:
         record = self._lake.storage.read_record(self._path(delivery))
         return record.get("run") if record.get("file_id") == delivery.file_id else None
 
+    def begin(self, delivery: Delivery) -> None:
+        """Strike out the year: until it is finished again, it may hold anything."""
+        self._lake.storage.write_record(self._path(delivery), {})
+
     def finish(self, delivery: Delivery, run: int) -> None:
         record = {"file_id": delivery.file_id, "run": run}
         self._lake.storage.write_record(self._path(delivery), record)
@@ -59,6 +63,8 @@ def backfill(
     deliveries = resolve_years(landing, years)
     runs = {d: ledger.finished_in(d) for d in deliveries if d.status == LANDED}
     for job in batched([d for d in runs if runs[d] is None], years_per_job):
+        for delivery in job:
+            ledger.begin(delivery)
         load_deliveries(lake, landing, job, strict=strict)
         for delivery in job:
             ledger.finish(delivery, run)

@@ -1,5 +1,7 @@
 """Merging late and corrected flight reports into the flights that were loaded before."""
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,8 @@ from offblock.functions.outcomes import present
 from offblock.operators.joins import join_lookup
 from offblock.schemas import FLIGHT_CORRECTIONS, FLIGHT_KEY, STRING, struct
 from offblock.sources.scratch import materialize
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 # A corrected row remembers its correction, so that an older one can never replace it. In rows
 # that no correction has touched, the three extra columns are null.
@@ -66,17 +69,15 @@ def apply_winners(flights: DataFrame, winning: DataFrame) -> DataFrame:
     return untouched.unionByName(newer)
 
 
-def merge_corrections(warehouse: Warehouse, flights: Table, corrections: DataFrame) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """Merge a batch into the stored flights, rewriting only the partitions it concerns.
 
     Batches may come in any order and any number of times. Corrections that name no single flight
     go to a quarantine table. Returns the batch's winners.
     """
-    if not set(flights.partition_by) <= set(FLIGHT_KEY):
+    table = dataclasses.replace(warehouse.require("flights"), schema=CORRECTED_SCHEMA)
+    if not set(table.partition_by) <= set(FLIGHT_KEY):
         raise ValueError("a correction must not be able to move a flight to another partition")
-    table = Table(flights.name, CORRECTED_SCHEMA, flights.partition_by)
-    if not warehouse.open(table):
-        raise ValueError(f"there is no table {flights.name} to merge into")
     warehouse.add_columns(table)
 
     incomplete = corrections.where(~has_whole_key()).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offblock.functions.outcomes import cancelled, completed, mean
 from offblock.plans.fact import FACT, fact_rows
 from offblock.plans.ingest import ingest_dimension, ingest_years
-from offblock.plans.load import SOURCE_TABLES, load_table
+from offblock.plans.load import load_table
 from offblock.plans.staging import STAGING_VIEW, publish_staging_view
 from offblock.session import run_together
 from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, YEARS, Feed
@@ -65,7 +65,7 @@ def run_elt(
         progress.once(f"ingest_{feed.table}", ingested, ingest)
         lake.storage.make_folder(folder)
         progress.once(f"load_{feed.table}", loaded, load)
-        warehouse.open(SOURCE_TABLES[feed.table])
+        warehouse.require(feed.table)
 
     flights = partial(ingest_years, lake, landing, years, strict=strict)
     feeds = [partial(carry, FLIGHT_FEED, flights, "year")]
@@ -80,7 +80,7 @@ def run_elt(
         loaded | {"test_run": test_run},
         lambda: warehouse.replace(FACT, fact_rows(warehouse.table(STAGING_VIEW), warehouse.table)),
     )
-    warehouse.open(FACT)
+    warehouse.require(FACT.name)
     return warehouse.read(FACT)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from offblock.functions.dates import month_start
+from offblock.functions.dates import date_literal, month_start
 from offblock.operators.joins import join_lookup
 from offblock.plans.staging import publish_staging_view, stage
 from offblock.schemas import BIGINT, DOUBLE, STRING, struct
 from offblock.sources.dataset import Dataset
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 # The published columns, in the order that dashboards rely on.
 FACT_SCHEMA = struct(
@@ -148,11 +149,11 @@ def published(fact: DataFrame) -> DataFrame:
 
 def in_period(first: datetime.date, last: datetime.date) -> Column:
     """A filter on dates, both included, that lets the scan skip every other month."""
-    months = F.col("month_start").between(first.replace(day=1), last)
-    return months & F.col("date").between(first, last)
+    start, end = date_literal(first), date_literal(last)
+    return F.col("month_start").between(month_start(start), end) & F.col("date").between(start, end)
 
 
 def in_months(month: Column, months: Collection[datetime.date | None]) -> Column:
     """A filter on month starts, where None stands for the flights without a date."""
-    dated = month.isin([start for start in months if start])
+    dated = month.isin([date_literal(start) for start in months if start])
     return dated | month.isNull() if None in months else dated

@@ -7,7 +7,8 @@ from offblock.schemas import FLIGHTS
 from offblock.sources import drifted_parquet
 from offblock.sources.dataset import INPUT_SCHEMAS, Dataset
 from offblock.sources.feeds import DIMENSION_FEEDS
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 FLIGHTS_TABLE = Table("flights", FLIGHTS, partition_by=("year",))
 

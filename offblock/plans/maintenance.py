@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType
 from offblock.functions.dates import flight_date, month_start
 from offblock.operators.joins import join_lookup
 from offblock.operators.windows import running_total
+from offblock.plans.corrections import merge_corrections
 from offblock.plans.fact import FACT, ORIGIN, fact_rows, in_months
 from offblock.plans.load import DIMENSION_TABLES
 from offblock.plans.staging import stage
@@ -47,7 +48,15 @@ def refresh_months(
         flights = flights.where(F.col("year").isin(list({month.year for month in months})))
         flights = flights.where(F.col("month").isin(list({month.month for month in months})))
     staged = stage(flights).where(in_months(month_start(), months))
-    warehouse.overwrite_partitions(FACT, fact_rows(staged, read))
+    partitions = [(month,) for month in months]
+    warehouse.overwrite_partitions(FACT, fact_rows(staged, read), even_if_empty=partitions)
+
+
+def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> Months:
+    """Merge corrections into the stored flights, refresh the months they touch, and name those."""
+    months = months_of(merge_corrections(warehouse, corrections))
+    refresh_months(warehouse, months)
+    return months
 
 
 def airport_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,6 +91,7 @@ def refresh_airports(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     The airports table is replaced last. Until then a repeated run finds the same changes, so a
     stop on the way leaves no month with stale details.
     """
+    warehouse.require(FACT.name)
     changed = materialize(airport_changes(warehouse.table("airports"), edition))
     codes = changed.select("iata")
 
@@ -121,7 +131,7 @@ def recluster(
 
     By default all months are rewritten. Returns their ``file_statistics`` from before.
     """
-    warehouse.open(FACT)
+    warehouse.require(FACT.name)
     chosen = F.lit(True) if months is None else in_months(F.col("month_start"), months)
     statistics = file_statistics(warehouse).where(chosen)
     before = statistics.collect()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.outcomes import cancelled
-from offblock.plans import backfill, corrections, elt, ingest, load, maintenance, staging
-from offblock.plans.fact import FACT, in_months, published, rebuild_fact
+from offblock.plans import backfill, catalogue, corrections, elt, ingest, load, maintenance, staging
+from offblock.plans.fact import FACT, in_months, published
+from offblock.plans.sandbox import fact_warehouse, source_warehouse
 from offblock.schemas import FLIGHT_COLUMNS, FLIGHTS
 from offblock.session import run_together
 from offblock.sources import csv_lines, manifest
@@ -20,12 +21,15 @@ from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, Feed
 from offblock.sources.lake import Lake
 from offblock.sources.landing import LandedTables
 from offblock.sources.scratch import materialize
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 
 def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file that a manifest lists. ``manifest_health`` names the unreadable ones."""
-    return manifest.entries(Dataset(spark, data_dir).table("manifests")).drop("md5")
+    """The stored catalogue: one row per file that a readable manifest lists."""
+    warehouse = Warehouse.scratch(spark)
+    catalogue.publish_catalogue(warehouse, Dataset(spark, data_dir).table("manifests"))
+    return warehouse.read(catalogue.CATALOGUE)
 
 
 def manifest_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +56,20 @@ def parse_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", "file_id", "reject_reason", "bad_column", *FLIGHT_COLUMNS)
 
 
-def ingest_yearly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lake made from the yearly files that the newest manifest names."""
+def _flight_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     ingest.ingest_years(lake, LandedTables(Dataset(spark, data_dir)))
-    return lake.accepted(FLIGHT_FEED)
+    return lake
+
+
+def ingest_yearly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lake made from the yearly files that the newest manifest names."""
+    return _flight_lake(spark, data_dir).accepted(FLIGHT_FEED)
+
+
+def quarantined_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that the yearly ingest set aside, each with its file and the reason."""
+    return _flight_lake(spark, data_dir).quarantine(FLIGHT_FEED)
 
 
 def rerun_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +139,18 @@ def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def source_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose source tables are the folder's ready-typed ones."""
-    warehouse = Warehouse.scratch(spark)
-    load.expose_sources(warehouse, Dataset(spark, data_dir))
-    return warehouse
-
-
-def fact_warehouse(spark: SparkSession, data_dir: str, *, test_run: bool = False) -> Warehouse:
-    """A ``source_warehouse`` with the staging view and the fact table built."""
-    warehouse = source_warehouse(spark, data_dir)
-    rebuild_fact(warehouse, test_run=test_run)
-    return warehouse
-
-
 def stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published staging view: every flight with its date and status labels."""
     return staging.publish_staging_view(source_warehouse(spark, data_dir))
 
 
+def impossible_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that would stop a strict build, because the calendar has no such day."""
+    warehouse = source_warehouse(spark, data_dir)
+    staging.publish_staging_view(warehouse)
+    return warehouse.table(staging.IMPOSSIBLE_DATES_VIEW)
+
+
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 39-column fact table."""
     return published(fact_warehouse(spark, data_dir).read(FACT))
@@ -161,7 +167,7 @@ def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     # Corrections gather in a few months, so monthly partitions keep the rewrite small.
     table = Table("flights", FLIGHTS, partition_by=("year", "month"))
     warehouse.replace(table, data.table("flights"))
-    corrections.merge_corrections(warehouse, table, data.table("flight_corrections"))
+    corrections.merge_corrections(warehouse, data.table("flight_corrections"))
     return warehouse.table(table.name).selectExpr(
         *FLIGHT_COLUMNS, "correction_id", "coalesce(change_kind, 'kept') AS change_kind"
     )

@@ -2,7 +2,8 @@ WITH corrected AS (${upsert_flight_corrections}), earlier AS (
     SELECT month_start, count(*) AS n FROM (${monthly_fact}) GROUP BY month_start
 ), touched AS (
     WITH flights AS (FROM corrected WHERE change_kind <> 'kept')
-    SELECT DISTINCT date_trunc('month', date)::DATE AS month_start, true AS hit FROM (${stage_flights})
+    SELECT DISTINCT date_trunc('month', date)::DATE AS month_start, true AS hit
+    FROM (${stage_flights})
 ), later AS (
     WITH flights AS (FROM corrected)
     SELECT month_start, count(*) AS rows_after, count(*) FILTER (cancelled = 1) AS cancelled_after,

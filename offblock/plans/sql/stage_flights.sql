@@ -3,6 +3,7 @@ SELECT *,
     CASE diverted WHEN 0 THEN 'No' WHEN 1 THEN 'Yes' ELSE 'Unknown' END AS diversion_status,
     CASE cancelled WHEN 0 THEN 'No' WHEN 1 THEN 'Yes' ELSE 'Unknown' END AS cancellation_status,
     coalesce(
-        MAP {'A': 'Carrier', 'B': 'Weather', 'C': 'NAS', 'D': 'Security'}[cancellationcode], 'Unknown'
+        MAP {'A': 'Carrier', 'B': 'Weather', 'C': 'NAS', 'D': 'Security'}[cancellationcode],
+        'Unknown'
     ) AS cancellation_code_description
 FROM flights

@@ -8,11 +8,14 @@ from offblock.schemas import FLIGHT_COLUMNS, FLIGHTS
 from offblock.sources.warehouse import Warehouse
 
 STAGING_VIEW = "staged_flights"
+IMPOSSIBLE_DATES_VIEW = "flights_with_impossible_dates"
 
 # How many flights a test run takes through the build.
 TEST_RUN_FLIGHTS = 100
 
-DESCRIPTIONS = {field.name: field.metadata["comment"] for field in FLIGHTS} | {
+SOURCE_DESCRIPTIONS = {field.name: field.metadata["comment"] for field in FLIGHTS}
+
+DESCRIPTIONS = SOURCE_DESCRIPTIONS | {
     "date": "The scheduled day; null if it is incomplete or not in the calendar",
     "diversion_status": "Whether the flight was diverted: Yes, No or Unknown",
     "cancellation_status": "Whether the flight was cancelled: Yes, No or Unknown",
@@ -45,14 +48,16 @@ def stage(flights: DataFrame, *, strict: bool = False) -> DataFrame:
 def publish_staging_view(
     warehouse: Warehouse, *, test_run: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Publish ``stage`` of the warehouse's flights as a documented view, and return the view."""
-    query = f"SELECT {', '.join(_staged_columns(strict))} FROM {warehouse.qualified('flights')}"
+    """Publish ``stage`` of the warehouse's flights as a documented view, and return the view.
+
+    A second view reports the flights that fail a strict build: those whose date is complete but
+    not in the calendar.
+    """
+    flights = warehouse.qualified("flights")
+    query = f"SELECT {', '.join(_staged_columns(strict))} FROM {flights}"
     if test_run:
         query += f" LIMIT {TEST_RUN_FLIGHTS}"
     warehouse.define_view(STAGING_VIEW, query, DESCRIPTIONS)
+    report = f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM {flights} WHERE {_IS_IMPOSSIBLE}"
+    warehouse.define_view(IMPOSSIBLE_DATES_VIEW, report, SOURCE_DESCRIPTIONS)
     return warehouse.table(STAGING_VIEW)
-
-
-def impossible_dates(flights: DataFrame) -> DataFrame:
-    """The flights that fail a strict build: their date is complete but not in the calendar."""
-    return flights.where(_IS_IMPOSSIBLE)

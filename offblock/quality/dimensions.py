@@ -1,4 +1,4 @@
-"""What the dimension joins do to the fact table: details that go missing, and rows that multiply."""
+"""What the dimension joins do to the fact table: details go missing, and rows multiply."""
 
 import string
 from functools import reduce

@@ -21,8 +21,8 @@ from offblock.schemas import (
     STRING,
     struct,
 )
-from offblock.sources.lake import ACCEPTED, REJECTED, outcome
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 CLEAN = Table("flights_clean", FLIGHTS)
 QUARANTINE = Table("flights_quarantine", StructType([*FLIGHTS, *struct(broken_rules=STRING)]))
@@ -81,13 +81,9 @@ def with_broken_rules(flights: DataFrame) -> DataFrame:
 
 
 def screen(warehouse: Warehouse, flights: DataFrame) -> None:
-    """Replace the clean and the quarantine table, as two partitions of one pass over the flights."""
-    folder = warehouse.folder("screened_flights")
-    judged = with_broken_rules(flights).select("*", outcome(F.col("broken_rules") != ""))
-    Table("screened_flights", judged.schema, ("outcome",)).writer(judged).save(folder)
-    for table, kind in ((CLEAN, ACCEPTED), (QUARANTINE, REJECTED)):
-        warehouse.storage.make_folder(f"{folder}/outcome={kind}")
-        warehouse.define_external(table, f"{folder}/outcome={kind}")
+    """Replace the clean table and the quarantine table in one pass over the flights."""
+    judged = with_broken_rules(flights)
+    warehouse.replace_pair(CLEAN, QUARANTINE, judged, fails=F.col("broken_rules") != "")
 
 
 def repeated_keys(flights: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans.fact import FACT
-from offblock.plans.queries import fact_warehouse
+from offblock.plans.sandbox import fact_warehouse
 from offblock.quality import dimensions, files, flights
 from offblock.schemas import FLIGHT_KEY
 from offblock.sources.dataset import Dataset, read_flights

@@ -21,6 +21,7 @@ SELECT key_role, key_value,
         ELSE 'repeated' END AS problem,
     flights, reference_rows,
     reference_rows = 0 AND EXISTS (
-        FROM all_keys o WHERE o.key_role = k.key_role AND o.tidied = k.tidied AND o.reference_rows > 0
+        FROM all_keys o
+        WHERE o.key_role = k.key_role AND o.tidied = k.tidied AND o.reference_rows > 0
     ) AS near_match
 FROM all_keys k WHERE reference_rows <> 1

@@ -6,7 +6,8 @@ WITH copies AS (
     FROM (${stage_flights}) f
 )
 SELECT date_trunc('month', date)::DATE AS month_start, count(*) AS flight_rows,
-    sum(n)::BIGINT AS fact_rows, count(*) FILTER (n > 1) AS multiplied_flights, max(n) AS max_copies,
+    sum(n)::BIGINT AS fact_rows, count(*) FILTER (n > 1) AS multiplied_flights,
+    max(n) AS max_copies,
     sum(if(deptime IS NULL, n, 0))::BIGINT AS filled_deptime,
     sum(if(arrtime IS NULL, n, 0))::BIGINT AS filled_arrtime,
     sum(if(arrdelay IS NULL, n, 0))::BIGINT AS filled_arrdelay,

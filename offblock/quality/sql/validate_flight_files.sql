@@ -7,7 +7,8 @@ SELECT file_id, label, count(line) AS total_lines,
     count(*) FILTER (octet_length(line) = 0) AS empty_lines,
     count(*) FILTER (reject_reason = 'surplus_fields') AS surplus_lines,
     count(*) FILTER (reject_reason = 'bad_number') AS bad_number_lines,
-    count(*) FILTER (accepted) AS accepted_lines, count(*) FILTER (accepted AND short) AS short_lines,
+    count(*) FILTER (accepted) AS accepted_lines,
+    count(*) FILTER (accepted AND short) AS short_lines,
     count(*) FILTER (accepted AND year::VARCHAR <> label[:4]) AS other_year_lines,
     29 - len(list_intersect(
         string_split(lower(header_line), ','), (SELECT list(column_name) FROM (DESCRIBE flights))

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and wide flight rows easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Saves a job that lists every partition after each write, for figures that nothing here uses.
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,6 +39,16 @@ def start_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def start_local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, where files are cheap to list and to open."""
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
+    return start_session(f"local[{cores}]", local | (settings or {}))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame whose size the planner knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -9,9 +9,9 @@ and nothing is cached.
 """
 
 from collections.abc import Collection
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offblock.schemas import BIGINT, STRING, struct
@@ -19,6 +19,7 @@ from offblock.session import small_frame
 from offblock.sources.feeds import FLIGHT_FEED, Feed
 from offblock.sources.scratch import new_folder
 from offblock.sources.storage import Storage
+from offblock.sources.tables import Table
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -28,19 +29,20 @@ QUARANTINE_SCHEMA = struct(
 )
 
 
-def outcome(rejected: Column) -> Column:
-    return F.when(rejected, REJECTED).otherwise(ACCEPTED).alias("outcome")
-
-
 def lake_rows(parsed: DataFrame, feed: Feed, *more: str) -> DataFrame:
     """Parsed lines as the lake stores them: only a rejected row keeps its raw line."""
-    rejected = F.col("reject_reason").isNotNull()
-    return parsed.withColumn("line", F.when(rejected, F.col("line"))).select(
-        *feed.schema.names, *QUARANTINE_SCHEMA.names, outcome(rejected), *more
+    return parsed.selectExpr(
+        *feed.schema.names,
+        *(name for name in QUARANTINE_SCHEMA.names if name != "line"),
+        "if(reject_reason IS NULL, NULL, line) AS line",
+        f"if(reject_reason IS NULL, '{ACCEPTED}', '{REJECTED}') AS outcome",
+        *more,
     )
 
 
 class Lake:
+    """The folders of all feeds under one root, on any file system that Spark can write to."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.storage = Storage(spark)
@@ -71,26 +73,18 @@ class Lake:
         return self._read(feed, REJECTED, QUARANTINE_SCHEMA)
 
     def replace(self, feed: Feed, parsed: DataFrame) -> None:
-        """Replace all that the lake holds of a dimension feed."""
-        writer = lake_rows(parsed, feed).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.parquet_folder(feed), "overwrite", partitionBy="outcome")
+        """Replace all that the lake holds of a dimension feed. A failed write changes nothing."""
+        rows = lake_rows(parsed, feed)
+        layout = Table(feed.table, rows.schema, partition_by=("outcome",))
+        replaced = [(ACCEPTED,), (REJECTED,)]
+        layout.overwrite_partitions(rows, self.parquet_folder(feed), even_if_empty=replaced)
 
     def replace_years(self, years: Collection[int], parsed: DataFrame) -> None:
         """Replace these file years of flights whole, and touch no other year's files."""
-        folders = [self._year_folder(kind, year) for kind in (ACCEPTED, REJECTED) for year in years]
-        held = {folder: files for folder in folders if (files := self.storage.names(folder))}
-        writer = lake_rows(parsed, FLIGHT_FEED, "file_year").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.parquet_folder(FLIGHT_FEED), "overwrite", partitionBy=["outcome", "file_year"]
-        )
-        # A dynamic overwrite passes over the partitions for which it has no rows. Every write
-        # names its files anew, so those partitions are the ones whose files are still the same.
-        for folder, files in held.items():
-            if self.storage.names(folder) == files:
-                small_frame(self.spark, [], FLIGHT_FEED.schema).write.parquet(folder, "overwrite")
-
-    def _year_folder(self, kind: str, year: int) -> str:
-        return f"{self.typed_folder(FLIGHT_FEED, kind)}/file_year={year}"
+        rows = lake_rows(parsed, FLIGHT_FEED, "file_year")
+        layout = Table(FLIGHT_FEED.table, rows.schema, partition_by=("outcome", "file_year"))
+        replaced = product((ACCEPTED, REJECTED), years)
+        layout.overwrite_partitions(rows, self.parquet_folder(FLIGHT_FEED), even_if_empty=replaced)
 
     def _read(self, feed: Feed, kind: str, schema: StructType) -> DataFrame:
         if feed.folder == FLIGHT_FEED.folder:

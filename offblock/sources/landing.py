@@ -45,10 +45,15 @@ class Landing(Protocol):
 
 @dataclass(frozen=True)
 class LandedTables:
-    """Downloads recorded in ``landed_files``, with their lines in tables and a manifest history."""
+    """Downloads recorded in ``landed_files``, with their lines in tables and a manifest history.
+
+    A download is archived as CSV in parts: small enough to give every core two, but within
+    ``min_part_lines`` and ``max_part_lines``.
+    """
 
     data: Dataset
-    lines_per_part: int = 2_000_000
+    min_part_lines: int = 5_000
+    max_part_lines: int = 2_000_000
 
     def resolve(self, labels: Sequence[str]) -> list[Delivery]:
         """Follow each label through the newest manifest to the latest download of that file."""
@@ -82,7 +87,9 @@ class LandedTables:
         lines = self.data.table(feed.lines_table)
         lines = lines.where(F.col("file_id").isin([delivery.file_id for delivery in deliveries]))
         sizes = dict(lines.groupBy("file_id").count().collect())
-        parts = [math.ceil(sizes.get(d.file_id, 1) / self.lines_per_part) for d in deliveries]
+        per_core = sum(sizes.values()) / self.data.spark.sparkContext.defaultParallelism
+        part_lines = min(max(per_core / 2, self.min_part_lines), self.max_part_lines)
+        parts = [math.ceil(sizes.get(d.file_id, 1) / part_lines) for d in deliveries]
         files = small_frame(
             self.data.spark,
             [

@@ -10,6 +10,8 @@ from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, YEARS, year_lab
 
 DOWNLOAD_PREFIX = "https://archive.example/api/access/datafile/:persistentId?persistentId="
 
+USABLE = "ok"
+
 MANIFEST_SCHEMA = """
     datasetVersion STRUCT<files ARRAY<STRUCT<
         label STRING,
@@ -35,6 +37,26 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_ENTRY_COLUMNS = (
+    "manifest_id",
+    "bigint(place + 1) AS entry_no",
+    "entry.label",
+    "entry.description",
+    "entry.restricted",
+    "entry.categories",
+    "entry.dataFile.id AS data_file_id",
+    "entry.dataFile.persistentId AS persistent_id",
+    "entry.dataFile.filename",
+    "entry.dataFile.contentType AS content_type",
+    "entry.dataFile.filesize",
+    "entry.dataFile.md5",
+    "entry.dataFile.checksum.type AS checksum_type",
+    "entry.dataFile.checksum.value AS checksum_value",
+    r"""try_cast(
+        regexp_substr(entry.dataFile.creationDate, r'\A(?!0000)\d{4}-\d\d-\d\d\z') AS DATE
+    ) AS creation_date""",
+)
+
 
 def _is_json() -> Column:
     """Whether ``body`` is exactly one JSON value.
@@ -55,6 +77,16 @@ def _file_list() -> Column:
     return F.when(_is_json(), F.from_json("body", MANIFEST_SCHEMA)["datasetVersion"]["files"])
 
 
+def _judged(manifests: DataFrame) -> DataFrame:
+    """Each manifest's ``files``, and a ``status`` that tells why they are null if they are."""
+    status = (
+        F.when(F.col("files").isNotNull(), USABLE)
+        .when(_is_json(), "no_file_list")
+        .otherwise("invalid_json")
+    )
+    return manifests.withColumn("files", _file_list()).withColumn("status", status)
+
+
 def read_manifest_file(spark: SparkSession, path: str, manifest_id: int = 1) -> DataFrame:
     """One JSON file as a table of manifests, for all functions of this module."""
     body = spark.read.text(path, wholetext=True)
@@ -70,24 +102,16 @@ def newest(manifests: DataFrame) -> DataFrame:
 def entries(manifests: DataFrame) -> DataFrame:
     """One row per listed file, numbered from 1 within its manifest."""
     listed = manifests.select("manifest_id", F.posexplode(_file_list()).alias("place", "entry"))
-    return listed.selectExpr(
-        "manifest_id",
-        "bigint(place + 1) AS entry_no",
-        "entry.label",
-        "entry.description",
-        "entry.restricted",
-        "entry.categories",
-        "entry.dataFile.id AS data_file_id",
-        "entry.dataFile.persistentId AS persistent_id",
-        "entry.dataFile.filename",
-        "entry.dataFile.contentType AS content_type",
-        "entry.dataFile.filesize",
-        "entry.dataFile.md5",
-        "entry.dataFile.checksum.type AS checksum_type",
-        "entry.dataFile.checksum.value AS checksum_value",
-        r"""try_cast(
-            regexp_substr(entry.dataFile.creationDate, r'\A(?!0000)\d{4}-\d\d-\d\d\z') AS DATE
-        ) AS creation_date""",
+    return listed.selectExpr(*_ENTRY_COLUMNS)
+
+
+def entries_and_failures(manifests: DataFrame) -> DataFrame:
+    """The ``entries`` and an empty one per unusable manifest, with the manifest's ``status``."""
+    return (
+        _judged(manifests)
+        .select("manifest_id", "status", F.posexplode_outer("files").alias("place", "entry"))
+        .where(f"place IS NOT NULL OR status <> '{USABLE}'")
+        .selectExpr(*_ENTRY_COLUMNS, "status")
     )
 
 
@@ -102,13 +126,9 @@ def current_ids(manifests: DataFrame) -> DataFrame:
 
 def health(manifests: DataFrame) -> DataFrame:
     """Tell for each manifest whether it can be used, and how many files it lists."""
-    checked = manifests.select("manifest_id", "body", F.array_size(_file_list()).alias("entries"))
-    status = (
-        F.when(F.col("entries").isNotNull(), "ok")
-        .when(_is_json(), "no_file_list")
-        .otherwise("invalid_json")
+    return _judged(manifests).selectExpr(
+        "manifest_id", "status", "bigint(array_size(files)) AS entries"
     )
-    return checked.select("manifest_id", status.alias("status"), F.col("entries").cast("bigint"))
 
 
 def download_plan(
@@ -155,7 +175,9 @@ def download_plan(
 def changes(manifests: DataFrame) -> DataFrame:
     """The labels added, removed or given another file since the usable manifest before."""
     slim = F.transform(_file_list(), lambda f: F.struct(f.label, f.dataFile.persistentId))
-    usable = manifests.select("manifest_id", F.explode(F.array_compact(F.array(slim))).alias("files"))
+    # A filter on the list would be pushed below it and parse each body a second time.
+    unless_null = F.explode(F.array_compact(F.array(slim)))
+    usable = manifests.select("manifest_id", unless_null.alias("files"))
     versions, _ = number_rows(usable, ["manifest_id"], "version")
     earlier = versions.selectExpr(
         "version + 1 AS version", "manifest_id AS previous_id", "files AS previous_files"

@@ -51,6 +51,13 @@ class Storage:
         if file_system.exists(destination) or not file_system.rename(location, destination):
             raise OSError(f"cannot move {source} to {target}")
 
+    def merge_into(self, source: str, target: str) -> None:
+        """Move all entries of one folder into another, merging subfolders that both have."""
+        present = set(self.names(target))
+        for name in self.names(source):
+            move = self.merge_into if name in present else self.move
+            move(f"{source}/{name}", f"{target}/{name}")
+
     def write_record(self, path: str, record: dict) -> None:
         file_system, location = self._locate(path)
         stream = file_system.create(location, True)

@@ -1,57 +1,22 @@
-"""A database of Parquet tables, with ways to change them that are safe to stop and repeat."""
+"""A database of Parquet tables, with ways to change them that are safe to stop and repeat.
+
+    <location>/<table>/    the table's files
+    <location>/_tables/    the layout of each table that was written to its end
+    <location>/_journal/   rows of a rewrite that is under way
+    <location>/_appends/   which batches were appended
+"""
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.operators.joins import join_lookup
-from offblock.session import small_frame
 from offblock.sources.scratch import new_folder
 from offblock.sources.storage import Storage
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name, columns and physical layout."""
-
-    name: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing: few files per partition, yet many tasks for a large one.
-
-        The files of a clustered table cover disjoint ranges of the cluster columns, so a filter
-        on those skips whole files. The trailing hash lets a range end inside one heavy value.
-        """
-        if not self.cluster_by:
-            return rows.hint("rebalance", *self.partition_by)
-        order = (*self.partition_by, *self.cluster_by)
-        spread = F.hash(*(name for name, kind in rows.dtypes if kind != "string"))
-        return rows.repartitionByRange(*order, spread).sortWithinPartitions(*order)
-
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A partition filter for just the partitions that ``rows`` belong to."""
-        if not self.partition_by:
-            return F.lit(True)
-        name = F.array(*(F.col(column).cast("string") for column in self.partition_by))
-        name = F.array_join(name, "/", null_replacement="")
-        return name.isin([found for (found,) in rows.select(name).distinct().collect()])
-
-    def writer(self, arranged: DataFrame, overwrite: str = "static") -> DataFrameWriter:
-        """Overwrites everything ('static') or only the partitions that get rows ('dynamic')."""
-        return (
-            arranged.select(*self.schema.names)
-            .write.format("parquet")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", overwrite)
-            .partitionBy(*self.partition_by)
-        )
+from offblock.sources.tables import Table, identifier
 
 
 class Warehouse:
@@ -61,10 +26,10 @@ class Warehouse:
         self.spark = spark
         self.storage = Storage(spark)
         self.database = database
-        create = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
+        create = f"CREATE DATABASE IF NOT EXISTS {identifier(database)}"
         if location:
             self.location = self.storage.absolute(location)
-            spark.sql(f"{create} LOCATION {quoted(self.location)}")
+            spark.sql(f"{create} LOCATION {_literal(self.location)}")
         else:
             spark.sql(create)
             self.location = spark.catalog.getDatabase(database).locationUri
@@ -75,7 +40,7 @@ class Warehouse:
         return cls(spark, f"offblock_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
 
     def qualified(self, name: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        return f"{identifier(self.database)}.{identifier(name)}"
 
     def folder(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -85,69 +50,99 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its columns in declared order; the catalog lists partition columns last."""
-        return self.table(table.name).select(*table.schema.names)
+        return self.table(table.name).selectExpr(*map(identifier, table.schema.names))
 
     def define_external(self, table: Table, folder: str, file_format: str = "parquet") -> None:
         """Name the files in ``folder`` as a table, without copying them."""
         name = self.qualified(table.name)
-        partitions = ", ".join(map(_identifier, table.partition_by))
+        if table.partition_by:
+            layout = f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})"
+        else:
+            layout = "OPTIONS (recursiveFileLookup 'true')"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {_identifier(file_format)} "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else _ALL_FILES)
-            + f"LOCATION {quoted(self.storage.absolute(folder))}"
+            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {identifier(file_format)} "
+            f"{layout} LOCATION {_literal(self.storage.absolute(folder))}"
         )
         self._refresh(table)
 
     def define_view(self, name: str, query: str, descriptions: dict[str, str]) -> None:
         """Publish a query as a view. ``descriptions`` covers its columns, in their order."""
         columns = ", ".join(
-            f"{_identifier(column)} COMMENT {quoted(text)}" for column, text in descriptions.items()
+            f"{identifier(column)} COMMENT {_literal(text)}"
+            for column, text in descriptions.items()
         )
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}) AS {query}")
 
-    def open(self, table: Table) -> bool:
-        """Make a stored table usable again after a stop, and tell whether there is one.
+    def open(self, name: str) -> Table | None:
+        """The layout of a stored table, or None if it was never written to its end.
 
         This enters the table in a catalog that has forgotten it, and completes a rewrite that
         was broken off. Jobs call it before they derive changes from the table.
         """
-        state = self.storage.read_record(self._state_path(table))
-        if state.get("complete") is False:
-            return False
-        if not self.spark.catalog.tableExists(self.qualified(table.name)):
-            if not state:
-                return False
-            self.define_external(table, self.folder(table.name))
-        if "journal" in state:
-            journal = self.spark.read.parquet(state["journal"])
-            as_written = Table(table.name, journal.schema, table.partition_by, table.cluster_by)
-            self._swap_in(as_written, as_written.arrange(journal))
-        return True
+        record = self.storage.read_record(self._layout_path(name))
+        if not record:
+            return None
+        table = Table.from_record(name, record)
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self.define_external(table, self.folder(name))
+        if journal := self.storage.read_record(self._journal_path(name)):
+            self._apply_journal(table, journal["folder"], table.arrange)
+        return table
+
+    def open_all(self) -> None:
+        """Open every stored table, for a session whose catalog starts empty."""
+        for record in self.storage.names(f"{self.location}/_tables"):
+            self.open(record.removesuffix(".json"))
+
+    def require(self, name: str) -> Table:
+        """Open a table that a job cannot do without."""
+        if table := self.open(name):
+            return table
+        raise LookupError(f"{self.location} holds no complete table {name}; load or build it first")
 
     def create(self, table: Table) -> None:
-        """Open the table, or start it empty if there is none."""
-        if not self.open(table):
-            self.replace(table, small_frame(self.spark, [], table.schema))
+        """Open the table, or start it empty if nothing has its name yet."""
+        started = self.storage.exists(self._layout_path(table.name))
+        if started or self.spark.catalog.tableExists(self.qualified(table.name)):
+            self.require(table.name)
+            return
+        self.storage.make_folder(self.folder(table.name))
+        self.storage.write_record(self._layout_path(table.name), table.as_record())
+        self.define_external(table, self.folder(table.name))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create the table, or drop all that it held, and fill it with ``rows``."""
         writer = table.writer(table.arrange(rows)).option("path", self.folder(table.name))
-        self.storage.write_record(self._state_path(table), {"complete": False})
+        self.storage.write_record(self._layout_path(table.name), {})
+        self.storage.write_record(self._journal_path(table.name), {})
         writer.saveAsTable(self.qualified(table.name))
-        self.storage.write_record(self._state_path(table), {"complete": True})
+        self.storage.write_record(self._layout_path(table.name), table.as_record())
+
+    def replace_pair(self, passed: Table, failed: Table, rows: DataFrame, fails: Column) -> None:
+        """Replace two tables in one pass: one by the rows that fail a test, one by all others."""
+        routed = rows.withColumn("table", F.when(fails, failed.name).otherwise(passed.name))
+        folder = self.folder(passed.name)
+        Table(passed.name, routed.schema, partition_by=("table",)).writer(routed).save(folder)
+        for table in (passed, failed):
+            self.storage.make_folder(f"{folder}/table={table.name}")
+            self.define_external(table, f"{folder}/table={table.name}")
 
     def add_columns(self, table: Table) -> None:
         """Add the declared columns that the stored table lacks. Its old files read them as null."""
         stored = self.table(table.name).columns
         if lacking := StructType([field for field in table.schema if field.name not in stored]):
+            self.storage.write_record(self._layout_path(table.name), table.as_record())
             name = self.qualified(table.name)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({lacking.toDDL()})")
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+    def overwrite_partitions(
+        self, table: Table, rows: DataFrame, even_if_empty: Iterable[tuple] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` belong to, with rows that can be derived again."""
-        self.open(table)
-        self._swap_in(table, table.arrange(rows))
+        self.require(table.name)
+        table.overwrite_partitions(table.arrange(rows), self.folder(table.name), even_if_empty)
+        self._refresh(table)
 
     def rewrite_partitions(
         self,
@@ -162,13 +157,15 @@ class Warehouse:
         """
         with self.storage.working_folder(f"{self.location}/_journal") as journal:
             rows.select(*table.schema.names).write.parquet(journal)
-            self.storage.write_record(self._state_path(table), {"journal": journal})
-            saved = self.spark.read.schema(table.schema).parquet(journal)
-            self._swap_in(table, (arrange or table.arrange)(saved))
+            self.storage.write_record(self._journal_path(table.name), {"folder": journal})
+            self._apply_journal(table, journal, arrange or table.arrange)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with their keys. A key must decide its partition."""
         self.create(table)
+        if not self.storage.names(self.folder(table.name)):
+            self.overwrite_partitions(table, rows)
+            return
         with self.storage.working_folder(f"{self.location}/_journal") as folder:
             rows.select(*table.schema.names).write.parquet(folder)
             changes = self.spark.read.schema(table.schema).parquet(folder)
@@ -187,19 +184,16 @@ class Warehouse:
         if not self.storage.read_record(f"{aside}.json"):
             table.writer(arranged).save(aside)
             self.storage.write_record(f"{aside}.json", {"written": True})
-        self._move_in(aside, self.folder(table.name))
+        self.storage.merge_into(aside, self.folder(table.name))
         self._refresh(table)
 
-    def _move_in(self, source: str, target: str) -> None:
-        partitions = set(self.storage.names(target))
-        for name in self.storage.names(source):
-            move = self._move_in if name in partitions else self.storage.move
-            move(f"{source}/{name}", f"{target}/{name}")
-
-    def _swap_in(self, table: Table, arranged: DataFrame) -> None:
-        table.writer(arranged, overwrite="dynamic").save(self.folder(table.name))
+    def _apply_journal(
+        self, table: Table, journal: str, arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        saved = self.spark.read.schema(table.schema).parquet(journal)
+        table.overwrite_partitions(arrange(saved), self.folder(table.name))
         self._refresh(table)
-        self.storage.write_record(self._state_path(table), {"complete": True})
+        self.storage.write_record(self._journal_path(table.name), {})
 
     def _refresh(self, table: Table) -> None:
         if table.partition_by:
@@ -207,17 +201,13 @@ class Warehouse:
         else:
             self.spark.catalog.refreshTable(self.qualified(table.name))
 
-    def _state_path(self, table: Table) -> str:
-        return f"{self.location}/_state/{table.name}.json"
-
+    def _layout_path(self, name: str) -> str:
+        return f"{self.location}/_tables/{name}.json"
 
-_ALL_FILES = "OPTIONS (recursiveFileLookup 'true') "
+    def _journal_path(self, name: str) -> str:
+        return f"{self.location}/_journal/{name}.json"
 
 
-def quoted(text: str) -> str:
+def _literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from offblock.plans.fact import FACT, TableReader, fact_rows
+from offblock.plans.fact import FACT, fact_rows
 from offblock.plans.staging import stage
 from offblock.schemas import FLIGHTS, STRING, struct
 from offblock.session import small_frame
@@ -40,7 +40,7 @@ def read_ingested(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).where(F.col("outcome") == kind)
 
 
-def grow_fact(flights: DataFrame, read: TableReader, warehouse: Warehouse) -> list[DataStreamWriter]:
+def grow_fact(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Append arriving flights to the fact table, each in its own month however late it comes.
 
     The table is the one that batch jobs build, refresh and recluster. A batch that is replayed
@@ -50,7 +50,7 @@ def grow_fact(flights: DataFrame, read: TableReader, warehouse: Warehouse) -> li
 
     def append(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = FACT.arrange(fact_rows(stage(batch), read))
+        rows = FACT.arrange(fact_rows(stage(batch), warehouse.table))
         warehouse.append_once(FACT, rows, f"{stream}-{number}")
 
     return [flights.writeStream.foreachBatch(append)]

@@ -1,10 +1,11 @@
 """Watching a folder for new files, catching up with it, and replaying history through a job."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from offblock.sources.storage import Storage
@@ -23,23 +24,21 @@ def watch(
     )
 
 
-def start(writers: Sequence[DataStreamWriter], progress: str, **trigger) -> list[StreamingQuery]:
-    """Start a job's writers from the progress saved in the shared folder ``progress``."""
-    return [
-        writer.option("checkpointLocation", f"{progress}/{number}").trigger(**trigger).start()
-        for number, writer in enumerate(writers)
-    ]
+def run(writers: Sequence[DataStreamWriter], progress: str, every: str | None = None) -> None:
+    """Run a job's writers from the progress saved in the shared folder ``progress``.
 
-
-def catch_up(writers: Sequence[DataStreamWriter], progress: str) -> None:
-    """Process all that has arrived since the saved progress, then stop."""
-    queries = start(writers, progress, availableNow=True)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    They process all that has arrived and then stop, unless ``every`` gives an interval at which to
+    look for more. If one of them fails, all stop.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as cleanup:
+        running = []
+        for number, writer in enumerate(writers):
+            resuming = writer.option("checkpointLocation", f"{progress}/{number}")
+            running.append(resuming.trigger(**trigger).start())
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def replay(history: DataFrame, job: Job, folder: str, deliveries: int = 2) -> None:
@@ -53,6 +52,7 @@ def replay(history: DataFrame, job: Job, folder: str, deliveries: int = 2) -> No
     delivery = F.pmod(F.xxhash64(*history.columns), deliveries)
     history.withColumn("delivery", delivery).write.parquet(outbox, partitionBy="delivery")
     storage.make_folder(inbox)
-    for name in storage.names(outbox):
-        storage.move(f"{outbox}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        catch_up(job(watch(spark, inbox, history.schema)), f"{folder}/progress")
+    for number in range(deliveries):
+        if storage.exists(f"{outbox}/delivery={number}"):
+            storage.move(f"{outbox}/delivery={number}", f"{inbox}/delivery-{number}")
+        run(job(watch(spark, inbox, history.schema)), f"{folder}/progress")

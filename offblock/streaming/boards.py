@@ -33,7 +33,8 @@ from offblock.schemas import (
     TIMESTAMP,
     struct,
 )
-from offblock.sources.warehouse import Table, Warehouse
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
 
 DEPARTURE_BOARD = Table(
     "departure_board",
@@ -69,6 +70,9 @@ LATEST_CORRECTIONS = Table(
     partition_by=("year",),
 )
 
+# The Parquet folder in the warehouse that quarantines streamed corrections without a whole key.
+INCOMPLETE_CORRECTIONS = "incomplete_corrections"
+
 
 def _upserting(
     changes: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str]
@@ -114,9 +118,7 @@ def track_aircraft(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamW
     return [_upserting(state, warehouse, AIRCRAFT_STATE, ["tailnum"])]
 
 
-def track_corrections(
-    corrections: DataFrame, warehouse: Warehouse, quarantine_folder: str
-) -> list[DataStreamWriter]:
+def track_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Keep each corrected flight's latest version, and set aside those without a whole key.
 
     Resent messages are dropped by id, with a state entry each, so no flight's state grows.
@@ -131,5 +133,5 @@ def track_corrections(
     incomplete = corrections.where(~has_whole_key()).writeStream.format("parquet")
     return [
         _upserting(latest, warehouse, LATEST_CORRECTIONS, FLIGHT_KEY),
-        incomplete.option("path", quarantine_folder),
+        incomplete.option("path", warehouse.folder(INCOMPLETE_CORRECTIONS)),
     ]

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans.fact import FACT, published
+from offblock.plans.sandbox import source_warehouse
 from offblock.schemas import FLIGHT_COLUMNS
 from offblock.sources.dataset import Dataset
 from offblock.sources.lake import ACCEPTED
@@ -32,9 +33,8 @@ def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that results from appending flights as they arrive."""
-    warehouse = Warehouse.scratch(spark)
-    job = partial(appends.grow_fact, read=Dataset(spark, data_dir).table, warehouse=warehouse)
-    _replay(spark, data_dir, "flights", job)
+    warehouse = source_warehouse(spark, data_dir)
+    _replay(spark, data_dir, "flights", partial(appends.grow_fact, warehouse=warehouse))
     return published(warehouse.read(FACT))
 
 
@@ -55,7 +55,6 @@ def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each corrected flight, from a feed that resends and reorders."""
     warehouse = Warehouse.scratch(spark)
-    quarantine = warehouse.folder("incomplete_corrections")
-    job = partial(boards.track_corrections, warehouse=warehouse, quarantine_folder=quarantine)
+    job = partial(boards.track_corrections, warehouse=warehouse)
     _replay(spark, data_dir, "flight_corrections", job)
     return warehouse.read(boards.LATEST_CORRECTIONS)

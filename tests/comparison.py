@@ -1,11 +1,13 @@
 """Comparing a Spark result with a DuckDB statement, or with rows that a test worked out."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from offblock import statements
 from offblock.sources.dataset import INPUT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
@@ -20,14 +22,25 @@ def connect(folder: str):
 
 
 def fetch(folder: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may include the library's statements by name."""
     with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
+        return connection.sql(statements.expand(sql)).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. Unlike ``explain`` this prints nothing, so threads can use it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_folders(frame: DataFrame) -> int:
+    """How many partitions of a warehouse table the plan reads."""
+    return int(re.search(r"InMemoryFileIndex\((\d+) paths\)", plan_of(frame))[1])
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, as often each, in any order; doubles may differ in their last digits."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
