@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.analytics.timetable import dated, with_schedule
+from offblock.analytics.timetable import dated, timed_departures
 from offblock.functions.dates import month_start
 from offblock.functions.geo import great_circle_miles, grid_cell
 from offblock.functions.outcomes import (
@@ -19,7 +19,7 @@ from offblock.functions.outcomes import (
     share,
 )
 from offblock.operators.correlation import correlate
-from offblock.operators.windows import sliding_sums
+from offblock.operators.windows import sliding
 from offblock.sources.scratch import checkpoint
 
 
@@ -144,13 +144,13 @@ def congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
         for part, aggregate in (("sum", F.sum), ("count", F.count))
     ]
     slots = (
-        with_schedule(flights)
-        .where(present("origin", "departure"))
+        timed_departures(flights.where(present("origin")))
         .groupBy("origin", "departure")
         .agg(F.count("*").alias("due"), *parts)
     )
+    around = {"around": F.sum("due")}
     return (
-        sliding_sums(slots, ["origin"], F.col("departure"), (-minutes, minutes), {"around": "due"})
+        sliding(slots, ["origin"], F.col("departure"), (-minutes, minutes), around)
         .withColumn("crowd", F.col("around") - 1)
         .withColumn("crowd_band", F.expr("least(crowd, shiftleft(1L, length(bin(crowd)) - 1))"))
         .groupBy("origin", "crowd_band")

@@ -1,13 +1,14 @@
-"""Journeys of more than one flight: connections that broke, and what a hub's timetable reaches."""
+"""The passenger's view: broken connections, waits after a cancellation, and a hub's reach."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.analytics.timetable import with_schedule
-from offblock.functions.dates import as_timestamp
-from offblock.functions.outcomes import completed, present, top_by
+from offblock.analytics.timetable import timed_departures, timed_legs
+from offblock.functions.dates import MINUTES_PER_DAY, as_timestamp
+from offblock.functions.outcomes import cancelled, completed, present, top_by
 from offblock.operators.graphs import earliest_arrivals
 from offblock.operators.range_counts import count_partners
+from offblock.operators.windows import sliding
 
 # The fewest minutes in which a passenger can change aircraft.
 CHANGE_MINUTES = 30
@@ -21,8 +22,7 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     flight has always left already, and a passenger who never arrives is never ready.
     """
     legs = (
-        with_schedule(flights)
-        .where(present("uniquecarrier", "origin", "dest", "arrival"))
+        timed_legs(flights.where(present("uniquecarrier", "origin", "dest")))
         .selectExpr(
             "*",
             "if(cancelled = 1, double('-inf'), departure + zeroifnull(depdelay)) AS leaves",
@@ -49,6 +49,33 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     )
 
 
+def rebooking_waits(flights: DataFrame, longest: int = MINUTES_PER_DAY) -> DataFrame:
+    """Per origin and year, how long after a cancelled flight the next one on its route was due.
+
+    Only completed flights, of any carrier and within ``longest`` minutes, are alternatives.
+    """
+    route, departure = ["origin", "dest"], F.col("departure")
+    slots = (
+        timed_departures(flights.where(present(*route)))
+        .groupBy(*route, "year", "departure")
+        .agg(F.count_if(cancelled()).alias("lost"), F.bool_or(completed()).alias("flown"))
+    )
+    soonest = {"next_departure": F.min(F.when(F.col("flown"), departure))}
+    return (
+        sliding(slots, route, departure, (1, longest), soonest, block_size=30 * longest)
+        .where("lost > 0")
+        .withColumn("wait", F.col("next_departure") - departure)
+        .groupBy("origin", "year")
+        .agg(
+            F.sum("lost").alias("cancelled_flights"),
+            F.expr("sum(if(wait IS NULL, 0, lost)) AS with_alternative"),
+            F.expr("sum(wait * lost) AS minutes"),
+        )
+        .withColumn("avg_wait_minutes", F.try_divide("minutes", "with_alternative"))
+        .drop("minutes")
+    )
+
+
 def reach_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """Per day, how early and in how few legs the timetable gets from a hub to each airport.
 
@@ -56,11 +83,8 @@ def reach_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """
     if hub is None:
         (hub,) = flights.groupBy("origin").count().agg(top_by("origin", "count")).first()
-    legs = (
-        with_schedule(flights.where(completed()))
-        .where(present("origin", "dest", "arrival"))
-        .withColumnsRenamed({"origin": "source", "dest": "target"})
-    )
+    flown = timed_legs(flights.where(completed() & present("origin", "dest")))
+    legs = flown.withColumnsRenamed({"origin": "source", "dest": "target"})
     return earliest_arrivals(legs, ["date"], hub, CHANGE_MINUTES).select(
         "date",
         F.col("node").alias("airport"),

@@ -190,6 +190,11 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connections(read_flights(spark, data_dir))
 
 
+def cancellation_rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and year, the wait from a cancelled flight to the next one on its route."""
+    return connections.rebooking_waits(read_flights(spark, data_dir))
+
+
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the airports that the timetable reaches from the busiest hub, and how early."""
     return connections.reach_from_hub(read_flights(spark, data_dir))

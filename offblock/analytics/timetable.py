@@ -1,13 +1,20 @@
-"""Placing flight records in time: their day, and their scheduled and actual moments."""
+"""Placing flight records in time: their day, and their scheduled and actual moments.
+
+Rows are chosen by tests on the stored columns. A filter on a derived column would be pushed below
+the projection, where it computes the whole expression a second time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import (
+    IS_REAL_DAY_SQL,
     arrival_moment,
     as_timestamp,
     departure_moment,
     flight_date,
+    is_plausible_minutes,
+    is_valid_clock,
     whole_minutes,
 )
 from offblock.functions.outcomes import completed, operated
@@ -15,7 +22,7 @@ from offblock.functions.outcomes import completed, operated
 
 def dated(flights: DataFrame) -> DataFrame:
     """The flights that fall on a real calendar day, with that ``date``."""
-    return flights.withColumn("date", flight_date()).where("date IS NOT NULL")
+    return flights.where(IS_REAL_DAY_SQL).withColumn("date", flight_date())
 
 
 def with_schedule(flights: DataFrame) -> DataFrame:
@@ -27,6 +34,17 @@ def with_schedule(flights: DataFrame) -> DataFrame:
     )
 
 
+def timed_departures(flights: DataFrame) -> DataFrame:
+    """``with_schedule`` of the flights whose ``departure`` is known."""
+    return with_schedule(flights.where(F.expr(IS_REAL_DAY_SQL) & is_valid_clock("crsdeptime")))
+
+
+def timed_legs(flights: DataFrame) -> DataFrame:
+    """``with_schedule`` of the flights whose ``departure`` and ``arrival`` are both known."""
+    has_arrival = is_valid_clock("crsarrtime") & is_plausible_minutes("crselapsedtime")
+    return timed_departures(flights.where(has_arrival))
+
+
 def timestamps(flights: DataFrame) -> DataFrame:
     """Local timestamps of each flight.
 

@@ -8,19 +8,23 @@ from offblock.functions.dates import as_timestamp, iso_weekday
 from offblock.functions.labels import cancellation_reason
 from offblock.functions.outcomes import arrived, cancelled, late, mean, share, top_by
 from offblock.operators import quantiles
-from offblock.operators.windows import sliding_sums
+from offblock.operators.windows import sliding
+from offblock.sources.scratch import checkpoint
 
 
 def daily_calendar(flights: DataFrame, trend_days: int = 7) -> DataFrame:
     """Traffic, cancellations and delay for every day from the first to the last, with a trend."""
     counts = ("flights", "cancelled_flights", "arrived_flights", "delayed_flights")
-    rows = dated(flights)
-    histogram = rows.groupBy("date", F.when(arrived(), F.col("arrdelay")).alias("value")).agg(
-        F.count("*").alias("flights"),
-        F.count_if(cancelled()).alias("cancelled_flights"),
-        F.count_if(arrived()).alias("frequency"),
+    histogram = (
+        dated(flights)
+        .groupBy("date", F.when(arrived(), F.col("arrdelay")).alias("value"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_if(cancelled()).alias("cancelled_flights"),
+            F.count_if(arrived()).alias("frequency"),
+        )
     )
-    days = (
+    days = checkpoint(
         quantiles.with_places(histogram, ["date"])
         .groupBy("date")
         .agg(
@@ -32,14 +36,14 @@ def daily_calendar(flights: DataFrame, trend_days: int = 7) -> DataFrame:
         )
     )
     day = F.unix_date("date")
-    calendar = rows.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
+    calendar = days.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
     gapless = (
         calendar.select(F.date_from_unix_date("day").alias("date"))
         .join(days, "date", "left")
         .fillna(0, counts)
     )
-    recent = {"delayed": "delayed_flights", "arrived": "arrived_flights"}
-    return sliding_sums(gapless, [], day, (1 - trend_days, 0), recent).select(
+    recent = {"delayed": F.sum("delayed_flights"), "arrived": F.sum("arrived_flights")}
+    return sliding(gapless, [], day, (1 - trend_days, 0), recent).select(
         *gapless.columns, F.try_divide("delayed", "arrived").alias(f"delay_rate_{trend_days}d")
     )
 
@@ -80,14 +84,14 @@ def disrupted_days(
             top_by("cancelled_at", "lost").alias("worst_origin"),
         )
     )
-    base = {"base_flights": "flights", "base_cancelled": "cancelled_flights"}
+    base = {"base_flights": F.sum("flights"), "base_cancelled": F.sum("cancelled_flights")}
     # The shares are compared cross-multiplied, in decimals, which neither blur nor overflow.
     jumped = f"""
         CAST(cancelled_flights AS DECIMAL(18)) * base_flights
         >= CAST({factor} * base_cancelled AS DECIMAL(18)) * flights
     """
     return (
-        sliding_sums(days, [], F.unix_date("date"), (-base_days, -1), base)
+        sliding(days, [], F.unix_date("date"), (-base_days, -1), base)
         .where(f"cancelled_flights >= {min_cancelled} AND {jumped}")
-        .select("date", *base.values(), *base, "weather_cancelled", "worst_origin")
+        .select("date", "flights", "cancelled_flights", *base, "weather_cancelled", "worst_origin")
     )

@@ -4,7 +4,7 @@ These build SQL text from SQL text. A flight line needs a few hundred operators,
 expression reaches the JVM far sooner than as many Column calls.
 """
 
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from offblock.schemas import BIGINT, DOUBLE
 
@@ -38,6 +38,9 @@ NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 # One RFC 4180 field. The quantifiers are possessive so that long fields cannot exhaust the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# The null token that the source itself writes.
+_USUAL_NULL = "NA"
+
 
 def matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE r'{pattern}'"
@@ -49,10 +52,12 @@ def is_missing(field: str) -> str:
 
 
 def plain_fields(line: str) -> str:
+    """The fields of a line in which every comma separates."""
     return f"split({line}, ',')"
 
 
 def is_well_quoted(line: str) -> str:
+    """Quotes only enclose whole fields, and are doubled inside them."""
     return matches(line, rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
@@ -74,3 +79,22 @@ def typed_value(field: str, data_type: DataType) -> str:
     if data_type == DOUBLE:
         return f"if({matches(field, NUMBER)}, try_cast({field} AS DOUBLE), NULL)"
     return f"if({is_missing(field)}, NULL, {field})"
+
+
+def ordinary_line(schema: StructType) -> str:
+    """A pattern for the lines in which ``ordinary_values`` and ``typed_value`` find the same.
+
+    Such a line has the schema's fields in order: bare numbers and words, NA, or nothing.
+    """
+    rare_nulls = "|".join(text for text in NULL_TOKENS if text.isalpha() and text != _USUAL_NULL)
+    word = rf"(?!(?:{rare_nulls})(?:,|\z))[A-Za-z0-9]*+"
+    numbers = {
+        BIGINT: rf"(?:-?[0-9]{{1,15}}+|{_USUAL_NULL}|)",
+        DOUBLE: rf"(?:-?[0-9]{{1,15}}+(?:\.[0-9]++)?+|{_USUAL_NULL}|)",
+    }
+    return r"\A" + ",".join(numbers.get(field.dataType, word) for field in schema) + r"\z"
+
+
+def ordinary_values(line: str, schema: StructType) -> str:
+    """All values of an ``ordinary_line`` as a struct, read by Spark's own CSV parser."""
+    return f"from_csv({line}, '{schema.simpleString()}', map('nullValue', '{_USUAL_NULL}'))"

@@ -15,17 +15,17 @@ MINUTES_PER_DAY = 1440
 # Durations and delays longer than this, either way, are taken for recording errors.
 LONGEST_MINUTES = 10_000
 
-# SQL text, because the staging view is defined by it too.
-FLIGHT_DATE_SQL = """
-    CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth >= 1
-        AND dayofmonth <= CASE
-            WHEN month IN (4, 6, 9, 11) THEN 30
-            WHEN month <> 2 THEN 31
-            WHEN year % 4 = 0 AND (year % 100 <> 0 OR year % 400 = 0) THEN 29
-            ELSE 28
-        END
-    THEN make_date(int(year), int(month), int(dayofmonth)) END
+# SQL text, because the staging view is defined by these too.
+IS_REAL_DAY_SQL = """
+    year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND dayofmonth >= 1
+    AND dayofmonth <= CASE
+        WHEN month IN (4, 6, 9, 11) THEN 30
+        WHEN month <> 2 THEN 31
+        WHEN year % 4 = 0 AND (year % 100 <> 0 OR year % 400 = 0) THEN 29
+        ELSE 28
+    END
 """
+FLIGHT_DATE_SQL = f"if({IS_REAL_DAY_SQL}, make_date(int(year), int(month), int(dayofmonth)), NULL)"
 
 
 def flight_date() -> Column:
@@ -60,9 +60,14 @@ def clock_minutes(column: str) -> Column:
     return F.when(is_valid_clock(column), F.expr(f"{clock} div 100 * 60 + {clock} % 100"))
 
 
+def is_plausible_minutes(column: str) -> Column:
+    """Whether the whole part of a value is within ``LONGEST_MINUTES``; null for null."""
+    return F.abs(column) < LONGEST_MINUTES + 1
+
+
 def whole_minutes(column: str) -> Column:
     """A plausible number of minutes, cut toward zero."""
-    return F.when(F.abs(column) < LONGEST_MINUTES + 1, F.col(column).cast("bigint"))
+    return F.when(is_plausible_minutes(column), F.col(column).cast("bigint"))
 
 
 def departure_moment(date: Column | str = "date") -> Column:

@@ -40,6 +40,12 @@ def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, risk.CANCELLATION)
 
 
+def delay_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed delay rates of the held-out flights, in bands of five points."""
+    model, held_out = _trained(spark, data_dir, risk.DELAY)
+    return model.calibration(held_out)
+
+
 def explain_delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out flight's delay risk split into place, time and carrier, and their ranking."""
     return explanations.explain(*_trained(spark, data_dir, risk.DELAY), keep=_SCHEDULE)

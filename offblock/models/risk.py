@@ -105,15 +105,25 @@ class RiskModel:
             .withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
         )
 
+    def calibration(self, flights: DataFrame, bands: int = 20) -> DataFrame:
+        """For each band of predicted probability, how often the outcome really occurred."""
+        return (
+            self._with_outcomes(flights)
+            .groupBy((F.floor(F.col("probability") * bands) / bands).alias("band_start"))
+            .agg(
+                F.count("*").alias("flights"),
+                F.avg("probability").alias("mean_probability"),
+                F.avg("outcome").alias("observed_rate"),
+            )
+        )
+
     def evaluate(self, flights: DataFrame) -> dict:
         """Measure the model on flights with known outcomes; the report is stored beside it.
 
         The area under the ROC curve is taken over 3,001 narrow bands of log odds, with no sort.
         """
         bands = (
-            self.score(flights)
-            .selectExpr("log_odds", "probability", f"int({self.target.sql}) AS outcome")
-            .where("outcome IS NOT NULL")
+            self._with_outcomes(flights)
             .groupBy(F.expr("floor(100 * greatest(-15, least(15, log_odds))) AS band"))
             .agg(
                 F.count("*"),
@@ -140,6 +150,10 @@ class RiskModel:
         log.info("quality of the %s model: %s", self.target.name, report)
         return report
 
+    def _with_outcomes(self, flights: DataFrame) -> DataFrame:
+        known = flights.withColumn("outcome", F.expr(self.target.sql).cast("int"))
+        return self.score(known.where("outcome IS NOT NULL"))
+
 
 def train(
     flights: DataFrame, target: Target, folder: str, shrinkage: float = 20, min_flights: int = 20

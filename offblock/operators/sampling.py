@@ -12,6 +12,8 @@ from offblock.sources.scratch import materialize
 # A row that is drawn more often than this is written out in several pieces.
 _COPIES_AT_ONCE = 100_000
 
+_FINGERPRINT = ("_hash", "_check")
+
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0
@@ -20,50 +22,69 @@ def stratified_sample(
 
     A stratum is lined up by a hash of its rows, and k evenly spaced places are taken from a random
     start. Every row has the chance k / n, and the copies of a row, which stand together, get their
-    fair part. Places come from counts per hash range, so a large stratum is sorted in many tasks,
-    and only 128-bit fingerprints are shuffled until the draw is known.
+    fair part. Only 128-bit fingerprints are shuffled until the draw is known.
     """
-    # xxhash64 skips nulls, so which columns are null has to be hashed as well.
-    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    marked = rows.selectExpr(
-        "*", f"xxhash64({seed}, 1, {content}) AS _hash", f"xxhash64({seed}, 2, {content}) AS _check"
+    marked = _with_fingerprint(rows, seed)
+    drawn = materialize(_draw(_line_up(marked, strata), one_in, seed))
+    return (
+        join_lookup(marked, drawn, _FINGERPRINT, "inner")
+        .distinct()
+        .withColumn("_done", F.expr(f"explode(sequence(0, _draws - 1, {_COPIES_AT_ONCE}))"))
+        .withColumn("_piece", F.expr(f"least(_draws - _done, {_COPIES_AT_ONCE})"))
+        .withColumn("_copy", F.expr("explode(sequence(1, _piece))"))
+        .select(*rows.columns, "sample_weight")
     )
-    fingerprint = ["_hash", "_check"]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_fingerprint(rows: DataFrame, seed: int) -> DataFrame:
+    names = [f"`{name}`" for name in rows.columns]
+    # xxhash64 skips nulls, so the places of the nulls have to be hashed as well.
+    gaps = [f"if({name} IS NULL, {place}, NULL)" for place, name in enumerate(names)]
+    hashes = [
+        f"xxhash64({seed}, {half}, _gaps, {', '.join(names)}) AS {column}"
+        for half, column in enumerate(_FINGERPRINT)
+    ]
+    return rows.selectExpr("*", f"xxhash64({', '.join(gaps)}) AS _gaps").selectExpr("*", *hashes)
+
+
+def _line_up(marked: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Each fingerprint with its ``copies``, the ``place`` of the last, and its stratum's ``n``.
+
+    Places come from counts per range of hashes, so a large stratum is sorted in many tasks.
+    """
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
-        marked.groupBy(F.struct(*strata).alias("stratum"), *fingerprint)
+        marked.groupBy(F.struct(*strata).alias("stratum"), *_FINGERPRINT)
         .agg(F.count("*").alias("copies"))
-        .withColumn("range", F.shiftright("_hash", 64 - tasks.bit_length()))
+        .withColumn("range", F.shiftright(_FINGERPRINT[0], 64 - tasks.bit_length()))
     )
     ranges = (
         distinct.groupBy("stratum", "range")
         .agg(F.sum("copies").alias("size"))
         .withColumn("before", running_total("size", ["stratum"], "range") - F.col("size"))
         .withColumn("n", F.sum("size").over(Window.partitionBy("stratum")))
-        .withColumn("k", F.expr(f"(n + {one_in} - 1) div {one_in}"))
-        .withColumn("start", F.expr(f"pmod(xxhash64({seed}, stratum), n)"))
     )
+    return (
+        distinct.withColumn("within", running_total("copies", ["stratum", "range"], *_FINGERPRINT))
+        .join(ranges, ["stratum", "range"])
+        .selectExpr("stratum", *_FINGERPRINT, "copies", "before + within AS place", "n")
+    )
+
+
+def _draw(lined_up: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """The fingerprints that are drawn, and how often."""
 
     def draws_up_to(place: str) -> str:
-        return f"(CAST({place} AS DECIMAL(18)) * CAST(k AS DECIMAL(18)) + start) div n"
+        """``(place * k + start) div n``, rearranged so that no product can overflow."""
+        return f"({place} + ({place} * spare + start * {one_in}) div n) div {one_in}"
 
-    drawn = materialize(
-        distinct.withColumn("order", F.struct(*fingerprint))
-        .withColumn("through", running_total("copies", ["stratum", "range"], "order"))
-        .join(ranges, ["stratum", "range"])
-        .withColumn("place", F.expr("before + through"))
+    return (
+        lined_up.withColumn("k", F.expr(f"(n + {one_in} - 1) div {one_in}"))
+        .selectExpr("*", f"k * {one_in} - n spare", f"pmod(xxhash64({seed}, stratum), n) start")
         .selectExpr(
-            *fingerprint,
-            f"{draws_up_to('place')} - {draws_up_to('place - copies')} AS _draws",
+            *_FINGERPRINT,
+            f"{draws_up_to('place')} - {draws_up_to('(place - copies)')} AS _draws",
             "n / k AS sample_weight",
         )
         .where("_draws > 0")
     )
-    return (
-        join_lookup(marked, drawn, fingerprint, "inner")
-        .distinct()
-        .withColumn("_done", F.expr(f"explode(sequence(0, _draws - 1, {_COPIES_AT_ONCE}))"))
-        .withColumn("_piece", F.expr(f"least(_draws - _done, {_COPIES_AT_ONCE})"))
-        .withColumn("_copy", F.expr("explode(sequence(1, _piece))"))
-        .select(*rows.columns, "sample_weight")
-    )

@@ -12,23 +12,23 @@ from offblock.sources.scratch import checkpoint
 _ROW_BITS = 33
 
 
-def running_total(column: str, group: Sequence[str], order: str) -> Column:
+def running_total(column: str, group: Sequence[str], *order: str) -> Column:
     """The sum of ``column`` up to and including each row. Meant for rows already aggregated."""
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(column).over(so_far)
 
 
-def sliding_sums(
+def sliding(
     rows: DataFrame,
     group: Sequence[str],
     position: Column,
     frame: tuple[int, int],
-    sums: Mapping[str, str],
+    aggregates: Mapping[str, Column],
     block_size: int = 1024,
 ) -> DataFrame:
-    """Add ``sums`` (new name to column) over the group's rows within ``frame`` of each position.
+    """Add named ``aggregates`` over the group's rows within ``frame`` of each row's position.
 
-    The axis is cut into blocks that are summed independently. A row near an edge is also lent to
+    The axis is cut into blocks that are handled separately. A row near an edge is also lent to
     the neighbouring block, so the result equals that of one window over the whole group.
     """
     first, last = frame
@@ -38,7 +38,7 @@ def sliding_sums(
     return (
         rows.withColumn("_block", F.explode(F.sequence(lent_from, lent_to)))
         .withColumn("_position", position.cast("bigint"))
-        .withColumns({name: F.sum(column).over(nearby) for name, column in sums.items()})
+        .withColumns({name: aggregate.over(nearby) for name, aggregate in aggregates.items()})
         .where(F.floor(F.col("_position") / block_size) == F.col("_block"))
         .drop("_block", "_position")
     )

@@ -31,8 +31,7 @@ def load_table(
     Each value of ``cluster_column`` gets its own partition, so a filter on it skips the others.
     ``schema`` defaults to the declared schema of that name, or else to what the files say.
     """
-    if not warehouse.storage.exists(folder):
-        raise FileNotFoundError(f"there is no lake folder {folder}")
+    _require_path(warehouse, folder)
     schema = schema or INPUT_SCHEMAS.get(name)
     if schema is None:
         schema = warehouse.spark.read.load(folder, file_format, recursiveFileLookup=True).schema
@@ -45,12 +44,19 @@ def load_table(
 
 def load_drifted(warehouse: Warehouse, table: Table, folder: str) -> DataFrame:
     """Replace a table from Parquet files whose schemas differ, and return those differences."""
-    groups = drifted_parquet.group_by_schema(warehouse.spark, folder)
-    warehouse.replace(table, drifted_parquet.read_as(warehouse.spark, groups, table.schema))
-    return drifted_parquet.differences(warehouse.spark, groups, table.schema)
+    files = drifted_parquet.file_schemas(warehouse.spark, folder)
+    warehouse.replace(table, drifted_parquet.read_as(files, table.schema))
+    return drifted_parquet.differences(files, table.schema)
 
 
 def expose_sources(warehouse: Warehouse, data: Dataset) -> None:
     """Name ready-typed flights and dimension lists as the warehouse's sources, in place."""
     for name, table in SOURCE_TABLES.items():
+        _require_path(warehouse, data.path(name))
         warehouse.define_external(Table(name, table.schema), data.path(name))
+
+
+def _require_path(warehouse: Warehouse, path: str) -> None:
+    """A mistyped path would otherwise make an empty table."""
+    if not warehouse.storage.exists(path):
+        raise FileNotFoundError(f"there is nothing at {path}")

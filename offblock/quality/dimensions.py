@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import flight_date, month_start
-from offblock.operators.joins import join_lookup
+from offblock.operators.joins import fits_broadcast, join_lookup
 from offblock.plans.fact import FILLS, ROLES, Role, TableReader
+from offblock.sources.scratch import materialize
 
 
 def _key_counts(role: Role, read: TableReader) -> DataFrame:
@@ -54,11 +55,13 @@ def key_audit(read: TableReader) -> DataFrame:
 def reconcile(fact: DataFrame, read: TableReader) -> DataFrame:
     """Per month, the stored fact rows beside what the flights explain of them.
 
-    The explanation joins only the keys that repeat, so it stays cheap however long the lists grow.
+    The explanation joins only the keys that repeat, which may fit a broadcast when a list does not.
     """
     flights = read("flights").withColumn("copies", F.lit(1).cast("bigint"))
     for role in ROLES:
         repeated = _key_counts(role, read).where("rows > 1").toDF(role.flight_key, "matches")
+        if not fits_broadcast(repeated):
+            repeated = materialize(repeated)
         flights = join_lookup(flights, repeated, [role.flight_key])
         flights = flights.withColumn("copies", F.expr("copies * nvl(matches, 1)")).drop("matches")
     explained = flights.groupBy(month_start(flight_date()).alias("source_month")).agg(

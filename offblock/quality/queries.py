@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans.fact import FACT
 from offblock.plans.sandbox import fact_warehouse
-from offblock.quality import dimensions, files, flights
+from offblock.quality import completeness, dimensions, files, flights
 from offblock.schemas import FLIGHT_KEY
 from offblock.sources.dataset import Dataset, read_flights
 from offblock.sources.warehouse import Warehouse
@@ -45,6 +45,17 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.repeated_keys(read_flights(spark, data_dir))
 
 
+def carrier_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a carrier reported under half its usual flights."""
+    return completeness.reporting_gaps(read_flights(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the pending corrections would change, fill in or clear, and how often."""
+    data = Dataset(spark, data_dir)
+    return completeness.corrected_columns(data.table("flights"), data.table("flight_corrections"))
+
+
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's reported distances against the distance between its airports."""
     data = Dataset(spark, data_dir)

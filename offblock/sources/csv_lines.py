@@ -1,8 +1,9 @@
 """Reading CSV files as lines, and typing each line by the header of its own file.
 
-Spark's CSV reader maps fields to a declared schema by position, knows one null token and forgives
-odd numbers. These files differ in column order and must be judged strictly, so the reader only
-supplies the lines, and built-in expressions do the typing.
+Spark's CSV parser maps fields to a declared schema by position, knows one null token and forgives
+odd numbers. These files differ in column order and must be judged strictly. So the parser gets only
+the lines that one pattern shows to be ordinary, which is nearly all. The rest are typed field by
+field, at several times the cost.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from offblock.functions import csv_fields
 from offblock.operators.joins import join_lookup
-from offblock.schemas import STRING
+from offblock.schemas import BIGINT, DOUBLE, STRING
 from offblock.sources.feeds import Feed
 
 BAD_QUOTING = "bad_quoting"
@@ -45,46 +46,93 @@ def parse(lines: DataFrame, files: DataFrame, feed: Feed, on: Sequence[str]) ->
     the feed's columns, which are null in a rejected row. Group or partition by the verdict rather
     than filter on it: a filter is pushed below the projection and repeats the whole parse.
     """
-    names = feed.schema.names
     carried = [*lines.columns, *(c for c in files.columns if c not in (*on, "header_line"))]
-    header = csv_fields.plain_fields("""replace(lower(header_line), '"')""")
-    layouts = files.selectExpr(
-        "* EXCEPT (header_line)",
-        f"size({header}) AS _width",
-        f"transform(array{tuple(names)!r}, name -> int(array_position({header}, name)) - 1) AS _at",
-    )
-    split = csv_fields.quoted_fields if feed.quoted else csv_fields.plain_fields
-    field = {name: f"get(_fields, _at[{place}])" for place, name in enumerate(names)}
-
-    def value(name: str) -> str:
-        if name in feed.verbatim:
-            return f"nullif({field[name]}, '')"
-        return csv_fields.typed_value(field[name], feed.schema[name].dataType)
-
-    offenders = [
-        f"if({name} IS NULL AND NOT {csv_fields.is_missing(field[name])}, '{name}', NULL)"
-        for name in names
-        if feed.schema[name].dataType != STRING
-    ]
     well_quoted = csv_fields.is_well_quoted("line") if feed.quoted else "true"
+    verdict = f"""CASE
+        WHEN NOT {well_quoted} THEN '{BAD_QUOTING}'
+        WHEN array_size(_fields) > _width THEN '{SURPLUS_FIELDS}'
+        WHEN _offender IS NOT NULL THEN '{BAD_NUMBER}'
+    END"""
+    values = f"""CASE
+        WHEN reject_reason IS NOT NULL THEN NULL
+        WHEN _ordinary IS NOT NULL THEN {csv_fields.ordinary_values("_ordinary", feed.schema)}
+        ELSE {_of_odd_line(_exact_values(feed))}
+    END"""
     return (
-        join_lookup(lines, layouts, on, "inner")
-        .selectExpr("*", f"{split('line')} AS _fields")
-        .selectExpr("*", *(f"{value(name)} AS {name}" for name in names))
-        .selectExpr("*", f"coalesce({', '.join([*offenders, 'string(NULL)'])}) AS _offender")
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN NOT {well_quoted} THEN '{BAD_QUOTING}'
-                WHEN size(_fields) > _width THEN '{SURPLUS_FIELDS}'
-                WHEN _offender IS NOT NULL THEN '{BAD_NUMBER}'
-            END AS reject_reason""",
-        )
+        _with_fields(join_lookup(lines, _layouts(files, feed), on, "inner"), feed)
+        .selectExpr("*", f"{_of_odd_line(_first_offender(feed))} AS _offender")
+        .selectExpr("*", f"{verdict} AS reject_reason")
+        .selectExpr("*", f"{values} AS _values")
         .selectExpr(
             *carried,
             "reject_reason",
             f"if(reject_reason = '{BAD_NUMBER}', _offender, NULL) AS bad_column",
-            "size(_fields) < _width AS is_short",
-            *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in names),
+            "(array_size(_fields) < _width) IS TRUE AS is_short",
+            "_values.*",
         )
     )
+
+
+def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: its ``_width``, where it holds each column (``_at``), and if ``_in_order``."""
+    header = csv_fields.plain_fields("""replace(lower(header_line), '"')""")
+    declared = f"array{tuple(feed.schema.names)!r}"
+    return files.selectExpr(
+        "* EXCEPT (header_line)",
+        f"size({header}) AS _width",
+        f"transform({declared}, name -> int(array_position({header}, name)) - 1) AS _at",
+        f"{header} = {declared} AS _in_order",
+    )
+
+
+def _with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``_ordinary``: the line in declared order, or null if that is no ordinary line.
+
+    Unless the line is ordinary as it stands, it is split into ``_fields``, and those are put in
+    declared order as ``_texts``.
+    """
+    pattern = csv_fields.ordinary_line(feed.schema)
+    split = csv_fields.quoted_fields if feed.quoted else csv_fields.plain_fields
+    as_it_stands = f"_in_order AND {csv_fields.matches('line', pattern)}"
+    reordered = f"regexp_extract(array_join(_texts, ',', ''), r'{pattern}', 0)"
+    if feed.verbatim:
+        as_it_stands, reordered = "false", "''"
+    return (
+        lines.selectExpr("*", f"if({as_it_stands}, NULL, {split('line')}) AS _fields")
+        .selectExpr("*", "transform(nvl2(_fields, _at, NULL), at -> get(_fields, at)) AS _texts")
+        .selectExpr("*", f"if(_fields IS NULL, line, {reordered}) AS _matched")
+        .selectExpr("*", "nullif(_matched, '') AS _ordinary")
+    )
+
+
+def _of_odd_line(expression: str) -> str:
+    """An expression over ``texts``, or null if the line is ordinary.
+
+    Spark generates no code for a lambda, so this long and rarely needed part does not make the
+    method for all lines too long for the JVM to compile.
+    """
+    return f"if(_ordinary IS NULL, transform(array(_texts), texts -> {expression})[0], NULL)"
+
+
+def _exact_value(feed: Feed, place: int) -> str:
+    column = feed.schema[place]
+    if column.name in feed.verbatim:
+        return f"if(texts[{place}] = '', NULL, texts[{place}])"
+    return csv_fields.typed_value(f"texts[{place}]", column.dataType)
+
+
+def _exact_values(feed: Feed) -> str:
+    values = (f"{_exact_value(feed, at)} AS {name}" for at, name in enumerate(feed.schema.names))
+    return f"struct({', '.join(values)})"
+
+
+def _first_offender(feed: Feed) -> str:
+    """The name of the first numeric column that holds neither a number nor a null token."""
+    names = ", ".join(f"'{column.name}'" for column in feed.schema)
+    kinds = ", ".join(f"'{column.dataType.simpleString()}'" for column in feed.schema)
+    offends = f"""NOT {csv_fields.is_missing("text")} AND CASE kind
+        WHEN 'bigint' THEN {csv_fields.typed_value("text", BIGINT)} IS NULL
+        WHEN 'double' THEN {csv_fields.typed_value("text", DOUBLE)} IS NULL
+    END"""
+    place = f"array_position(zip_with(texts, array({kinds}), (text, kind) -> {offends}), true)"
+    return f"get(array({names}), int({place}) - 1)"

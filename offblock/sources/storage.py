@@ -41,8 +41,10 @@ class Storage:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless something already has that name."""
         file_system, location = self._locate(folder)
-        file_system.mkdirs(location)
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new, unused name in an existing folder."""

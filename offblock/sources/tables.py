@@ -39,16 +39,17 @@ class Table:
         """Distribute rows for writing: few files per partition, yet many tasks for a large one.
 
         The files of a clustered table cover disjoint ranges of the cluster columns, so a filter
-        on those skips whole files. A range may end inside a heavy value, even among equal rows:
-        its last key is the input partition that a row came from, which a retried task repeats.
+        on those skips whole files. A trailing hash lets a range end inside one heavy value. It
+        includes the row's input partition, which parts even equal rows and is the same on a retry.
         """
         if not self.cluster_by:
             return rows.hint("rebalance", *self.partition_by)
         order = (*self.partition_by, *self.cluster_by)
+        numbers = [name for name, kind in rows.dtypes if kind != "string"]
         return (
-            rows.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*order, "_source")
-            .drop("_source")
+            rows.withColumn("_spread", F.hash(F.spark_partition_id(), *numbers))
+            .repartitionByRange(*order, "_spread")
+            .drop("_spread")
             .sortWithinPartitions(*order)
         )
 

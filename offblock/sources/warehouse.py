@@ -1,9 +1,9 @@
 """A database of Parquet tables, with ways to change them that are safe to stop and repeat.
 
-    <location>/<table>/    the table's files
-    <location>/_tables/    the layout of each table that was written to its end
-    <location>/_journal/   rows of a rewrite that is under way
-    <location>/_appends/   which batches were appended
+    <location>/<table>/a/, b/   the table's current version, and the one that it replaced
+    <location>/_tables/         each table's layout, and which version is current
+    <location>/_journal/        rows of a rewrite that is under way
+    <location>/_appends/        which batches were appended
 """
 
 import uuid
@@ -45,6 +45,10 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def files_of(self, name: str) -> str:
+        """The folder with the current version of a stored table."""
+        return f"{self.folder(name)}/{self._record(name)['version']}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
@@ -59,6 +63,7 @@ class Warehouse:
             layout = f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})"
         else:
             layout = "OPTIONS (recursiveFileLookup 'true')"
+        self.storage.make_folder(folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {identifier(file_format)} "
@@ -80,12 +85,12 @@ class Warehouse:
         This enters the table in a catalog that has forgotten it, and completes a rewrite that
         was broken off. Jobs call it before they derive changes from the table.
         """
-        record = self.storage.read_record(self._layout_path(name))
+        record = self._record(name)
         if not record:
             return None
         table = Table.from_record(name, record)
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.define_external(table, self.folder(name))
+            self.define_external(table, self.files_of(name))
         if journal := self.storage.read_record(self._journal_path(name)):
             self._apply_journal(table, journal["folder"], table.arrange)
         return table
@@ -103,21 +108,24 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Open the table, or start it empty if nothing has its name yet."""
-        started = self.storage.exists(self._layout_path(table.name))
-        if started or self.spark.catalog.tableExists(self.qualified(table.name)):
-            self.require(table.name)
-            return
-        self.storage.make_folder(self.folder(table.name))
-        self.storage.write_record(self._layout_path(table.name), table.as_record())
-        self.define_external(table, self.folder(table.name))
+        listed = self.spark.catalog.tableExists(self.qualified(table.name))
+        if not listed and not self.storage.exists(self.folder(table.name)):
+            self._save_record(table, version="a")
+        self.require(table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create the table, or drop all that it held, and fill it with ``rows``."""
-        writer = table.writer(table.arrange(rows)).option("path", self.folder(table.name))
+        """Create the table, or replace all that it held, with ``rows``.
+
+        The new version is written beside the current one, which stays readable meanwhile and is
+        still the table if the write fails.
+        """
+        version = "b" if self._record(table.name).get("version") == "a" else "a"
+        files = f"{self.folder(table.name)}/{version}"
+        table.writer(table.arrange(rows)).save(files)
         self.storage.write_record(self._layout_path(table.name), {})
         self.storage.write_record(self._journal_path(table.name), {})
-        writer.saveAsTable(self.qualified(table.name))
-        self.storage.write_record(self._layout_path(table.name), table.as_record())
+        self.define_external(table, files)
+        self._save_record(table, version)
 
     def replace_pair(self, passed: Table, failed: Table, rows: DataFrame, fails: Column) -> None:
         """Replace two tables in one pass: one by the rows that fail a test, one by all others."""
@@ -125,14 +133,13 @@ class Warehouse:
         folder = self.folder(passed.name)
         Table(passed.name, routed.schema, partition_by=("table",)).writer(routed).save(folder)
         for table in (passed, failed):
-            self.storage.make_folder(f"{folder}/table={table.name}")
             self.define_external(table, f"{folder}/table={table.name}")
 
     def add_columns(self, table: Table) -> None:
         """Add the declared columns that the stored table lacks. Its old files read them as null."""
         stored = self.table(table.name).columns
         if lacking := StructType([field for field in table.schema if field.name not in stored]):
-            self.storage.write_record(self._layout_path(table.name), table.as_record())
+            self._save_record(table, self._record(table.name)["version"])
             name = self.qualified(table.name)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({lacking.toDDL()})")
 
@@ -141,7 +148,7 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that ``rows`` belong to, with rows that can be derived again."""
         self.require(table.name)
-        table.overwrite_partitions(table.arrange(rows), self.folder(table.name), even_if_empty)
+        table.overwrite_partitions(table.arrange(rows), self.files_of(table.name), even_if_empty)
         self._refresh(table)
 
     def rewrite_partitions(
@@ -163,7 +170,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with their keys. A key must decide its partition."""
         self.create(table)
-        if not self.storage.names(self.folder(table.name)):
+        if not self.storage.names(self.files_of(table.name)):
             self.overwrite_partitions(table, rows)
             return
         with self.storage.working_folder(f"{self.location}/_journal") as folder:
@@ -184,14 +191,14 @@ class Warehouse:
         if not self.storage.read_record(f"{aside}.json"):
             table.writer(arranged).save(aside)
             self.storage.write_record(f"{aside}.json", {"written": True})
-        self.storage.merge_into(aside, self.folder(table.name))
+        self.storage.merge_into(aside, self.files_of(table.name))
         self._refresh(table)
 
     def _apply_journal(
         self, table: Table, journal: str, arrange: Callable[[DataFrame], DataFrame]
     ) -> None:
         saved = self.spark.read.schema(table.schema).parquet(journal)
-        table.overwrite_partitions(arrange(saved), self.folder(table.name))
+        table.overwrite_partitions(arrange(saved), self.files_of(table.name))
         self._refresh(table)
         self.storage.write_record(self._journal_path(table.name), {})
 
@@ -201,6 +208,13 @@ class Warehouse:
         else:
             self.spark.catalog.refreshTable(self.qualified(table.name))
 
+    def _record(self, name: str) -> dict:
+        return self.storage.read_record(self._layout_path(name))
+
+    def _save_record(self, table: Table, version: str) -> None:
+        record = table.as_record() | {"version": version}
+        self.storage.write_record(self._layout_path(table.name), record)
+
     def _layout_path(self, name: str) -> str:
         return f"{self.location}/_tables/{name}.json"
 

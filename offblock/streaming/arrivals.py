@@ -13,6 +13,9 @@ from offblock.sources.storage import Storage
 # A job turns a stream of arriving rows into one writer for each of its outputs.
 Job = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
+# History is dealt out in stretches of neighbouring rows, so that a delivery touches few months.
+_LONGEST_STRETCH = 50_000
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
@@ -49,7 +52,8 @@ def replay(history: DataFrame, job: Job, folder: str, deliveries: int = 2) -> No
     """
     spark = history.sparkSession
     storage, outbox, inbox = Storage(spark), f"{folder}/outbox", f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64(*history.columns), deliveries)
+    stretch = min(max(history.count() // deliveries, 1), _LONGEST_STRETCH)
+    delivery = F.expr(f"monotonically_increasing_id() div {stretch} % {deliveries}")
     history.withColumn("delivery", delivery).write.parquet(outbox, partitionBy="delivery")
     storage.make_folder(inbox)
     for number in range(deliveries):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
-from offblock.analytics.timetable import dated, with_schedule
+from offblock.analytics.timetable import dated, timed_departures
 from offblock.functions.dates import as_timestamp
 from offblock.functions.outcomes import (
     cancelled,
@@ -103,8 +103,7 @@ def track_aircraft(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamW
     """Keep each aircraft's totals, and where its latest scheduled leg left it."""
     latest_first = "struct(-departure, dest, arrdelay IS NULL, -arrdelay, arrdelay)"
     state = (
-        with_schedule(flights.where(completed() & has_known_aircraft()))
-        .where(present("dest", "departure"))
+        timed_departures(flights.where(completed() & has_known_aircraft() & present("dest")))
         .groupBy("tailnum")
         .agg(
             F.count("*").alias("legs"),

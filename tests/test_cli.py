@@ -73,7 +73,7 @@ def test_from_downloads_to_the_dashboard(tmp_path, capsys):
     assert {(row["files_before"], row["files_after"]) for row in months} == {(None, 1), (2, 1)}
 
     run("publish-dashboard", *warehouse())
-    (origin,) = pq.read_table(tmp_path / "warehouse/dashboard_origin_delay").to_pylist()
+    (origin,) = pq.read_table(tmp_path / "warehouse/dashboard_origin_delay/a").to_pylist()
     assert origin["origin_airport_city"] == "New Zeno"
     assert (origin["flights"], origin["avg_dep_delay"]) == (4, 15.0)
 

@@ -36,5 +36,7 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, lake, ware
     assert run(f"{warehouse.database}_5", run_id="night").count() == 120
     assert data_files(tmp_path) == finished
 
+    version = warehouse.files_of(FACT.name)
     assert run(f"{warehouse.database}_5", run_id="next night").count() == 120
-    assert not data_files(tmp_path).keys() & finished.keys()
+    assert not data_files(tmp_path / "lake").keys() & finished.keys()
+    assert warehouse.files_of(FACT.name) != version

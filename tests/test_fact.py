@@ -31,7 +31,7 @@ def give_sources(warehouse: Warehouse, folder: Path, flights: list[dict], **dime
 
 
 def month_files(folder: Path, month: datetime.date) -> dict[Path, int]:
-    files = data_files(folder / f"warehouse/{FACT.name}/month_start={month}")
+    files = data_files(folder / f"warehouse/{FACT.name}/a/month_start={month}")
     assert files
     return files
 

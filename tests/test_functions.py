@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offblock.analytics.timetable import timestamps
 from offblock.functions import csv_fields, dates, geo, labels
-from offblock.schemas import BIGINT, DOUBLE, STRING
+from offblock.schemas import BIGINT, DOUBLE, STRING, struct
 from tests.builders import flight, frame, records_frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -107,3 +107,18 @@ def test_quoted_fields_agree_with_the_csv_module(spark):
     fields = f"if({csv_fields.is_well_quoted('line')}, {csv_fields.quoted_fields('line')}, NULL)"
     expected = dict(zip(good, csv.reader(good), strict=True)) | dict.fromkeys(bad)
     assert dict(rows_of(lines.selectExpr("line", fields))) == expected
+
+
+def test_ordinary_lines_are_read_like_any_other(spark):
+    schema = struct(whole=BIGINT, text=STRING, number=DOUBLE)
+    texts = [*csv_fields.NULL_TOKENS, "0", "-0", "007", "-", "4.5", "9" * 15, "9" * 19, "1E3", "7D"]
+    texts += ["NAN", "NULLS", "Inf", "#", " 1", '"a"']
+    fields = [*product(texts, ["x"], texts), *product(["1"], texts, ["1"])]
+    split = frame(spark, fields, "a string, b string, c string")
+    lines = split.withColumn("line", F.concat_ws(",", *"abc"))
+    ordinary = lines.where(csv_fields.matches("line", csv_fields.ordinary_line(schema)))
+    exact = map(csv_fields.typed_value, "abc", (BIGINT, STRING, DOUBLE))
+    expected = rows_of(ordinary.selectExpr("line", *exact))
+    assert len(expected) > 50
+    quick = ordinary.selectExpr("line", f"{csv_fields.ordinary_values('line', schema)} AS read")
+    assert_same_rows(quick.select("line", "read.*"), expected)

@@ -162,6 +162,14 @@ def test_the_quality_report_agrees_with_the_scores(planted_model, planted_flight
     )
 
 
+def test_calibration_recovers_the_planted_rates(planted_model, planted_flights):
+    bands = rows_of(planted_model.calibration(planted_flights, bands=10))
+    assert sum(flights for _, flights, _, _ in bands) == planted_flights.count()
+    for start, _, predicted, observed in bands:
+        assert start <= predicted < start + 0.1
+        assert predicted == pytest.approx(observed, abs=0.06)
+
+
 def test_explanations_add_up_and_find_the_planted_causes(planted_model, planted_flights):
     parts = explanations.explain(planted_model, planted_flights, ["origin"]).toArrow().to_pandas()
     log_odds = parts[["base_log_odds", "place_effect", "time_effect", "carrier_effect"]].sum(axis=1)

@@ -13,7 +13,7 @@ from offblock.operators.joins import join_lookup
 from offblock.operators.kmeans import refine_clusters
 from offblock.operators.range_counts import count_partners
 from offblock.operators.sampling import stratified_sample
-from offblock.operators.windows import number_rows, sliding_sums
+from offblock.operators.windows import number_rows, sliding
 from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
@@ -51,7 +51,7 @@ def test_sliding_sums_reach_across_blocks(spark, span):
         return sum(near) if near else None
 
     table = frame(spark, rows, "g string, p long, n long")
-    summed = sliding_sums(table, ["g"], F.col("p"), span, {"total": "n"}, block_size=7)
+    summed = sliding(table, ["g"], F.col("p"), span, {"total": F.sum("n")}, block_size=7)
     assert_same_rows(summed, [(*row, total(*row[:2])) for row in rows])
 
 

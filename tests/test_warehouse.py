@@ -85,11 +85,11 @@ def test_a_new_catalog_finds_the_stored_tables(notes):
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path, notes):
-    before = data_files(tmp_path / "warehouse/notes/part=2")
+    before = data_files(tmp_path / "warehouse/notes/a/part=2")
     changes = [(1, 10, "new"), (None, 31, "new"), (3, 40, "new")]
     notes.upsert(NOTES, small_frame(spark, changes, NOTES.schema), ["key"])
     assert_same_rows(notes.read(NOTES), changes + STORED[2:])
-    assert before and data_files(tmp_path / "warehouse/notes/part=2") == before
+    assert before and data_files(tmp_path / "warehouse/notes/a/part=2") == before
     assert not data_files(tmp_path / "warehouse/_journal")
 
 
@@ -97,7 +97,7 @@ def test_a_rewrite_that_stops_between_partitions_loses_nothing(tmp_path, notes):
     with stopping_at(Table, "overwrite_partitions"):
         notes.rewrite_partitions(NOTES, notes.read(NOTES).fillna("filled"))
     # The worst moment to stop: a partition has lost its old rows and not yet got its new ones.
-    for path in data_files(tmp_path / "warehouse/notes/part=1"):
+    for path in data_files(tmp_path / "warehouse/notes/a/part=1"):
         write_records(path, [], NOTES.schema)
     assert_same_rows(restarted(notes).read(NOTES), [*STORED[:3], (None, 30, "filled")])
 
@@ -112,9 +112,20 @@ def test_a_batch_is_appended_once_despite_a_stop_and_a_repeat(spark, notes):
     assert_same_rows(notes.read(NOTES), STORED + batch)
 
 
-def test_nothing_is_added_to_a_half_written_table(spark, notes):
-    rows = small_frame(spark, STORED, NOTES.schema)
+def test_a_failed_replacement_leaves_the_table_as_it_was(notes):
+    failing = notes.read(NOTES).where("raise_error('made-up failure') IS NULL")
     with pytest.raises(Exception, match="made-up failure"):
-        notes.replace(NOTES, rows.repartition(2).where("raise_error('made-up failure') IS NULL"))
+        notes.replace(NOTES, failing)
+    assert_same_rows(restarted(notes).read(NOTES), STORED)
+
+
+def test_a_table_can_be_replaced_from_itself_again_and_again(notes):
+    for _ in range(3):
+        notes.replace(NOTES, notes.read(NOTES).selectExpr("part + 1 AS part", "key", "text"))
+    assert_same_rows(notes.read(NOTES).select("part"), [(4,), (4,), (5,), (None,)])
+
+
+def test_nothing_is_added_to_a_table_that_only_names_other_files(spark, tmp_path, warehouse):
+    warehouse.define_external(NOTES, str(tmp_path / "elsewhere"))
     with pytest.raises(LookupError):
-        restarted(notes).append_once(NOTES, rows, "first")
+        warehouse.append_once(NOTES, small_frame(spark, STORED, NOTES.schema), "first")
