@@ -9,6 +9,7 @@ from offblock.functions.outcomes import cancelled, completed, present, top_by
 from offblock.operators.graphs import earliest_arrivals
 from offblock.operators.range_counts import count_partners
 from offblock.operators.windows import sliding
+from offblock.sources.scratch import materialize
 
 # The fewest minutes in which a passenger can change aircraft.
 CHANGE_MINUTES = 30
@@ -21,7 +22,7 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     back. It is made if the onward flight really leaves once the passenger is ready. A cancelled
     flight has always left already, and a passenger who never arrives is never ready.
     """
-    legs = (
+    legs = materialize(
         timed_legs(flights.where(present("uniquecarrier", "origin", "dest")))
         .selectExpr(
             "*",

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType
 
 from offblock.analytics.timetable import dated
 from offblock.functions.dates import month_start
 from offblock.functions.outcomes import arrived_late, departed, has_known_aircraft, present
-from offblock.schemas import BIGINT, STRING, struct
+from offblock.schemas import BIGINT, BINARY, DATE, STRING, struct
 from offblock.sources.scratch import checkpoint
 from offblock.sources.tables import Table
 
 AIRCRAFT_SKETCHES = Table(
     "aircraft_sketches",
-    struct(origin=STRING, month_start=DateType(), flights=BIGINT, sketch=BinaryType()),
+    struct(origin=STRING, month_start=DATE, flights=BIGINT, sketch=BINARY),
 )
 
 # 2^14 registers: a standard error of 0.8%, in at most 16 KiB.

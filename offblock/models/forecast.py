@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.analytics.timetable import dated
 from offblock.functions.outcomes import arrived, late, present
+from offblock.models.evidence import worth_per_flight
 from offblock.sources.scratch import checkpoint
 
 # How much evidence it takes to move each part of the forecast halfway from ordinary: flights for
@@ -13,6 +14,9 @@ _SEASON_PRIOR = 200
 _LEVEL_PRIOR = 12
 _LOCAL_SEASON_PRIOR = 60
 
+# How alike the outcomes are of two flights from one airport in one month.
+_MONTH_CORRELATION = 0.005
+
 
 def monthly_delay_forecast(
     flights: DataFrame, year: int, min_history: int = 100, half_life_years: float = 4
@@ -23,7 +27,8 @@ def monthly_delay_forecast(
     the network, times the airport's own leaning in that month. Older flights weigh less, and each
     part is shrunk toward ordinary, so a small airport borrows its season from the network.
     """
-    weight = F.expr(f"if(year < {year}, pow(0.5, ({year} - 1 - year) / {half_life_years}), 0)")
+    recency = F.expr(f"if(year < {year}, pow(0.5, ({year} - 1 - year) / {half_life_years}), 0)")
+    weight = recency * worth_per_flight(F.col("flown"), _MONTH_CORRELATION)
     months = checkpoint(
         dated(flights.where(arrived() & present("origin") & (F.col("year") <= year)))
         .groupBy("origin", "year", "month")

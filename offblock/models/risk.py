@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from offblock.analytics.timetable import dated
 from offblock.functions.outcomes import LATE_MINUTES
+from offblock.models.evidence import worth_per_flight
 from offblock.operators.joins import join_lookup
 from offblock.schemas import BIGINT, DOUBLE, STRING, struct
 from offblock.session import small_frame
@@ -43,6 +44,9 @@ _LEVELS = [f"{factor}_level" for factor in FACTORS]
 # The term that every flight has, so that its count is the total.
 _EVERY_FLIGHT = "all"
 
+# How alike the outcomes are of two flights that agree in every factor.
+_CELL_CORRELATION = 0.02
+
 # The optimiser runs a job per step; with fewer cells than this, a task is mostly overhead.
 _CELLS_PER_TASK = 100_000
 
@@ -91,12 +95,12 @@ class RiskModel:
 
     def score(self, flights: DataFrame) -> DataFrame:
         """The dated flights with a ``<factor>_effect`` each, ``log_odds`` and ``probability``."""
-        rows = _with_levels(flights)
+        rows = levelled = _with_levels(flights)
         for factor in FACTORS:
             weights = self.weights.where(f"factor = '{factor}'").selectExpr(
                 f"level AS {factor}_level", f"weight AS {factor}_effect"
             )
-            rows = join_lookup(rows, weights, [f"{factor}_level"])
+            rows = join_lookup(rows, weights, [f"{factor}_level"], weigh=levelled)
         effects = [f"{factor}_effect" for factor in FACTORS]
         return (
             rows.drop(*_LEVELS)
@@ -166,23 +170,32 @@ def train(
     next to nothing to a level with fewer than ``min_flights``, so such a level gets no weight.
     """
     spark = flights.sparkSession
-    terms = [F.concat(F.lit(f"{factor}="), f"{factor}_level") for factor in FACTORS]
-    cells = checkpoint(
-        _with_levels(flights)
-        .groupBy(*_LEVELS, F.expr(f"double({target.sql}) AS label"))
-        .agg(F.count("*").alias("flights"))
-        .where("label IS NOT NULL")
-        .select(F.array_compact(F.array(*terms)).alias("terms"), "label", "flights")
-    )
-    base_log_odds, weights = _fit(cells, shrinkage, min_flights)
+    base_log_odds, weights = _fit(checkpoint(_cells(flights, target)), shrinkage, min_flights)
     small_frame(spark, weights, WEIGHTS_SCHEMA).write.parquet(f"{folder}/weights", "overwrite")
     record = {"target": [target.name, target.sql], "base_log_odds": base_log_odds}
     Storage(spark).write_record(f"{folder}/model.json", record)
     return RiskModel.load(spark, folder)
 
 
+def _cells(flights: DataFrame, target: Target) -> DataFrame:
+    """Each combination of ``terms`` and ``label``, with its ``flights`` and their ``evidence``."""
+    terms = [F.concat(F.lit(f"{factor}="), f"{factor}_level") for factor in FACTORS]
+    return (
+        _with_levels(flights)
+        .groupBy(*_LEVELS)
+        .agg(F.expr(f"count({target.sql}) AS known"), F.expr(f"count_if({target.sql}) AS hits"))
+        .select(
+            F.array_compact(F.array(*terms)).alias("terms"),
+            worth_per_flight(F.col("known"), _CELL_CORRELATION).alias("worth"),
+            F.expr("stack(2, 1D, hits, 0D, known - hits) AS (label, flights)"),
+        )
+        .where("flights > 0")
+        .selectExpr("terms", "label", "flights", "flights * worth AS evidence")
+    )
+
+
 def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
-    """The ``cells``, ``flights`` and ``hits`` of each term that gets a weight, and of all."""
+    """Totals of the cells of each term that gets a weight, and of all cells."""
     return (
         cells.withColumn("term", F.explode(F.array_append("terms", _EVERY_FLIGHT)))
         .groupBy("term")
@@ -190,6 +203,8 @@ def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
             F.count("*").alias("cells"),
             F.sum("flights").alias("flights"),
             F.expr("sum(flights * label) AS hits"),
+            F.sum("evidence").alias("evidence"),
+            F.expr("sum(evidence * label) AS evidence_of_hits"),
         )
         .where((F.col("flights") >= min_flights) | (F.col("term") == _EVERY_FLIGHT))
         .toArrow()
@@ -199,18 +214,23 @@ def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
     )
 
 
+def _log_odds(hits: float, flights: float) -> float:
+    """Smoothed by half a flight each way, so that it is always finite."""
+    return math.log((hits + 0.5) / (flights - hits + 0.5))
+
+
 def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, list[tuple]]:
     """The log odds of the average flight, and a row of ``WEIGHTS_SCHEMA`` for each level."""
     counts = _term_counts(cells, min_flights)
     total = counts.reindex([_EVERY_FLIGHT], fill_value=0).iloc[0]
     levels = counts.drop(_EVERY_FLIGHT, errors="ignore")
+    overall = _log_odds(total.hits, total.flights)
     if levels.empty or total.hits in (0, total.flights):
-        # There is nothing to tell flights apart by, only a smoothed overall rate.
-        return math.log((total.hits + 0.5) / (total.flights - total.hits + 0.5)), []
+        return overall, []
 
     encoder = CountVectorizerModel.from_vocabulary(list(levels.index), "terms", "features")
     fitted = LogisticRegression(
-        weightCol="flights",
+        weightCol="evidence",
         regParam=shrinkage / total.flights,
         standardization=False,
         maxIter=50,
@@ -219,7 +239,9 @@ def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, l
 
     levels[["factor", "level"]] = [term.split("=", 1) for term in levels.index]
     levels["weight"] = fitted.coefficients.toArray()
-    means = (levels["weight"] * levels["flights"]).groupby(levels["factor"]).sum() / total.flights
-    levels["weight"] -= levels["factor"].map(means)
+    means = (levels.weight * levels.evidence).groupby(levels.factor).sum() / total.evidence
+    levels["weight"] -= levels.factor.map(means)
+    # Evidence decides how flights differ; the overall rate stays that of all flights.
+    shift = overall - _log_odds(total.evidence_of_hits, total.evidence)
     rows = levels[WEIGHTS_SCHEMA.names].to_records(index=False).tolist()
-    return fitted.intercept + means.sum(), rows
+    return fitted.intercept + means.sum() + shift, rows

@@ -1,9 +1,8 @@
 """Joining many rows to a lookup table of any size, however unevenly they use its keys."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.schemas import BIGINT, struct
@@ -20,40 +19,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    weigh: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys``.
 
     A lookup that passes the size check is broadcast and ``rows`` are not shuffled. A larger one
-    is joined by a shuffle in which heavy keys, null among them, are salted over many tasks.
+    is joined by a shuffle in which heavy keys, null among them, are salted over many tasks. Finding
+    those takes a pass over the keys; ``weigh`` can name a cheaper source of them than ``rows``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         # A stream cannot be weighed ahead; adaptive execution splits each batch's heavy keys.
         return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split each bucket of keys as many ways as it is heavier than the average bucket.
-
-    Lookup rows are repeated once per split, which at most doubles the lookup in all. The salt is
-    the number of the input partition: a retried task repeats it, and it parts identical rows too.
-    """
     bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
-    weights = dict(rows.groupBy(bucket).count().collect())
-    average = sum(weights.values()) / _BUCKETS
-    splits = small_frame(
-        rows.sparkSession,
-        [(number, math.ceil(weight / average)) for number, weight in weights.items()],
-        struct(_bucket=BIGINT, _splits=BIGINT),
-    )
+    heavy = F.broadcast(_heavy_buckets(rows if weigh is None else weigh, bucket))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        weighed = side.join(F.broadcast(splits), bucket == F.col("_bucket"))
-        return weighed.select(*side.columns, F.expr(salt).alias("_salt"))
+        weighed = side.join(heavy, bucket == F.col("_bucket"), "left").fillna(1, "_splits")
+        return weighed.selectExpr("* EXCEPT (_bucket, _splits)", f"{salt} AS _salt")
 
+    # The input partition is a salt that a retried task repeats, and that parts equal rows too.
     left = salted(rows, "spark_partition_id() % _splits")
     right = salted(lookup, "explode(sequence(0, _splits - 1))")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _heavy_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Each ``_bucket`` that is several times as heavy as the average, with that many ``_splits``.
+
+    Lookup rows are repeated once per split, which at most doubles an evenly spread lookup.
+    """
+    weights = dict(rows.groupBy(bucket).count().collect())
+    total = sum(weights.values())
+    splits = {number: weight * _BUCKETS // total for number, weight in weights.items()}
+    heavy = [(number, count) for number, count in splits.items() if count > 1]
+    return small_frame(rows.sparkSession, heavy, struct(_bucket=BIGINT, _splits=BIGINT))

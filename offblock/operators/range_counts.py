@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import join_lookup
 from offblock.session import ship_with_tasks
+from offblock.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -17,7 +19,11 @@ _BLOCK = 1 << _BLOCK_BITS
 
 
 def count_partners(
-    probes: DataFrame, points: DataFrame, group: Sequence[str], by: Sequence[str]
+    probes: DataFrame,
+    points: DataFrame,
+    group: Sequence[str],
+    by: Sequence[str],
+    cell_rows: int = 500_000,
 ) -> DataFrame:
     """Count the pairs of a probe and a point of one ``group``, summed ``by`` probe columns.
 
@@ -27,7 +33,8 @@ def count_partners(
     is at least the probe's. None of these columns may be null.
 
     The position axis is cut into blocks, so a heavy group spreads over many tasks, and the work is
-    n log n in the rows, however many pairs they form.
+    n log n in the rows, however many pairs they form. A group's rows in one block are a cell, and
+    a cell of more than ``cell_rows`` is split again. Both inputs are read twice.
     """
     cell = ["block", *group]
     shared = [*group, "level", "tag", "copies"]
@@ -39,21 +46,40 @@ def count_partners(
     )
     offered = points.selectExpr(*shared, "position AS first", f"position >> {_BLOCK_BITS} AS block")
     result = asked.selectExpr(*by, "0L AS pairs", "0L AS reaching").schema.toNullable()
+    tile = [*cell, "tile"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cells in _whole_cells(batches, cell):
+        for rows, cells in _whole_cells(batches, tile):
             yield from _count_in_cells(rows, cells).select(result.names).to_batches()
 
     return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .repartition(*cell)
-        .sortWithinPartitions(*cell)
+        _tiled(asked.unionByName(offered, allowMissingColumns=True), cell, cell_rows)
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
         .mapInArrow(count, result)
         .groupBy(*by)
         .agg(F.sum("pairs").alias("pairs"), F.sum("reaching").alias("reaching"))
     )
 
 
+def _tiled(rows: DataFrame, cell: Sequence[str], cell_rows: int) -> DataFrame:
+    """Add ``tile``, which is 0 unless the cell is too large.
+
+    Such a cell becomes a square of tiles. A probe goes to one row of the square and a point to one
+    column, so every probe still meets every point exactly once.
+    """
+    side = F.ceil(F.count("*") / cell_rows).alias("side")
+    large = materialize(rows.groupBy(*cell).agg(side).where("side > 1"))
+    return (
+        join_lookup(rows, large, cell)
+        .fillna(1, "side")
+        .withColumn("own", F.expr("pmod(xxhash64(first, level, tag), side)"))
+        .withColumn("other", F.expr("explode(sequence(0, side - 1))"))
+        .withColumn("tile", F.expr("if(last IS NULL, other * side + own, own * side + other)"))
+        .select(*rows.columns, "tile")
+    )
+
+
 def _whole_cells(
     batches: Iterator[pa.RecordBatch], cell: Sequence[str]
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -92,7 +118,14 @@ def _count_in_cells(rows: pa.Table, cells: np.ndarray) -> pa.Table:
     return counted.filter(pairs > 0)
 
 
-def _weigh_ranges(groups, start, stop, rank, copies, is_probe) -> np.ndarray:
+def _weigh_ranges(
+    groups: np.ndarray,
+    start: np.ndarray,
+    stop: np.ndarray,
+    rank: np.ndarray,
+    copies: np.ndarray,
+    is_probe: np.ndarray,
+) -> np.ndarray:
     """Per probe, the copies of its group's points in its range: all, and those of its rank or more.
 
     A range is taken apart into aligned stretches of 1, 2, 4... positions, two at most of each

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType
+from pyspark.sql.types import ArrayType, BooleanType
 
-from offblock.schemas import BIGINT, STRING, struct
+from offblock.schemas import BIGINT, DATE, STRING, struct
 from offblock.sources import manifest
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ CATALOGUE = Table(
         filesize=BIGINT,
         checksum_type=STRING,
         checksum_value=STRING,
-        creation_date=DateType(),
+        creation_date=DATE,
     ),
 )
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.outcomes import cancelled, completed, mean
-from offblock.plans.fact import FACT, fact_rows
+from offblock.plans.fact import FACT, rebuild_fact
 from offblock.plans.ingest import ingest_dimension, ingest_years
 from offblock.plans.load import load_table
-from offblock.plans.staging import STAGING_VIEW, publish_staging_view
+from offblock.plans.staging import publish_staging_view
 from offblock.session import run_together
 from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, YEARS, Feed
 from offblock.sources.lake import Lake
@@ -74,12 +74,10 @@ def run_elt(
         feeds.append(partial(carry, feed, dimension))
     run_together(spark, feeds)
 
-    publish_staging_view(warehouse, test_run=test_run, strict=strict)
-    progress.once(
-        "build_fact",
-        loaded | {"test_run": test_run},
-        lambda: warehouse.replace(FACT, fact_rows(warehouse.table(STAGING_VIEW), warehouse.table)),
-    )
+    switches = {"test_run": test_run, "strict": strict}
+    progress.once("build_fact", loaded | switches, partial(rebuild_fact, warehouse, **switches))
+    # A view lives in the catalog alone, which a resumed run may find empty.
+    publish_staging_view(warehouse, **switches)
     warehouse.require(FACT.name)
     return warehouse.read(FACT)
 

@@ -6,19 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from offblock.functions.dates import date_literal, month_start
 from offblock.operators.joins import join_lookup
-from offblock.plans.staging import publish_staging_view, stage
-from offblock.schemas import BIGINT, DOUBLE, STRING, struct
+from offblock.plans.staging import TEST_RUN_FLIGHTS, publish_staging_view, stage
+from offblock.schemas import BIGINT, DATE, DOUBLE, STRING, struct
+from offblock.session import small_frame
 from offblock.sources.dataset import Dataset
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 
 # The published columns, in the order that dashboards rely on.
 FACT_SCHEMA = struct(
-    date=DateType(),
+    date=DATE,
     deptime_filled=DOUBLE,
     crsdeptime=BIGINT,
     arrtime_filled=DOUBLE,
@@ -61,7 +62,7 @@ FACT_SCHEMA = struct(
 
 FACT = Table(
     "flight_facts",
-    StructType([*FACT_SCHEMA, *struct(month_start=DateType())]),
+    StructType([*FACT_SCHEMA, *struct(month_start=DATE)]),
     partition_by=("month_start",),
     cluster_by=("origin_airport_city", "origin"),
 )
@@ -112,23 +113,16 @@ ROLES = (PLANE, CARRIER, ORIGIN, DEST)
 TableReader = Callable[[str], DataFrame]
 
 
-def add_details(flights: DataFrame, role: Role, read: TableReader) -> DataFrame:
-    """Left join one dimension. A miss keeps the flight; a repeated key multiplies it."""
-    return join_lookup(flights, role.lookup(read(role.table)), [role.flight_key])
-
-
-def fill_gaps(flights: DataFrame) -> DataFrame:
-    return flights.withColumns(
-        {f"{name}_filled": F.coalesce(name, F.lit(fill)) for name, fill in FILLS.items()}
-    )
-
-
 def fact_rows(staged: DataFrame, read: TableReader) -> DataFrame:
-    """The 39 fact columns and ``month_start``, with dimension tables taken from ``read``."""
+    """The 39 fact columns and ``month_start``, with dimension tables taken from ``read``.
+
+    Each role is a left join: a miss keeps the flight, and a repeated key multiplies it.
+    """
     rows = staged
     for role in ROLES:
-        rows = add_details(rows, role, read)
-    return fill_gaps(rows).select(*FACT_SCHEMA.names, month_start().alias("month_start"))
+        rows = join_lookup(rows, role.lookup(read(role.table)), [role.flight_key], weigh=staged)
+    filled = {f"{name}_filled": F.coalesce(name, F.lit(fill)) for name, fill in FILLS.items()}
+    return rows.withColumns(filled | {"month_start": month_start()}).selectExpr(*FACT.schema.names)
 
 
 def unstored_fact(data: Dataset) -> DataFrame:
@@ -139,6 +133,10 @@ def unstored_fact(data: Dataset) -> DataFrame:
 def rebuild_fact(warehouse: Warehouse, *, test_run: bool = False, strict: bool = False) -> None:
     """Publish the staging view, then replace the whole fact table from it."""
     staged = publish_staging_view(warehouse, test_run=test_run, strict=strict)
+    if test_run:
+        # Fetching the few flights reads only the first files. Below a join, the view's limit
+        # would start a task for every file.
+        staged = small_frame(warehouse.spark, staged.take(TEST_RUN_FLIGHTS), staged.schema)
     warehouse.replace(FACT, fact_rows(staged, warehouse.table))
 
 

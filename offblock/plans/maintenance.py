@@ -7,7 +7,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from offblock.functions.dates import flight_date, month_start
 from offblock.operators.joins import join_lookup
@@ -16,7 +15,7 @@ from offblock.plans.corrections import merge_corrections
 from offblock.plans.fact import FACT, ORIGIN, fact_rows, in_months
 from offblock.plans.load import DIMENSION_TABLES
 from offblock.plans.staging import stage
-from offblock.schemas import BIGINT, struct
+from offblock.schemas import BIGINT, DATE, struct
 from offblock.session import small_frame
 from offblock.sources.scratch import materialize
 from offblock.sources.warehouse import Warehouse
@@ -142,7 +141,7 @@ def recluster(
             (month.month_start, end - count, math.ceil(month.rows / count))
             for month, count, end in zip(before, files, accumulate(files), strict=True)
         ],
-        struct(_month=DateType(), _first_file=BIGINT, _rows_per_file=BIGINT),
+        struct(_month=DATE, _first_file=BIGINT, _rows_per_file=BIGINT),
     )
     # A task writes one file per month it meets. Small months can share tasks, as long as there
     # are enough tasks to keep the files of the largest month apart.
@@ -200,5 +199,5 @@ def _with_cluster_place(fact: DataFrame) -> DataFrame:
         .withColumn("_end", running_total("_length", ["_cluster.month_start"], "_cluster"))
     )
     placed = join_lookup(fact.select("*", cluster), materialize(stretches), ["_cluster"], "inner")
-    within = F.pmod(F.xxhash64(*fact.columns), F.col("_length"))
+    within = F.pmod(F.xxhash64(F.spark_partition_id(), *fact.columns), F.col("_length"))
     return placed.withColumn("_place", F.col("_end") - F.col("_length") + within)

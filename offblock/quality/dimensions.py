@@ -62,7 +62,7 @@ def reconcile(fact: DataFrame, read: TableReader) -> DataFrame:
         repeated = _key_counts(role, read).where("rows > 1").toDF(role.flight_key, "matches")
         if not fits_broadcast(repeated):
             repeated = materialize(repeated)
-        flights = join_lookup(flights, repeated, [role.flight_key])
+        flights = join_lookup(flights, repeated, [role.flight_key], weigh=read("flights"))
         flights = flights.withColumn("copies", F.expr("copies * nvl(matches, 1)")).drop("matches")
     explained = flights.groupBy(month_start(flight_date()).alias("source_month")).agg(
         F.count("*").alias("flight_rows"),

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -12,6 +13,8 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+BINARY = BinaryType()
+DATE = DateType()
 DOUBLE = DoubleType()
 STRING = StringType()
 TIMESTAMP = TimestampNTZType()
@@ -101,6 +104,6 @@ LANDED_FILES = struct(
     header_line=STRING,
 )
 
-BINARY_LINES = struct(line_id=BIGINT, file_id=BIGINT, line=BinaryType())
+BINARY_LINES = struct(line_id=BIGINT, file_id=BIGINT, line=BINARY)
 
 TEXT_LINES = struct(line_id=BIGINT, file_id=BIGINT, line=STRING)

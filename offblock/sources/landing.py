@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.schemas import BIGINT, STRING, struct
+from offblock.schemas import BIGINT, BINARY, STRING, struct
 from offblock.session import run_together, small_frame
 from offblock.sources import manifest
 from offblock.sources.csv_lines import line_reader
@@ -86,23 +86,20 @@ class LandedTables:
         """Write each delivery byte for byte, in parts of bounded size that all have its header."""
         lines = self.data.table(feed.lines_table)
         lines = lines.where(F.col("file_id").isin([delivery.file_id for delivery in deliveries]))
-        sizes = dict(lines.groupBy("file_id").count().collect())
-        per_core = sum(sizes.values()) / self.data.spark.sparkContext.defaultParallelism
-        part_lines = min(max(per_core / 2, self.min_part_lines), self.max_part_lines)
-        parts = [math.ceil(sizes.get(d.file_id, 1) / part_lines) for d in deliveries]
+        parts = self._part_counts(lines, deliveries)
         files = small_frame(
             self.data.spark,
             [
-                (d.file_id, d.label, d.header_line, count, end - count)
+                (d.file_id, d.label, _header_bytes(d, feed), count, end - count)
                 for d, count, end in zip(deliveries, parts, accumulate(parts), strict=True)
             ],
-            struct(file_id=BIGINT, label=STRING, header=STRING, parts=BIGINT, first_part=BIGINT),
+            struct(file_id=BIGINT, label=STRING, header=BINARY, parts=BIGINT, first_part=BIGINT),
         )
         headers = files.selectExpr(
             "label",
             "explode(sequence(first_part, first_part + parts - 1)) AS part",
             "bigint(NULL) AS line_id",
-            f"string(encode(header, '{feed.encoding}')) AS line",
+            "string(header) AS line",
         )
         body = lines.join(F.broadcast(files), "file_id").selectExpr(
             "label", "first_part + pmod(xxhash64(line_id), parts)", "line_id", "string(line)"
@@ -118,6 +115,17 @@ class LandedTables:
             .text(archive)
         )
 
+    def _part_counts(self, lines: DataFrame, deliveries: Sequence[Delivery]) -> list[int]:
+        sizes = dict(lines.groupBy("file_id").count().collect())
+        per_core = sum(sizes.values()) / self.data.spark.sparkContext.defaultParallelism
+        part_lines = min(max(per_core / 2, self.min_part_lines), self.max_part_lines)
+        return [math.ceil(sizes.get(delivery.file_id, 1) / part_lines) for delivery in deliveries]
+
+
+def _header_bytes(delivery: Delivery, feed: Feed) -> bytes:
+    """Never empty: a reader skips an empty line, and would take the next one for the header."""
+    return delivery.header_line.encode(feed.encoding, "replace") or b'""'
+
 
 @dataclass(frozen=True)
 class DownloadFolder:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from offblock.analytics.timetable import dated, timed_departures
 from offblock.functions.dates import as_timestamp
@@ -26,6 +26,7 @@ from offblock.functions.outcomes import (
 from offblock.plans.corrections import has_whole_key, latest_version
 from offblock.schemas import (
     BIGINT,
+    DATE,
     DOUBLE,
     FLIGHT_CORRECTIONS,
     FLIGHT_KEY,
@@ -40,7 +41,7 @@ DEPARTURE_BOARD = Table(
     "departure_board",
     struct(
         origin=STRING,
-        date=DateType(),
+        date=DATE,
         flights=BIGINT,
         cancelled_flights=BIGINT,
         late_departures=BIGINT,
@@ -120,10 +121,13 @@ def track_aircraft(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamW
 def track_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Keep each corrected flight's latest version, and set aside those without a whole key.
 
-    Resent messages are dropped by id, with a state entry each, so no flight's state grows.
+    Resent messages are dropped by id, with a state entry each, so no flight's state grows. They
+    are dropped per input partition first, or all copies of a message would meet in one task.
     """
     latest = (
         corrections.where(has_whole_key())
+        .withColumn("source", F.spark_partition_id())
+        .dropDuplicates(["correction_id", "source"])
         .dropDuplicates(["correction_id"])
         .groupBy(*FLIGHT_KEY)
         .agg(latest_version().alias("latest"), F.count("*").alias("version_count"))

@@ -181,6 +181,15 @@ def test_explanations_add_up_and_find_the_planted_causes(planted_model, planted_
     assert [row[:3] for row in ranking[:2]] == [(1, "origin", "place"), (2, "hour", "time")]
 
 
+def test_a_flood_of_copies_does_not_take_over_the_model(spark, planted_flights, tmp_path):
+    all_year = planted_flights.selectExpr("* EXCEPT (month)", "explode(sequence(1L, 12L)) AS month")
+    late_copies = records_frame(spark, [flight(crsdeptime=600, arrdelay=30)] * 10_800)
+    model = risk.train(all_year.unionByName(late_copies), risk.DELAY, str(tmp_path))
+    weights = {row[:2]: row[-1] for row in rows_of(model.weights)}
+    assert weights["hour", "6"] < weights["hour", "18"]
+    assert weights["origin", "AAA"] < weights["origin", "B=B"]
+
+
 def test_a_model_that_saw_one_outcome_still_gives_probabilities(spark, tmp_path):
     flights = records_frame(spark, [flight()] * 49)
     model = risk.train(flights, risk.CANCELLATION, str(tmp_path))

@@ -31,6 +31,12 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, h
     assert_same_rows(joined, expected)
 
 
+def test_a_key_that_was_not_weighed_still_joins(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = join_lookup(spark.range(5), spark.range(4), ["id"], "inner", weigh=spark.range(1))
+    assert_same_rows(joined, zip(range(4)))
+
+
 def test_a_heavy_join_key_is_spread_over_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
@@ -63,7 +69,8 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     assert_same_rows(numbered.select("place", "v"), enumerate(sorted(values)))
 
 
-def test_partners_are_counted_as_if_they_were_paired(spark, configure):
+@pytest.mark.parametrize("cell_rows", [30, 1000])
+def test_partners_are_counted_as_if_they_were_paired(spark, configure, cell_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
     chance = random.Random(4)
 
@@ -90,6 +97,7 @@ def test_partners_are_counted_as_if_they_were_paired(spark, configure):
         frame(spark, points, f"{shared}, position long"),
         ["g"],
         by=["number"],
+        cell_rows=cell_rows,
     )
     assert_same_rows(counted, expected)
 
