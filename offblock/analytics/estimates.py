@@ -18,14 +18,29 @@ AIRCRAFT_SKETCHES = Table(
 # 2^14 registers: a standard error of 0.8%, in at most 16 KiB.
 _SKETCH_BITS = 14
 
+# A rank error of 0.14% at 99% confidence, in about 48 KiB.
+_QUANTILE_SKETCH_SIZE = 2048
 
-def departure_delay_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Median and tail of departure delay per origin and year, per origin, and overall."""
-    estimates = F.percentile_approx("depdelay", [0.5, 0.9, 0.99], int(1 / rank_error))
+
+def departure_delay_quantiles(flights: DataFrame) -> DataFrame:
+    """Median and tail of departure delay per origin and year, per origin, and overall.
+
+    A flight enters one KLL sketch only. The totals merge the finished sketches, so no task gets a
+    partial sketch from every input split.
+    """
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         flights.where(departed() & present("origin", "year"))
+        .groupBy("origin", "year")
+        .agg(
+            F.count("*").alias("departures"),
+            F.kll_sketch_agg_double("depdelay", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .rollup("origin", "year")
-        .agg(F.count("*").alias("departures"), estimates.alias("q"))
+        .agg(
+            F.sum("departures").alias("departures"),
+            F.kll_sketch_get_quantile_double(merged, F.lit([0.5, 0.9, 0.99])).alias("q"),
+        )
         .selectExpr("origin", "year", "departures", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 

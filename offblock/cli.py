@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from offblock import commands
 from offblock.models.risk import TARGETS
-from offblock.plans.maintenance import TARGET_FILE_BYTES
+from offblock.plans.compaction import TARGET_FILE_BYTES
 from offblock.plans.staging import TEST_RUN_FLIGHTS
 from offblock.registry import QUERIES
 from offblock.session import start_local_session, start_session
@@ -62,7 +62,7 @@ def build_parser() -> ArgumentParser:
 
     command(commands.load_drifted, _warehouse, _folder, _output)
     command(commands.build_fact, _warehouse, _build)
-    command(commands.apply_corrections, _warehouse, _folder)
+    command(commands.apply_corrections, _warehouse, _folder, _output)
     command(commands.refresh_airports, _lake, _warehouse, _output)
 
     added = command(commands.recluster, _warehouse, _output)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock import schemas
 from offblock.analytics import dashboard
 from offblock.models import risk
-from offblock.plans import backfill, elt, fact, ingest, load, maintenance
+from offblock.plans import backfill, compaction, elt, fact, ingest, load, refresh
 from offblock.registry import QUERIES
 from offblock.sources import manifest
 from offblock.sources.dataset import Dataset
@@ -27,7 +27,7 @@ def _landing(spark: SparkSession, options: Namespace) -> Landing:
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.database, options.warehouse)
-    warehouse.open_all()
+    warehouse.attach_tables()
     return warehouse
 
 
@@ -88,10 +88,11 @@ def build_fact(spark: SparkSession, options: Namespace) -> None:
     fact.rebuild_fact(_warehouse(spark, options), test_run=options.test_run, strict=options.strict)
 
 
-def apply_corrections(spark: SparkSession, options: Namespace) -> None:
+def apply_corrections(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge a Parquet folder of corrections into the flights and refresh the months they touch."""
     corrections = spark.read.schema(schemas.FLIGHT_CORRECTIONS).parquet(options.folder)
-    maintenance.apply_corrections(_warehouse(spark, options), corrections)
+    report = refresh.apply_corrections(_warehouse(spark, options), corrections)
+    return report.where("rewritten").orderBy("month_start")
 
 
 def refresh_airports(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -99,14 +100,14 @@ def refresh_airports(spark: SparkSession, options: Namespace) -> DataFrame:
     edition = Lake(spark, options.lake).accepted(DIMENSION_FEEDS["airports.csv"])
     if edition.isEmpty():
         raise LookupError(f"{options.lake} holds no airports; ingest them first")
-    return maintenance.refresh_airports(_warehouse(spark, options), edition)
+    return refresh.refresh_airports(_warehouse(spark, options), edition)
 
 
 def recluster(spark: SparkSession, options: Namespace) -> DataFrame:
     """Restore the fact table's clustering and merge its small files."""
     warehouse = _warehouse(spark, options)
-    before = maintenance.recluster(warehouse, options.months, options.target_mib * 1024 * 1024)
-    return maintenance.recluster_report(warehouse, before).orderBy("month_start")
+    before = compaction.recluster(warehouse, options.months, options.target_mib * 1024 * 1024)
+    return compaction.recluster_report(warehouse, before).orderBy("month_start")
 
 
 def publish_dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -131,7 +132,8 @@ def stream_lines(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit and store a risk model on the warehouse's flights, and print its held-out quality."""
-    flights = _warehouse(spark, options).table("flights")
+    warehouse = _warehouse(spark, options)
+    flights = warehouse.read(warehouse.require("flights"))
     held_out = flights["year"] >= options.held_out_from
     model = risk.train(flights.where(~held_out), risk.TARGETS[options.target], options.model)
     print(json.dumps(model.evaluate(flights.where(held_out)), indent=2))

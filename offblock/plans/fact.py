@@ -112,6 +112,9 @@ ROLES = (PLANE, CARRIER, ORIGIN, DEST)
 
 TableReader = Callable[[str], DataFrame]
 
+# Months by their first days. None stands for the flights without a date.
+Months = Collection[datetime.date | None]
+
 
 def fact_rows(staged: DataFrame, read: TableReader) -> DataFrame:
     """The 39 fact columns and ``month_start``, with dimension tables taken from ``read``.
@@ -132,6 +135,7 @@ def unstored_fact(data: Dataset) -> DataFrame:
 
 def rebuild_fact(warehouse: Warehouse, *, test_run: bool = False, strict: bool = False) -> None:
     """Publish the staging view, then replace the whole fact table from it."""
+    warehouse.open("flights")
     staged = publish_staging_view(warehouse, test_run=test_run, strict=strict)
     if test_run:
         # Fetching the few flights reads only the first files. Below a join, the view's limit
@@ -151,7 +155,7 @@ def in_period(first: datetime.date, last: datetime.date) -> Column:
     return F.col("month_start").between(month_start(start), end) & F.col("date").between(start, end)
 
 
-def in_months(month: Column, months: Collection[datetime.date | None]) -> Column:
-    """A filter on month starts, where None stands for the flights without a date."""
+def in_months(month: Column, months: Months) -> Column:
+    """A filter for the rows whose month start is one of ``months``."""
     dated = month.isin([date_literal(start) for start in months if start])
     return dated | month.isNull() if None in months else dated

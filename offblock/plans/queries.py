@@ -9,9 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.outcomes import cancelled
-from offblock.plans import backfill, catalogue, corrections, elt, ingest, load, maintenance, staging
-from offblock.plans.fact import FACT, in_months, published
+from offblock.plans import backfill, catalogue, corrections, elt, ingest, load, refresh, staging
+from offblock.plans.fact import FACT, published
 from offblock.plans.sandbox import fact_warehouse, source_warehouse
 from offblock.schemas import FLIGHT_COLUMNS, FLIGHTS
 from offblock.session import run_together
@@ -109,6 +108,7 @@ def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         Lake.scratch(spark).root,
         warehouse.database,
         run_id="initial",
+        warehouse_folder=warehouse.location,
     )
     return elt.monthly_coverage(fact)
 
@@ -176,22 +176,9 @@ def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the fact table before and after the corrected months were rewritten."""
     warehouse = fact_warehouse(spark, data_dir)
-    before = materialize(warehouse.read(FACT).groupBy(F.col("month_start").alias("month")).count())
     winning = materialize(corrections.winners(Dataset(spark, data_dir).table("flight_corrections")))
-    months = maintenance.months_of(winning)
     corrected = corrections.apply_winners(warehouse.table("flights"), winning)
-    maintenance.refresh_months(warehouse, months, {"flights": corrected})
-    after = warehouse.read(FACT).groupBy("month_start").agg(
-        F.count("*").alias("rows_after"),
-        F.count_if(cancelled()).alias("cancelled_after"),
-        F.sum("arrdelay_filled").alias("arrdelay_sum_after"),
-    )
-    return after.join(before, F.expr("month_start <=> month"), "left").select(
-        "month_start",
-        F.coalesce(in_months(F.col("month_start"), months), F.lit(False)).alias("rewritten"),
-        F.zeroifnull("count").alias("rows_before"),
-        *after.columns[1:],
-    )
+    return refresh.refresh_and_report(warehouse, refresh.months_of(winning), flights=corrected)
 
 
 def refresh_fact_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,4 +186,4 @@ def refresh_fact_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, edition = run_together(
         spark, [partial(job, spark, data_dir) for job in (fact_warehouse, ingest_airports)]
     )
-    return maintenance.refresh_airports(warehouse, edition)
+    return refresh.refresh_airports(warehouse, edition)

@@ -63,8 +63,8 @@ class Warehouse:
             layout = f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})"
         else:
             layout = "OPTIONS (recursiveFileLookup 'true')"
+        self._forget(table.name)
         self.storage.make_folder(folder)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {identifier(file_format)} "
             f"{layout} LOCATION {_literal(self.storage.absolute(folder))}"
@@ -79,27 +79,22 @@ class Warehouse:
         )
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}) AS {query}")
 
+    def attach_tables(self) -> None:
+        """Make every stored table readable by name, in a session whose catalog starts empty."""
+        for record in self.storage.names(f"{self.location}/_tables"):
+            self._attach(record.removesuffix(".json"))
+
     def open(self, name: str) -> Table | None:
-        """The layout of a stored table, or None if it was never written to its end.
+        """The layout of a stored table, or None if there is none.
 
         This enters the table in a catalog that has forgotten it, and completes a rewrite that
-        was broken off. Jobs call it before they derive changes from the table.
+        was broken off. Jobs call it before they derive anything from the table.
         """
-        record = self._record(name)
-        if not record:
-            return None
-        table = Table.from_record(name, record)
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.define_external(table, self.files_of(name))
-        if journal := self.storage.read_record(self._journal_path(name)):
+        table = self._attach(name)
+        if table and (journal := self.storage.read_record(self._journal_path(name))):
             self._apply_journal(table, journal["folder"], table.arrange)
         return table
 
-    def open_all(self) -> None:
-        """Open every stored table, for a session whose catalog starts empty."""
-        for record in self.storage.names(f"{self.location}/_tables"):
-            self.open(record.removesuffix(".json"))
-
     def require(self, name: str) -> Table:
         """Open a table that a job cannot do without."""
         if table := self.open(name):
@@ -108,8 +103,7 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Open the table, or start it empty if nothing has its name yet."""
-        listed = self.spark.catalog.tableExists(self.qualified(table.name))
-        if not listed and not self.storage.exists(self.folder(table.name)):
+        if not self._is_listed(table.name) and not self.storage.exists(self.folder(table.name)):
             self._save_record(table, version="a")
         self.require(table.name)
 
@@ -119,13 +113,13 @@ class Warehouse:
         The new version is written beside the current one, which stays readable meanwhile and is
         still the table if the write fails.
         """
+        self._refuse_managed(table.name)
+        self.open(table.name)
         version = "b" if self._record(table.name).get("version") == "a" else "a"
-        files = f"{self.folder(table.name)}/{version}"
-        table.writer(table.arrange(rows)).save(files)
-        self.storage.write_record(self._layout_path(table.name), {})
-        self.storage.write_record(self._journal_path(table.name), {})
-        self.define_external(table, files)
+        table.writer(table.arrange(rows)).save(f"{self.folder(table.name)}/{version}")
+        self._forget(table.name)
         self._save_record(table, version)
+        self._attach(table.name)
 
     def replace_pair(self, passed: Table, failed: Table, rows: DataFrame, fails: Column) -> None:
         """Replace two tables in one pass: one by the rows that fail a test, one by all others."""
@@ -194,6 +188,29 @@ class Warehouse:
         self.storage.merge_into(aside, self.files_of(table.name))
         self._refresh(table)
 
+    def _attach(self, name: str) -> Table | None:
+        record = self._record(name)
+        if not record:
+            return None
+        table = Table.from_record(name, record)
+        if not self._is_listed(name):
+            self.define_external(table, self.files_of(name))
+        return table
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def _forget(self, name: str) -> None:
+        """Take a table out of the catalog and leave its files."""
+        self._refuse_managed(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def _refuse_managed(self, name: str) -> None:
+        """A managed table is someone else's, and dropping it would delete its files."""
+        qualified = self.qualified(name)
+        if self._is_listed(name) and self.spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} is a managed table; drop or rename it first")
+
     def _apply_journal(
         self, table: Table, journal: str, arrange: Callable[[DataFrame], DataFrame]
     ) -> None:

@@ -21,9 +21,10 @@ def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of the Parquet files that appear under ``folder``."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(
-        folder
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .parquet(folder)
     )
 
 
@@ -52,7 +53,8 @@ def replay(history: DataFrame, job: Job, folder: str, deliveries: int = 2) -> No
     """
     spark = history.sparkSession
     storage, outbox, inbox = Storage(spark), f"{folder}/outbox", f"{folder}/inbox"
-    stretch = min(max(history.count() // deliveries, 1), _LONGEST_STRETCH)
+    per_task = history.count() // spark.sparkContext.defaultParallelism
+    stretch = min(max(per_task // deliveries, 1), _LONGEST_STRETCH)
     delivery = F.expr(f"monotonically_increasing_id() div {stretch} % {deliveries}")
     history.withColumn("delivery", delivery).write.parquet(outbox, partitionBy="delivery")
     storage.make_folder(inbox)

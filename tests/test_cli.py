@@ -59,7 +59,8 @@ def test_from_downloads_to_the_dashboard(tmp_path, capsys):
 
     late = [correction(1, 1, flightnum=3, depdelay=45)]
     write_records(tmp_path / "corrections/a.parquet", late, schemas.FLIGHT_CORRECTIONS)
-    run("apply-corrections", tmp_path / "corrections", *warehouse())
+    (month,) = result_of(tmp_path, "apply-corrections", tmp_path / "corrections", *warehouse())
+    assert (month["rows_before"], month["rows_after"]) == (1, 1)
 
     (tmp_path / "airports.csv").write_text("iata,airport,city\nAAA,Alder,New Zeno\n")
     assert result_of(tmp_path, "ingest-list", "airports.csv", *landed) == []

@@ -11,7 +11,7 @@ import pytest
 
 from offblock import schemas
 from offblock.analytics.dashboard import city_slice, monthly_delay
-from offblock.plans import maintenance
+from offblock.plans import compaction, refresh
 from offblock.plans.corrections import QUARANTINE, merge_corrections
 from offblock.plans.fact import FACT, fact_rows, rebuild_fact, unstored_fact
 from offblock.plans.load import FLIGHTS_TABLE, expose_sources
@@ -142,8 +142,9 @@ def test_corrections_refresh_only_their_months(spark, tmp_path, warehouse):
 
     restated = [correction(1, 1), correction(2, 1, dayofmonth=32), correction(3, 1, year=1)]
     corrections = records_frame(spark, restated, schemas.FLIGHT_CORRECTIONS)
-    months = maintenance.apply_corrections(warehouse, corrections)
-    assert months == {JULY, None, datetime.date(1, 7, 1)}
+    report = refresh.apply_corrections(warehouse, corrections)
+    rewritten = report.where("rewritten").select("month_start")
+    assert_same_rows(rewritten, zip([JULY, None, datetime.date(1, 7, 1)]))
     assert_fact_is_current(warehouse)
     assert_clustered(month_files(tmp_path, JULY))
     assert month_files(tmp_path, JUNE) == june
@@ -153,7 +154,7 @@ def test_a_refreshed_month_without_flights_is_emptied(spark, tmp_path, warehouse
     give_sources(warehouse, tmp_path, [flight(month=6), flight(month=7), flight(month=None)])
     rebuild_fact(warehouse)
     warehouse.replace(FLIGHTS_TABLE, records_frame(spark, [flight(month=6)]))
-    maintenance.refresh_months(warehouse, [JULY, None])
+    refresh.refresh_months(warehouse, [JULY, None])
     assert_fact_is_current(warehouse)
 
 
@@ -165,8 +166,8 @@ def test_a_stopped_airport_refresh_can_be_repeated(spark, tmp_path, warehouse):
     edition = records_frame(spark, listed, schemas.AIRPORTS)
 
     with stopping_at(Warehouse, "overwrite_partitions"):
-        maintenance.refresh_airports(warehouse, edition)
-    report = maintenance.refresh_airports(warehouse, edition)
+        refresh.refresh_airports(warehouse, edition)
+    report = refresh.refresh_airports(warehouse, edition)
     assert_same_rows(report, [("CCC", "removed", 1, 0, 1, 2), ("NEW", "added", 0, 2, 1, 2)])
     assert_same_rows(warehouse.table("airports"), rows_of(edition))
     assert_fact_is_current(warehouse)
@@ -174,7 +175,7 @@ def test_a_stopped_airport_refresh_can_be_repeated(spark, tmp_path, warehouse):
     assert pq.read_table(tmp_path / "input/airports.parquet").num_rows == 3
 
 
-@pytest.mark.parametrize("target_bytes", [40_000, maintenance.TARGET_FILE_BYTES])
+@pytest.mark.parametrize("target_bytes", [40_000, compaction.TARGET_FILE_BYTES])
 def test_reclustering_keeps_the_rows_and_needs_few_files(spark, tmp_path, warehouse, target_bytes):
     give_sources(warehouse, tmp_path, [])
     for size in (200, 201, 202):
@@ -183,9 +184,9 @@ def test_reclustering_keeps_the_rows_and_needs_few_files(spark, tmp_path, wareho
     rows, worn = rows_of(warehouse.read(FACT)), month_files(tmp_path, JULY)
     needed = math.ceil(sum(path.stat().st_size for path in worn) / target_bytes)
 
-    before = maintenance.recluster(warehouse, target_bytes=target_bytes)
+    before = compaction.recluster(warehouse, target_bytes=target_bytes)
     assert_same_rows(warehouse.read(FACT), rows)
     assert_clustered(month_files(tmp_path, JULY))
-    report = {row[0]: row[-2:] for row in rows_of(maintenance.recluster_report(warehouse, before))}
+    report = {row[0]: row[-2:] for row in rows_of(compaction.recluster_report(warehouse, before))}
     assert report.keys() == {JULY, None}
     assert report[JULY] == (len(worn), needed)

@@ -1,4 +1,7 @@
-"""From delivered files to the lake: the raw archive, the quarantine, reruns and backfills."""
+"""From delivered files to the lake: the raw archive, the quarantine, reruns and backfills.
+
+The files are made up for the tests, and their garbled and broken lines are so on purpose.
+"""
 
 import bz2
 import dataclasses

@@ -28,7 +28,7 @@ def notes(spark, warehouse) -> Warehouse:
 def restarted(warehouse: Warehouse) -> Warehouse:
     """The same folder as seen by a catalog that knows nothing of it."""
     fresh = Warehouse(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
-    fresh.open_all()
+    fresh.attach_tables()
     return fresh
 
 
@@ -80,8 +80,8 @@ def test_files_with_drifting_types_load_into_one_schema(tmp_path, warehouse):
 
 def test_a_new_catalog_finds_the_stored_tables(notes):
     again = restarted(notes)
-    assert again.open(NOTES.name) == NOTES
     assert_same_rows(again.read(NOTES), STORED)
+    assert again.open(NOTES.name) == NOTES
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path, notes):
@@ -99,7 +99,8 @@ def test_a_rewrite_that_stops_between_partitions_loses_nothing(tmp_path, notes):
     # The worst moment to stop: a partition has lost its old rows and not yet got its new ones.
     for path in data_files(tmp_path / "warehouse/notes/a/part=1"):
         write_records(path, [], NOTES.schema)
-    assert_same_rows(restarted(notes).read(NOTES), [*STORED[:3], (None, 30, "filled")])
+    again = restarted(notes)
+    assert_same_rows(again.read(again.open(NOTES.name)), [*STORED[:3], (None, 30, "filled")])
 
 
 def test_a_batch_is_appended_once_despite_a_stop_and_a_repeat(spark, notes):
@@ -129,3 +130,11 @@ def test_nothing_is_added_to_a_table_that_only_names_other_files(spark, tmp_path
     warehouse.define_external(NOTES, str(tmp_path / "elsewhere"))
     with pytest.raises(LookupError):
         warehouse.append_once(NOTES, small_frame(spark, STORED, NOTES.schema), "first")
+
+
+def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
+    rows = small_frame(spark, STORED, NOTES.schema)
+    rows.write.saveAsTable(warehouse.qualified(NOTES.name))
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.replace(NOTES, rows.limit(1))
+    assert_same_rows(warehouse.read(NOTES), STORED)
