@@ -10,7 +10,7 @@ from offblock import commands
 from offblock.models.risk import TARGETS
 from offblock.plans.compaction import TARGET_FILE_BYTES
 from offblock.plans.staging import TEST_RUN_FLIGHTS
-from offblock.registry import QUERIES
+from offblock.registry import ANALYSES, QUERIES
 from offblock.session import start_local_session, start_session
 from offblock.sources.feeds import DIMENSION_FEEDS, YEARS
 from offblock.sources.manifest import DOWNLOAD_PREFIX
@@ -70,6 +70,7 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="file size")
 
     command(commands.publish_dashboard, _warehouse)
+    _one_of(command(commands.analyse, _warehouse, _output), ANALYSES)
 
     added = command(commands.stream, _warehouse, _watching)
     added.add_argument("job", choices=commands.STREAM_JOBS)
@@ -81,11 +82,7 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--held-out-from", type=int, required=True, metavar="YEAR")
 
     command(commands.score, _model, _folder, _output)
-
-    added = command(commands.query, _tables, _output)
-    added.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
-    added.formatter_class = RawDescriptionHelpFormatter
-    added.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    _one_of(command(commands.query, _tables, _output), QUERIES)
     return parser
 
 
@@ -99,6 +96,14 @@ def month(text: str) -> datetime.date:
     return datetime.date.fromisoformat(f"{text}-01")
 
 
+def _one_of(parser: ArgumentParser, functions: dict[str, Callable]) -> None:
+    parser.add_argument("name", choices=functions, metavar="NAME", help="one of those listed below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in functions.items()
+    )
+
+
 def _landing(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--downloads", help="folder of CSV files, named by their labels")

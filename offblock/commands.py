@@ -1,5 +1,6 @@
 """What each command of the command line does. The docstrings are the commands' help texts."""
 
+import inspect
 import json
 from argparse import Namespace
 
@@ -9,7 +10,7 @@ from offblock import schemas
 from offblock.analytics import dashboard
 from offblock.models import risk
 from offblock.plans import backfill, compaction, elt, fact, ingest, load, refresh
-from offblock.registry import QUERIES
+from offblock.registry import ANALYSES, QUERIES
 from offblock.sources import manifest
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import DIMENSION_FEEDS
@@ -18,6 +19,13 @@ from offblock.sources.landing import DownloadFolder, LandedTables, Landing
 from offblock.sources.warehouse import Warehouse
 from offblock.streaming import appends, arrivals, boards
 
+STREAM_JOBS = {
+    "fact": appends.grow_fact,
+    "departures": boards.track_departures,
+    "aircraft": boards.track_aircraft,
+    "corrections": boards.track_corrections,
+}
+
 
 def _landing(spark: SparkSession, options: Namespace) -> Landing:
     if options.downloads:
@@ -115,6 +123,13 @@ def publish_dashboard(spark: SparkSession, options: Namespace) -> None:
     dashboard.publish(_warehouse(spark, options))
 
 
+def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run one named audit or analysis on the warehouse's tables."""
+    warehouse, analysis = _warehouse(spark, options), ANALYSES[options.name]
+    tables = inspect.signature(analysis).parameters.keys() & load.SOURCE_TABLES.keys()
+    return analysis(**{name: warehouse.read(warehouse.require(name)) for name in tables})
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a warehouse table current from the Parquet files that land in a folder."""
     warehouse = _warehouse(spark, options)
@@ -148,11 +163,3 @@ def score(spark: SparkSession, options: Namespace) -> DataFrame:
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one named job, audit or analysis on a folder of input tables."""
     return QUERIES[options.name](spark, options.tables)
-
-
-STREAM_JOBS = {
-    "fact": appends.grow_fact,
-    "departures": boards.track_departures,
-    "aircraft": boards.track_aircraft,
-    "corrections": boards.track_corrections,
-}

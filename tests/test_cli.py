@@ -1,6 +1,7 @@
 """The commands, used one after the other as a scheduler would."""
 
 import bz2
+import inspect
 import json
 import uuid
 from pathlib import Path
@@ -9,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from offblock import cli, schemas
+from offblock.plans.load import SOURCE_TABLES
+from offblock.registry import ANALYSES
 from tests.builders import (
     FLIGHT_HEADER,
     correction,
@@ -78,6 +81,9 @@ def test_from_downloads_to_the_dashboard(tmp_path, capsys):
     assert origin["origin_airport_city"] == "New Zeno"
     assert (origin["flights"], origin["avg_dep_delay"]) == (4, 15.0)
 
+    (route,) = result_of(tmp_path, "analyse", "distance_check", *warehouse())
+    assert (route["flights"], route["usual_distance"]) == (3, 500)
+
     model = ["--model", tmp_path / "model"]
     run("train", "delay", "--held-out-from", 2007, *model, *warehouse())
     assert json.loads(capsys.readouterr().out)["observed_rate"] == 0
@@ -109,6 +115,12 @@ def test_a_query_is_previewed(odd_dir, capsys):
     assert "Weather" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_an_analysis_needs_nothing_but_warehouse_tables(name):
+    parameters = inspect.signature(ANALYSES[name]).parameters.values()
+    assert {p.name for p in parameters if p.default is p.empty} <= SOURCE_TABLES.keys()
+
+
 def test_the_help_says_what_each_query_does(capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
