@@ -31,6 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A sub-command for each function in ``commands``, named and described after it."""
     parser = ArgumentParser("offblock", description="Flight punctuality data on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -93,6 +94,7 @@ def year_range(text: str) -> range:
 
 
 def month(text: str) -> datetime.date:
+    """'2007-06' as the first day of that month."""
     return datetime.date.fromisoformat(f"{text}-01")
 
 

@@ -43,6 +43,7 @@ _USUAL_NULL = "NA"
 
 
 def matches(text: str, pattern: str) -> str:
+    """The text matches a Java regular expression, which must hold no single quote."""
     return f"{text} RLIKE r'{pattern}'"
 
 

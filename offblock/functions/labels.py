@@ -17,8 +17,10 @@ def label_sql(column: str, labels: dict[int, str] | dict[str, str]) -> str:
 
 
 def flag_label(column: str) -> Column:
+    """'No', 'Yes' or 'Unknown'."""
     return F.expr(label_sql(column, FLAG_LABELS))
 
 
 def cancellation_reason(column: str) -> Column:
+    """What a cancellation code stands for, or 'Unknown'."""
     return F.expr(label_sql(column, CANCELLATION_REASONS))

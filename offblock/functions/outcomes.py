@@ -19,6 +19,7 @@ def present(*columns: str) -> Column:
 
 
 def cancelled() -> Column:
+    """Known to be cancelled."""
     return F.expr("cancelled = 1")
 
 
@@ -43,14 +44,17 @@ def arrived() -> Column:
 
 
 def late(delay: str) -> Column:
+    """The named delay column reaches ``LATE_MINUTES``; null if it is null."""
     return F.col(delay) >= LATE_MINUTES
 
 
 def arrived_late() -> Column:
+    """Completed, and late on arrival."""
     return completed() & late("arrdelay")
 
 
 def has_known_aircraft() -> Column:
+    """The tail number is neither null nor the placeholder."""
     return F.col("tailnum") != PLACEHOLDER_TAILNUM
 
 

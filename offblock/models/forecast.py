@@ -27,21 +27,7 @@ def monthly_delay_forecast(
     the network, times the airport's own leaning in that month. Older flights weigh less, and each
     part is shrunk toward ordinary, so a small airport borrows its season from the network.
     """
-    recency = F.expr(f"if(year < {year}, pow(0.5, ({year} - 1 - year) / {half_life_years}), 0)")
-    weight = recency * worth_per_flight(F.col("flown"), _MONTH_CORRELATION)
-    months = checkpoint(
-        dated(flights.where(arrived() & present("origin") & (F.col("year") <= year)))
-        .groupBy("origin", "year", "month")
-        .agg(F.count("*").alias("flown"), F.count_if(late("arrdelay")).alias("delayed"))
-        .groupBy("origin", "month")
-        .agg(
-            F.expr(f"sum(if(year < {year}, flown, 0)) AS history"),
-            F.expr(f"sum(if(year = {year}, flown, 0)) AS flights"),
-            F.expr(f"sum(if(year = {year}, delayed, 0)) AS delayed"),
-            F.sum(weight * F.col("flown")).alias("past_flights"),
-            F.sum(weight * F.col("delayed")).alias("past_delayed"),
-        )
-    )
+    months = checkpoint(_origin_months(flights, year, half_life_years))
     calendar = (
         months.groupBy("origin")
         .agg(F.sum("history").alias("history"))
@@ -68,6 +54,25 @@ def monthly_delay_forecast(
     )
 
 
+def _origin_months(flights: DataFrame, year: int, half_life_years: float) -> DataFrame:
+    """Per origin and month of the year: the counts of ``year``, and weighted ones of its past."""
+    recency = F.expr(f"if(year < {year}, pow(0.5, ({year} - 1 - year) / {half_life_years}), 0)")
+    weight = recency * worth_per_flight(F.col("flown"), _MONTH_CORRELATION)
+    return (
+        dated(flights.where(arrived() & present("origin") & (F.col("year") <= year)))
+        .groupBy("origin", "year", "month")
+        .agg(F.count("*").alias("flown"), F.count_if(late("arrdelay")).alias("delayed"))
+        .groupBy("origin", "month")
+        .agg(
+            F.expr(f"sum(if(year < {year}, flown, 0)) AS history"),
+            F.expr(f"sum(if(year = {year}, flown, 0)) AS flights"),
+            F.expr(f"sum(if(year = {year}, delayed, 0)) AS delayed"),
+            F.sum(weight * F.col("flown")).alias("past_flights"),
+            F.sum(weight * F.col("delayed")).alias("past_delayed"),
+        )
+    )
+
+
 def _network_season(months: DataFrame) -> list[float]:
     """The past delay rate of all airports together, January to December."""
     totals = months.groupBy("month").sum("past_delayed", "past_flights").collect()

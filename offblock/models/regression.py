@@ -1,6 +1,6 @@
 """Per carrier, how departure delay, taxi time and distance turn into arrival delay."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,11 @@ from offblock.functions.outcomes import arrived, present
 from offblock.operators.joins import join_lookup
 from offblock.sources.scratch import materialize
 
+# Each predictor and the name of its coefficient.
 COEFFICIENTS = {"depdelay": "per_depdelay", "taxiout": "per_taxiout", "distance": "per_mile"}
 
+_EXPLAINED = " + ".join(f"{slope} * {predictor}" for predictor, slope in COEFFICIENTS.items())
+
 # Predictors count as collinear if the determinant of their correlations is below this.
 _COLLINEAR = 1e-12
 
@@ -22,38 +25,41 @@ def arrival_delay_fit(flights: DataFrame, min_flights: int = 100) -> DataFrame:
     One pass gathers covariances, from which Cramer's rule gives the slopes. The error takes a
     second pass: derived from the covariances, it would drown in rounding when the fit is close.
     """
-    predictors = list(COEFFICIENTS)
-    rows = flights.where(arrived() & present("uniquecarrier", *predictors))
-    moments = rows.groupBy("uniquecarrier").agg(
+    rows = flights.where(arrived() & present("uniquecarrier", *COEFFICIENTS))
+    fits = materialize(_coefficients(_moments(rows).where(F.col("flights") >= min_flights)))
+    return (
+        join_lookup(rows, fits, ["uniquecarrier"], "inner")
+        .groupBy(*fits.columns)
+        .agg(F.expr(f"sqrt(avg(pow(arrdelay - intercept - ({_EXPLAINED}), 2))) AS rmse"))
+    )
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Per carrier, the means and covariances of the predictors and the arrival delay."""
+    variables = (*COEFFICIENTS, "arrdelay")
+    pairs = combinations_with_replacement(variables, 2)
+    return rows.groupBy("uniquecarrier").agg(
         F.count("*").alias("flights"),
-        F.expr(" AND ".join(f"min({x}) < max({x})" for x in predictors)).alias("all_vary"),
-        *(F.avg(name).alias(name) for name in (*predictors, "arrdelay")),
-        *(
-            F.covar_pop(a, b).alias(_covariance(a, b))
-            for a, b in combinations_with_replacement((*predictors, "arrdelay"), 2)
-        ),
+        F.expr(" AND ".join(f"min({x}) < max({x})" for x in COEFFICIENTS)).alias("all_vary"),
+        *(F.avg(name).alias(name) for name in variables),
+        *(F.covar_pop(a, b).alias(_covariance(a, b)) for a, b in pairs),
     )
 
-    def determinant(columns: Sequence[str]) -> str:
-        return _determinant([[_covariance(x, column) for column in columns] for x in predictors])
 
-    variances = " * ".join(_covariance(x, x) for x in predictors)
-    unique = f"all_vary AND {determinant(predictors)} > {_COLLINEAR} * {variances}"
+def _coefficients(moments: DataFrame) -> DataFrame:
+    def determinant(columns: Collection[str]) -> str:
+        return _determinant([[_covariance(x, column) for column in columns] for x in COEFFICIENTS])
+
+    variances = " * ".join(_covariance(x, x) for x in COEFFICIENTS)
+    unique = f"all_vary AND {determinant(COEFFICIENTS)} > {_COLLINEAR} * {variances}"
     slopes = {
-        slope: determinant(["arrdelay" if other == x else other for other in predictors])
+        slope: determinant(["arrdelay" if other == x else other for other in COEFFICIENTS])
         for x, slope in COEFFICIENTS.items()
     }
-    explained = " + ".join(f"{slope} * {x}" for x, slope in COEFFICIENTS.items())
-    fits = materialize(
-        moments.where(F.col("flights") >= min_flights)
-        .withColumn("divisor", F.expr(f"if({unique}, {determinant(predictors)}, NULL)"))
-        .selectExpr("*", *(f"{term} / divisor AS {slope}" for slope, term in slopes.items()))
-        .selectExpr("uniquecarrier", "flights", f"arrdelay - ({explained}) AS intercept", *slopes)
-    )
     return (
-        join_lookup(rows, fits, ["uniquecarrier"], "inner")
-        .groupBy(*fits.columns)
-        .agg(F.expr(f"sqrt(avg(pow(arrdelay - intercept - ({explained}), 2))) AS rmse"))
+        moments.withColumn("divisor", F.expr(f"if({unique}, {determinant(COEFFICIENTS)}, NULL)"))
+        .selectExpr("*", *(f"{term} / divisor AS {slope}" for slope, term in slopes.items()))
+        .selectExpr("uniquecarrier", "flights", f"arrdelay - ({_EXPLAINED}) AS intercept", *slopes)
     )
 
 

@@ -87,6 +87,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
+        """The model that ``train`` stored in a folder."""
         record = Storage(spark).read_record(f"{folder}/model.json")
         if not record:
             raise FileNotFoundError(f"there is no model in {folder}")

@@ -22,6 +22,7 @@ class Ledger:
         self._lake = lake
 
     def start_run(self) -> int:
+        """The number of a new run, counted from 1."""
         path = self._lake.progress_path("backfill/runs")
         run = self._lake.storage.read_record(path).get("last_run", 0) + 1
         self._lake.storage.write_record(path, {"last_run": run})
@@ -37,6 +38,7 @@ class Ledger:
         self._lake.storage.write_record(self._path(delivery), {})
 
     def finish(self, delivery: Delivery, run: int) -> None:
+        """Enter the year as holding this delivery whole."""
         record = {"file_id": delivery.file_id, "run": run}
         self._lake.storage.write_record(self._path(delivery), record)
 

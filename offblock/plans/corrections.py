@@ -23,6 +23,7 @@ _NOT_KEY = [name for name in FLIGHT_CORRECTIONS.names if name not in FLIGHT_KEY]
 
 
 def has_whole_key() -> Column:
+    """The row names one flight: no part of its key is null."""
     return present(*FLIGHT_KEY)
 
 

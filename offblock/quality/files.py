@@ -9,6 +9,8 @@ from offblock.schemas import FLIGHT_COLUMNS
 from offblock.sources import csv_lines, manifest
 from offblock.sources.feeds import FLIGHT_FEED, YEARLY_SUFFIX
 
+_VALUE_KINDS = ("null", "integer", "decimal", "text")
+
 
 def _yearly(landed_files: DataFrame) -> DataFrame:
     files = landed_files.where(F.col("label").endswith(YEARLY_SUFFIX))
@@ -79,35 +81,16 @@ def inferred_types(landed_files: DataFrame, flight_lines: DataFrame) -> DataFram
     One missing value turns whole numbers into doubles, which is how files come to disagree.
     """
     files = _yearly(landed_files).select("file_id", "names")
-    lines = csv_lines.decode(flight_lines.where("length(line) > 0"), FLIGHT_FEED)
-    kinds = ("null", "integer", "decimal", "text")
-    kind = f"""CASE
-        WHEN {csv_fields.matches("field", csv_fields.INTEGER)} THEN 'integer'
-        WHEN {csv_fields.is_missing("field")} THEN 'null'
-        WHEN {csv_fields.matches("field", csv_fields.NUMBER)} THEN 'decimal'
-        ELSE 'text'
-    END"""
-    padded = "concat(fields, array_repeat('', width - size(fields)))"
-    counts = (
-        join_lookup(lines, files.selectExpr("file_id", "size(names) width"), ["file_id"], "inner")
-        .withColumn("fields", F.expr(csv_fields.plain_fields("line")))
-        .selectExpr(
-            "file_id", f"posexplode(if(size(fields) <= width, {padded}, NULL)) AS (place, field)"
-        )
-        .withColumn("kind", F.expr(kind))
-        .groupBy("file_id", "place")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}_values") for name in kinds))
-    )
     same_name = Window.partitionBy("column_name")
     drifts = F.min("inferred_type").over(same_name) != F.max("inferred_type").over(same_name)
     return (
         files.selectExpr("file_id", "posexplode(names) AS (place, column_name)")
-        .join(counts, ["file_id", "place"], "left")
+        .join(_value_counts(files, flight_lines), ["file_id", "place"], "left")
         .selectExpr(
             "file_id",
             "bigint(place + 1) AS column_no",
             "column_name",
-            *(f"zeroifnull({name}_values) AS {name}_values" for name in kinds),
+            *(f"zeroifnull({name}_values) AS {name}_values" for name in _VALUE_KINDS),
             """CASE
                 WHEN text_values > 0 THEN 'string'
                 WHEN null_values + decimal_values > 0 THEN 'double'
@@ -116,3 +99,25 @@ def inferred_types(landed_files: DataFrame, flight_lines: DataFrame) -> DataFram
         )
         .withColumn("drifts", F.coalesce(drifts, F.lit(False)))
     )
+
+
+def _value_counts(files: DataFrame, flight_lines: DataFrame) -> DataFrame:
+    """Per file and ``place`` in its lines, the fields of each kind. Overlong lines are left out."""
+    lines = csv_lines.decode(flight_lines.where("length(line) > 0"), FLIGHT_FEED)
+    kind = f"""CASE
+        WHEN {csv_fields.matches("field", csv_fields.INTEGER)} THEN 'integer'
+        WHEN {csv_fields.is_missing("field")} THEN 'null'
+        WHEN {csv_fields.matches("field", csv_fields.NUMBER)} THEN 'decimal'
+        ELSE 'text'
+    END"""
+    padded = "concat(fields, array_repeat('', width - size(fields)))"
+    return (
+        join_lookup(lines, files.selectExpr("file_id", "size(names) width"), ["file_id"], "inner")
+        .withColumn("fields", F.expr(csv_fields.plain_fields("line")))
+        .selectExpr(
+            "file_id", f"posexplode(if(size(fields) <= width, {padded}, NULL)) AS (place, field)"
+        )
+        .withColumn("kind", F.expr(kind))
+        .groupBy("file_id", "place")
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}_values") for name in _VALUE_KINDS))
+    )

@@ -23,6 +23,8 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The input tables in one folder, read with their declared schemas."""
+
     spark: SparkSession
     folder: str
 
@@ -34,4 +36,5 @@ class Dataset:
 
 
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed flights of a folder of input tables."""
     return Dataset(spark, folder).table("flights")

@@ -50,8 +50,10 @@ DIMENSION_FEEDS = {
 
 
 def year_label(year: int) -> str:
+    """The name under which the source publishes a year's flights."""
     return f"{year}{YEARLY_SUFFIX}"
 
 
 def label_year(label: str) -> int:
+    """The year that a ``year_label`` stands for."""
     return int(label.removesuffix(YEARLY_SUFFIX))

@@ -70,6 +70,7 @@ class Lake:
         return self._read(feed, ACCEPTED, feed.schema)
 
     def quarantine(self, feed: Feed) -> DataFrame:
+        """The feed's rejected lines, each with its file and the reason."""
         return self._read(feed, REJECTED, QUARANTINE_SCHEMA)
 
     def replace(self, feed: Feed, parsed: DataFrame) -> None:

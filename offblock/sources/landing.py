@@ -33,6 +33,8 @@ class Delivery:
 
 
 class Landing(Protocol):
+    """A place that tells which download stands for a label, and supplies its lines."""
+
     def resolve(self, labels: Sequence[str]) -> list[Delivery]:
         """One delivery per label, in the same order."""
 
@@ -76,6 +78,7 @@ class LandedTables:
         ]
 
     def raw_lines(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> DataFrame:
+        """Archive the deliveries as CSV files, and read their lines back from there."""
         self._save_as_csv(feed, deliveries, archive)
         # Parts are small enough to be read whole, which keeps lines of nothing but white space.
         reader = line_reader(self.data.spark, feed).options(multiLine=True, lineSep="\n")
@@ -139,9 +142,11 @@ class DownloadFolder:
     folder: str
 
     def resolve(self, labels: Sequence[str]) -> list[Delivery]:
+        """Look for each label's file and read its header."""
         return run_together(self.spark, [lambda name=name: self._inspect(name) for name in labels])
 
     def raw_lines(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> DataFrame:
+        """The lines of the files where they lie, which makes an archive needless."""
         paths = [f"{self.folder}/{delivery.label}" for delivery in deliveries]
         lines = line_reader(self.spark, feed).load(paths)
         return lines.select(F.col("_metadata.file_name").alias("label"), "line")

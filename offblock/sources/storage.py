@@ -20,6 +20,7 @@ class Storage:
         return location.getFileSystem(self._configuration), location
 
     def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same to every process."""
         file_system, location = self._locate(path)
         return file_system.makeQualified(location).toString()
 
@@ -61,6 +62,7 @@ class Storage:
             move(f"{source}/{name}", f"{target}/{name}")
 
     def write_record(self, path: str, record: dict) -> None:
+        """Store a small record as JSON, in place of any earlier one."""
         file_system, location = self._locate(path)
         stream = file_system.create(location, True)
         try:

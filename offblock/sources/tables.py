@@ -29,6 +29,7 @@ class Table:
         return cls(name, schema, tuple(record["partition_by"]), tuple(record["cluster_by"]))
 
     def as_record(self) -> dict:
+        """The layout in a form that JSON can hold and ``from_record`` can read."""
         return {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,

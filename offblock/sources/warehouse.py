@@ -50,6 +50,7 @@ class Warehouse:
         return f"{self.folder(name)}/{self._record(name)['version']}"
 
     def table(self, name: str) -> DataFrame:
+        """A table or view of this database, by name."""
         return self.spark.table(self.qualified(name))
 
     def read(self, table: Table) -> DataFrame:
