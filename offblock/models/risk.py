@@ -235,7 +235,7 @@ def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, l
         regParam=shrinkage / total.flights,
         standardization=False,
         maxIter=50,
-        tol=1e-5,
+        tol=1e-4,
     ).fit(encoder.transform(cells.coalesce(math.ceil(total.cells / _CELLS_PER_TASK))))
 
     levels[["factor", "level"]] = [term.split("=", 1) for term in levels.index]

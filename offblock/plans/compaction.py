@@ -41,7 +41,7 @@ def recluster(
     By default all months are rewritten. Returns their ``file_statistics`` from before.
     """
     warehouse.require(FACT.name)
-    chosen = F.lit(True) if months is None else in_months(F.col("month_start"), months)
+    chosen = F.lit(True) if months is None else in_months(months)
     statistics = file_statistics(warehouse).where(chosen)
     before = statistics.collect()
     if before:

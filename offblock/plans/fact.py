@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.functions.dates import date_literal, month_start
+from offblock.functions.dates import IS_REAL_DAY_SQL, date_literal, month_start
 from offblock.operators.joins import join_lookup
 from offblock.plans.staging import TEST_RUN_FLIGHTS, publish_staging_view, stage
 from offblock.schemas import BIGINT, DATE, DOUBLE, STRING, struct
@@ -155,7 +155,22 @@ def in_period(first: datetime.date, last: datetime.date) -> Column:
     return F.col("month_start").between(month_start(start), end) & F.col("date").between(start, end)
 
 
-def in_months(month: Column, months: Months) -> Column:
-    """A filter for the rows whose month start is one of ``months``."""
-    dated = month.isin([date_literal(start) for start in months if start])
-    return dated | month.isNull() if None in months else dated
+def in_months(months: Months) -> Column:
+    """Whether a fact row lies in one of ``months``. As a filter, it skips all other months."""
+    return _among("nvl(year(month_start) * 12L + month(month_start), 0)", months)
+
+
+def flown_in(months: Months) -> Column:
+    """Whether a flight, before it is staged, belongs in one of ``months``."""
+    belongs = _among(f"if({IS_REAL_DAY_SQL}, year * 12 + month, 0)", months)
+    if None in months:
+        return belongs
+    # The scan can skip files by plain tests on the stored columns, as it cannot by their sum.
+    in_years = F.col("year").isin({start.year for start in months})
+    return in_years & F.col("month").isin({start.month for start in months}) & belongs
+
+
+def _among(month_number: str, months: Months) -> Column:
+    """A set of bigints is a hash lookup; a set of dates would be hundreds of generated branches."""
+    numbers = [start.year * 12 + start.month if start else 0 for start in months]
+    return F.expr(month_number).isin(numbers)

@@ -7,7 +7,7 @@ from offblock.functions.dates import flight_date, month_start
 from offblock.functions.outcomes import cancelled
 from offblock.operators.joins import join_lookup
 from offblock.plans.corrections import merge_corrections
-from offblock.plans.fact import FACT, ORIGIN, Months, fact_rows, in_months
+from offblock.plans.fact import FACT, ORIGIN, Months, fact_rows, flown_in, in_months
 from offblock.plans.load import DIMENSION_TABLES
 from offblock.plans.staging import stage
 from offblock.sources.scratch import materialize
@@ -29,12 +29,7 @@ def refresh_months(warehouse: Warehouse, months: Months, **sources: DataFrame) -
         return sources[name] if name in sources else warehouse.table(name)
 
     warehouse.open("flights")
-    flights = read("flights")
-    if None not in months:
-        # The scan can skip files by these stored columns, as it cannot by the derived date.
-        flights = flights.where(F.col("year").isin({month.year for month in months}))
-        flights = flights.where(F.col("month").isin({month.month for month in months}))
-    staged = stage(flights).where(in_months(month_start(), months))
+    staged = stage(read("flights").where(flown_in(months)))
     partitions = [(month,) for month in months]
     warehouse.overwrite_partitions(FACT, fact_rows(staged, read), even_if_empty=partitions)
 
@@ -55,7 +50,7 @@ def refresh_and_report(warehouse: Warehouse, months: Months, **sources: DataFram
         .join(before, F.expr("month_start <=> month"), "left")
         .select(
             "month_start",
-            F.coalesce(in_months(F.col("month_start"), months), F.lit(False)).alias("rewritten"),
+            in_months(months).alias("rewritten"),
             F.zeroifnull("count").alias("rows_before"),
             "rows_after",
             "cancelled_after",

@@ -13,7 +13,7 @@ from offblock import schemas
 from offblock.analytics.dashboard import city_slice, monthly_delay
 from offblock.plans import compaction, refresh
 from offblock.plans.corrections import QUARANTINE, merge_corrections
-from offblock.plans.fact import FACT, fact_rows, rebuild_fact, unstored_fact
+from offblock.plans.fact import FACT, fact_rows, in_months, rebuild_fact, unstored_fact
 from offblock.plans.load import FLIGHTS_TABLE, expose_sources
 from offblock.plans.staging import STAGING_VIEW, publish_staging_view, stage
 from offblock.sources.dataset import Dataset
@@ -95,6 +95,7 @@ def test_the_fact_table_is_laid_out_by_month_and_place(tmp_path, warehouse, conf
     period = datetime.date(2007, 7, 2), datetime.date(2007, 8, 1)
     one_city = city_slice(warehouse.read(FACT), *period, city="Zeno")
     assert scanned_folders(one_city) == 2
+    assert scanned_folders(warehouse.read(FACT).where(in_months([JUNE, None]))) == 2
     assert [row[:3] for row in rows_of(one_city)] == [(period[0], "AAA", "Zeno")]
 
 

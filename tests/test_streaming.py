@@ -4,6 +4,8 @@ import datetime
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from offblock import schemas
 from offblock.plans.fact import FACT
 from offblock.plans.load import expose_sources
@@ -24,7 +26,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_same_rows
-from tests.faults import stopping_at
+from tests.faults import Stopped, stopping_at
 
 
 def deliver(spark, folder: Path, job: arrivals.Job, schema, *records: dict) -> None:
@@ -101,3 +103,19 @@ def test_resent_and_older_corrections_never_win(spark, tmp_path, warehouse):
     assert_same_rows(latest.select("correction_id", "arrdelay", "version_count"), [(1, None, 2)])
     quarantine = spark.read.parquet(warehouse.folder(boards.INCOMPLETE_CORRECTIONS))
     assert_same_rows(quarantine.select("correction_id"), [(3,)])
+
+
+def test_a_running_job_keeps_watching_until_one_of_its_writers_fails(spark, tmp_path):
+    def land_more_then_fail(batch, number: int) -> None:
+        if number:
+            raise Stopped(f"saw flight {batch.first().flightnum}")
+        write_records(tmp_path / "inbox/_second.parquet", [flight(flightnum=2)])
+        (tmp_path / "inbox/_second.parquet").rename(tmp_path / "inbox/second.parquet")
+
+    write_records(tmp_path / "inbox/first.parquet", [flight()])
+    flights = arrivals.watch(spark, str(tmp_path / "inbox"), schemas.FLIGHTS)
+    healthy = flights.writeStream.format("noop")
+    failing = flights.writeStream.foreachBatch(land_more_then_fail)
+    with pytest.raises(Exception, match="saw flight 2"):
+        arrivals.run([healthy, failing], str(tmp_path / "progress"), every="1 second")
+    assert not spark.streams.active
