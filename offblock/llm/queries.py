@@ -1,14 +1,32 @@
 """Each operator applied, with production parameters, to a folder of corpus tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.llm import chat, mixing, quality_rules, secrets, simhash, top_k
-from offblock.llm.corpus import read_table
+from offblock.llm import (
+    chat,
+    katz,
+    mixing,
+    neighbour_voting,
+    packing,
+    quality_rules,
+    secrets,
+    simhash,
+    top_k,
+)
+from offblock.llm.corpus import in_fold, read_table
+from offblock.llm.repeats import RepeatIndex
 from offblock.llm.text_statistics import COUNTS
+from offblock.llm.tokenizing import cut_pieces
+from offblock.llm.vocabulary import encode_corpus
 
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 MIX = {"weighting": mixing.cyclic_weights([5, 2, 1]), "budget": 1.5, "max_epochs": 2}
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +68,48 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
+    vocabulary, blocks = encode_corpus(read_table(spark, folder, "documents"), in_fold(7, 2))
+    scores = katz.fit(vocabulary, blocks).score(blocks)
+    trained = F.lit(vocabulary.counts.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by its labelled neighbours, a third of the labels held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(3, 1)
+    model = neighbour_voting.fit(docs, quality_labels(spark, folder).where(~held_out))
+    scored = neighbour_voting.classify(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when only the first occurrence of any 100 bytes stays."""
+    index = RepeatIndex(read_table(spark, folder, "documents"), min_length=100)
+    return index.without_repeats().selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` stands in the packed sequences, with a checksum of its ids."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, one row per piece."""
+    return sequence_layout(read_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the fixed and the learned rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
