@@ -12,6 +12,7 @@ the corpus. Keys of all lengths share a table, the shorter ones padded with NOTH
 To score a block of documents, its distinct keys travel to their shards and their values return.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -62,10 +63,10 @@ class Parameters:
     order: int
     shards: int
     word_counts: WordCounts
-    discounts: Sequence[Sequence[int]] = ()
+    discounts: Sequence[Sequence[float]] = ()
 
     def discounted(self, length: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-        table = np.array(self.discounts)
+        table = (np.array(self.discounts) * _UNIT).astype(np.int64)
         return counts * _UNIT - table[length, np.minimum(counts, table.shape[1] - 1)]
 
     def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -160,7 +161,7 @@ def fit(
     for length, count, kinds in [*higher, *((1, *pair) for pair in vocabulary.counts.spectrum)]:
         spectra[length][count] += kinds
     discounts = [good_turing_discounts(spectrum, max_discounted) for spectrum in spectra]
-    parameters = replace(layout, discounts=np.ceil(np.array(discounts) * _UNIT).astype(int).tolist())
+    parameters = replace(layout, discounts=discounts)
 
     contexts = store(
         _each_row(ngrams.select("cell"), _sum_contexts, parameters, _CELLS)
@@ -181,7 +182,8 @@ def good_turing_discounts(kinds: Counter, limit: int) -> list[float]:
         given_up = (count - expected) / (1 - beyond / kinds[1])
         return given_up if 0 < given_up <= count - 1 / _UNIT else _FALLBACK_DISCOUNT
 
-    return [0.0, *map(discount, range(1, limit + 1)), _TOKEN_DISCOUNT]
+    discounts = [0, *map(discount, range(1, limit + 1)), _TOKEN_DISCOUNT]
+    return [math.ceil(given_up * _UNIT) / _UNIT for given_up in discounts]
 
 
 def _each_row(

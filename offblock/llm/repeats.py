@@ -96,7 +96,10 @@ class RepeatIndex:
         ``first_doc_id``, ``first_start`` and ``length`` name the repeat. Where further occurrences
         share a whole segment of it, the repeat is reported in parts, each with all of its own.
         """
-        whole_leaves = self._leaves.selectExpr("place", "0", "length(segment)", "place AS first")
+        # A leaf's occurrences are a group of their own, unless other leaves hold all of it too.
+        whole_leaves = self._leaves.selectExpr(
+            "place", "0 AS skip", "length(segment) AS length", "place AS first"
+        ).join(self._members, ["place", "skip", "length"], "left_anti")
         occurrences = store(
             self._segments()
             .withColumnRenamed("place", "own")
