@@ -3,21 +3,26 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from offblock import statements
-from offblock.sources.dataset import INPUT_SCHEMAS
 
-_SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def connect(folder: str):
     """A DuckDB connection on which each input table in ``folder`` is a view."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
