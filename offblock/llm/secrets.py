@@ -108,12 +108,12 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **scan_opti
 
     Findings that overlap or touch share one placeholder. A null text stays null.
     """
-    folded = docs.select(F.struct("*").alias("original"), "text")
+    folded = docs.select(F.struct("*").alias("row"), "text")
     text = F.col("text")
     cleaned = F.array_join(substrings(text, _gaps(F.col("secrets"), F.length(text))), placeholder)
     redacted = F.when(F.size("secrets") > 0, cleaned).otherwise(text)
     scanned = scan_secrets(folded, **scan_options)
-    return scanned.select(fields_of(F.col("original").withField("text", redacted)))
+    return with_results(scanned.select(F.col("row").withField("text", redacted).alias("row")))
 
 
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:

@@ -4,5 +4,5 @@ xor(4294967295, list_reduce(
         [(ascii(digit) >> place) & 1 FOR place IN range(8)]
         FOR digit IN string_split(doc_id::VARCHAR, '')
     ]),
-    (crc, input) -> xor(crc >> 1, (xor(crc, input) & 1) * 3988292384)
+    lambda crc, input: xor(crc >> 1, (xor(crc, input) & 1) * 3988292384)
 ))
