@@ -1,13 +1,11 @@
 """How many minutes of arrival delay go with the origin, the carrier, the month and the weekday.
 
 Plain averages confuse these: a carrier looks late because its hub is. One ridge regression with an
-effect per level separates them. Spark reduces the flights to the regression's normal equations in
-a single pass; their size depends on the numbers of airports and carriers, not on the traffic.
+effect per level separates them. A flight has one origin, so the origins' block of the normal
+equations is diagonal, and Spark eliminates it. Only the equations of carriers, months and weekdays
+are collected and solved. The origins' effects then follow by a join.
 """
 
-from collections.abc import Callable
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,84 +16,67 @@ from offblock.functions.dates import iso_weekday
 from offblock.functions.outcomes import arrived, present
 from offblock.schemas import BIGINT, DOUBLE, STRING, struct
 from offblock.session import small_frame
+from offblock.sources.scratch import materialize
 
-FACTORS = ("origin", "carrier", "month", "weekday")
-
-_RESULT = struct(factor=STRING, factor_level=STRING, flights=BIGINT, effect=DOUBLE)
-
-# Without rounding, the solver needs one step per level. It gives up after this many times that.
-_SWEEPS = 100
+_INTERCEPT = "intercept=all"
+_TERMS = f"array('{_INTERCEPT}', 'carrier=' || carrier, 'month=' || month, 'weekday=' || weekday)"
+_SOLVED = struct(term=STRING, factor=STRING, factor_level=STRING, flights=BIGINT, effect=DOUBLE)
 
 
 def delay_effects(flights: DataFrame, penalty: float = 10) -> DataFrame:
     """The effects that minimise the squared error plus ``penalty`` times their own squares."""
-    moments = _moments(flights).toArrow().to_pandas()
-    rows = [] if moments.empty else _ridge_solution(moments, penalty)
-    return small_frame(flights.sparkSession, rows, _RESULT)
-
-
-def _ridge_solution(moments: pd.DataFrame, penalty: float) -> list[tuple]:
-    alone = moments["factor"] == moments["other_factor"]
-    levels = moments[alone].set_index(["factor", "level"]).sort_index()
-    pairs = moments[~alone]
-    one, other = (
-        levels.index.get_indexer(pd.MultiIndex.from_frame(pairs[columns]))
-        for columns in (["factor", "level"], ["other_factor", "other_level"])
-    )
-    counts, shared = levels["flights"].to_numpy(float), pairs["flights"].to_numpy(float)
-    total = counts.sum() / len(FACTORS)
-    mean_delay = levels["minutes"].sum() / counts.sum()
-
-    def normal_matrix_times(x: np.ndarray) -> np.ndarray:
-        """With the intercept, which is not penalised, already solved for."""
-        crossed = np.bincount(one, shared * x[other], len(x))
-        crossed += np.bincount(other, shared * x[one], len(x))
-        return (counts + penalty) * x + crossed - counts * (counts @ x / total)
-
-    target = levels["minutes"].to_numpy() - counts * mean_delay
-    effects = pd.Series(_solve(normal_matrix_times, target, counts + penalty), levels.index)
-    # Only the penalty fixes a factor's mean, at 0, and with many flights rounding outweighs it.
-    effects -= effects.groupby("factor").transform("mean")
-    intercept = ("intercept", "all", int(total), mean_delay - counts @ effects / total)
-    return [intercept, *levels.assign(effect=effects)[["flights", "effect"]].to_records().tolist()]
-
-
-def _moments(flights: DataFrame) -> DataFrame:
-    """Flights and delay minutes for each level (paired with itself) and each two that meet."""
-    cells = (
+    cells = materialize(
         dated(flights.where(arrived() & present("origin", "uniquecarrier")))
         .groupBy("origin", "uniquecarrier", "month", iso_weekday())
         .agg(F.count("*"), F.sum("arrdelay"))
-        .toDF(*FACTORS, "flights", "minutes")
+        .toDF("origin", "carrier", "month", "weekday", "flights", "minutes")
+    ).withColumn("term", F.explode(F.expr(_TERMS)))
+    sums = F.sum("flights").alias("shared"), F.sum("minutes").alias("minutes")
+    shared = materialize(cells.groupBy("origin", "term").agg(*sums))
+    origins = shared.where(F.col("term") == _INTERCEPT).selectExpr(
+        "origin", "shared AS flights", "minutes AS all_minutes", f"shared + {penalty}D AS diagonal"
     )
-    margins = [list(chosen) for size in (1, 2) for chosen in combinations(FACTORS, size)]
-    named = [f"if({f} IS NULL, NULL, array('{f}', string({f})))" for f in FACTORS]
-    return (
-        cells.groupingSets(margins, *FACTORS)
-        .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
-        .selectExpr(
-            "*", f"coalesce({', '.join(named)}) AS a", f"coalesce({', '.join(named[::-1])}) AS b"
+    crossed = shared.join(origins, "origin")
+    solved = small_frame(flights.sparkSession, _solve(cells, crossed, penalty), _SOLVED)
+
+    by_origin = (
+        crossed.join(solved.select("term", "effect"), "term")
+        .groupBy("origin", "flights", "all_minutes", "diagonal")
+        .agg(F.expr("sum(shared * effect) AS explained"))
+        .selectExpr("'origin' factor", "origin", "flights", "(all_minutes - explained) / diagonal")
+    )
+    return solved.drop("term").union(by_origin)
+
+
+def _solve(cells: DataFrame, crossed: DataFrame, penalty: float) -> list[tuple]:
+    """A row of ``_SOLVED`` for each term, from the equations without the origins."""
+    terms = _collected(
+        crossed.groupBy("term").agg(
+            F.sum("shared").alias("flights"),
+            F.expr("sum(minutes - shared * all_minutes / diagonal) AS target"),
         )
-        .selectExpr("a[0]", "a[1]", "b[0]", "b[1]", "flights", "minutes")
-        .toDF("factor", "level", "other_factor", "other_level", "flights", "minutes")
+    ).sort_values("term", ignore_index=True)
+    if terms.empty:
+        return []
+    together = cells.selectExpr("term", f"explode({_TERMS}) AS other", "double(flights) AS entry")
+    partners = crossed.selectExpr("origin", "term AS other", "shared AS also_shared")
+    through_origins = crossed.join(partners, "origin").selectExpr(
+        "term", "other", "-shared / diagonal * also_shared"
+    )
+    entries = _collected(
+        together.union(through_origins).groupBy("term", "other").agg(F.sum("entry").alias("entry"))
     )
 
+    is_intercept, place = terms["term"] == _INTERCEPT, pd.Index(terms["term"]).get_indexer
+    matrix = np.diag(np.where(is_intercept, 0.0, penalty))
+    matrix[place(entries["term"]), place(entries["other"])] += entries["entry"].to_numpy()
+    terms["effect"] = np.linalg.solve(matrix, terms["target"])
+    terms[["factor", "factor_level"]] = terms["term"].str.split("=", n=1, expand=True)
+    # Only the penalty fixes a factor's mean, at 0, and with many flights rounding outweighs it.
+    means = terms.groupby("factor")["effect"].mean()
+    terms["effect"] += is_intercept * means.sum() - terms["factor"].map(means)
+    return terms[_SOLVED.names].to_records(index=False).tolist()
+
 
-def _solve(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Preconditioned conjugate gradients: the matrix stays sparse, however many levels it has."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    size = residual @ direction
-    goal = size * 1e-30
-    for _ in range(_SWEEPS * len(target)):
-        if size <= goal:
-            return solution
-        pushed = times(direction)
-        step = size / (direction @ pushed)
-        solution += step * direction
-        residual -= step * pushed
-        size, previous = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / previous * direction
-    raise ArithmeticError("the effects did not converge")
+def _collected(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()

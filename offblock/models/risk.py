@@ -88,7 +88,7 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """The model that ``train`` stored in a folder."""
-        record = Storage(spark).read_record(f"{folder}/model.json")
+        record = Storage(spark).read_record(f"{folder}/model")
         if not record:
             raise FileNotFoundError(f"there is no model in {folder}")
         weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
@@ -151,7 +151,7 @@ class RiskModel:
             "brier_score": ratio(errors.sum(), rows.sum()),
             "area_under_roc": ratio(ordered_pairs, hits.sum() * misses.sum()),
         }
-        Storage(flights.sparkSession).write_record(f"{self.folder}/quality.json", report)
+        Storage(flights.sparkSession).write_record(f"{self.folder}/quality", report)
         log.info("quality of the %s model: %s", self.target.name, report)
         return report
 
@@ -161,20 +161,20 @@ class RiskModel:
 
 
 def train(
-    flights: DataFrame, target: Target, folder: str, shrinkage: float = 20, min_flights: int = 20
+    flights: DataFrame, target: Target, folder: str, shrinkage: float = 20, max_steps: int = 2000
 ) -> RiskModel:
     """Fit a model on all flights whose outcome is known, and store it in ``folder``.
 
     Flights that agree in every factor are first merged into one weighted cell, so the optimiser's
     many passes do not grow with the traffic. ``shrinkage`` is the precision of a normal prior on
-    each weight: it holds rare levels near average and fades for well-observed ones. It would leave
-    next to nothing to a level with fewer than ``min_flights``, so such a level gets no weight.
+    each weight: it holds rare levels near average and fades for well-observed ones. Every level seen
+    gets a weight. A fit that has not converged in ``max_steps`` raises and stores nothing.
     """
     spark = flights.sparkSession
-    base_log_odds, weights = _fit(checkpoint(_cells(flights, target)), shrinkage, min_flights)
+    base_log_odds, weights = _fit(checkpoint(_cells(flights, target)), shrinkage, max_steps)
     small_frame(spark, weights, WEIGHTS_SCHEMA).write.parquet(f"{folder}/weights", "overwrite")
     record = {"target": [target.name, target.sql], "base_log_odds": base_log_odds}
-    Storage(spark).write_record(f"{folder}/model.json", record)
+    Storage(spark).write_record(f"{folder}/model", record)
     return RiskModel.load(spark, folder)
 
 
@@ -195,8 +195,8 @@ def _cells(flights: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
-    """Totals of the cells of each term that gets a weight, and of all cells."""
+def _term_counts(cells: DataFrame) -> pd.DataFrame:
+    """Totals of the cells of each term, and of all cells: a row per weight of the model."""
     return (
         cells.withColumn("term", F.explode(F.array_append("terms", _EVERY_FLIGHT)))
         .groupBy("term")
@@ -207,7 +207,6 @@ def _term_counts(cells: DataFrame, min_flights: int) -> pd.DataFrame:
             F.sum("evidence").alias("evidence"),
             F.expr("sum(evidence * label) AS evidence_of_hits"),
         )
-        .where((F.col("flights") >= min_flights) | (F.col("term") == _EVERY_FLIGHT))
         .toArrow()
         .to_pandas()
         .set_index("term")
@@ -220,9 +219,9 @@ def _log_odds(hits: float, flights: float) -> float:
     return math.log((hits + 0.5) / (flights - hits + 0.5))
 
 
-def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, list[tuple]]:
+def _fit(cells: DataFrame, shrinkage: float, max_steps: int) -> tuple[float, list[tuple]]:
     """The log odds of the average flight, and a row of ``WEIGHTS_SCHEMA`` for each level."""
-    counts = _term_counts(cells, min_flights)
+    counts = _term_counts(cells)
     total = counts.reindex([_EVERY_FLIGHT], fill_value=0).iloc[0]
     levels = counts.drop(_EVERY_FLIGHT, errors="ignore")
     overall = _log_odds(total.hits, total.flights)
@@ -232,11 +231,13 @@ def _fit(cells: DataFrame, shrinkage: float, min_flights: int) -> tuple[float, l
     encoder = CountVectorizerModel.from_vocabulary(list(levels.index), "terms", "features")
     fitted = LogisticRegression(
         weightCol="evidence",
-        regParam=shrinkage / total.flights,
+        regParam=shrinkage / total.evidence,
         standardization=False,
-        maxIter=50,
-        tol=1e-4,
+        maxIter=max_steps,
+        tol=1e-6,
     ).fit(encoder.transform(cells.coalesce(math.ceil(total.cells / _CELLS_PER_TASK))))
+    if fitted.summary.totalIterations >= max_steps:
+        raise ArithmeticError(f"the risk model did not converge in {max_steps} steps")
 
     levels[["factor", "level"]] = [term.split("=", 1) for term in levels.index]
     levels["weight"] = fitted.coefficients.toArray()

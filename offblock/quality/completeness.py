@@ -11,7 +11,7 @@ from offblock.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.sources.scratch import materialize
 
 
-def reporting_gaps(flights: DataFrame, reach: int = 3, min_usual: int = 10) -> DataFrame:
+def reporting_gaps(flights: DataFrame, reach: int = 3) -> DataFrame:
     """The months in which a carrier reported under half its usual flights, or none at all.
 
     Usual is the mean of the ``reach`` months on either side, as far as they lie between the
@@ -31,7 +31,7 @@ def reporting_gaps(flights: DataFrame, reach: int = 3, min_usual: int = 10) -> D
         .select("uniquecarrier", "count", F.posexplode("months").alias("silent_for", "month_no"))
         .withColumn("flights", F.expr("if(silent_for = 0, count, 0)"))
         .withColumn("usual_flights", usual)
-        .where(f"usual_flights >= {min_usual} AND 2 * flights < usual_flights")
+        .where("2 * flights < usual_flights")
         .selectExpr(
             "uniquecarrier",
             "make_date(int(month_no div 12), month_no % 12 + 1, 1) AS month_start",

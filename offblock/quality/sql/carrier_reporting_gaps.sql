@@ -14,4 +14,4 @@ SELECT m.uniquecarrier, m.month_start, m.flights, avg(other.flights) AS usual_fl
 FROM months m JOIN months other ON other.uniquecarrier = m.uniquecarrier
     AND abs(date_diff('month', m.month_start, other.month_start)) BETWEEN 1 AND 3
 GROUP BY ALL
-HAVING usual_flights >= 10 AND 2 * m.flights < usual_flights
+HAVING 2 * m.flights < usual_flights

@@ -6,7 +6,7 @@ import pytest
 
 from offblock.models import explanations, forecast, queries, regression, risk
 from offblock.sources.dataset import read_flights
-from tests.builders import flight, records_frame
+from tests.builders import flight, records_frame, write_tables
 from tests.comparison import assert_same_rows, fetch, rows_of
 
 
@@ -91,20 +91,24 @@ def test_airport_clusters_are_tight(spark, request, tables):
     assert (own**2).sum() <= plain + 1e-12
 
 
+_CANCELLED = "if(cancelled IN (0, 1), cancelled, NULL)"
+
+
 @pytest.mark.parametrize(
-    ("query", "outcome", "least_gain"),
+    ("query", "outcome", "tables", "least_gain"),
     [
-        (queries.predict_delayed_arrival, "if(arrived, delayed, NULL)", 0.02),
-        (queries.predict_cancellation, "if(cancelled IN (0, 1), cancelled, NULL)", -0.03),
+        (queries.predict_delayed_arrival, "if(arrived, delayed, NULL)", "medium_dir", 0.02),
+        (queries.predict_cancellation, _CANCELLED, "medium_dir", -0.03),
+        (queries.predict_cancellation, _CANCELLED, "large_dir", 0.01),
     ],
 )
-def test_risk_against_the_carriers_past_rate(spark, medium_dir, query, outcome, least_gain):
-    past = "FROM (${dated_flights}) WHERE year < 2007"
-    rates = dict(fetch(medium_dir, f"SELECT uniquecarrier, avg({outcome}::INT) {past} GROUP BY 1"))
-    ((overall,),) = fetch(medium_dir, f"SELECT avg({outcome}::INT) {past}")
-    ((held_out,),) = fetch(medium_dir, "SELECT count(*) FROM (${dated_flights}) WHERE year >= 2007")
+def test_risk_against_the_carriers_past_rate(spark, request, query, outcome, tables, least_gain):
+    folder, past = request.getfixturevalue(tables), "FROM (${dated_flights}) WHERE year < 2007"
+    rates = dict(fetch(folder, f"SELECT uniquecarrier, avg({outcome}::INT) {past} GROUP BY 1"))
+    ((overall,),) = fetch(folder, f"SELECT avg({outcome}::INT) {past}")
+    ((held_out,),) = fetch(folder, "SELECT count(*) FROM (${dated_flights}) WHERE year >= 2007")
 
-    scored = query(spark, medium_dir).toArrow().to_pandas()
+    scored = query(spark, folder).toArrow().to_pandas()
     assert len(scored) == held_out
     assert scored["probability"].between(0, 1).all()
     assert scored["probability"].mean() == pytest.approx(overall, rel=0.25)
@@ -162,8 +166,11 @@ def test_the_quality_report_agrees_with_the_scores(planted_model, planted_flight
     )
 
 
-def test_calibration_recovers_the_planted_rates(planted_model, planted_flights):
-    bands = rows_of(planted_model.calibration(planted_flights, bands=10))
+def test_calibration_recovers_the_planted_rates(planted_flights, tmp_path):
+    # Flights that agree in every factor are little evidence, however many; a whole year is more.
+    all_year = planted_flights.selectExpr("* EXCEPT (month)", "explode(sequence(1L, 12L)) AS month")
+    model = risk.train(all_year, risk.DELAY, str(tmp_path))
+    bands = rows_of(model.calibration(planted_flights, bands=10))
     assert sum(flights for _, flights, _, _ in bands) == planted_flights.count()
     for start, _, predicted, observed in bands:
         assert start <= predicted < start + 0.1
@@ -181,6 +188,41 @@ def test_explanations_add_up_and_find_the_planted_causes(planted_model, planted_
     assert [row[:3] for row in ranking[:2]] == [(1, "origin", "place"), (2, "hour", "time")]
 
 
+def test_the_queries_learn_from_the_past_and_report_on_the_held_out_years(spark, tmp_path):
+    def flights(year: int, **late_of_100: int) -> list[dict]:
+        pairs = ((origin, n < late) for origin, late in late_of_100.items() for n in range(100))
+        return [flight(year=year, origin=origin, arrdelay=30 * late) for origin, late in pairs]
+
+    past = [row | {"month": m} for row in flights(2006, AAA=10, BBB=70) for m in range(1, 13)]
+    folder = write_tables(tmp_path, {"flights": past + flights(2007, AAA=90, BBB=20)})
+    low, high = sorted(rows_of(queries.delay_risk_calibration(spark, folder)))
+    assert (low[1], low[3], high[1], high[3]) == (100, 0.9, 100, 0.2)
+    assert low[2] < 0.25 and high[2] > 0.55
+
+    ranking = sorted(rows_of(queries.delay_factor_ranking(spark, folder)))
+    assert ranking[0][:3] == (1, "origin", "place") and len(ranking) == 6
+    parts = queries.explain_delay_predictions(spark, folder).toArrow().to_pandas()
+    assert len(parts) == 200 and set(parts["main_factor"]) == {"place"}
+    chances = parts.groupby("origin")["probability"].mean().tolist()
+    assert chances == pytest.approx([low[2], high[2]], abs=1e-4)
+    assert parts["origin_effect"].abs().mean() == pytest.approx(ranking[0][3], abs=1e-3)
+
+
+def test_every_level_has_a_weight_that_grows_smoothly(spark, planted_flights, tmp_path):
+    late = flight(crsdeptime=600, arrdelay=30)
+    rare = [late | {"origin": str(n)} for n in (1, 19, 20) for _ in range(n)]
+    model = risk.train(planted_flights.union(records_frame(spark, rare)), risk.DELAY, str(tmp_path))
+    weights = dict(rows_of(model.weights.where("factor = 'origin'").select("level", "weight")))
+    assert 0 < weights["19"] - weights["1"]
+    assert 0 < weights["20"] - weights["19"] < 0.03
+
+
+def test_a_fit_that_has_not_converged_is_not_stored(planted_flights, tmp_path):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        risk.train(planted_flights, risk.DELAY, str(tmp_path / "model"), max_steps=2)
+    assert not (tmp_path / "model").exists()
+
+
 def test_a_flood_of_copies_does_not_take_over_the_model(spark, planted_flights, tmp_path):
     all_year = planted_flights.selectExpr("* EXCEPT (month)", "explode(sequence(1L, 12L)) AS month")
     late_copies = records_frame(spark, [flight(crsdeptime=600, arrdelay=30)] * 10_800)
