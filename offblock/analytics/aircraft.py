@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.analytics.timetable import dated
 from offblock.functions.dates import MINUTES_PER_DAY, clock_minutes, is_valid_clock
 from offblock.functions.outcomes import completed, has_known_aircraft, late, present
+from offblock.schemas import DELAY_CAUSES
 
 _LEG = ("origin", "dest", "crsarrtime", "depdelay", "arrdelay")
 
@@ -14,17 +15,18 @@ def _day_of_aircraft() -> WindowSpec:
     return Window.partitionBy("tailnum", "date").orderBy("crsdeptime")
 
 
-def rotations(flights: DataFrame) -> DataFrame:
+def rotations(flights: DataFrame, *more: str) -> DataFrame:
     """Each known aircraft's completed legs, with the ``inbound`` leg before it that day.
 
     Of several reports for one aircraft and departure time the smallest is kept. That is an
     aggregation, so copies melt before the shuffle, and no aircraft's day has over 1,441 legs.
+    ``more`` names further columns to keep, which also break the remaining ties.
     """
     timed = is_valid_clock("crsdeptime") & is_valid_clock("crsarrtime")
     return (
         dated(flights.where(completed() & has_known_aircraft() & timed & present(*_LEG)))
         .groupBy("tailnum", "date", "crsdeptime")
-        .agg(F.min(F.struct(*_LEG)).alias("leg"))
+        .agg(F.min(F.struct(*_LEG, *more)).alias("leg"))
         .withColumn("inbound", F.lag("leg").over(_day_of_aircraft()))
         .select("tailnum", "date", "crsdeptime", "leg.*", "inbound")
     )
@@ -72,3 +74,39 @@ def propagation_chains(flights: DataFrame) -> DataFrame:
             F.sum("arrdelay").alias("later_delay"),
         )
     )
+
+
+def root_causes(flights: DataFrame) -> DataFrame:
+    """Delay minutes by year and by the airport and cause where they first arose.
+
+    A leg's late-aircraft minutes are shared among the roots of all minutes of the leg before. So
+    if the next leg inherits f minutes for each of this leg's, each leads to f * (1 + m) further
+    minutes, where m is the same figure for the next leg. Late-aircraft minutes with no such leg
+    before them are ``untraced``. Null and negative causes count as 0.
+    """
+    causes = list(DELAY_CAUSES.values())
+    inbound_minutes = " + ".join(f"inbound.{name}" for name in causes)
+    rate = f"if(inbound.dest = origin, try_divide(lateaircraftdelay, {inbound_minutes}), NULL)"
+    backwards = Window.partitionBy("tailnum", "date").orderBy(F.desc("crsdeptime"))
+    later_legs = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    roots = {cause: name for cause, name in DELAY_CAUSES.items() if name != "lateaircraftdelay"}
+    roots["untraced"] = "if(rate IS NULL, lateaircraftdelay, 0)"
+    stacked = ", ".join(f"'{cause}', {minutes}" for cause, minutes in roots.items())
+    counted = flights.withColumns({name: F.greatest(name, F.lit(0.0)) for name in causes})
+    return (
+        rotations(counted, *causes)
+        .withColumn("rate", F.expr(rate))
+        .withColumn("later_rates", F.collect_list(F.zeroifnull("rate")).over(later_legs))
+        .selectExpr(
+            "bigint(year(date)) AS year",
+            "origin AS root_airport",
+            f"stack({len(roots)}, {stacked}) AS (root_cause, minutes)",
+            "aggregate(later_rates, 0D, (further, f) -> f * (1 + further)) AS further",
+        )
+        .where("minutes > 0")
+        .groupBy("year", "root_airport", "root_cause")
+        .agg(
+            F.sum("minutes").alias("direct_minutes"),
+            F.expr("sum(minutes * further) AS knock_on_minutes"),
+        )
+    )

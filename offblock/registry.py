@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.analytics import aircraft, airports, carriers, connections, estimates, network, trends
+from offblock.analytics import (
+    aircraft,
+    airports,
+    carriers,
+    clocks,
+    connections,
+    estimates,
+    network,
+    trends,
+)
 from offblock.analytics import queries as analytics
 from offblock.models import effects, profiles, regression
 from offblock.models import queries as models
@@ -48,6 +57,9 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         carriers.schedule_padding,
         aircraft.turnarounds,
         aircraft.propagation_chains,
+        aircraft.root_causes,
+        clocks.clock_offsets,
+        clocks.hourly_load,
         connections.missed_connections,
         connections.rebooking_waits,
         connections.reach_from_hub,

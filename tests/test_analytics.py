@@ -2,7 +2,7 @@
 
 import datetime
 
-from offblock.analytics import aircraft, airports, carriers, connections, trends
+from offblock.analytics import aircraft, airports, carriers, clocks, connections, trends
 from offblock.quality import completeness
 from offblock.quality.flights import with_broken_rules
 from tests.builders import flight, records_frame
@@ -104,3 +104,36 @@ def test_each_rule_is_broken_by_what_it_describes(spark):
     flights = [flight(flightnum=number, **case[1]) for number, case in enumerate(cases)]
     judged = with_broken_rules(records_frame(spark, flights)).select("flightnum", "broken_rules")
     assert_same_rows(judged, enumerate(rules for rules, _ in cases))
+
+
+def test_a_small_carriers_gap_is_reported(spark):
+    gaps = completeness.reporting_gaps(records_frame(spark, [flight(month=6), flight(month=8)]))
+    assert_same_rows(gaps, [("XA", july(1), 0, 1.0)])
+
+
+def test_inherited_minutes_are_charged_to_their_roots_in_proportion(spark):
+    legs = [
+        flight(crsdeptime=600, weatherdelay=30, lateaircraftdelay=10, nasdelay=-5),
+        flight(crsdeptime=900, origin="BBB", dest="CCC", carrierdelay=20, lateaircraftdelay=20),
+        flight(crsdeptime=1200, origin="CCC", dest="AAA", lateaircraftdelay=80),
+        flight(crsdeptime=1500, origin="ZZZ", lateaircraftdelay=7),
+    ]
+    expected = [
+        (2007, "AAA", "weather", 30.0, 15.0 + 30.0),
+        (2007, "AAA", "untraced", 10.0, 5.0 + 10.0),
+        (2007, "BBB", "carrier", 20.0, 40.0),
+        (2007, "ZZZ", "untraced", 7.0, 0.0),
+    ]
+    assert_same_rows(aircraft.root_causes(records_frame(spark, legs)), expected)
+
+
+def test_clocks_are_set_from_the_hub_and_put_flights_in_common_hours(spark):
+    inbound = flight(origin="CCC", crsdeptime=1200, crsarrtime=1200, depdelay=30, arrdelay=15)
+    flights = [flight(crsarrtime=1100, depdelay=0, actualelapsedtime=90.9)] * 2
+    flights += [flight(cancelled=1), flight(origin="IS1", dest="IS2"), inbound]
+    rows = records_frame(spark, flights)
+    offsets = [("AAA", "AAA", 0, 0), ("BBB", "AAA", 1, 1), ("CCC", "AAA", 2, 3)]
+    assert_same_rows(clocks.clock_offsets(rows), offsets)
+    load = {8: (2, 0, 120, 2), 9: (3, 1, 90, 2), 10: (1, 1, 60, 1), 11: (1, 1, 30, 1)}
+    expected = [(datetime.datetime(2007, 7, 2, hour), *row) for hour, row in load.items()]
+    assert_same_rows(clocks.hourly_load(rows), expected)
