@@ -2,25 +2,21 @@
 
 The fact table fills a missing delay with 0, so a cancelled flight looks punctual there. Figures
 on delay therefore count only the flights that operated or completed.
+
+The aircraft list grows with the traffic, and joining it may shuffle every flight. So the functions
+also take fact rows that lack that join, together with the list as ``planes``.
 """
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.outcomes import (
-    cancelled,
-    completed,
-    late,
-    mean,
-    operated,
-    present,
-    share,
-    top_by,
-)
-from offblock.plans.fact import FACT, in_period
+from offblock.functions.outcomes import cancelled, completed, late, operated, present, top_by
+from offblock.operators.joins import fits_broadcast
+from offblock.plans.fact import FACT, PLANE, in_period
 from offblock.schemas import BIGINT, DELAY_CAUSES, DOUBLE, STRING, struct
 from offblock.session import run_together
 from offblock.sources.tables import Table
@@ -47,55 +43,86 @@ def _flight_year() -> Column:
     return F.year("month_start").cast("bigint").alias("flight_year")
 
 
-def _departure_figures() -> list[Column]:
-    return [
-        F.count("*").alias("flights"),
-        F.count_if(cancelled()).alias("cancelled_flights"),
-        mean("depdelay_filled", among=operated()).alias("avg_dep_delay"),
-    ]
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
 
-def monthly_delay(fact: DataFrame) -> DataFrame:
+def _totals(
+    fact: DataFrame, planes: DataFrame | None, keys: Sequence[Column | str], **terms: Column
+) -> DataFrame:
+    """Per group, the number of fact rows as ``flights`` and the sum of each of the ``terms``.
+
+    A row that lacks the aircraft join counts as often as ``planes`` lists its aircraft. Only the
+    repeated keys are joined. If even they outgrow a broadcast, the rows are summed per aircraft
+    first, so no single flight is ever shuffled.
+    """
+    terms = {"flights": F.lit(1)} | terms
+    rows = fact.select(*keys, "tailnum", *(term.alias(name) for name, term in terms.items()))
+    group, copies = rows.columns[: len(keys)], "1"
+    if planes is not None:
+        repeated, copies = PLANE.repeated_keys(planes), "nvl(matches, 1)"
+        if not fits_broadcast(repeated):
+            rows = rows.groupBy(*group, "tailnum").agg(*(F.sum(one).alias(one) for one in terms))
+        rows = rows.join(repeated, "tailnum", "left")
+    return rows.groupBy(*group).agg(*(F.expr(f"sum({one} * {copies}) AS {one}") for one in terms))
+
+
+def _departures(fact: DataFrame, planes: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    totals = _totals(
+        fact,
+        planes,
+        keys,
+        cancelled_flights=_one_if(cancelled()),
+        flown=_one_if(operated()),
+        minutes=F.when(operated(), F.col("depdelay_filled")),
+    )
+    mean = "try_divide(minutes, flown) AS avg_dep_delay"
+    return totals.selectExpr("* EXCEPT (flown, minutes)", mean)
+
+
+def _arrival_terms() -> dict[str, Column]:
+    return {
+        "cancelled_flights": _one_if(cancelled()),
+        "completed_flights": _one_if(completed()),
+        "delayed_flights": _one_if(completed() & late("arrdelay_filled")),
+        "minutes": F.when(completed(), F.col("arrdelay_filled")),
+    }
+
+
+def monthly_delay(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Completed flights per month, how many arrived late, and their mean delay."""
-    return (
-        fact.where(completed())
-        .groupBy("month_start")
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if(late("arrdelay_filled")).alias("delayed_flights"),
-            F.avg("arrdelay_filled").alias("avg_arr_delay"),
-        )
+    totals = _totals(
+        fact.where(completed()),
+        planes,
+        ["month_start"],
+        delayed_flights=_one_if(late("arrdelay_filled")),
+        minutes=F.col("arrdelay_filled"),
     )
+    return totals.selectExpr("* EXCEPT (minutes)", "minutes / flights AS avg_arr_delay")
 
 
-def yearly_delay_rates(fact: DataFrame) -> DataFrame:
+def yearly_delay_rates(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Per year, the shares of completed flights that were late in, late out, or either."""
     late_in, late_out = late("arrdelay_filled"), late("depdelay_filled")
-    return (
-        fact.where(completed())
-        .groupBy(_flight_year())
-        .agg(
-            F.count("*").alias("flights"),
-            share(late_in).alias("arr_delay_rate"),
-            share(late_out).alias("dep_delay_rate"),
-            share(late_in | late_out).alias("any_delay_rate"),
-        )
-    )
+    rates = {
+        "arr_delay_rate": _one_if(late_in),
+        "dep_delay_rate": _one_if(late_out),
+        "any_delay_rate": _one_if(late_in | late_out),
+    }
+    totals = _totals(fact.where(completed()), planes, [_flight_year()], **rates)
+    return totals.withColumns({name: F.col(name) / F.col("flights") for name in rates})
 
 
-def origin_delay(fact: DataFrame) -> DataFrame:
+def origin_delay(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Departures, cancellations and mean delay for each point on the map."""
     place = ("origin_airport_city", "origin", "origin_airport_latitude", "origin_airport_longitude")
-    return fact.groupBy(*place).agg(*_departure_figures())
+    return _departures(fact, planes, place)
 
 
-def cancellation_reasons(fact: DataFrame) -> DataFrame:
+def cancellation_reasons(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Cancelled flights per reason. A reason given on any other flight is ignored."""
-    reasons = (
-        fact.where(cancelled())
-        .groupBy("cancellation_code_description")
-        .agg(F.count("*").alias("cancelled_flights"))
-    )
+    totals = _totals(fact.where(cancelled()), planes, ["cancellation_code_description"])
+    reasons = totals.withColumnRenamed("flights", "cancelled_flights")
     # There are five reasons at most, so they fit in one row beside their total.
     return (
         reasons.agg(F.collect_list(F.struct("*")).alias("all"), F.sum("cancelled_flights"))
@@ -105,55 +132,52 @@ def cancellation_reasons(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cancellations(fact: DataFrame) -> DataFrame:
+def monthly_cancellations(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Per month, cancelled and diverted flights as shares of all, those with odd flags included."""
-    diverted = F.col("diverted") == 1
     both_known = F.col("cancelled").isin(0, 1) & F.col("diverted").isin(0, 1)
-    return fact.groupBy("month_start").agg(
-        F.count("*").alias("flights"),
-        F.count_if(cancelled()).alias("cancelled_flights"),
-        F.count_if(diverted).alias("diverted_flights"),
-        (F.count("*") - F.count_if(both_known)).alias("unknown_flights"),
-        share(cancelled()).alias("cancel_rate"),
-        share(diverted).alias("divert_rate"),
+    totals = _totals(
+        fact,
+        planes,
+        ["month_start"],
+        cancelled_flights=_one_if(cancelled()),
+        diverted_flights=_one_if(F.col("diverted") == 1),
+        unknown_flights=1 - _one_if(both_known),
+    )
+    return totals.selectExpr(
+        "*", "cancelled_flights / flights AS cancel_rate", "diverted_flights / flights divert_rate"
     )
 
 
-def carrier_monthly_delay(fact: DataFrame) -> DataFrame:
+def carrier_monthly_delay(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Mean arrival delay per carrier and month."""
-    return (
-        fact.where(completed())
-        .groupBy("uniquecarrier", "carrier_description", "month_start")
-        .agg(F.count("*").alias("flights"), F.avg("arrdelay_filled").alias("avg_arr_delay"))
-    )
+    keys = ("uniquecarrier", "carrier_description", "month_start")
+    totals = _totals(fact.where(completed()), planes, keys, minutes=F.col("arrdelay_filled"))
+    return totals.selectExpr("* EXCEPT (minutes)", "minutes / flights AS avg_arr_delay")
 
 
-def monthly_delay_causes(fact: DataFrame) -> DataFrame:
+def monthly_delay_causes(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Five rows per month. The causes are summed side by side and only then turned into rows."""
-    causes = [
-        F.struct(
-            F.lit(cause).alias("cause"),
-            F.sum(column).alias("delay_minutes"),
-            F.count_if(F.col(column) > 0).alias("affected_flights"),
-        )
-        for cause, column in DELAY_CAUSES.items()
-    ]
-    total = sum(F.zeroifnull(F.sum(column)) for column in DELAY_CAUSES.values())
+    columns = DELAY_CAUSES.values()
+    terms = {name: F.col(name) for name in columns}
+    terms |= {f"{name}_flights": _one_if(F.col(name) > 0) for name in columns}
+    causes = ", ".join(f"'{cause}', {name}, {name}_flights" for cause, name in DELAY_CAUSES.items())
     return (
-        fact.groupBy("month_start")
-        .agg(F.array(*causes).alias("causes"), total.alias("total"))
-        .select("month_start", F.inline("causes"), "total")
-        .withColumn("share", F.try_divide("delay_minutes", "total"))
-        .drop("total")
+        _totals(fact, planes, ["month_start"], **terms)
+        .selectExpr(
+            "month_start",
+            f"stack({len(columns)}, {causes}) AS (cause, delay_minutes, affected_flights)",
+            f"{' + '.join(f'zeroifnull({name})' for name in columns)} AS total",
+        )
+        .selectExpr("* EXCEPT (total)", "try_divide(delay_minutes, total) AS share")
     )
 
 
-def busiest_routes(fact: DataFrame, how_many: int = 20) -> DataFrame:
+def busiest_routes(
+    fact: DataFrame, planes: DataFrame | None = None, how_many: int = 20
+) -> DataFrame:
     """The routes with the most flights, ranked from 1; ties go by origin, then destination."""
     best = (
-        fact.where(present("origin", "dest"))
-        .groupBy("origin", "dest")
-        .agg(F.count("*").alias("flights"))
+        _totals(fact.where(present("origin", "dest")), planes, ["origin", "dest"])
         .select(F.struct(F.negative("flights"), "origin", "dest", "flights").alias("route"))
         .orderBy("route")
         .limit(how_many)
@@ -163,57 +187,55 @@ def busiest_routes(fact: DataFrame, how_many: int = 20) -> DataFrame:
     )
 
 
-def filter_cube(fact: DataFrame) -> DataFrame:
+def filter_cube(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """Figures for every combination of the year, carrier and origin city filters.
 
     The cube multiplies its input by eight, so it runs on totals per destination, not on flights.
     """
-    filters = ("flight_year", "uniquecarrier", "origin_airport_city")
-    counts = {
-        "flights": F.count("*"),
-        "cancelled_flights": F.count_if(cancelled()),
-        "completed_flights": F.count_if(completed()),
-        "delayed_flights": F.count_if(completed() & late("arrdelay_filled")),
-    }
-    cells = fact.groupBy(_flight_year(), *filters[1:], "dest").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.sum(F.when(completed(), F.col("arrdelay_filled"))).alias("minutes"),
-    )
+    filters, terms = ("flight_year", "uniquecarrier", "origin_airport_city"), _arrival_terms()
     return (
-        cells.cube(*filters)
+        _totals(fact, planes, [_flight_year(), *filters[1:], "dest"], **terms)
+        .cube(*filters)
         .agg(
             F.grouping_id().cast("bigint").alias("total_level"),
-            *(F.sum(name).alias(name) for name in counts),
-            F.try_divide(F.sum("minutes"), F.sum("completed_flights")).alias("avg_arr_delay"),
+            *(F.sum(name).alias(name) for name in ("flights", *terms)),
             F.count_distinct("dest").alias("destinations"),
         )
+        .withColumn("avg_arr_delay", F.try_divide("minutes", "completed_flights"))
         .select(*SUMMARY.schema.names)
     )
 
 
-def aircraft_type_delay(fact: DataFrame) -> DataFrame:
-    """Fleet size and outcomes per manufacturer, airframe and engine."""
-    return fact.groupBy("plane_manufacturer", "plane_aircraft_type", "plane_engine_type").agg(
-        F.count("*").alias("flights"),
-        F.count_distinct("tailnum").alias("aircraft"),
-        share(cancelled()).alias("cancel_rate"),
-        share(late("arrdelay_filled"), among=completed()).alias("delay_rate"),
-        mean("arrdelay_filled", among=completed()).alias("avg_arr_delay"),
+def aircraft_type_delay(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
+    """Fleet size and outcomes per manufacturer, airframe and engine, from totals per aircraft."""
+    kind = ("plane_manufacturer", "plane_aircraft_type", "plane_engine_type")
+    keys = [F.col("tailnum").alias("registration"), *(kind if planes is None else ())]
+    totals = _totals(fact, None, keys, **_arrival_terms())
+    if planes is not None:
+        totals = totals.join(PLANE.lookup(planes), F.expr("registration = tailnum"), "left")
+    return totals.groupBy(*kind).agg(
+        F.sum("flights").alias("flights"),
+        F.count_distinct("registration").alias("aircraft"),
+        F.expr("sum(cancelled_flights) / sum(flights) AS cancel_rate"),
+        F.expr("try_divide(sum(delayed_flights), sum(completed_flights)) AS delay_rate"),
+        F.expr("try_divide(sum(minutes), sum(completed_flights)) AS avg_arr_delay"),
     )
 
 
-def city_flows(fact: DataFrame) -> DataFrame:
+def city_flows(fact: DataFrame, planes: DataFrame | None = None) -> DataFrame:
     """One row per pair of cities, with the traffic and delay of each direction side by side."""
     start, end = F.col("origin_airport_city"), F.col("dest_airport_city")
-    return (
-        fact.where(start != end)
-        .groupBy(F.least(start, end).alias("city_a"), F.greatest(start, end).alias("city_b"))
-        .agg(
-            F.count_if(start < end).alias("flights_ab"),
-            F.count_if(start > end).alias("flights_ba"),
-            mean("arrdelay_filled", among=completed() & (start < end)).alias("avg_arr_delay_ab"),
-            mean("arrdelay_filled", among=completed() & (start > end)).alias("avg_arr_delay_ba"),
-        )
+    cities = [F.least(start, end).alias("city_a"), F.greatest(start, end).alias("city_b")]
+    ways, terms = {"ab": start < end, "ba": start > end}, {}
+    for way, goes in ways.items():
+        terms[f"flights_{way}"] = _one_if(goes)
+        terms[f"completed_{way}"] = _one_if(goes & completed())
+        terms[f"minutes_{way}"] = F.when(goes & completed(), F.col("arrdelay_filled"))
+    return _totals(fact.where(start != end), planes, cities, **terms).selectExpr(
+        "city_a",
+        "city_b",
+        *(f"flights_{way}" for way in ways),
+        *(f"try_divide(minutes_{way}, completed_{way}) AS avg_arr_delay_{way}" for way in ways),
     )
 
 
@@ -225,11 +247,8 @@ def city_slice(
     if city is None:
         traffic = period.groupBy("origin_airport_city").count()
         (city,) = traffic.agg(top_by("origin_airport_city", "count")).first()
-    return (
-        period.where(F.col("origin_airport_city") == F.lit(city))
-        .groupBy("date", "origin", "origin_airport_city")
-        .agg(*_departure_figures())
-    )
+    from_city = period.where(F.col("origin_airport_city") == F.lit(city))
+    return _departures(from_city, None, ["date", "origin", "origin_airport_city"])
 
 
 # The tables that a dashboard reads, and the figures that each holds.
@@ -250,7 +269,7 @@ PAGES = {
 
 def publish(warehouse: Warehouse) -> None:
     """Replace all ``PAGES`` from the stored fact table. Each scans only the columns it needs."""
-    fact = warehouse.read(warehouse.require(FACT.name))
+    fact = warehouse.read(warehouse.require(FACT.name, only_reading=True))
 
     def store(name: str) -> None:
         figures = PAGES[name](fact)

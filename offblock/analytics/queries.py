@@ -8,6 +8,7 @@ from offblock.analytics import (
     aircraft,
     airports,
     carriers,
+    clocks,
     connections,
     dashboard,
     estimates,
@@ -16,71 +17,73 @@ from offblock.analytics import (
     trends,
 )
 from offblock.operators.sampling import stratified_sample
-from offblock.plans.fact import FACT, unstored_fact
+from offblock.plans.fact import CARRIER, DEST, FACT, ORIGIN, PLANE, unstored_fact
 from offblock.plans.sandbox import fact_warehouse
 from offblock.sources.dataset import Dataset, read_flights
 from offblock.sources.warehouse import Warehouse
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unstored_fact(Dataset(spark, data_dir))
+def _fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fact rows without the aircraft join, and the aircraft list."""
+    data = Dataset(spark, data_dir)
+    return unstored_fact(data, (CARRIER, ORIGIN, DEST)), data.table(PLANE.table)
 
 
 def delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of arrival delay."""
-    return dashboard.monthly_delay(_fact(spark, data_dir))
+    return dashboard.monthly_delay(*_fact(spark, data_dir))
 
 
 def delay_rate_15(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's shares of flights that left or arrived 15 or more minutes late."""
-    return dashboard.yearly_delay_rates(_fact(spark, data_dir))
+    return dashboard.yearly_delay_rates(*_fact(spark, data_dir))
 
 
 def delay_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay and cancellations per origin, with city and coordinates for a map."""
-    return dashboard.origin_delay(_fact(spark, data_dir))
+    return dashboard.origin_delay(*_fact(spark, data_dir))
 
 
 def cancel_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled flights by the reason given."""
-    return dashboard.cancellation_reasons(_fact(spark, data_dir))
+    return dashboard.cancellation_reasons(*_fact(spark, data_dir))
 
 
 def cancel_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's shares of cancelled and of diverted flights."""
-    return dashboard.monthly_cancellations(_fact(spark, data_dir))
+    return dashboard.monthly_cancellations(*_fact(spark, data_dir))
 
 
 def delay_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay per carrier and month."""
-    return dashboard.carrier_monthly_delay(_fact(spark, data_dir))
+    return dashboard.carrier_monthly_delay(*_fact(spark, data_dir))
 
 
 def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's delay minutes by reported cause."""
-    return dashboard.monthly_delay_causes(_fact(spark, data_dir))
+    return dashboard.monthly_delay_causes(*_fact(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty routes with the most flights."""
-    return dashboard.busiest_routes(_fact(spark, data_dir))
+    return dashboard.busiest_routes(*_fact(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary behind the dashboard's year, carrier and city filters."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(dashboard.SUMMARY, dashboard.filter_cube(_fact(spark, data_dir)))
+    warehouse.replace(dashboard.SUMMARY, dashboard.filter_cube(*_fact(spark, data_dir)))
     return warehouse.read(dashboard.SUMMARY)
 
 
 def delay_by_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations per manufacturer, airframe and engine."""
-    return dashboard.aircraft_type_delay(_fact(spark, data_dir))
+    return dashboard.aircraft_type_delay(*_fact(spark, data_dir))
 
 
 def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and delay each way between two cities."""
-    return dashboard.city_flows(_fact(spark, data_dir))
+    return dashboard.city_flows(*_fact(spark, data_dir))
 
 
 def fact_period_city_slice(
@@ -98,6 +101,16 @@ def flight_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.timestamps(read_flights(spark, data_dir))
 
 
+def airport_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each airport's clock is ahead of the busiest hub's, by the timetable."""
+    return clocks.clock_offsets(read_flights(spark, data_dir))
+
+
+def network_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights under way in each hour of one common clock, and how many of them ran late."""
+    return clocks.hourly_load(read_flights(spark, data_dir))
+
+
 def daily_delay_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's traffic, cancellations and median delay, with a seven-day delay rate."""
     return trends.daily_calendar(read_flights(spark, data_dir))
@@ -185,6 +198,11 @@ def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.propagation_chains(read_flights(spark, data_dir))
 
 
+def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes by the airport and cause where they first arose, and those they led to."""
+    return aircraft.root_causes(read_flights(spark, data_dir))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections offered and broken per airport and year."""
     return connections.missed_connections(read_flights(spark, data_dir))

@@ -48,6 +48,9 @@ def build_parser() -> ArgumentParser:
     added.add_argument("manifest", help="the source's JSON catalogue")
     added.add_argument("--url-prefix", default=DOWNLOAD_PREFIX, help="goes before a persistent id")
 
+    added = command(commands.ingest_planned, _lake, _output)
+    added.add_argument("manifest", help="the source's JSON catalogue")
+
     added = command(commands.run_all, _landing, _lake, _warehouse, _years, _build, _output)
     added.add_argument("--run-id", default=uuid.uuid4().hex, help="by default a new one")
 
@@ -56,6 +59,8 @@ def build_parser() -> ArgumentParser:
     added = command(commands.ingest_list, _landing, _lake, _strict, _output)
     added.add_argument("label", choices=DIMENSION_FEEDS)
 
+    command(commands.undeclared_columns, _lake, _output)
+
     added = command(commands.load_table, _warehouse, _folder)
     added.add_argument("--table", required=True)
     added.add_argument("--format", default="parquet", help="parquet, orc or json")
@@ -64,6 +69,7 @@ def build_parser() -> ArgumentParser:
     command(commands.load_drifted, _warehouse, _folder, _output)
     command(commands.build_fact, _warehouse, _build)
     command(commands.apply_corrections, _warehouse, _folder, _output)
+    command(commands.apply_redeliveries, _landing, _lake, _warehouse, _years, _output)
     command(commands.refresh_airports, _lake, _warehouse, _output)
 
     added = command(commands.recluster, _warehouse, _output)
@@ -71,6 +77,7 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="file size")
 
     command(commands.publish_dashboard, _warehouse)
+    command(commands.describe, _warehouse, _output)
     _one_of(command(commands.analyse, _warehouse, _output), ANALYSES)
 
     added = command(commands.stream, _warehouse, _watching)
@@ -109,6 +116,7 @@ def _one_of(parser: ArgumentParser, functions: dict[str, Callable]) -> None:
 def _landing(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--downloads", help="folder of CSV files, named by their labels")
+    source.add_argument("--manifest", help="the files lie in the lake, where its plan puts them")
     source.add_argument("--tables", help="folder of manifests, landed files and their lines")
 
 

@@ -9,7 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock import schemas
 from offblock.analytics import dashboard
 from offblock.models import risk
-from offblock.plans import backfill, compaction, elt, fact, ingest, load, refresh
+from offblock.plans import (
+    backfill,
+    compaction,
+    elt,
+    fact,
+    ingest,
+    load,
+    planned,
+    redelivery,
+    refresh,
+)
+from offblock.quality.dictionary import data_dictionary
 from offblock.registry import ANALYSES, QUERIES
 from offblock.sources import manifest
 from offblock.sources.dataset import Dataset
@@ -30,6 +41,9 @@ STREAM_JOBS = {
 def _landing(spark: SparkSession, options: Namespace) -> Landing:
     if options.downloads:
         return DownloadFolder(spark, options.downloads)
+    if options.manifest:
+        listed = manifest.read_manifest_file(spark, options.manifest)
+        return DownloadFolder.as_planned(listed, options.lake)
     return LandedTables(Dataset(spark, options.tables))
 
 
@@ -39,12 +53,22 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _read(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.read(warehouse.require(name, only_reading=True))
+
+
 def plan_downloads(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the address and lake paths of every wanted file, from a manifest."""
     listed = manifest.read_manifest_file(spark, options.manifest)
     return manifest.download_plan(listed, options.years, options.url_prefix).drop("manifest_id")
 
 
+def ingest_planned(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Turn the files that lie where plan-downloads says into Parquet, and account for each line."""
+    listed = manifest.read_manifest_file(spark, options.manifest)
+    return planned.ingest_planned(listed, Lake(spark, options.lake))
+
+
 def run_all(spark: SparkSession, options: Namespace) -> DataFrame:
     """Carry the landed files all the way to the fact table; repeat a run id to resume."""
     facts = elt.run_elt(
@@ -75,6 +99,11 @@ def ingest_list(spark: SparkSession, options: Namespace) -> DataFrame:
     return lake.quarantine(DIMENSION_FEEDS[options.label])
 
 
+def undeclared_columns(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the columns that ingested files have beyond the declared ones."""
+    return ingest.undeclared_report(Lake(spark, options.lake))
+
+
 def load_table(spark: SparkSession, options: Namespace) -> None:
     """Replace a warehouse table from all files in a lake folder."""
     load.load_table(
@@ -103,6 +132,14 @@ def apply_corrections(spark: SparkSession, options: Namespace) -> DataFrame:
     return report.where("rewritten").orderBy("month_start")
 
 
+def apply_redeliveries(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry new and redelivered yearly files through the lake into flights and fact table."""
+    lake, landing = Lake(spark, options.lake), _landing(spark, options)
+    current = ingest.resolve_years(landing, options.years)
+    report = redelivery.propagate_and_report(lake, _warehouse(spark, options), landing, current)
+    return report.where("touched").orderBy("month_start")
+
+
 def refresh_airports(spark: SparkSession, options: Namespace) -> DataFrame:
     """Carry the lake's airports into the fact table, and list the codes that changed."""
     edition = Lake(spark, options.lake).accepted(DIMENSION_FEEDS["airports.csv"])
@@ -123,11 +160,16 @@ def publish_dashboard(spark: SparkSession, options: Namespace) -> None:
     dashboard.publish(_warehouse(spark, options))
 
 
+def describe(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List every column of the warehouse's tables and views, with its description and nulls."""
+    return data_dictionary(_warehouse(spark, options))
+
+
 def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one named audit or analysis on the warehouse's tables."""
     warehouse, analysis = _warehouse(spark, options), ANALYSES[options.name]
     tables = inspect.signature(analysis).parameters.keys() & load.SOURCE_TABLES.keys()
-    return analysis(**{name: warehouse.read(warehouse.require(name)) for name in tables})
+    return analysis(**{name: _read(warehouse, name) for name in tables})
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -147,8 +189,7 @@ def stream_lines(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit and store a risk model on the warehouse's flights, and print its held-out quality."""
-    warehouse = _warehouse(spark, options)
-    flights = warehouse.read(warehouse.require("flights"))
+    flights = _read(_warehouse(spark, options), "flights")
     held_out = flights["year"] >= options.held_out_from
     model = risk.train(flights.where(~held_out), risk.TARGETS[options.target], options.model)
     print(json.dumps(model.evaluate(flights.where(held_out)), indent=2))

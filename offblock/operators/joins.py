@@ -12,10 +12,15 @@ from offblock.session import small_frame
 _BUCKETS = 4096
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for a plain scan is the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(
@@ -30,7 +35,8 @@ def join_lookup(
 
     A lookup that passes the size check is broadcast and ``rows`` are not shuffled. A larger one
     is joined by a shuffle in which heavy keys, null among them, are salted over many tasks. Finding
-    those takes a pass over the keys; ``weigh`` can name a cheaper source of them than ``rows``.
+    those takes a pass over the keys; ``weigh`` can name a cheaper source of them than ``rows``,
+    in which a row with a ``_weight`` stands for so many.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -55,7 +61,8 @@ def _heavy_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
 
     Lookup rows are repeated once per split, which at most doubles an evenly spread lookup.
     """
-    weights = dict(rows.groupBy(bucket).count().collect())
+    weight = F.sum("_weight") if "_weight" in rows.columns else F.count("*")
+    weights = dict(rows.groupBy(bucket).agg(weight).collect())
     total = sum(weights.values())
     splits = {number: weight * _BUCKETS // total for number, weight in weights.items()}
     heavy = [(number, count) for number, count in splits.items() if count > 1]

@@ -1,18 +1,12 @@
 """Restoring the fact table's layout after many appends, without changing its rows."""
 
 import math
-from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from offblock.operators.joins import join_lookup
-from offblock.operators.windows import running_total
-from offblock.plans.fact import FACT, Months, in_months
-from offblock.schemas import BIGINT, DATE, struct
+from offblock.plans.fact import FACT, Months, in_months, month_partitions
 from offblock.session import small_frame
-from offblock.sources.scratch import materialize
 from offblock.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -39,14 +33,17 @@ def recluster(
     """Rewrite months in cluster order, in as few files as the target size needs.
 
     By default all months are rewritten. Returns their ``file_statistics`` from before.
+
+    Small, unsorted files overstate a month's size. So each is measured again once it is compact,
+    and merged further if it then needs fewer files than it got.
     """
     warehouse.require(FACT.name)
     chosen = F.lit(True) if months is None else in_months(months)
     statistics = file_statistics(warehouse).where(chosen)
-    before = statistics.collect()
-    if before:
-        arrange = partial(_arrange_in_files, months=before, target_bytes=target_bytes)
-        warehouse.rewrite_partitions(FACT, warehouse.read(FACT).where(chosen), arrange)
+    before = pending = statistics.collect()
+    while pending:
+        written = _rewrite(warehouse, pending, target_bytes)
+        pending = [one for one in written if one.files > math.ceil(one.bytes / target_bytes)]
     return small_frame(warehouse.spark, before, statistics.schema)
 
 
@@ -70,48 +67,13 @@ def recluster_report(warehouse: Warehouse, before: DataFrame) -> DataFrame:
     )
 
 
-def _arrange_in_files(rows: DataFrame, months: list[Row], target_bytes: int) -> DataFrame:
-    """Number the files that the months need, and send each row to the task that writes its file.
-
-    Range partitioning would not do: it may cut even the smallest month in two.
-    """
-    spark = rows.sparkSession
-    files = [math.ceil(month.bytes / target_bytes) for month in months]
-    plan = small_frame(
-        spark,
-        [
-            (month.month_start, end - count, math.ceil(month.rows / count))
-            for month, count, end in zip(months, files, accumulate(files), strict=True)
-        ],
-        struct(_month=DATE, _first_file=BIGINT, _rows_per_file=BIGINT),
-    )
-    file = F.col("_first_file")
-    if max(files) > 1:
-        rows = _with_cluster_place(rows)
-        file += F.expr("_place div _rows_per_file")
-    # A task writes one file per month it meets. Small months can share tasks, as long as there
-    # are enough tasks to keep the files of the largest month apart.
-    total_bytes = sum(month.bytes for month in months)
-    tasks = max(math.ceil(total_bytes / target_bytes), spark.sparkContext.defaultParallelism)
-    return (
-        rows.join(F.broadcast(plan), F.expr("month_start <=> _month"))
-        .repartitionById(tasks, (file % tasks).cast("int"))
-        .sortWithinPartitions(*FACT.partition_by, *FACT.cluster_by)
-    )
-
-
-def _with_cluster_place(fact: DataFrame) -> DataFrame:
-    """Add ``_place``: about where a row would stand if its month were sorted in cluster order.
-
-    Counts per origin give each origin's stretch of the month, and a hash spreads the origin's rows
-    over that stretch. So even the largest hub is cut into files of the target size.
-    """
-    cluster = F.struct(*FACT.partition_by, *FACT.cluster_by).alias("_cluster")
-    stretches = (
-        fact.groupBy(cluster)
-        .agg(F.count("*").alias("_length"))
-        .withColumn("_end", running_total("_length", ["_cluster.month_start"], "_cluster"))
+def _rewrite(warehouse: Warehouse, months: list[Row], target_bytes: int) -> list[Row]:
+    """Rewrite months by their ``file_statistics``, and return those of the new files."""
+    files = {month.month_start: math.ceil(month.bytes / target_bytes) for month in months}
+    warehouse.rewrite_partitions(
+        FACT,
+        warehouse.read(FACT).where(in_months(files)),
+        month_partitions(files),
+        lambda rows: FACT.arrange(rows, file_count=lambda partition, _: files[partition[0]]),
     )
-    placed = join_lookup(fact.select("*", cluster), materialize(stretches), ["_cluster"], "inner")
-    within = F.pmod(F.xxhash64(F.spark_partition_id(), *fact.columns), F.col("_length"))
-    return placed.withColumn("_place", F.col("_end") - F.col("_length") + within)
+    return file_statistics(warehouse).where(in_months(files)).collect()

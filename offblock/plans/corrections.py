@@ -1,21 +1,18 @@
 """Merging late and corrected flight reports into the flights that were loaded before."""
 
-import dataclasses
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from offblock.functions.outcomes import present
 from offblock.operators.joins import join_lookup
-from offblock.schemas import FLIGHT_CORRECTIONS, FLIGHT_KEY, STRING, struct
+from offblock.schemas import BIGINT, FLIGHT_CORRECTIONS, FLIGHT_KEY, STRING, TIMESTAMP, struct
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 
 # A corrected row remembers its correction, so that an older one can never replace it. In rows
-# that no correction has touched, the three extra columns are null.
-CORRECTED_SCHEMA = StructType([*FLIGHT_CORRECTIONS, *struct(change_kind=STRING)])
+# that no correction has touched, these extra columns are null.
+CORRECTION_COLUMNS = struct(correction_id=BIGINT, received_at=TIMESTAMP, change_kind=STRING)
 
 QUARANTINE = Table("flight_corrections_quarantine", FLIGHT_CORRECTIONS)
 
@@ -51,7 +48,8 @@ def apply_winners(flights: DataFrame, winning: DataFrame) -> DataFrame:
 
     Only key columns are grouped; the untouched flights pass through a single anti join.
     """
-    flights = flights.to(CORRECTED_SCHEMA)
+    lacking = [field for field in CORRECTION_COLUMNS if field.name not in flights.columns]
+    flights = flights.withColumns({one.name: F.lit(None).cast(one.dataType) for one in lacking})
     stored = (
         join_lookup(flights, winning.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         .groupBy(*FLIGHT_KEY)
@@ -64,10 +62,10 @@ def apply_winners(flights: DataFrame, winning: DataFrame) -> DataFrame:
         winning.join(stored, list(FLIGHT_KEY), "left")
         .where(F.col("stored_version").isNull() | (F.col("stored_version") < _version()))
         .withColumn("change_kind", F.when(F.col("was_loaded"), "updated").otherwise("inserted"))
-        .select(*CORRECTED_SCHEMA.names)
+        .drop("stored_version", "was_loaded")
     )
     untouched = join_lookup(flights, newer.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
-    return untouched.unionByName(newer)
+    return untouched.unionByName(newer, allowMissingColumns=True)
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -76,15 +74,15 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     Batches may come in any order and any number of times. Corrections that name no single flight
     go to a quarantine table. Returns the batch's winners.
     """
-    table = dataclasses.replace(warehouse.require("flights"), schema=CORRECTED_SCHEMA)
-    if not set(table.partition_by) <= set(FLIGHT_KEY):
+    if not set(warehouse.require("flights").partition_by) <= set(FLIGHT_KEY):
         raise ValueError("a correction must not be able to move a flight to another partition")
-    warehouse.add_columns(table)
+    table = warehouse.add_columns("flights", CORRECTION_COLUMNS)
 
     incomplete = corrections.where(~has_whole_key()).distinct()
-    warehouse.upsert(QUARANTINE, incomplete, ["correction_id"])
+    warehouse.add_new(QUARANTINE, incomplete, ["correction_id"])
 
     winning = materialize(winners(corrections))
-    concerned = warehouse.read(table).where(table.partitions_of(winning))
-    warehouse.rewrite_partitions(table, apply_winners(concerned, winning))
+    partitions = table.partitions_of(winning)
+    concerned = warehouse.read(table).where(table.within(partitions))
+    warehouse.rewrite_partitions(table, apply_winners(concerned, winning), partitions)
     return winning

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from offblock.functions.outcomes import cancelled, completed, mean
 from offblock.plans.fact import FACT, rebuild_fact
 from offblock.plans.ingest import ingest_dimension, ingest_years
-from offblock.plans.load import load_table
-from offblock.plans.staging import publish_staging_view
+from offblock.plans.load import load_lake_flights, load_table
 from offblock.session import run_together
 from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, YEARS, Feed
 from offblock.sources.lake import Lake
@@ -55,20 +54,25 @@ def run_elt(
     """
     lake = Lake(spark, lake_folder)
     warehouse = Warehouse(spark, database, warehouse_folder)
+    warehouse.attach_tables()
     progress = Progress(lake, run_id)
     ingested = {"years": list(years), "strict": strict}
     loaded = ingested | {"warehouse": warehouse.location}
 
-    def carry(feed: Feed, ingest: Callable[[], object], cluster_column: str | None = None) -> None:
-        folder = lake.typed_folder(feed)
-        load = partial(load_table, warehouse, feed.table, folder, cluster_column=cluster_column)
+    def load(feed: Feed) -> None:
+        if feed is FLIGHT_FEED:
+            load_lake_flights(warehouse, lake)
+        else:
+            lake.storage.make_folder(lake.typed_folder(feed))
+            load_table(warehouse, feed.table, lake.typed_folder(feed))
+
+    def carry(feed: Feed, ingest: Callable[[], object]) -> None:
         progress.once(f"ingest_{feed.table}", ingested, ingest)
-        lake.storage.make_folder(folder)
-        progress.once(f"load_{feed.table}", loaded, load)
+        progress.once(f"load_{feed.table}", loaded, partial(load, feed))
         warehouse.require(feed.table)
 
     flights = partial(ingest_years, lake, landing, years, strict=strict)
-    feeds = [partial(carry, FLIGHT_FEED, flights, "year")]
+    feeds = [partial(carry, FLIGHT_FEED, flights)]
     for label, feed in DIMENSION_FEEDS.items():
         dimension = partial(ingest_dimension, lake, landing, label, strict=strict)
         feeds.append(partial(carry, feed, dimension))
@@ -76,8 +80,6 @@ def run_elt(
 
     switches = {"test_run": test_run, "strict": strict}
     progress.once("build_fact", loaded | switches, partial(rebuild_fact, warehouse, **switches))
-    # A view lives in the catalog alone, which a resumed run may find empty.
-    publish_staging_view(warehouse, **switches)
     warehouse.require(FACT.name)
     return warehouse.read(FACT)
 

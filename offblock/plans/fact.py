@@ -1,20 +1,22 @@
 """The fact table: each flight with its airports, carrier and aircraft, by month and origin."""
 
 import datetime
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.functions.dates import IS_REAL_DAY_SQL, date_literal, month_start
-from offblock.operators.joins import join_lookup
+from offblock.operators.joins import fits_broadcast, join_lookup
 from offblock.plans.staging import TEST_RUN_FLIGHTS, publish_staging_view, stage
 from offblock.schemas import BIGINT, DATE, DOUBLE, STRING, struct
 from offblock.session import small_frame
 from offblock.sources.dataset import Dataset
-from offblock.sources.tables import Table
+from offblock.sources.scratch import materialize
+from offblock.sources.tables import Partition, Table
 from offblock.sources.warehouse import Warehouse
 
 # The published columns, in the order that dashboards rely on.
@@ -86,6 +88,12 @@ class Role:
         names = {self.table_key: self.flight_key} | self.details
         return dimension.select(*names).toDF(*names.values())
 
+    def repeated_keys(self, dimension: DataFrame) -> DataFrame:
+        """The keys that multiply a flight, with their ``matches``: far fewer than all keys."""
+        counted = dimension.dropna(subset=self.table_key).groupBy(self.table_key).count()
+        repeated = counted.where("count > 1").toDF(self.flight_key, "matches")
+        return repeated if fits_broadcast(repeated) else materialize(repeated)
+
 
 def _airport_role(end: str) -> Role:
     details = {"airport": "name", "lat": "latitude", "long": "longitude", "city": "city"}
@@ -115,22 +123,42 @@ TableReader = Callable[[str], DataFrame]
 # Months by their first days. None stands for the flights without a date.
 Months = Collection[datetime.date | None]
 
+# Tests that exclude each other and together find every flight without a date.
+_UNDATED = [
+    "year IS NULL OR year < 1 OR year > 9999 OR month IS NULL OR month < 1 OR month > 12",
+    *(
+        f"""year >= 1 AND year <= 9999 AND month IN ({months})
+        AND (dayofmonth IS NULL OR dayofmonth < 1 OR dayofmonth > {days})"""
+        for months, days in (("1, 3, 5, 7, 8, 10, 12", 31), ("4, 6, 9, 11", 30), ("2", 28))
+    ),
+]
+
 
-def fact_rows(staged: DataFrame, read: TableReader) -> DataFrame:
+def fact_rows(staged: DataFrame, read: TableReader, roles: Sequence[Role] = ROLES) -> DataFrame:
     """The 39 fact columns and ``month_start``, with dimension tables taken from ``read``.
 
-    Each role is a left join: a miss keeps the flight, and a repeated key multiplies it.
+    Each role is a left join: a miss keeps the flight, and a repeated key multiplies it. The
+    details of a role that is not among ``roles`` are left out.
     """
     rows = staged
-    for role in ROLES:
+    for role in roles:
         rows = join_lookup(rows, role.lookup(read(role.table)), [role.flight_key], weigh=staged)
+    left_out = {name for role in ROLES if role not in roles for name in role.details.values()}
     filled = {f"{name}_filled": F.coalesce(name, F.lit(fill)) for name, fill in FILLS.items()}
-    return rows.withColumns(filled | {"month_start": month_start()}).selectExpr(*FACT.schema.names)
+    return rows.withColumns(filled | {"month_start": month_start()}).selectExpr(
+        *(name for name in FACT.schema.names if name not in left_out)
+    )
+
+
+def fact_sizes(staged: DataFrame, read: TableReader) -> DataFrame:
+    """About how many ``fact_rows`` each month and origin will have, without deriving them."""
+    flights = staged.groupBy(month_start().alias("month_start"), "origin").count()
+    return flights.join(ORIGIN.lookup(read(ORIGIN.table)), "origin", "left")
 
 
-def unstored_fact(data: Dataset) -> DataFrame:
+def unstored_fact(data: Dataset, roles: Sequence[Role] = ROLES) -> DataFrame:
     """The fact table's rows straight from the input tables, for a single analysis."""
-    return fact_rows(stage(data.table("flights")), data.table)
+    return fact_rows(stage(data.table("flights")), data.table, roles)
 
 
 def rebuild_fact(warehouse: Warehouse, *, test_run: bool = False, strict: bool = False) -> None:
@@ -141,7 +169,7 @@ def rebuild_fact(warehouse: Warehouse, *, test_run: bool = False, strict: bool =
         # Fetching the few flights reads only the first files. Below a join, the view's limit
         # would start a task for every file.
         staged = small_frame(warehouse.spark, staged.take(TEST_RUN_FLIGHTS), staged.schema)
-    warehouse.replace(FACT, fact_rows(staged, warehouse.table))
+    warehouse.replace(FACT, fact_rows(staged, warehouse.table), fact_sizes(staged, warehouse.table))
 
 
 def published(fact: DataFrame) -> DataFrame:
@@ -160,14 +188,24 @@ def in_months(months: Months) -> Column:
     return _among("nvl(year(month_start) * 12L + month(month_start), 0)", months)
 
 
-def flown_in(months: Months) -> Column:
-    """Whether a flight, before it is staged, belongs in one of ``months``."""
-    belongs = _among(f"if({IS_REAL_DAY_SQL}, year * 12 + month, 0)", months)
+def month_partitions(months: Months) -> list[Partition]:
+    return [(month and month.isoformat(),) for month in months]
+
+
+def flown_in(flights: DataFrame, months: Months) -> DataFrame:
+    """The flights, before they are staged, that belong in one of ``months``.
+
+    A scan can skip partitions and row groups only by plain tests on the stored columns. So the
+    real months are one scan, and each way in which a date can be impossible is another.
+    """
+    real = [start for start in months if start]
+    in_years = F.col("year").isin({start.year for start in real})
+    in_season = F.col("month").isin({start.month for start in real})
+    exactly = _among("try_add(try_multiply(year, 12), month)", real)
+    tests = [in_years & in_season & exactly & F.expr(IS_REAL_DAY_SQL)]
     if None in months:
-        return belongs
-    # The scan can skip files by plain tests on the stored columns, as it cannot by their sum.
-    in_years = F.col("year").isin({start.year for start in months})
-    return in_years & F.col("month").isin({start.month for start in months}) & belongs
+        tests += [F.expr(f"({test}) AND ({IS_REAL_DAY_SQL}) IS NOT TRUE") for test in _UNDATED]
+    return reduce(DataFrame.union, map(flights.where, tests))
 
 
 def _among(month_number: str, months: Months) -> Column:

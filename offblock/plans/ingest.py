@@ -46,6 +46,7 @@ def load_deliveries(
         file_year = F.substring_index("label", ".", 1).cast("bigint")
         years = [label_year(delivery.label) for delivery in deliveries]
         lake.replace_years(years, parsed.withColumn("file_year", file_year))
+        _note_ingested(lake, FLIGHT_FEED, deliveries)
 
 
 def ingest_dimension(
@@ -56,21 +57,52 @@ def ingest_dimension(
     (delivery,) = landing.resolve([label])
     if delivery.status == LANDED:
         lake.replace(feed, _parse(lake, landing, feed, [delivery], strict))
+        _note_ingested(lake, feed, [delivery])
     else:
         log.warning("%s is skipped: %s", label, delivery.status)
     return lake.accepted(feed)
 
 
-def _parse(
-    lake: Lake, landing: Landing, feed: Feed, deliveries: Sequence[Delivery], strict: bool
-) -> DataFrame:
-    lines = landing.raw_lines(feed, deliveries, lake.raw_folder(feed))
+def undeclared_report(lake: Lake) -> DataFrame:
+    """The columns that the lake's files have beyond their declared ones, with or without lines."""
+    rows = [
+        (label, *column)
+        for feed in (FLIGHT_FEED, *DIMENSION_FEEDS.values())
+        for label, file in lake.files(feed).items()
+        for column in file["undeclared"]
+    ]
+    return small_frame(lake.spark, rows, struct(label=STRING, column_no=BIGINT, column_name=STRING))
+
+
+def parse_lines(lines: DataFrame, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Type a landing's ``raw_lines`` by the headers of their deliveries."""
+    for delivery in deliveries:
+        if undeclared := csv_lines.undeclared_columns(delivery.header_line, feed):
+            log.warning("%s has undeclared columns, kept as text: %s", delivery.label, undeclared)
     files = small_frame(
-        lake.spark,
+        lines.sparkSession,
         [(d.label, d.file_id, d.header_line) for d in deliveries],
         struct(label=STRING, file_id=BIGINT, header_line=STRING),
     )
-    parsed = csv_lines.parse(lines, files, feed, on=["label"])
+    return csv_lines.parse(lines, files, feed, on=["label"])
+
+
+def _note_ingested(lake: Lake, feed: Feed, deliveries: Sequence[Delivery]) -> None:
+    files = {
+        delivery.label: {
+            "file_id": delivery.file_id,
+            "undeclared": csv_lines.undeclared_columns(delivery.header_line, feed),
+        }
+        for delivery in deliveries
+    }
+    lake.note_files(feed, files)
+
+
+def _parse(
+    lake: Lake, landing: Landing, feed: Feed, deliveries: Sequence[Delivery], strict: bool
+) -> DataFrame:
+    lines = landing.raw_lines(feed, deliveries, lake.raw_folder(feed))
+    parsed = parse_lines(lines.where("line <> ''"), feed, deliveries)
     if not strict:
         return parsed
     complaint = F.raise_error(F.concat_ws(": ", "label", "reject_reason", "line")).cast("string")

@@ -1,16 +1,31 @@
 """From lake folders to warehouse tables that hold their own copy of the rows."""
 
+import dataclasses
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from offblock.schemas import FLIGHTS
+from offblock.schemas import BIGINT, FLIGHTS, STRING, struct
+from offblock.session import run_together
 from offblock.sources import drifted_parquet
 from offblock.sources.dataset import INPUT_SCHEMAS, Dataset
-from offblock.sources.feeds import DIMENSION_FEEDS
+from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED
+from offblock.sources.lake import Lake
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 
-FLIGHTS_TABLE = Table("flights", FLIGHTS, partition_by=("year",))
+# Years are split by month, because corrections and late reports gather in a few months.
+FLIGHTS_TABLE = Table("flights", FLIGHTS, partition_by=("year", "month"))
+
+# A flight that came from the lake remembers its yearly file, so that a redelivery can withdraw it.
+LINEAGE_COLUMNS = struct(file_year=BIGINT)
+
+# The warehouse's note of which delivery of each yearly file its flights are from.
+LOADED_FILES = "loaded_files"
+
+DRIFT_REPORT = struct(path=STRING, column_name=STRING, stored_type=STRING, declared_type=STRING)
 
 DIMENSION_TABLES = {feed.table: Table(feed.table, feed.schema) for feed in DIMENSION_FEEDS.values()}
 
@@ -29,6 +44,7 @@ def load_table(
     """Expose a lake folder as ``<name>_external``, replace table ``name`` from it, and read that.
 
     Each value of ``cluster_column`` gets its own partition, so a filter on it skips the others.
+    Unless that is another column than their year, flights get the layout of ``FLIGHTS_TABLE``.
     ``schema`` defaults to the declared schema of that name, or else to what the files say.
     """
     _require_path(warehouse, folder)
@@ -37,23 +53,52 @@ def load_table(
         schema = warehouse.spark.read.load(folder, file_format, recursiveFileLookup=True).schema
     external = Table(f"{name}_external", schema)
     warehouse.define_external(external, folder, file_format)
-    table = Table(name, schema, partition_by=(cluster_column,) if cluster_column else ())
+    layout = (cluster_column,) if cluster_column else ()
+    if name == FLIGHTS_TABLE.name and cluster_column in (None, FLIGHTS_TABLE.partition_by[0]):
+        layout = FLIGHTS_TABLE.partition_by
+    table = Table(name, schema, partition_by=layout)
     warehouse.replace(table, warehouse.read(external))
     return warehouse.read(table)
 
 
+def load_lake_flights(warehouse: Warehouse, lake: Lake) -> None:
+    """Replace the flights table by the lake's flights, and note which deliveries they are from."""
+    table = dataclasses.replace(FLIGHTS_TABLE, schema=StructType([*FLIGHTS, *LINEAGE_COLUMNS]))
+    warehouse.replace(table, lake.accepted(FLIGHT_FEED))
+    warehouse.save_note(LOADED_FILES, {"file_ids": lake.file_ids(FLIGHT_FEED)})
+
+
 def load_drifted(warehouse: Warehouse, table: Table, folder: str) -> DataFrame:
-    """Replace a table from Parquet files whose schemas differ, and return those differences."""
+    """Replace a table from Parquet files whose schemas differ.
+
+    Those differences are stored as the table ``<name>_schema_drift``, which is returned.
+    """
     files = drifted_parquet.file_schemas(warehouse.spark, folder)
+    report = Table(f"{table.name}_schema_drift", DRIFT_REPORT)
+    warehouse.replace(report, drifted_parquet.differences(files, table.schema))
     warehouse.replace(table, drifted_parquet.read_as(files, table.schema))
-    return drifted_parquet.differences(files, table.schema)
+    return warehouse.read(report)
+
+
+def store_sources(warehouse: Warehouse, data: Dataset, **instead: DataFrame) -> None:
+    """Store ready-typed flights and dimension lists, or the rows given ``instead`` of one."""
+
+    def store(table: Table) -> None:
+        warehouse.replace(table, instead.get(table.name, data.table(table.name)))
 
+    run_together(warehouse.spark, [partial(store, table) for table in SOURCE_TABLES.values()])
 
-def expose_sources(warehouse: Warehouse, data: Dataset) -> None:
+
+def expose_sources(
+    warehouse: Warehouse, data: Dataset, names: Iterable[str] = tuple(SOURCE_TABLES)
+) -> None:
     """Name ready-typed flights and dimension lists as the warehouse's sources, in place."""
-    for name, table in SOURCE_TABLES.items():
+
+    def expose(name: str) -> None:
         _require_path(warehouse, data.path(name))
-        warehouse.define_external(Table(name, table.schema), data.path(name))
+        warehouse.define_external(Table(name, SOURCE_TABLES[name].schema), data.path(name))
+
+    run_together(warehouse.spark, [partial(expose, name) for name in names])
 
 
 def _require_path(warehouse: Warehouse, path: str) -> None:

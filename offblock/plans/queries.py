@@ -9,10 +9,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.plans import backfill, catalogue, corrections, elt, ingest, load, refresh, staging
-from offblock.plans.fact import FACT, published
+from offblock.plans import (
+    backfill,
+    catalogue,
+    corrections,
+    elt,
+    ingest,
+    load,
+    redelivery,
+    refresh,
+    staging,
+)
+from offblock.plans.fact import FACT, ROLES, published, rebuild_fact
 from offblock.plans.sandbox import fact_warehouse, source_warehouse
-from offblock.schemas import FLIGHT_COLUMNS, FLIGHTS
+from offblock.schemas import FLIGHT_COLUMNS
 from offblock.session import run_together
 from offblock.sources import csv_lines, manifest
 from offblock.sources.dataset import Dataset
@@ -20,7 +30,6 @@ from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED, Feed
 from offblock.sources.lake import Lake
 from offblock.sources.landing import LandedTables
 from offblock.sources.scratch import materialize
-from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 
 
@@ -79,6 +88,17 @@ def rerun_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.rerun_redelivered(lake, LandedTables(data), histories)
 
 
+def propagate_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of the fact table before and after the redelivered years were carried into it."""
+    data, lake, warehouse = Dataset(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)
+    landing, histories = LandedTables(data), backfill.delivery_histories(data.table("landed_files"))
+    ingest.load_deliveries(lake, landing, [history.first for history in histories])
+    load.load_lake_flights(warehouse, lake)
+    load.expose_sources(warehouse, data, load.DIMENSION_TABLES)
+    rebuild_fact(warehouse)
+    return redelivery.propagate_and_report(lake, warehouse, landing, [h.last for h in histories])
+
+
 def _ingest_list(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     landing = LandedTables(Dataset(spark, data_dir))
     return ingest.ingest_dimension(Lake.scratch(spark), landing, label)
@@ -99,6 +119,25 @@ def ingest_plane_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_list(spark, data_dir, "plane-data.csv")
 
 
+def keep_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's values of columns that are not declared, if the lists declare what facts need."""
+    lake, landing = Lake.scratch(spark), LandedTables(Dataset(spark, data_dir))
+    roles = {role.table: role for role in ROLES}
+    jobs, keyed = [partial(ingest.ingest_years, lake, landing)], [(FLIGHT_FEED, "tailnum")]
+    for label, whole in DIMENSION_FEEDS.items():
+        role = roles[whole.table]
+        feed = whole.declaring([role.table_key, *role.details])
+        jobs.append(partial(ingest.ingest_dimension, lake, landing, label, feed=feed))
+        keyed.append((feed, role.table_key))
+    run_together(spark, jobs)
+    values = (
+        lake.with_undeclared(feed).selectExpr("label", f"{key} AS row_key", "inline(undeclared)")
+        for feed, key in keyed
+    )
+    found = reduce(DataFrame.union, values)
+    return found.select("label", "column_no", "column_name", "row_key", "value")
+
+
 def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures of a fact table built all the way from the landed CSV lines."""
     warehouse = Warehouse.scratch(spark)
@@ -164,11 +203,9 @@ def build_fact_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flights table after all corrections were merged into it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    # Corrections gather in a few months, so monthly partitions keep the rewrite small.
-    table = Table("flights", FLIGHTS, partition_by=("year", "month"))
-    warehouse.replace(table, data.table("flights"))
+    warehouse.replace(load.FLIGHTS_TABLE, data.table("flights"))
     corrections.merge_corrections(warehouse, data.table("flight_corrections"))
-    return warehouse.table(table.name).selectExpr(
+    return warehouse.table("flights").selectExpr(
         *FLIGHT_COLUMNS, "correction_id", "coalesce(change_kind, 'kept') AS change_kind"
     )
 
@@ -177,8 +214,8 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the fact table before and after the corrected months were rewritten."""
     warehouse = fact_warehouse(spark, data_dir)
     winning = materialize(corrections.winners(Dataset(spark, data_dir).table("flight_corrections")))
-    corrected = corrections.apply_winners(warehouse.table("flights"), winning)
-    return refresh.refresh_and_report(warehouse, refresh.months_of(winning), flights=corrected)
+    correct = partial(corrections.apply_winners, winning=winning)
+    return refresh.refresh_and_report(warehouse, refresh.months_of(winning), amend=correct)
 
 
 def refresh_fact_airports(spark: SparkSession, data_dir: str) -> DataFrame:

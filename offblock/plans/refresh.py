@@ -1,5 +1,7 @@
 """Bringing the stored fact table up to date by deriving only the months that have changed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,16 @@ from offblock.functions.dates import flight_date, month_start
 from offblock.functions.outcomes import cancelled
 from offblock.operators.joins import join_lookup
 from offblock.plans.corrections import merge_corrections
-from offblock.plans.fact import FACT, ORIGIN, Months, fact_rows, flown_in, in_months
+from offblock.plans.fact import (
+    FACT,
+    ORIGIN,
+    Months,
+    fact_rows,
+    fact_sizes,
+    flown_in,
+    in_months,
+    month_partitions,
+)
 from offblock.plans.load import DIMENSION_TABLES
 from offblock.plans.staging import stage
 from offblock.sources.scratch import materialize
@@ -19,26 +30,33 @@ def months_of(flights: DataFrame) -> Months:
     return {month for (month,) in flights.select(month_start(flight_date())).distinct().collect()}
 
 
-def refresh_months(warehouse: Warehouse, months: Months, **sources: DataFrame) -> None:
+def refresh_months(
+    warehouse: Warehouse,
+    months: Months,
+    amend: Callable[[DataFrame], DataFrame] | None = None,
+    **dimensions: DataFrame,
+) -> None:
     """Derive these months of the fact table anew, and leave the files of all others alone.
 
-    ``sources`` stand in for the warehouse tables of the same names.
+    ``amend`` may change those months' flights on the way, and ``dimensions`` stand in for the
+    warehouse tables of the same names.
     """
 
     def read(name: str) -> DataFrame:
-        return sources[name] if name in sources else warehouse.table(name)
+        return dimensions[name] if name in dimensions else warehouse.table(name)
 
     warehouse.open("flights")
-    staged = stage(read("flights").where(flown_in(months)))
-    partitions = [(month,) for month in months]
-    warehouse.overwrite_partitions(FACT, fact_rows(staged, read), even_if_empty=partitions)
+    flights = flown_in(warehouse.table("flights"), months)
+    staged = stage(amend(flights) if amend else flights)
+    rows, sizes = fact_rows(staged, read), fact_sizes(stage(flights), read)
+    warehouse.overwrite_partitions(FACT, rows, month_partitions(months), sizes)
 
 
-def refresh_and_report(warehouse: Warehouse, months: Months, **sources: DataFrame) -> DataFrame:
+def refresh_and_report(warehouse: Warehouse, months: Months, **options) -> DataFrame:
     """``refresh_months``, and check figures of every stored month from before and after it."""
     warehouse.require(FACT.name)
     before = materialize(warehouse.read(FACT).groupBy(F.col("month_start").alias("month")).count())
-    refresh_months(warehouse, months, **sources)
+    refresh_months(warehouse, months, **options)
     return (
         warehouse.read(FACT)
         .groupBy("month_start")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from offblock.functions.dates import FLIGHT_DATE_SQL
 from offblock.functions.labels import CANCELLATION_REASONS, FLAG_LABELS, label_sql
 from offblock.schemas import FLIGHT_COLUMNS, FLIGHTS
+from offblock.sources.catalog import DATABASE
 from offblock.sources.warehouse import Warehouse
 
 STAGING_VIEW = "staged_flights"
@@ -53,7 +54,7 @@ def publish_staging_view(
     A second view reports the flights that fail a strict build: those whose date is complete but
     not in the calendar.
     """
-    flights = warehouse.qualified("flights")
+    flights = f"{DATABASE}.flights"
     query = f"SELECT {', '.join(_staged_columns(strict))} FROM {flights}"
     if test_run:
         query += f" LIMIT {TEST_RUN_FLIGHTS}"

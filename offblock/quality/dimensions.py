@@ -7,15 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import flight_date, month_start
-from offblock.operators.joins import fits_broadcast, join_lookup
-from offblock.plans.fact import FILLS, ROLES, Role, TableReader
-from offblock.sources.scratch import materialize
-
-
-def _key_counts(role: Role, read: TableReader) -> DataFrame:
-    """Each non-null key of a role's dimension, as ``key_value``, with its number of ``rows``."""
-    keys = read(role.table).select(F.col(role.table_key).alias("key_value"))
-    return keys.dropna().groupBy("key_value").agg(F.count("*").alias("rows"))
+from offblock.operators.joins import join_lookup
+from offblock.plans.fact import FILLS, ROLES, TableReader
 
 
 def key_audit(read: TableReader) -> DataFrame:
@@ -59,9 +52,7 @@ def reconcile(fact: DataFrame, read: TableReader) -> DataFrame:
     """
     flights = read("flights").withColumn("copies", F.lit(1).cast("bigint"))
     for role in ROLES:
-        repeated = _key_counts(role, read).where("rows > 1").toDF(role.flight_key, "matches")
-        if not fits_broadcast(repeated):
-            repeated = materialize(repeated)
+        repeated = role.repeated_keys(read(role.table))
         flights = join_lookup(flights, repeated, [role.flight_key], weigh=read("flights"))
         flights = flights.withColumn("copies", F.expr("copies * nvl(matches, 1)")).drop("matches")
     explained = flights.groupBy(month_start(flight_date()).alias("source_month")).agg(

@@ -1,11 +1,16 @@
 """The audits as single calls on a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.plans.fact import FACT
+from offblock.plans.fact import FACT, rebuild_fact
+from offblock.plans.load import store_sources
 from offblock.plans.sandbox import fact_warehouse
-from offblock.quality import completeness, dimensions, files, flights
+from offblock.plans.staging import IMPOSSIBLE_DATES_VIEW
+from offblock.quality import completeness, dictionary, dimensions, files, flights
 from offblock.schemas import FLIGHT_KEY
+from offblock.session import run_together
 from offblock.sources.dataset import Dataset, read_flights
 from offblock.sources.warehouse import Warehouse
 
@@ -71,3 +76,14 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table against its source by month: rows gained and values filled in."""
     warehouse = fact_warehouse(spark, data_dir)
     return dimensions.reconcile(warehouse.read(FACT), warehouse.table)
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a published warehouse, as a job finds it that has only its folder."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    store_sources(warehouse, data)
+    screen = partial(flights.screen, warehouse, warehouse.table("flights"))
+    run_together(spark, [partial(rebuild_fact, warehouse), screen])
+    reopened = Warehouse.reopen(spark, warehouse.location)
+    found = dictionary.data_dictionary(reopened, without=[IMPOSSIBLE_DATES_VIEW])
+    return found.replace(FACT.name, "fact", "object_name")

@@ -8,7 +8,7 @@ field, at several times the cost.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offblock.functions import csv_fields
 from offblock.operators.joins import join_lookup
@@ -20,18 +20,49 @@ SURPLUS_FIELDS = "surplus_fields"
 BAD_NUMBER = "bad_number"
 
 
-def line_reader(spark: SparkSession, feed: Feed) -> DataFrameReader:
-    """Reads the non-empty lines after each file's header, decoded but otherwise untouched."""
-    # Unicode reserves these two as non-characters, so no text holds them.
-    no_separator, no_quote = "\uffff", "\ufffe"
+def lines_of_file(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Every ``line`` after the header of one file, which many tasks may share. None is altered.
+
+    Where a scan reads a single file, the file's first split comes first in its task.
+    """
+    rows = spark.read.text(path, lineSep="\n").selectExpr(
+        "value", "_metadata.file_block_start + monotonically_increasing_id() % (1L << 33) AS after"
+    )
+    return rows.where("after > 0").selectExpr(f"{_decoded('value', feed)} AS line")
+
+
+def lines_of_parts(spark: SparkSession, root: str, labels: Sequence[str], feed: Feed) -> DataFrame:
+    """The ``label`` and every ``line`` after the header of many small files, each read whole."""
+    folders = [f"{root}/label={label}" for label in labels]
+    reader = spark.read.schema("value STRING, label STRING").option("basePath", root)
     return (
-        spark.read.format("csv")
-        .schema("line STRING")
-        .options(header=True, encoding=feed.encoding)
-        .options(sep=no_separator, quote=no_quote, escape=no_quote)
+        reader.text(folders, wholetext=True)
+        .selectExpr("label", rf"split({_decoded('value', feed)}, '\n') AS lines")
+        .selectExpr("label", "explode(slice(lines, 2, size(lines) - 2)) AS line")
     )
 
 
+def header_of_file(spark: SparkSession, path: str, feed: Feed) -> str:
+    """A file's first line, with the carriage return that may end it."""
+    start = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    header = start.selectExpr(_decoded("value", feed)).first()
+    return header[0] if header else ""
+
+
+def undeclared_columns(header_line: str, feed: Feed) -> list[tuple[int, str]]:
+    """The place, from 1, and the name of each column that is not declared or repeats a name."""
+    names = header_line.replace('"', "").split(",")
+    folded = [name.lower() for name in names]
+    declared = {folded.index(name) for name in feed.schema.names if name in folded}
+    return [(place + 1, name) for place, name in enumerate(names) if place not in declared]
+
+
+def _decoded(raw: str, feed: Feed) -> str:
+    if feed.encoding == "UTF-8":
+        return f"make_valid_utf8({raw})"
+    return f"decode(binary({raw}), '{feed.encoding}')"
+
+
 def decode(lines: DataFrame, feed: Feed) -> DataFrame:
     """The same rows with ``line`` as text, if it was stored as bytes."""
     if lines.schema["line"].dataType == STRING:
@@ -43,8 +74,9 @@ def parse(lines: DataFrame, files: DataFrame, feed: Feed, on: Sequence[str]) ->
     """Type each text ``line`` by the ``header_line`` of its row in ``files``.
 
     The result has the columns of both inputs, ``reject_reason``, ``bad_column``, ``is_short`` and
-    the feed's columns, which are null in a rejected row. Group or partition by the verdict rather
-    than filter on it: a filter is pushed below the projection and repeats the whole parse.
+    the feed's columns, which are null in a rejected row. The values of any other columns of the
+    file are in ``undeclared``. Group or partition by the verdict rather than filter on it: a
+    filter is pushed below the projection and repeats the whole parse.
     """
     carried = [*lines.columns, *(c for c in files.columns if c not in (*on, "header_line"))]
     well_quoted = csv_fields.is_well_quoted("line") if feed.quoted else "true"
@@ -58,6 +90,11 @@ def parse(lines: DataFrame, files: DataFrame, feed: Feed, on: Sequence[str]) ->
         WHEN _ordinary IS NOT NULL THEN {csv_fields.ordinary_values("_ordinary", feed.schema)}
         ELSE {_of_odd_line(_exact_values(feed))}
     END"""
+    text = csv_fields.typed_value("get(_fields, int(other.column_no) - 1)", STRING)
+    undeclared = f"""transform(
+        if(reject_reason IS NULL AND size(_others) > 0, _others, NULL),
+        other -> struct(other.column_no AS column_no, other.column_name AS column_name, {text} value)
+    )"""
     return (
         _with_fields(join_lookup(lines, _layouts(files, feed), on, "inner"), feed)
         .selectExpr("*", f"{_of_odd_line(_first_offender(feed))} AS _offender")
@@ -68,20 +105,27 @@ def parse(lines: DataFrame, files: DataFrame, feed: Feed, on: Sequence[str]) ->
             "reject_reason",
             f"if(reject_reason = '{BAD_NUMBER}', _offender, NULL) AS bad_column",
             "(array_size(_fields) < _width) IS TRUE AS is_short",
+            f"{undeclared} AS undeclared",
             "_values.*",
         )
     )
 
 
 def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: its ``_width``, where it holds each column (``_at``), and if ``_in_order``."""
+    """Per file: its ``_width``, where it holds each declared column (``_at``), whether it has just
+    those ``_in_order``, and its ``_others``."""
     header = csv_fields.plain_fields("""replace(lower(header_line), '"')""")
-    declared = f"array{tuple(feed.schema.names)!r}"
+    as_written = csv_fields.plain_fields("""replace(header_line, '"')""")
+    declared = f"array({', '.join(map(repr, feed.schema.names))})"
+    columns = f"transform({as_written}, (name, at) -> struct(at + 1L column_no, name column_name))"
     return files.selectExpr(
-        "* EXCEPT (header_line)",
+        "*",
         f"size({header}) AS _width",
         f"transform({declared}, name -> int(array_position({header}, name)) - 1) AS _at",
         f"{header} = {declared} AS _in_order",
+    ).selectExpr(
+        "* EXCEPT (header_line)",
+        f"filter({columns}, (one, at) -> NOT array_contains(_at, at)) AS _others",
     )
 
 

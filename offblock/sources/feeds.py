@@ -1,6 +1,7 @@
 """The four kinds of file that the source publishes: their labels, formats and lake folders."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,11 @@ class Feed:
     quoted: bool = True
     verbatim: tuple[str, ...] = ()
 
+    def declaring(self, columns: Collection[str]) -> "Feed":
+        """The same feed with only these columns typed. A file's others are kept as text."""
+        fields = [field for field in self.schema if field.name in columns]
+        return replace(self, schema=StructType(fields))
+
 
 FLIGHT_FEED = Feed(
     "flights",
@@ -49,6 +55,10 @@ DIMENSION_FEEDS = {
 }
 
 
+def feed_of(label: str) -> Feed:
+    return DIMENSION_FEEDS.get(label, FLIGHT_FEED)
+
+
 def year_label(year: int) -> str:
     """The name under which the source publishes a year's flights."""
     return f"{year}{YEARLY_SUFFIX}"

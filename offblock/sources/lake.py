@@ -3,6 +3,7 @@
     <feed>/csv/label=<label>/                       raw lines with their header
     <feed>/parquet/outcome=accepted/[file_year=Y/]  typed rows
     <feed>/parquet/outcome=rejected/[file_year=Y/]  quarantined lines, with file and reason
+    <feed>/_files/                                  each ingested file's id and undeclared columns
 
 Typed rows and quarantine are two partitions of one write, so a file is unpacked and parsed once
 and nothing is cached.
@@ -12,7 +13,7 @@ from collections.abc import Collection
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from offblock.schemas import BIGINT, STRING, struct
 from offblock.session import small_frame
@@ -28,11 +29,16 @@ QUARANTINE_SCHEMA = struct(
     file_id=BIGINT, label=STRING, reject_reason=STRING, bad_column=STRING, line=STRING
 )
 
+UNDECLARED_SCHEMA = struct(
+    label=STRING, undeclared=ArrayType(struct(column_no=BIGINT, column_name=STRING, value=STRING))
+)
+
 
 def lake_rows(parsed: DataFrame, feed: Feed, *more: str) -> DataFrame:
     """Parsed lines as the lake stores them: only a rejected row keeps its raw line."""
     return parsed.selectExpr(
         *feed.schema.names,
+        "undeclared",
         *(name for name in QUARANTINE_SCHEMA.names if name != "line"),
         "if(reject_reason IS NULL, NULL, line) AS line",
         f"if(reject_reason IS NULL, '{ACCEPTED}', '{REJECTED}') AS outcome",
@@ -63,7 +69,7 @@ class Lake:
         return f"{self.parquet_folder(feed)}/outcome={kind}"
 
     def progress_path(self, name: str) -> str:
-        return f"{self.root}/_progress/{name}.json"
+        return f"{self.root}/_progress/{name}"
 
     def accepted(self, feed: Feed) -> DataFrame:
         """The feed's typed rows; flights have ``file_year`` in front."""
@@ -73,6 +79,20 @@ class Lake:
         """The feed's rejected lines, each with its file and the reason."""
         return self._read(feed, REJECTED, QUARANTINE_SCHEMA)
 
+    def with_undeclared(self, feed: Feed) -> DataFrame:
+        """The typed rows with their file's ``label`` and its ``undeclared`` columns' values."""
+        return self._read(feed, ACCEPTED, StructType([*feed.schema, *UNDECLARED_SCHEMA]))
+
+    def files(self, feed: Feed) -> dict[str, dict]:
+        """By label, the ``file_id`` that was last ingested and its ``undeclared`` columns."""
+        return self.storage.read_record(f"{self.root}/{feed.folder}/_files")
+
+    def file_ids(self, feed: Feed) -> dict[str, int]:
+        return {label: file["file_id"] for label, file in self.files(feed).items()}
+
+    def note_files(self, feed: Feed, files: dict[str, dict]) -> None:
+        self.storage.write_record(f"{self.root}/{feed.folder}/_files", self.files(feed) | files)
+
     def replace(self, feed: Feed, parsed: DataFrame) -> None:
         """Replace all that the lake holds of a dimension feed. A failed write changes nothing."""
         rows = lake_rows(parsed, feed)

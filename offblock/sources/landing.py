@@ -1,8 +1,9 @@
-"""Where downloaded files wait to be ingested: in tables of lines, or in a plain folder."""
+"""Where downloaded files wait to be ingested: in tables of lines, or as files in a folder."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate
 from typing import Protocol
 
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 
 from offblock.schemas import BIGINT, BINARY, STRING, struct
 from offblock.session import run_together, small_frame
-from offblock.sources import manifest
-from offblock.sources.csv_lines import line_reader
+from offblock.sources import csv_lines, manifest
 from offblock.sources.dataset import Dataset
-from offblock.sources.feeds import Feed
+from offblock.sources.feeds import Feed, feed_of
 from offblock.sources.storage import Storage
 
 LANDED = "landed"
@@ -30,6 +30,7 @@ class Delivery:
     status: str
     file_id: int | None = None
     header_line: str | None = None
+    line_end: str = "\n"
 
 
 class Landing(Protocol):
@@ -39,7 +40,7 @@ class Landing(Protocol):
         """One delivery per label, in the same order."""
 
     def raw_lines(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> DataFrame:
-        """The ``label`` and ``line`` of the deliveries' data lines, read from CSV files.
+        """The ``label`` and ``line`` of all lines after the deliveries' headers, from CSV files.
 
         Deliveries that are not files yet are first saved as such in the folder ``archive``.
         """
@@ -50,12 +51,13 @@ class LandedTables:
     """Downloads recorded in ``landed_files``, with their lines in tables and a manifest history.
 
     A download is archived as CSV in parts: small enough to give every core two, but within
-    ``min_part_lines`` and ``max_part_lines``.
+    ``min_part_lines`` and ``max_part_lines``, and of about ``max_part_bytes`` at most.
     """
 
     data: Dataset
     min_part_lines: int = 5_000
-    max_part_lines: int = 2_000_000
+    max_part_lines: int = 1_000_000
+    max_part_bytes: int = 32 << 20
 
     def resolve(self, labels: Sequence[str]) -> list[Delivery]:
         """Follow each label through the newest manifest to the latest download of that file."""
@@ -80,10 +82,8 @@ class LandedTables:
     def raw_lines(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> DataFrame:
         """Archive the deliveries as CSV files, and read their lines back from there."""
         self._save_as_csv(feed, deliveries, archive)
-        # Parts are small enough to be read whole, which keeps lines of nothing but white space.
-        reader = line_reader(self.data.spark, feed).options(multiLine=True, lineSep="\n")
-        folders = [f"{archive}/label={delivery.label}" for delivery in deliveries]
-        return reader.option("basePath", archive).load(folders)
+        labels = [delivery.label for delivery in deliveries]
+        return csv_lines.lines_of_parts(self.data.spark, archive, labels, feed)
 
     def _save_as_csv(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> None:
         """Write each delivery byte for byte, in parts of bounded size that all have its header."""
@@ -119,41 +119,64 @@ class LandedTables:
         )
 
     def _part_counts(self, lines: DataFrame, deliveries: Sequence[Delivery]) -> list[int]:
-        sizes = dict(lines.groupBy("file_id").count().collect())
-        per_core = sum(sizes.values()) / self.data.spark.sparkContext.defaultParallelism
+        sizes = lines.groupBy("file_id").agg(F.count("*"), F.sum(F.octet_length("line"))).collect()
+        per_core = sum(size[1] for size in sizes) / self.data.spark.sparkContext.defaultParallelism
         part_lines = min(max(per_core / 2, self.min_part_lines), self.max_part_lines)
-        return [math.ceil(sizes.get(delivery.file_id, 1) / part_lines) for delivery in deliveries]
+        parts = {
+            file_id: math.ceil(max(count / part_lines, length / self.max_part_bytes))
+            for file_id, count, length in sizes
+        }
+        return [parts.get(delivery.file_id, 1) for delivery in deliveries]
 
 
 def _header_bytes(delivery: Delivery, feed: Feed) -> bytes:
-    """Never empty: a reader skips an empty line, and would take the next one for the header."""
-    return delivery.header_line.encode(feed.encoding, "replace") or b'""'
+    return delivery.header_line.encode(feed.encoding, "replace")
 
 
 @dataclass(frozen=True)
 class DownloadFolder:
-    """A folder of files as they were downloaded, named by their labels.
+    """A folder of files as they were downloaded: named by their labels, or lying at ``paths``.
 
     The files are read where they lie. Plain and bz2 files split, so a large year has many tasks.
-    A file's modification time serves as its id, which makes a newer download a new delivery.
+    A file's modification time serves as its id, which makes a newer download a new delivery. Its
+    header shows whether its lines end in LF or in CR LF.
     """
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str] | None = None
+
+    @classmethod
+    def as_planned(cls, manifests: DataFrame, lake: str) -> "DownloadFolder":
+        """The files that were put in a lake where the newest manifest's download plan says."""
+        plan = manifest.download_plan(manifest.newest(manifests)).where("status = 'ok'")
+        return cls(manifests.sparkSession, lake, dict(plan.select("label", "raw_path").collect()))
 
     def resolve(self, labels: Sequence[str]) -> list[Delivery]:
         """Look for each label's file and read its header."""
-        return run_together(self.spark, [lambda name=name: self._inspect(name) for name in labels])
+        return run_together(self.spark, [partial(self._inspect, label) for label in labels])
 
     def raw_lines(self, feed: Feed, deliveries: Sequence[Delivery], archive: str) -> DataFrame:
         """The lines of the files where they lie, which makes an archive needless."""
-        paths = [f"{self.folder}/{delivery.label}" for delivery in deliveries]
-        lines = line_reader(self.spark, feed).load(paths)
-        return lines.select(F.col("_metadata.file_name").alias("label"), "line")
+
+        def read(delivery: Delivery) -> DataFrame:
+            line = F.col("line")
+            if delivery.line_end == "\r\n":
+                line = F.regexp_replace(line, r"\r\z", "").alias("line")
+            lines = csv_lines.lines_of_file(self.spark, self._path(delivery.label), feed)
+            return lines.select(F.lit(delivery.label).alias("label"), line)
+
+        return reduce(DataFrame.union, map(read, deliveries))
+
+    def _path(self, label: str) -> str:
+        return f"{self.folder}/{label if self.paths is None else self.paths[label]}"
 
     def _inspect(self, label: str) -> Delivery:
-        storage, path = Storage(self.spark), f"{self.folder}/{label}"
+        if self.paths is not None and label not in self.paths:
+            return Delivery(label, NOT_LISTED)
+        storage, path = Storage(self.spark), self._path(label)
         if not storage.exists(path):
             return Delivery(label, NOT_LANDED)
-        header = self.spark.read.text(path).where("_metadata.file_block_start = 0").first()
-        return Delivery(label, LANDED, storage.modified_at(path), header.value if header else "")
+        header = csv_lines.header_of_file(self.spark, path, feed_of(label))
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        return Delivery(label, LANDED, storage.modified_at(path), header.rstrip("\r"), line_end)

@@ -31,11 +31,7 @@ MANIFEST_SCHEMA = """
     >>>
 """
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _ENTRY_COLUMNS = (
     "manifest_id",
@@ -62,14 +58,13 @@ def _is_json() -> Column:
     """Whether ``body`` is exactly one JSON value.
 
     On its own, from_json keeps the readable start of a cut-off document and ignores whatever
-    follows a whole one. Inside an envelope it has to read the body to its very end.
+    follows a whole one. So the body is read as the first of two elements of a list. The second is
+    its own digest, which no body can hold, and is reached only past the body's very end.
     """
-    envelope = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    shape = "values ARRAY<STRING>, closed BOOLEAN, corrupt STRING"
-    return F.exists(
-        F.array(F.from_json(envelope, shape, _STRICT_JSON)),
-        lambda read: read.closed.isNotNull() & read.corrupt.isNull() & (F.size(read.values) == 1),
-    )
+    mark = F.sha2("body", 256)
+    envelope = F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]'))
+    after_first = F.slice(F.from_json(envelope, "ARRAY<STRING>", _STRICT_JSON), 2, 2)
+    return after_first.eqNullSafe(F.array(mark))
 
 
 def _file_list() -> Column:

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
@@ -54,34 +54,33 @@ class Storage:
         if file_system.exists(destination) or not file_system.rename(location, destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def merge_into(self, source: str, target: str) -> None:
-        """Move all entries of one folder into another, merging subfolders that both have."""
-        present = set(self.names(target))
-        for name in self.names(source):
-            move = self.merge_into if name in present else self.move
-            move(f"{source}/{name}", f"{target}/{name}")
-
     def write_record(self, path: str, record: dict) -> None:
-        """Store a small record as JSON, in place of any earlier one."""
-        file_system, location = self._locate(path)
-        stream = file_system.create(location, True)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        """Store a small record as JSON, in place of any earlier one.
+
+        A record is a folder of two numbered copies. Only the older is ever overwritten, so a stop
+        in the middle of the write leaves the record as it was.
+        """
+        number = self._newest_copy(path)["number"] + 1
+        self.write_bytes(
+            f"{path}/{number % 2}.json", json.dumps({"number": number, "record": record}).encode()
+        )
 
     def read_record(self, path: str) -> dict:
-        """A stored record; empty if it was never written or its writer stopped halfway."""
+        """The last record that was written whole; empty if there is none."""
+        return self._newest_copy(path)["record"]
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         file_system, location = self._locate(path)
-        if not file_system.exists(location):
-            return {}
-        stream = file_system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        except json.JSONDecodeError:
-            return {}
-        finally:
-            stream.close()
+        with closing(file_system.create(location, True)) as stream:
+            stream.write(content)
+
+    def _newest_copy(self, path: str) -> dict:
+        copies = [{"number": 0, "record": {}}]
+        for name in self.names(path):
+            file_system, location = self._locate(f"{path}/{name}")
+            with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+                copies.append(json.loads(stream.readAllBytes()))
+        return max(copies, key=lambda copy: copy["number"])
 
     @contextmanager
     def working_folder(self, parent: str) -> Iterator[str]:

@@ -1,6 +1,8 @@
 """How a table's rows are laid out in files, and how some of its partitions are replaced."""
 
-from collections.abc import Iterable
+import math
+import zlib
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -8,20 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.session import small_frame
+from offblock.sources.clustering import FileCount, arrange_in_files
 from offblock.sources.storage import Storage
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The values of a table's partition columns, as text.
+Partition = Sequence[str | None]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and physical layout."""
+    """A table's name, columns and physical layout.
+
+    Only a partitioned table can be clustered. The default ``rows_per_file`` of a clustered table
+    are about 256 MiB of flights.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    rows_per_file: int = 8_000_000
 
     @classmethod
     def from_record(cls, name: str, record: dict) -> "Table":
@@ -36,31 +47,37 @@ class Table:
             "cluster_by": self.cluster_by,
         }
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, sizes: DataFrame | None = None, file_count: FileCount | None = None
+    ) -> DataFrame:
         """Distribute rows for writing: few files per partition, yet many tasks for a large one.
 
         The files of a clustered table cover disjoint ranges of the cluster columns, so a filter
-        on those skips whole files. A trailing hash lets a range end inside one heavy value. It
-        includes the row's input partition, which parts even equal rows and is the same on a retry.
+        on those skips whole files. See ``arrange_in_files`` for the other parameters; without
+        ``sizes``, the rows themselves are counted.
         """
         if not self.cluster_by:
             return rows.hint("rebalance", *self.partition_by)
-        order = (*self.partition_by, *self.cluster_by)
-        numbers = [name for name, kind in rows.dtypes if kind != "string"]
-        return (
-            rows.withColumn("_spread", F.hash(F.spark_partition_id(), *numbers))
-            .repartitionByRange(*order, "_spread")
-            .drop("_spread")
-            .sortWithinPartitions(*order)
-        )
+        if sizes is None:
+            sizes = rows.groupBy(*self.partition_by, *self.cluster_by).count()
+        file_count = file_count or (lambda _, count: math.ceil(count / self.rows_per_file))
+        return arrange_in_files(rows, sizes, self.partition_by, self.cluster_by, file_count)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A partition filter for just the partitions that ``rows`` belong to."""
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` belong to. An unpartitioned table has none."""
+        if not self.partition_by:
+            return []
+        as_text = (F.col(column).cast("string") for column in self.partition_by)
+        found = rows.select(*self.partition_by).distinct().select(*as_text)
+        return [tuple(values) for values in found.collect()]
+
+    def within(self, partitions: Iterable[Partition]) -> Column:
+        """A filter that lets a scan skip all other partitions."""
         if not self.partition_by:
             return F.lit(True)
         name = F.array(*(F.col(column).cast("string") for column in self.partition_by))
-        name = F.array_join(name, "/", null_replacement="")
-        return name.isin([found for (found,) in rows.select(name).distinct().collect()])
+        names = ["/".join(value or "" for value in values) for values in partitions]
+        return F.array_join(name, "/", null_replacement="").isin(names)
 
     def writer(self, arranged: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         """Overwrites everything ('static') or only the partitions that get rows ('dynamic')."""
@@ -73,7 +90,7 @@ class Table:
         )
 
     def overwrite_partitions(
-        self, arranged: DataFrame, folder: str, even_if_empty: Iterable[tuple] = ()
+        self, arranged: DataFrame, folder: str, even_if_empty: Iterable[Partition] = ()
     ) -> None:
         """Replace the partitions in ``folder`` that get rows, and touch no other's files.
 
@@ -90,7 +107,16 @@ class Table:
             if storage.names(path) == files:
                 small_frame(spark, [], stored).write.parquet(path, "overwrite")
 
-    def _partition_path(self, values: tuple) -> str:
+    def append(self, arranged: DataFrame, folder: str, prefix: str) -> None:
+        """Let the tasks add files to ``folder``, under names that start with an unused prefix."""
+        # Under an attempt number of its own, the write cannot commit what a stopped one left.
+        options = {
+            "mapreduce.output.basename": prefix,
+            "mapreduce.job.application.attempt.id": zlib.crc32(prefix.encode()) >> 1,
+        }
+        self.writer(arranged).mode("append").options(**options).save(folder)
+
+    def _partition_path(self, values: Partition) -> str:
         return "/".join(
             f"{column}={_NULL_PARTITION if value is None else value}"
             for column, value in zip(self.partition_by, values, strict=True)

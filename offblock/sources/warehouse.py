@@ -2,21 +2,27 @@
 
     <location>/<table>/a/, b/   the table's current version, and the one that it replaced
     <location>/_tables/         each table's layout, and which version is current
-    <location>/_journal/        rows of a rewrite that is under way
-    <location>/_appends/        which batches were appended
+    <location>/_views/          each view's query and column descriptions
+    <location>/_unfinished/     the rewrite or append that is under way on each table
+    <location>/_journal/        the rows of such a rewrite
+    <location>/_batches/        which batches were appended
+    <location>/_notes/          what jobs need to remember between runs
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.operators.joins import join_lookup
+from offblock.session import run_together
+from offblock.sources.catalog import Catalog
 from offblock.sources.scratch import new_folder
 from offblock.sources.storage import Storage
-from offblock.sources.tables import Table, identifier
+from offblock.sources.tables import Partition, Table, identifier
 
 
 class Warehouse:
@@ -26,28 +32,31 @@ class Warehouse:
         self.spark = spark
         self.storage = Storage(spark)
         self.database = database
-        create = f"CREATE DATABASE IF NOT EXISTS {identifier(database)}"
-        if location:
-            self.location = self.storage.absolute(location)
-            spark.sql(f"{create} LOCATION {_literal(self.location)}")
-        else:
-            spark.sql(create)
-            self.location = spark.catalog.getDatabase(database).locationUri
+        self.catalog = Catalog(spark, database, location and self.storage.absolute(location))
+        self.location = self.catalog.location
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared scratch folder."""
         return cls(spark, f"offblock_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """All that an earlier job left in a folder, in a new database. No data file is touched."""
+        warehouse = cls(spark, f"offblock_{uuid.uuid4().hex}", location)
+        warehouse.attach_tables()
+        return warehouse
+
     def qualified(self, name: str) -> str:
-        return f"{identifier(self.database)}.{identifier(name)}"
+        return self.catalog.qualified(name)
 
     def folder(self, name: str) -> str:
         return f"{self.location}/{name}"
 
     def files_of(self, name: str) -> str:
-        """The folder with the current version of a stored table."""
-        return f"{self.folder(name)}/{self._record(name)['version']}"
+        """The folder with the current version of a table."""
+        record = self._read("tables", name)
+        return record.get("external") or self.folder(record["version"])
 
     def table(self, name: str) -> DataFrame:
         """A table or view of this database, by name."""
@@ -57,189 +66,200 @@ class Warehouse:
         """A table with its columns in declared order; the catalog lists partition columns last."""
         return self.table(table.name).selectExpr(*map(identifier, table.schema.names))
 
+    def note(self, name: str) -> dict:
+        """What a job saved under this name; empty if nothing."""
+        return self._read("notes", name)
+
+    def save_note(self, name: str, note: dict) -> None:
+        self._write("notes", name, note)
+
     def define_external(self, table: Table, folder: str, file_format: str = "parquet") -> None:
-        """Name the files in ``folder`` as a table, without copying them."""
-        name = self.qualified(table.name)
-        if table.partition_by:
-            layout = f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))})"
-        else:
-            layout = "OPTIONS (recursiveFileLookup 'true')"
-        self._forget(table.name)
-        self.storage.make_folder(folder)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {identifier(file_format)} "
-            f"{layout} LOCATION {_literal(self.storage.absolute(folder))}"
-        )
-        self._refresh(table)
+        """Name the files in ``folder`` as a table, without copying them or ever changing them."""
+        self._point_at(table, external=self.storage.absolute(folder), format=file_format)
 
     def define_view(self, name: str, query: str, descriptions: dict[str, str]) -> None:
-        """Publish a query as a view. ``descriptions`` covers its columns, in their order."""
-        columns = ", ".join(
-            f"{identifier(column)} COMMENT {_literal(text)}"
-            for column, text in descriptions.items()
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}) AS {query}")
+        """Publish a query over ``catalog.DATABASE``, with its columns' descriptions in order."""
+        self.catalog.enter_view(name, query, descriptions)
+        self._write("views", name, {"query": query, "descriptions": descriptions})
 
     def attach_tables(self) -> None:
-        """Make every stored table readable by name, in a session whose catalog starts empty."""
-        for record in self.storage.names(f"{self.location}/_tables"):
-            self._attach(record.removesuffix(".json"))
-
-    def open(self, name: str) -> Table | None:
-        """The layout of a stored table, or None if there is none.
-
-        This enters the table in a catalog that has forgotten it, and completes a rewrite that
-        was broken off. Jobs call it before they derive anything from the table.
+        """Make every table and view readable by name, in a session whose catalog starts empty."""
+        for name in self.storage.names(self.folder("_tables")):
+            self._attach(name)
+        for name in self.storage.names(self.folder("_views")):
+            if (view := self._read("views", name)) and not self.catalog.lists(name):
+                self.catalog.enter_view(name, **view)
+
+    def open(self, name: str, *, only_reading: bool = False) -> Table | None:
+        """The layout of a table that the warehouse stores, or None if there is none.
+
+        This enters the table in a catalog that has forgotten it, completes a rewrite that was
+        broken off, and takes back an append that was. Jobs call it before they derive anything
+        from the table. One that is ``only_reading`` leaves appends alone, as a stream may be live.
         """
         table = self._attach(name)
-        if table and (journal := self.storage.read_record(self._journal_path(name))):
-            self._apply_journal(table, journal["folder"], table.arrange)
+        unfinished = self._read("unfinished", name) if table else {}
+        if "journal" in unfinished:
+            self._finish_rewrite(table, unfinished, table.arrange)
+        elif unfinished and not only_reading:
+            self._finish_append(table, unfinished)
         return table
 
-    def require(self, name: str) -> Table:
+    def require(self, name: str, *, only_reading: bool = False) -> Table:
         """Open a table that a job cannot do without."""
-        if table := self.open(name):
+        if table := self.open(name, only_reading=only_reading):
             return table
         raise LookupError(f"{self.location} holds no complete table {name}; load or build it first")
 
-    def create(self, table: Table) -> None:
+    def create(self, table: Table) -> Table:
         """Open the table, or start it empty if nothing has its name yet."""
-        if not self._is_listed(table.name) and not self.storage.exists(self.folder(table.name)):
-            self._save_record(table, version="a")
-        self.require(table.name)
+        if stored := self.open(table.name):
+            return stored
+        if not self.catalog.lists(table.name) and not self.storage.exists(self.folder(table.name)):
+            self._point_at(table, version=f"{table.name}/a")
+        return self.require(table.name)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create the table, or replace all that it held, with ``rows``.
+    def replace(self, table: Table, rows: DataFrame, sizes: DataFrame | None = None) -> None:
+        """Create the table, or replace all that it held, with ``rows``; see ``Table.arrange``.
 
         The new version is written beside the current one, which stays readable meanwhile and is
         still the table if the write fails.
         """
-        self._refuse_managed(table.name)
-        self.open(table.name)
-        version = "b" if self._record(table.name).get("version") == "a" else "a"
-        table.writer(table.arrange(rows)).save(f"{self.folder(table.name)}/{version}")
-        self._forget(table.name)
-        self._save_record(table, version)
-        self._attach(table.name)
+        version = self._spare_version(table)
+        table.writer(table.arrange(rows, sizes)).save(self.folder(version))
+        self._point_at(table, version=version)
 
     def replace_pair(self, passed: Table, failed: Table, rows: DataFrame, fails: Column) -> None:
-        """Replace two tables in one pass: one by the rows that fail a test, one by all others."""
+        """``replace`` two tables in one pass: one by the rows that fail a test, one by the rest."""
+        version = self._spare_version(passed, failed)
         routed = rows.withColumn("table", F.when(fails, failed.name).otherwise(passed.name))
-        folder = self.folder(passed.name)
-        Table(passed.name, routed.schema, partition_by=("table",)).writer(routed).save(folder)
+        both = Table(version, routed.schema, partition_by=("table",))
+        both.writer(routed).save(self.folder(version))
         for table in (passed, failed):
-            self.define_external(table, f"{folder}/table={table.name}")
-
-    def add_columns(self, table: Table) -> None:
-        """Add the declared columns that the stored table lacks. Its old files read them as null."""
-        stored = self.table(table.name).columns
-        if lacking := StructType([field for field in table.schema if field.name not in stored]):
-            self._save_record(table, self._record(table.name)["version"])
-            name = self.qualified(table.name)
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({lacking.toDDL()})")
+            self._point_at(table, version=f"{version}/table={table.name}")
+
+    def add_columns(self, name: str, columns: StructType) -> Table:
+        """The stored table with those columns added that it lacks. Old files read them as null."""
+        table = self.require(name)
+        if lacking := [field for field in columns if field.name not in table.schema.names]:
+            schema = StructType([*table.schema, *lacking])
+            self._write("tables", name, self._read("tables", name) | {"schema": schema.jsonValue()})
+        listed = self.table(name).columns
+        if unlisted := [field for field in columns if field.name not in listed]:
+            self.catalog.add_columns(name, StructType(unlisted))
+        return self.require(name)
 
     def overwrite_partitions(
-        self, table: Table, rows: DataFrame, even_if_empty: Iterable[tuple] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        sizes: DataFrame | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` belong to, with rows that can be derived again."""
+        """Replace these partitions, even if they get none, with rows that can be derived again."""
         self.require(table.name)
-        table.overwrite_partitions(table.arrange(rows), self.files_of(table.name), even_if_empty)
-        self._refresh(table)
+        arranged = table.arrange(rows, sizes)
+        table.overwrite_partitions(arranged, self.files_of(table.name), partitions)
+        self.catalog.refresh(table, partitions)
 
     def rewrite_partitions(
         self,
         table: Table,
         rows: DataFrame,
+        partitions: Sequence[Partition],
         arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` belong to; ``rows`` may come from the table itself.
+        """Like ``overwrite_partitions``, but ``rows`` may come from the table itself.
 
         Spark swaps partitions in one by one, so a stop in between could lose one. The new rows are
         therefore first saved whole in a journal, from which ``open`` can finish the swap.
         """
-        with self.storage.working_folder(f"{self.location}/_journal") as journal:
+        with self.storage.working_folder(self.folder("_journal")) as journal:
             rows.select(*table.schema.names).write.parquet(journal)
-            self.storage.write_record(self._journal_path(table.name), {"folder": journal})
-            self._apply_journal(table, journal, arrange or table.arrange)
+            rewrite = {"journal": journal, "partitions": partitions}
+            self._write("unfinished", table.name, rewrite)
+            self._finish_rewrite(table, rewrite, arrange or table.arrange)
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let ``rows`` replace the stored rows with their keys. A key must decide its partition."""
+    def add_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose ``key`` the table does not hold yet, and rewrite nothing."""
         self.create(table)
-        if not self.storage.names(self.files_of(table.name)):
-            self.overwrite_partitions(table, rows)
-            return
-        with self.storage.working_folder(f"{self.location}/_journal") as folder:
-            rows.select(*table.schema.names).write.parquet(folder)
-            changes = self.spark.read.schema(table.schema).parquet(folder)
-            touched = self.read(table).where(table.partitions_of(changes))
-            kept = join_lookup(touched, changes.select(*key), key, "left_anti")
-            self.rewrite_partitions(table, kept.unionByName(changes))
-
-    def append_once(self, table: Table, arranged: DataFrame, batch: str) -> None:
-        """Add rows to a table exactly once, however often the same ``batch`` name is offered.
-
-        The batch is written aside and noted as written; its files are then moved in. A repeat
-        skips the writing and moves only the files that are still aside.
-        """
-        self.create(table)
-        aside = f"{self.location}/_appends/{table.name}/{batch}"
-        if not self.storage.read_record(f"{aside}.json"):
-            table.writer(arranged).save(aside)
-            self.storage.write_record(f"{aside}.json", {"written": True})
-        self.storage.merge_into(aside, self.files_of(table.name))
-        self._refresh(table)
-
-    def _attach(self, name: str) -> Table | None:
-        record = self._record(name)
-        if not record:
-            return None
-        table = Table.from_record(name, record)
-        if not self._is_listed(name):
-            self.define_external(table, self.files_of(name))
-        return table
-
-    def _is_listed(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
-
-    def _forget(self, name: str) -> None:
-        """Take a table out of the catalog and leave its files."""
-        self._refuse_managed(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-
-    def _refuse_managed(self, name: str) -> None:
-        """A managed table is someone else's, and dropping it would delete its files."""
-        qualified = self.qualified(name)
-        if self._is_listed(name) and self.spark.catalog.getTable(qualified).tableType == "MANAGED":
-            raise ValueError(f"{qualified} is a managed table; drop or rename it first")
+        new = join_lookup(rows, self.read(table).select(*key), key, "left_anti")
+        self.append_once(uuid.uuid4().hex, (table, table.arrange(new), table.partitions_of(new)))
 
-    def _apply_journal(
-        self, table: Table, journal: str, arrange: Callable[[DataFrame], DataFrame]
+    def append_once(
+        self, batch: str, *additions: tuple[Table, DataFrame, Sequence[Partition]]
     ) -> None:
-        saved = self.spark.read.schema(table.schema).parquet(journal)
-        table.overwrite_partitions(arrange(saved), self.files_of(table.name))
-        self._refresh(table)
-        self.storage.write_record(self._journal_path(table.name), {})
+        """Add rows to several tables exactly once, however often the same ``batch`` is offered.
 
-    def _refresh(self, table: Table) -> None:
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table.name))
-        else:
-            self.spark.catalog.refreshTable(self.qualified(table.name))
+        An addition is a table, its arranged rows and their partitions. Tasks write the files in
+        place, and one record then commits them in all tables. Until then ``open`` takes them back.
+        """
+        for table, *_ in additions:
+            self.create(table)
+        if self._read("batches", batch):
+            return
+        prefix = f"part-{uuid.uuid4().hex}"
 
-    def _record(self, name: str) -> dict:
-        return self.storage.read_record(self._layout_path(name))
+        def add(table: Table, arranged: DataFrame, partitions: Sequence[Partition]) -> None:
+            append = {"batch": batch, "prefix": prefix, "partitions": partitions}
+            self._write("unfinished", table.name, append)
+            table.append(arranged, self.files_of(table.name), prefix)
 
-    def _save_record(self, table: Table, version: str) -> None:
-        record = table.as_record() | {"version": version}
-        self.storage.write_record(self._layout_path(table.name), record)
+        run_together(self.spark, [partial(add, *addition) for addition in additions])
+        self._write("batches", batch, {"prefix": prefix})
+        for table, *_ in additions:
+            self.open(table.name)
 
-    def _layout_path(self, name: str) -> str:
-        return f"{self.location}/_tables/{name}.json"
+    def _finish_rewrite(
+        self, table: Table, rewrite: dict, arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        saved = self.spark.read.schema(table.schema).parquet(rewrite["journal"])
+        table.overwrite_partitions(arrange(saved), self.files_of(table.name), rewrite["partitions"])
+        self.catalog.refresh(table, rewrite["partitions"])
+        self._write("unfinished", table.name, {})
+
+    def _finish_append(self, table: Table, append: dict) -> None:
+        """Publish a committed batch, or rewrite without it the partitions that it has reached."""
+        self.catalog.refresh(table, append["partitions"])
+        if self._read("batches", append["batch"]).get("prefix") != append["prefix"]:
+            is_stray = F.col("_metadata.file_name").startswith(append["prefix"])
+            rows = self.table(table.name)
+            strays = rows.where(table.within(append["partitions"]) & is_stray)
+            if not strays.isEmpty():
+                reached = table.partitions_of(strays)
+                others = rows.where(table.within(reached) & ~is_stray)
+                self.rewrite_partitions(table, others, reached)
+        self._write("unfinished", table.name, {})
+
+    def _spare_version(self, *tables: Table) -> str:
+        """A folder for the next version of these tables that holds the current one of none."""
+        for table in tables:
+            self.catalog.refuse_managed(table.name)
+            self.open(table.name)
+        current = [self._read("tables", table.name).get("version", "") for table in tables]
+        versions = (f"{'-'.join(table.name for table in tables)}/{letter}" for letter in "abc")
+        return next(one for one in versions if not any(held.startswith(one) for held in current))
+
+    def _point_at(self, table: Table, **files: str) -> None:
+        self.catalog.forget(table.name)
+        try:
+            self._write("tables", table.name, table.as_record() | files)
+        finally:
+            self._attach(table.name)
 
-    def _journal_path(self, name: str) -> str:
-        return f"{self.location}/_journal/{name}.json"
+    def _attach(self, name: str) -> Table | None:
+        record = self._read("tables", name)
+        if not record:
+            return None
+        table = Table.from_record(name, record)
+        if not self.catalog.lists(name):
+            folder = self.files_of(name)
+            self.storage.make_folder(folder)
+            self.catalog.enter_table(table, folder, record.get("format", "parquet"))
+        return None if "external" in record else table
 
+    def _read(self, kind: str, name: str) -> dict:
+        return self.storage.read_record(self.folder(f"_{kind}/{name}"))
 
-def _literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _write(self, kind: str, name: str, record: dict) -> None:
+        self.storage.write_record(self.folder(f"_{kind}/{name}"), record)

@@ -1,11 +1,15 @@
 """Streams that only add rows: raw lines to the lake, and flights to the fact table."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from offblock.plans.fact import FACT, fact_rows
+from offblock.plans.fact import FACT, fact_rows, fact_sizes, month_partitions
+from offblock.plans.load import FLIGHTS_TABLE
+from offblock.plans.refresh import months_of
 from offblock.plans.staging import stage
 from offblock.schemas import FLIGHTS, STRING, struct
 from offblock.session import small_frame
@@ -43,14 +47,21 @@ def read_ingested(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def grow_fact(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Append arriving flights to the fact table, each in its own month however late it comes.
 
-    The table is the one that batch jobs build, refresh and recluster. A batch that is replayed
-    after a failure is recognised by its stream's id and its number, and adds nothing.
+    The same commit adds them to the flights table, from which refreshes and rebuilds derive the
+    fact table. A batch that is replayed after a failure is recognised by its stream's id and its
+    number, and adds nothing.
     """
+    source = dataclasses.replace(warehouse.create(FLIGHTS_TABLE), schema=FLIGHTS)
     warehouse.create(FACT)
 
     def append(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = FACT.arrange(fact_rows(stage(batch), warehouse.table))
-        warehouse.append_once(FACT, rows, f"{stream}-{number}")
+        staged, read = stage(batch), warehouse.table
+        facts = FACT.arrange(fact_rows(staged, read), fact_sizes(staged, read))
+        warehouse.append_once(
+            f"{stream}-{number}",
+            (source, source.arrange(batch), source.partitions_of(batch)),
+            (FACT, facts, month_partitions(months_of(batch))),
+        )
 
     return [flights.writeStream.foreachBatch(append)]

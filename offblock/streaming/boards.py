@@ -3,11 +3,13 @@
 Each is an aggregation whose parts merge in any order, so batch sizes, order of arrival and
 restarts make no difference. Tasks pre-aggregate, so a heavy key sends one row per task to the
 state store. There is no watermark, because no report is too late. After each batch the keys that
-changed are upserted into a warehouse table.
+changed are upserted into a ``ChangeLog``, which appends them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,9 +36,13 @@ from offblock.schemas import (
     TIMESTAMP,
     struct,
 )
+from offblock.session import ship_with_tasks
+from offblock.sources.change_log import ChangeLog
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 
+ship_with_tasks(__name__)
+
 DEPARTURE_BOARD = Table(
     "departure_board",
     struct(
@@ -47,9 +53,7 @@ DEPARTURE_BOARD = Table(
         late_departures=BIGINT,
         avg_dep_delay=DOUBLE,
         max_dep_delay=DOUBLE,
-        year=BIGINT,
     ),
-    partition_by=("year",),
 )
 
 AIRCRAFT_STATE = Table(
@@ -66,9 +70,7 @@ AIRCRAFT_STATE = Table(
 )
 
 LATEST_CORRECTIONS = Table(
-    "latest_corrections",
-    StructType([*FLIGHT_CORRECTIONS, *struct(version_count=BIGINT)]),
-    partition_by=("year",),
+    "latest_corrections", StructType([*FLIGHT_CORRECTIONS, *struct(version_count=BIGINT)])
 )
 
 # The Parquet folder in the warehouse that quarantines streamed corrections without a whole key.
@@ -78,9 +80,13 @@ INCOMPLETE_CORRECTIONS = "incomplete_corrections"
 def _upserting(
     changes: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str]
 ) -> DataStreamWriter:
-    warehouse.create(table)
-    writer = changes.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, _: warehouse.upsert(table, batch, key))
+    log = ChangeLog(warehouse, table, key)
+    return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: log.upsert(rows))
+
+
+def _without_near_resends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["correction_id"], return_index=True)[1])
 
 
 def track_departures(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
@@ -88,7 +94,7 @@ def track_departures(flights: DataFrame, warehouse: Warehouse) -> list[DataStrea
     delay = F.when(operated(), F.col("depdelay"))
     board = (
         dated(flights.where(present("origin")))
-        .groupBy("origin", "date", "year")
+        .groupBy("origin", "date")
         .agg(
             F.count("*").alias("flights"),
             F.count_if(cancelled()).alias("cancelled_flights"),
@@ -121,13 +127,12 @@ def track_aircraft(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamW
 def track_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Keep each corrected flight's latest version, and set aside those without a whole key.
 
-    Resent messages are dropped by id, with a state entry each, so no flight's state grows. They
-    are dropped per input partition first, or all copies of a message would meet in one task.
+    Resent messages are dropped by id, with a state entry each, so no flight's state grows. Tasks
+    first thin out the copies they hold, without state, or all copies would meet in one task.
     """
     latest = (
         corrections.where(has_whole_key())
-        .withColumn("source", F.spark_partition_id())
-        .dropDuplicates(["correction_id", "source"])
+        .mapInArrow(_without_near_resends, corrections.schema)
         .dropDuplicates(["correction_id"])
         .groupBy(*FLIGHT_KEY)
         .agg(latest_version().alias("latest"), F.count("*").alias("version_count"))

@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.plans.fact import FACT, published
-from offblock.plans.sandbox import source_warehouse
+from offblock.plans import load, refresh
+from offblock.plans.corrections import merge_corrections
+from offblock.plans.fact import FACT, published, rebuild_fact
+from offblock.plans.queries import ingest_airports
 from offblock.schemas import FLIGHT_COLUMNS
 from offblock.sources.dataset import Dataset
 from offblock.sources.lake import ACCEPTED
@@ -33,16 +35,31 @@ def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that results from appending flights as they arrive."""
-    warehouse = source_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    load.expose_sources(warehouse, Dataset(spark, data_dir), load.DIMENSION_TABLES)
     _replay(spark, data_dir, "flights", partial(appends.grow_fact, warehouse=warehouse))
     return published(warehouse.read(FACT))
 
 
+def maintain_live_warehouse(spark: SparkSession, data_dir: str, live_from: int = 2007) -> DataFrame:
+    """The fact table after streamed flights, corrections and new airports have all reached it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    flights, is_history = data.table("flights"), f"(year < {live_from}) IS TRUE"
+    load.store_sources(warehouse, data, flights=flights.where(is_history))
+    rebuild_fact(warehouse)
+    grow = partial(appends.grow_fact, warehouse=warehouse)
+    replay(flights.where(f"NOT {is_history}"), grow, new_folder(spark, "stream"))
+    winners = merge_corrections(warehouse, data.table("flight_corrections"))
+    refresh.refresh_months(warehouse, refresh.months_of(winners))
+    refresh.refresh_airports(warehouse, ingest_airports(spark, data_dir))
+    return published(warehouse.read(FACT))
+
+
 def stream_origin_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each origin's daily departures, delays and cancellations."""
     warehouse = Warehouse.scratch(spark)
     _replay(spark, data_dir, "flights", partial(boards.track_departures, warehouse=warehouse))
-    return warehouse.read(boards.DEPARTURE_BOARD).drop("year")
+    return warehouse.read(boards.DEPARTURE_BOARD)
 
 
 def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from offblock.sources.storage import Storage
+
 
 class Stopped(Exception):
     """A made-up crash."""
@@ -23,3 +25,17 @@ def stopping_at(owner: object, method: str, when: Callable[..., bool] | None = N
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
         patch.setattr(owner, method, maybe_stop)
         yield
+
+
+@contextmanager
+def tearing_record(name: str) -> Iterator:
+    """The block must die halfway through writing a record that has ``name`` in its path."""
+    write = Storage.write_bytes
+
+    def writes_half(storage: Storage, path: str, content: bytes) -> bool:
+        if name in path:
+            write(storage, path, content[: len(content) // 2])
+        return name in path
+
+    with stopping_at(Storage, "write_bytes", writes_half):
+        yield

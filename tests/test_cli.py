@@ -82,7 +82,7 @@ def test_from_downloads_to_the_dashboard(tmp_path, capsys):
     assert (origin["flights"], origin["avg_dep_delay"]) == (4, 15.0)
 
     (route,) = result_of(tmp_path, "analyse", "distance_check", *warehouse())
-    assert (route["flights"], route["usual_distance"]) == (3, 500)
+    assert (route["flights"], route["usual_distance"]) == (4, 500)
 
     model = ["--model", tmp_path / "model"]
     run("train", "delay", "--held-out-from", 2007, *model, *warehouse())
@@ -102,6 +102,33 @@ def test_downloads_are_planned_from_a_manifest_file(tmp_path):
     }
 
 
+def test_files_placed_as_planned_are_ingested_and_followed_up(tmp_path):
+    entries = [manifest_entry(f"{year}.csv.bz2", "some id") for year in (2006, 2007)]
+    listed, lake = tmp_path / "manifest.json", ["--lake", tmp_path / "lake"]
+    listed.write_text(manifest_body(entries))
+    plan = {row["label"]: row for row in result_of(tmp_path, "plan-downloads", listed)}
+    raw, typed = (tmp_path / "lake" / plan["2007.csv.bz2"][k] for k in ("raw_path", "parquet_path"))
+    raw.parent.mkdir(parents=True)
+    header = b"Year,Month,DayofMonth,Gate\n"
+    raw.write_bytes(bz2.compress(header + b"2007,7,1,A\n\n  \n2007,8,1"))
+
+    report = {row["label"]: row for row in result_of(tmp_path, "ingest-planned", listed, *lake)}
+    assert list(report["2007.csv.bz2"].values())[3:] == ["loaded", 4, 1, 1, 2, 2 * 26]
+    assert [report[f"{y}.csv.bz2"]["status"] for y in (2005, 2006)] == ["missing", "not_landed"]
+    assert pq.read_table(typed)["month"].to_pylist() == [7, 8]
+
+    warehouse = ["--database", f"test_{uuid.uuid4().hex}", "--warehouse", tmp_path / "warehouse"]
+    assert len(result_of(tmp_path, "run-all", "--manifest", listed, *lake, *warehouse)) == 2
+    (column,) = result_of(tmp_path, "undeclared-columns", *lake)
+    assert list(column.values()) == ["2007.csv.bz2", 4, "Gate"]
+
+    raw.write_bytes(bz2.compress(header + b"2007,7,2,B\n"))
+    months = result_of(tmp_path, "apply-redeliveries", "--manifest", listed, *lake, *warehouse)
+    assert sorted((row["rows_before"], row["rows_after"]) for row in months) == [(1, 0), (1, 1)]
+    described = result_of(tmp_path, "describe", *warehouse)
+    assert [row["row_count"] for row in described if row["object_name"] == "flights"] == [1] * 29
+
+
 def test_lines_are_streamed_into_a_lake(tmp_path):
     tables = landed_tables(yearly_download(2007, 8))
     write_records(tmp_path / "inbox/a.parquet", tables["flight_lines"], schemas.BINARY_LINES)

@@ -18,10 +18,10 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, lake, ware
     landing = LandedTables(Dataset(spark, write_tables(tmp_path / "input", tables)))
     run = partial(run_elt, spark, landing, lake.root, warehouse_folder=warehouse.location)
 
-    with stopping_at(Warehouse, "replace", lambda _, table, rows: table.name == "flights"):
+    with stopping_at(Warehouse, "replace", lambda _, table, *rows: table.name == "flights"):
         run(f"{warehouse.database}_1", run_id="night")
     ingested = data_files(tmp_path / "lake")
-    with stopping_at(Warehouse, "replace", lambda _, table, rows: table == FACT):
+    with stopping_at(Warehouse, "replace", lambda _, table, *rows: table == FACT):
         run(f"{warehouse.database}_2", run_id="night")
     loaded = data_files(tmp_path / "warehouse/flights")
 

@@ -1,8 +1,10 @@
 """The staging view and the fact table: their layout, their switches and their upkeep."""
 
+import dataclasses
 import datetime
 import math
 import random
+import re
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,17 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from offblock import schemas
-from offblock.analytics.dashboard import city_slice, monthly_delay
+from offblock.analytics.dashboard import city_slice
 from offblock.plans import compaction, refresh
 from offblock.plans.corrections import QUARANTINE, merge_corrections
-from offblock.plans.fact import FACT, fact_rows, in_months, rebuild_fact, unstored_fact
+from offblock.plans.fact import FACT, fact_rows, fact_sizes, flown_in, in_months, rebuild_fact
 from offblock.plans.load import FLIGHTS_TABLE, expose_sources
 from offblock.plans.staging import STAGING_VIEW, publish_staging_view, stage
 from offblock.sources.dataset import Dataset
 from offblock.sources.warehouse import Warehouse
 from tests.builders import DIMENSIONS, correction, data_files, flight, records_frame, write_tables
 from tests.comparison import assert_same_rows, plan_of, rows_of, scanned_folders
-from tests.faults import stopping_at
+from tests.faults import stopping_at, tearing_record
 
 JUNE, JULY, AUGUST = (datetime.date(2007, month, 1) for month in (6, 7, 8))
 
@@ -75,13 +77,27 @@ def test_strict_staging_fails_on_an_impossible_date_only(spark):
         stage(records_frame(spark, [flight(month=2, dayofmonth=30)]), strict=True).collect()
 
 
-def test_an_analysis_shuffles_no_flights_and_reads_few_columns(spark, small_dir, configure):
-    configure("spark.sql.maxMetadataStringLength", 10_000)
-    plan = plan_of(monthly_delay(unstored_fact(Dataset(spark, small_dir))))
-    assert plan.count("BroadcastHashJoin") == 4
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "EqualTo(cancelled,0)" in plan
-    assert "taxiin" not in plan and "manufacturer" not in plan
+def test_a_reopened_view_is_described_and_follows_its_table(spark, tmp_path, warehouse):
+    warehouse.replace(FLIGHTS_TABLE, records_frame(spark, [flight()]))
+    publish_staging_view(warehouse)
+    files = data_files(tmp_path)
+    again = Warehouse.reopen(spark, warehouse.location)
+    assert data_files(tmp_path) == files
+    assert all(field.metadata["comment"] for field in again.table(STAGING_VIEW).schema)
+    again.replace(FLIGHTS_TABLE, records_frame(spark, [flight(cancelled=1)] * 2))
+    assert_same_rows(again.table(STAGING_VIEW).select("cancellation_status"), [("Yes",)] * 2)
+
+
+def test_files_follow_the_size_of_each_month_and_rough_sizes_lose_no_row(tmp_path, warehouse):
+    give_sources(warehouse, tmp_path, mixed_flights(700, months=(6, 7, 7, 7, 7, 7, 8)))
+    staged = stage(warehouse.table("flights"))
+    sizes = fact_sizes(staged.where("month < 8"), warehouse.table)
+    assert plan_of(sizes).count("Join") == 1
+    small_files = dataclasses.replace(FACT, rows_per_file=150)
+    warehouse.replace(small_files, fact_rows(staged, warehouse.table), sizes)
+    assert [len(month_files(tmp_path, month)) for month in (JUNE, JULY, AUGUST)] == [1, 4, 1]
+    assert_clustered(month_files(tmp_path, JULY))
+    assert_fact_is_current(warehouse)
 
 
 def test_the_fact_table_is_laid_out_by_month_and_place(tmp_path, warehouse, configure):
@@ -99,11 +115,11 @@ def test_the_fact_table_is_laid_out_by_month_and_place(tmp_path, warehouse, conf
     assert [row[:3] for row in rows_of(one_city)] == [(period[0], "AAA", "Zeno")]
 
 
-def test_copies_of_one_flight_are_written_by_several_tasks(spark, tmp_path, warehouse, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_copies_of_one_flight_are_written_by_several_tasks(spark, tmp_path, warehouse):
     give_sources(warehouse, tmp_path, [])
     copies = records_frame(spark, [flight()] * 90)
-    warehouse.replace(FACT, fact_rows(stage(copies), warehouse.table))
+    small_files = dataclasses.replace(FACT, rows_per_file=10)
+    warehouse.replace(small_files, fact_rows(stage(copies), warehouse.table))
     assert len(month_files(tmp_path, JULY)) > 1
 
 
@@ -135,11 +151,32 @@ def test_corrections_may_come_in_any_order_and_again(spark, warehouse, order):
     assert_same_rows(warehouse.read(QUARANTINE).select("correction_id"), [(3,)])
 
 
+def test_a_merge_that_stops_inside_the_tables_record_can_be_repeated(spark, warehouse):
+    warehouse.replace(FLIGHTS_TABLE, records_frame(spark, [flight(), flight(flightnum=2)]))
+    batch = records_frame(spark, [correction(1, 1, arrdelay=9)], schemas.FLIGHT_CORRECTIONS)
+    with tearing_record("_tables/flights"):
+        merge_corrections(warehouse, batch)
+    again = Warehouse.reopen(spark, warehouse.location)
+    merge_corrections(again, batch)
+    assert_same_rows(again.table("flights").select("flightnum", "arrdelay"), [(1, 9.0), (2, 5.0)])
+
+
+def test_every_scan_of_a_refresh_is_filtered_also_for_undated_flights(spark, odd_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    flights = Dataset(spark, odd_dir).table("flights")
+    chosen = flown_in(flights, [JULY, None])
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(chosen))
+    assert pushed and all("(year," in filters and "(month," in filters for filters in pushed)
+    wanted = stage(flights).where("date IS NULL OR trunc(date, 'month') = '2007-07-01'")
+    assert_same_rows(stage(chosen), rows_of(wanted))
+
+
 def test_corrections_refresh_only_their_months(spark, tmp_path, warehouse):
     give_sources(warehouse, tmp_path, [])
     warehouse.replace(FLIGHTS_TABLE, records_frame(spark, [*mixed_flights(60), flight(year=None)]))
     rebuild_fact(warehouse)
     june = month_files(tmp_path, JUNE)
+    june_flights = data_files(tmp_path / "warehouse/flights/a/year=2007/month=6")
 
     restated = [correction(1, 1), correction(2, 1, dayofmonth=32), correction(3, 1, year=1)]
     corrections = records_frame(spark, restated, schemas.FLIGHT_CORRECTIONS)
@@ -149,6 +186,7 @@ def test_corrections_refresh_only_their_months(spark, tmp_path, warehouse):
     assert_fact_is_current(warehouse)
     assert_clustered(month_files(tmp_path, JULY))
     assert month_files(tmp_path, JUNE) == june
+    assert june_flights and june_flights.items() <= data_files(tmp_path / "warehouse").items()
 
 
 def test_a_refreshed_month_without_flights_is_emptied(spark, tmp_path, warehouse):
@@ -176,18 +214,25 @@ def test_a_stopped_airport_refresh_can_be_repeated(spark, tmp_path, warehouse):
     assert pq.read_table(tmp_path / "input/airports.parquet").num_rows == 3
 
 
-@pytest.mark.parametrize("target_bytes", [40_000, compaction.TARGET_FILE_BYTES])
-def test_reclustering_keeps_the_rows_and_needs_few_files(spark, tmp_path, warehouse, target_bytes):
+@pytest.mark.parametrize(("target_bytes", "files"), [(45_000, 2), (100_000, 1)])
+def test_reclustering_keeps_the_rows_in_few_files(spark, tmp_path, warehouse, target_bytes, files):
     give_sources(warehouse, tmp_path, [])
-    for size in (200, 201, 202):
+    for size in (3000, 3001, 3002):
         flights = records_frame(spark, mixed_flights(size, months=(7, 7, None)))
-        warehouse.append_once(FACT, fact_rows(stage(flights), warehouse.table), f"batch-{size}")
+        batch = fact_rows(stage(flights), warehouse.table)
+        warehouse.append_once(f"batch-{size}", (FACT, batch, [("2007-07-01",), (None,)]))
     rows, worn = rows_of(warehouse.read(FACT)), month_files(tmp_path, JULY)
-    needed = math.ceil(sum(path.stat().st_size for path in worn) / target_bytes)
 
+    def needed(paths: dict[Path, int]) -> int:
+        return math.ceil(sum(path.stat().st_size for path in paths) / target_bytes)
+
+    assert needed(worn) > files
     before = compaction.recluster(warehouse, target_bytes=target_bytes)
     assert_same_rows(warehouse.read(FACT), rows)
     assert_clustered(month_files(tmp_path, JULY))
     report = {row[0]: row[-2:] for row in rows_of(compaction.recluster_report(warehouse, before))}
     assert report.keys() == {JULY, None}
-    assert report[JULY] == (len(worn), needed)
+    assert report[JULY] == (len(worn), files)
+    assert needed(month_files(tmp_path, JULY)) == files
+    compaction.recluster(warehouse, [JULY], target_bytes)
+    assert len(month_files(tmp_path, JULY)) == files

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from offblock.plans.backfill import Ledger, backfill
-from offblock.plans.ingest import ingest_dimension, ingest_years
+from offblock.plans.ingest import ingest_dimension, ingest_years, undeclared_report
 from offblock.sources.dataset import Dataset
 from offblock.sources.feeds import DIMENSION_FEEDS, FLIGHT_FEED
 from offblock.sources.lake import Lake
@@ -103,6 +103,39 @@ def test_a_downloaded_list_may_quote_its_header(spark, tmp_path, lake):
     assert_same_rows(airports, [("AAA", "Alder, Ünë", None, None, 40.5, None)])
 
 
+@pytest.mark.parametrize("downloaded", [False, True])
+def test_every_line_is_accepted_quarantined_or_empty(spark, tmp_path, lake, downloaded):
+    names = ["a￿b", "￾c", "d\re", "﻿\x00\x85 "]
+    lines = ["￾X,first", *(f"X,{name}" for name in names), "", "  ", "code,description", 'a"']
+    carriers = Download("carriers.csv", lines, "code,description")
+    flights = Download("2000.csv.bz2", ["", "1", "   ", "\t", "FlightNum", "2", ""], "FlightNum")
+    landing = land(spark, tmp_path / "tables", carriers, flights)
+    if downloaded:
+        (tmp_path / carriers.label).write_bytes("\n".join([carriers.header, *lines]).encode())
+        text = "".join(f"{line}\n" for line in [flights.header, *flights.lines])
+        (tmp_path / flights.label).write_bytes(bz2.compress(text.encode()))
+        landing = DownloadFolder(spark, str(tmp_path))
+
+    accepted = [("￾X", "first"), ("  ", None), ("code", "description")]
+    accepted += [("X", name) for name in names]
+    assert_same_rows(ingest_dimension(lake, landing, carriers.label), accepted)
+    assert_same_rows(lake.quarantine(DIMENSION_FEEDS[carriers.label]).select("line"), [('a"',)])
+    ingest_years(lake, landing, [2000])
+    assert_same_rows(flight_numbers(lake), [(2000, 1), (2000, 2)])
+    assert_same_rows(lake.quarantine(FLIGHT_FEED).select("line"), zip(["   ", "\t", "FlightNum"]))
+
+
+def test_undeclared_columns_are_kept_and_reported(spark, tmp_path, lake):
+    carriers = Download("carriers.csv", ['XA,"a, b",xa', "XB,NA"], "Code,Founded,CODE")
+    landing = land(spark, tmp_path, carriers, Download("2000.csv.bz2", [], "Year,Remarks"))
+    ingest_dimension(lake, landing, carriers.label)
+    ingest_years(lake, landing, [2000])
+    kept = lake.with_undeclared(DIMENSION_FEEDS[carriers.label]).select("code", "undeclared.value")
+    assert_same_rows(kept, [("XA", ["a, b", "xa"]), ("XB", [None, None])])
+    columns = [("carriers.csv", 2, "Founded"), ("carriers.csv", 3, "CODE")]
+    assert_same_rows(undeclared_report(lake), [*columns, ("2000.csv.bz2", 2, "Remarks")])
+
+
 def test_a_stopped_backfill_resumes_and_loads_no_year_twice(spark, tmp_path, lake):
     downloads = [yearly_download(1997, 1), yearly_download(1998, 2, 3), yearly_download(2000, 9)]
     tables = landed_tables(*downloads, Download("1999.csv.bz2", ["x"]))

@@ -87,6 +87,8 @@ def test_corrupted_manifests_are_listed_or_reported(spark, warehouse):
     pieces = [*"{}[],:\"'\\ \n\t\x00é0-./", "", "null", "//", "\\u00e9", "\\x"]
     whole = manifest_body([manifest_entry("a", "id/1"), manifest_entry("b", "id/2")])
     bodies = [corrupted(chance, whole, pieces) for _ in range(2000)]
+    endings = ['],"x":[', '],"closed":true} junk', "]", ",1", ',"x"]', "] junk", ',"', " "]
+    bodies += [whole + ending for ending in endings]
     listed, unreadable = [], []
     for number, body in enumerate(bodies):
         try:

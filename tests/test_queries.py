@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from offblock import statements
 from offblock.registry import QUERIES
@@ -15,7 +15,7 @@ WITH_STATEMENT = [name for name in QUERIES if statements.has_statement(name)]
 
 # The other queries have tests of their own for their values, and only need to survive no input.
 CASES = [(name, tables) for tables in ("odd_dir", "small_dir") for name in WITH_STATEMENT]
-CASES += [(name, "empty_dir") for name in QUERIES]
+CASES += [(name, "empty_dir") for name in QUERIES if name != "reopen_warehouse"]
 
 _DOES_NOT_SCALE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -23,9 +23,13 @@ _DOES_NOT_SCALE = re.compile(
 )
 
 
+def _assert_scales(rows: DataFrame) -> None:
+    assert not _DOES_NOT_SCALE.search(plan_of(rows))
+
+
 def _check(spark: SparkSession, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
-    assert not _DOES_NOT_SCALE.search(plan_of(result))
+    _assert_scales(result)
     if name in WITH_STATEMENT:
         assert_matches_sql(result, folder, statements.statement(name))
     else:
@@ -34,13 +38,23 @@ def _check(spark: SparkSession, name: str, folder: str) -> None:
 
 @pytest.fixture(scope="module")
 def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run a few at a time: one small query leaves most cores idle."""
+    """The selected cases, run a few at a time: one small query leaves most cores idle.
+
+    The plan of all that a query writes on its way is checked like that of its result.
+    """
+    start_write = DataFrameWriter.__init__
+
+    def checked_write(writer: DataFrameWriter, rows: DataFrame) -> None:
+        _assert_scales(rows)
+        start_write(writer, rows)
+
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if item.function is test_query
     ]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "__init__", checked_write)
         yield {
             (name, tables): pool.submit(_check, spark, name, request.getfixturevalue(tables))
             for name, tables in selected

@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from offblock import schemas
-from offblock.plans.fact import FACT
-from offblock.plans.load import expose_sources
+from offblock.plans import refresh
+from offblock.plans.fact import FACT, rebuild_fact
+from offblock.plans.load import DIMENSION_TABLES, expose_sources, store_sources
+from offblock.sources.catalog import Catalog
 from offblock.sources.dataset import Dataset
 from offblock.sources.lake import ACCEPTED, REJECTED
-from offblock.sources.storage import Storage
-from offblock.sources.tables import Table
 from offblock.streaming import appends, arrivals, boards
 from tests.builders import (
     DIMENSIONS,
@@ -26,7 +26,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_same_rows
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, stopping_at, tearing_record
 
 
 def deliver(spark, folder: Path, job: arrivals.Job, schema, *records: dict) -> None:
@@ -58,29 +58,57 @@ def test_each_line_is_ingested_once_across_restarts(spark, tmp_path):
 
 
 def test_a_replayed_batch_adds_no_fact_rows(spark, tmp_path, warehouse):
-    expose_sources(warehouse, Dataset(spark, write_tables(tmp_path / "input", DIMENSIONS)))
+    data = Dataset(spark, write_tables(tmp_path / "input", DIMENSIONS))
+    expose_sources(warehouse, data, DIMENSION_TABLES)
     job = partial(appends.grow_fact, warehouse=warehouse)
     send = partial(deliver, spark, tmp_path, job, schemas.FLIGHTS)
     send(flight())
-    with stopping_at(Storage, "move", lambda _, source, target: "2007-07" in target):
+    with tearing_record("_batches"):
         send(flight(year=1990), flight())
     send()
     fact = warehouse.read(FACT).selectExpr("year(month_start)", "origin_airport_city")
     assert_same_rows(fact, [(1990, "Zeno"), (2007, "Zeno"), (2007, "Zeno")])
 
 
+def test_streamed_flights_outlast_corrections_refreshes_and_rebuilds(spark, tmp_path, warehouse):
+    def assert_facts(city: str, *delays: float) -> None:
+        facts = warehouse.read(FACT).select("flightnum", "arrdelay_filled", "origin_airport_city")
+        assert_same_rows(facts, [(number, delay, city) for number, delay in enumerate(delays, 1)])
+
+    tables = write_tables(tmp_path / "input", DIMENSIONS | {"flights": [flight()]})
+    store_sources(warehouse, Dataset(spark, tables))
+    rebuild_fact(warehouse)
+    job = partial(appends.grow_fact, warehouse=warehouse)
+    send = partial(deliver, spark, tmp_path, job, schemas.FLIGHTS)
+    with stopping_at(Catalog, "refresh"):
+        send(flight(flightnum=2), flight(flightnum=3))
+
+    restated = [correction(1, 1, arrdelay=10), correction(2, 1, flightnum=2, arrdelay=20)]
+    refresh.apply_corrections(warehouse, records_frame(spark, restated, schemas.FLIGHT_CORRECTIONS))
+    assert_facts("Zeno", 10.0, 20.0, 5.0)
+    send(flight(flightnum=4))
+    send()
+    assert_facts("Zeno", 10.0, 20.0, 5.0, 5.0)
+
+    edition = records_frame(spark, [{"iata": "AAA", "city": "Newer"}], schemas.AIRPORTS)
+    refresh.refresh_airports(warehouse, edition)
+    assert_facts("Newer", 10.0, 20.0, 5.0, 5.0)
+    rebuild_fact(warehouse)
+    assert_facts("Newer", 10.0, 20.0, 5.0, 5.0)
+
+
 def test_a_late_report_corrects_the_board_once_despite_a_stop(spark, tmp_path, warehouse):
     job = partial(boards.track_departures, warehouse=warehouse)
     send = partial(deliver, spark, tmp_path, job, schemas.FLIGHTS)
     send(flight(year=1990), flight(depdelay=None), flight(origin=None))
-    with stopping_at(Table, "overwrite_partitions"):
+    with stopping_at(Catalog, "refresh"):
         send(flight(year=1990, depdelay=15), flight(year=1990, cancelled=1, depdelay=99))
     send()
     expected = [
         ("AAA", datetime.date(1990, 7, 2), 3, 1, 1, 10.0, 15.0),
         ("AAA", datetime.date(2007, 7, 2), 1, 0, 0, None, None),
     ]
-    assert_same_rows(warehouse.read(boards.DEPARTURE_BOARD).drop("year"), expected)
+    assert_same_rows(warehouse.read(boards.DEPARTURE_BOARD), expected)
 
 
 def test_a_late_report_counts_but_does_not_move_the_aircraft(spark, tmp_path, warehouse):

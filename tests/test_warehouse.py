@@ -3,16 +3,17 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from offblock.plans.load import FLIGHTS_TABLE, load_drifted, load_table
 from offblock.schemas import BIGINT, STRING, struct
 from offblock.session import small_frame
-from offblock.sources.storage import Storage
+from offblock.sources.change_log import ChangeLog
 from offblock.sources.tables import Table
 from offblock.sources.warehouse import Warehouse
 from tests.builders import data_files, flight, records_frame, write_records
 from tests.comparison import assert_same_rows, scanned_folders
-from tests.faults import stopping_at
+from tests.faults import stopping_at, tearing_record
 
 NOTES = Table("notes", struct(part=BIGINT, key=BIGINT, text=STRING), partition_by=("part",))
 
@@ -27,9 +28,7 @@ def notes(spark, warehouse) -> Warehouse:
 
 def restarted(warehouse: Warehouse) -> Warehouse:
     """The same folder as seen by a catalog that knows nothing of it."""
-    fresh = Warehouse(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
-    fresh.attach_tables()
-    return fresh
+    return Warehouse.reopen(warehouse.spark, warehouse.location)
 
 
 def test_a_loaded_table_owns_its_rows_and_is_replaced_whole(tmp_path, warehouse):
@@ -58,13 +57,14 @@ def test_a_missing_lake_folder_does_not_empty_the_table(tmp_path, notes):
 def test_files_with_drifting_types_load_into_one_schema(tmp_path, warehouse):
     files = {
         "1988": {"Year": [1988], "AirTime": [61], "TailNum": pa.nulls(1), "Remarks": ["x"]},
-        "1999 again": {"tailnum": ["N1", None], "airtime": [60.5, None], "year": [1999, None]},
+        "deep er/1999 again": {"tailnum": ["N1", None], "airtime": [60.5, None], "year": [1999, None]},
     }
-    (tmp_path / "lake").mkdir()
+    (tmp_path / "lake/deep er").mkdir(parents=True)
     for name, columns in files.items():
         pq.write_table(pa.table(columns), tmp_path / f"lake/{name}.parquet")
 
-    differences = load_drifted(warehouse, FLIGHTS_TABLE, str(tmp_path / "lake"))
+    load_drifted(warehouse, FLIGHTS_TABLE, str(tmp_path / "lake"))
+    differences = restarted(warehouse).table("flights_schema_drift")
     loaded = warehouse.read(FLIGHTS_TABLE).select("year", "airtime", "tailnum", "nasdelay")
     assert_same_rows(loaded, [(1988, 61.0, None, None), (1999, 60.5, "N1", None), (None,) * 4])
     assert differences.where("stored_type IS NULL").count() == 2 * 26
@@ -84,18 +84,23 @@ def test_a_new_catalog_finds_the_stored_tables(notes):
     assert again.open(NOTES.name) == NOTES
 
 
-def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path, notes):
-    before = data_files(tmp_path / "warehouse/notes/a/part=2")
-    changes = [(1, 10, "new"), (None, 31, "new"), (3, 40, "new")]
-    notes.upsert(NOTES, small_frame(spark, changes, NOTES.schema), ["key"])
-    assert_same_rows(notes.read(NOTES), changes + STORED[2:])
-    assert before and data_files(tmp_path / "warehouse/notes/a/part=2") == before
-    assert not data_files(tmp_path / "warehouse/_journal")
+def test_an_upsert_touches_no_file_until_the_log_has_doubled(spark, tmp_path, warehouse):
+    log = ChangeLog(warehouse, NOTES, ["key"])
+    log.upsert(small_frame(spark, STORED[1:], NOTES.schema))
+    before = data_files(tmp_path)
+    log.upsert(small_frame(spark, [(1, 10, None)], NOTES.schema))
+    assert_same_rows(warehouse.read(NOTES), [(1, 10, None), *STORED[2:]])
+    assert len(data_files(tmp_path).items() ^ before.items()) == 1
+
+    for number in range(8):
+        log.upsert(small_frame(spark, [(2, 20, str(number))], NOTES.schema))
+    assert_same_rows(restarted(warehouse).read(NOTES), [(1, 10, None), (2, 20, "7"), STORED[3]])
+    assert len(warehouse.read(NOTES).inputFiles()) < 5
 
 
 def test_a_rewrite_that_stops_between_partitions_loses_nothing(tmp_path, notes):
     with stopping_at(Table, "overwrite_partitions"):
-        notes.rewrite_partitions(NOTES, notes.read(NOTES).fillna("filled"))
+        notes.rewrite_partitions(NOTES, notes.read(NOTES).fillna("filled"), [("1",), ("2",), (None,)])
     # The worst moment to stop: a partition has lost its old rows and not yet got its new ones.
     for path in data_files(tmp_path / "warehouse/notes/a/part=1"):
         write_records(path, [], NOTES.schema)
@@ -104,13 +109,41 @@ def test_a_rewrite_that_stops_between_partitions_loses_nothing(tmp_path, notes):
 
 
 def test_a_batch_is_appended_once_despite_a_stop_and_a_repeat(spark, notes):
-    batch = [(1, 11, "b"), (5, 50, "b")]
+    batch = [(1, 11, "b"), (5, 50, "b"), (None, 31, "b")]
     rows = small_frame(spark, batch, NOTES.schema)
-    with stopping_at(Storage, "move", lambda _, source, target: "part=5" in target):
-        notes.append_once(NOTES, rows, "first")
+    addition = (NOTES, rows, NOTES.partitions_of(rows))
+    with tearing_record("_batches"):
+        notes.append_once("first", addition)
+    again = restarted(notes)
+    assert again.read(again.require(NOTES.name, only_reading=True)).count() == 7
+    assert_same_rows(again.read(again.require(NOTES.name)), STORED)
     for _ in range(2):
-        notes.append_once(NOTES, rows, "first")
-    assert_same_rows(notes.read(NOTES), STORED + batch)
+        again.append_once("first", addition)
+    assert_same_rows(again.read(NOTES), STORED + batch)
+
+
+def test_a_stop_inside_the_write_of_its_record_leaves_the_old_table(notes):
+    with tearing_record("_tables/notes"):
+        notes.replace(NOTES, notes.read(NOTES).limit(0))
+    assert_same_rows(notes.read(NOTES), STORED)
+    again = restarted(notes)
+    again.replace(NOTES, again.read(NOTES).where("part = 2"))
+    assert_same_rows(restarted(notes).read(NOTES), STORED[2:3])
+
+
+def test_a_pair_of_tables_survives_a_stop_and_a_failed_rewrite(spark, warehouse):
+    good, bad = Table("good", NOTES.schema), Table("bad", NOTES.schema)
+    rows = small_frame(spark, STORED, NOTES.schema)
+    warehouse.replace_pair(good, bad, rows, F.expr("key > 20"))
+    with tearing_record("_tables/bad"):
+        warehouse.replace_pair(good, bad, rows, F.expr("key > 20"))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace_pair(good, bad, rows, F.expr("raise_error('made-up failure') IS NULL"))
+    again = restarted(warehouse)
+    assert_same_rows(again.read(good), STORED[:3])
+    assert_same_rows(again.read(bad), STORED[3:])
+    again.replace_pair(good, bad, rows, F.lit(True))
+    assert (again.read(good).count(), again.read(bad).count()) == (0, 4)
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(notes):
@@ -129,7 +162,7 @@ def test_a_table_can_be_replaced_from_itself_again_and_again(notes):
 def test_nothing_is_added_to_a_table_that_only_names_other_files(spark, tmp_path, warehouse):
     warehouse.define_external(NOTES, str(tmp_path / "elsewhere"))
     with pytest.raises(LookupError):
-        warehouse.append_once(NOTES, small_frame(spark, STORED, NOTES.schema), "first")
+        warehouse.add_new(NOTES, small_frame(spark, STORED, NOTES.schema), ["key"])
 
 
 def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
