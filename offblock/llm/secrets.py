@@ -4,8 +4,9 @@ Three patterns find the well-known forms. Other strings are judged by the Shanno
 window that slides over them, against a threshold for each class of characters.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from string import ascii_letters, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -86,9 +87,10 @@ def scan_secrets(
         return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
 
     def is_random(characters: CharacterClass) -> Callable[[Column], Column]:
+        _, alphabet, window, min_bits = astuple(characters)
         return lambda match: (
             ~match.rlike(f"^(?:{allowed})$")
-            & (peak_entropy(match, characters.alphabet, characters.window) >= characters.min_bits)
+            & (peak_entropy(match, alphabet, window, enough=min_bits) >= min_bits)
         )
 
     detectors = [
@@ -116,11 +118,12 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **scan_opti
     return with_results(scanned.select(F.col("row").withField("text", redacted).alias("row")))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any ``window`` characters in a row.
 
     With counts c, the entropy is log2(window) - sum(c * log2(c)) / window. Each step takes one
-    character out of the counts, puts one in, and corrects that sum for those two alone.
+    character out of the counts, puts one in, and corrects that sum for those two alone. The
+    counting stops at the first window that has ``enough``.
     """
 
     def weight(count: Column) -> Column:
@@ -129,6 +132,9 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     def state(counts: Column, weights: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), weights.alias("weights"), least.alias("least"))
 
+    def entropy(reached: Column) -> Column:
+        return math.log2(window) - reached.least / window
+
     def slide(before: Column, move: Column) -> Column:
         def change(symbol: Column, step: int) -> Column:
             count = F.get(before.counts, symbol)
@@ -140,7 +146,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         changes = change(move.enters, 1) + change(move.leaves, -1)
         weights = before.weights + F.when(move.enters != move.leaves, changes).otherwise(0.0)
         least = F.when(move.is_full, F.least(before.least, weights))
-        return state(F.transform(before.counts, recount), weights, least)
+        after = state(F.transform(before.counts, recount), weights, least)
+        return F.when(entropy(before) >= enough, before).otherwise(after)
 
     def moves(symbols: Column) -> Column:
         return F.transform(
@@ -154,9 +161,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(alphabet), one) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    return F.aggregate(
-        let(symbols, moves), empty, slide, lambda end: F.log2(F.lit(window)) - end.least / window
-    )
+    return F.aggregate(let(symbols, moves), empty, slide, entropy)
 
 
 def _findings(

@@ -13,7 +13,11 @@ from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 RANDOM_KEY = "q7Xv2LmZ9pTcR4bW8kYdN3sH"
 
 
@@ -83,9 +87,9 @@ def test_redaction_replaces_merged_findings_and_nothing_else(spark):
     cases = {
         None: None,
         "": "",
-        "﻿clean \U0001f600": "﻿clean \U0001f600",
+        "\ufeffclean \U0001f600": "\ufeffclean \U0001f600",
         RANDOM_KEY: "#",
-        f'\U0001f600 token = "{"0a1b2c" * 5}"﻿ and {RANDOM_KEY}': '\U0001f600 #"﻿ and #',
+        f'\U0001f600 token = "{"0a1b2c" * 5}"\ufeff and {RANDOM_KEY}': '\U0001f600 #"\ufeff and #',
         f"{RANDOM_KEY} secret={RANDOM_KEY}.tail é": "# # é",
     }
     docs = with_clashes(documents(spark, enumerate(cases)), "original secrets")
