@@ -1,17 +1,10 @@
-"""Near-duplicate detection by SimHash (Charikar, 2002), over an index of fingerprint bytes.
+"""Near-duplicate detection by SimHash (Charikar, 2002).
 
-Two fingerprints at most d bits apart share at least 8 - d of their 8 bytes, position by position.
-An inverted index from (position, byte) to fingerprints tallies the bytes that each pair shares.
-Only pairs that reach this minimum have their bits compared.
-
-One posting list of such an index would hold a 256th of the corpus. The index is therefore cut
-into shards of fingerprints that agree on all but d + 1 positions, chosen in enough ways that every
-close pair meets in some shard. A posting list then holds at most 256^d distinct fingerprints,
-whatever the size of the corpus and however many copies it has.
+Equal fingerprints are aggregated first, ``byte_index`` links the distinct ones, and connected
+components turn the links into groups.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from offblock.llm.batches import offsets_of, pieces_of, ranges, raw_bytes, run_starts, split_words
-from offblock.llm.components import LINKS, connected_components
+from offblock.llm.batches import offsets_of, pieces_of, ranges, raw_bytes, split_words
+from offblock.llm.byte_index import close_pairs
+from offblock.llm.components import connected_components
 from offblock.llm.corpus import text_digest
 from offblock.llm.steps import store
 from offblock.operators.joins import join_lookup
 
 _SEED = 42
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -97,85 +90,6 @@ def drop_near_duplicates(
     )
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``node`` - ``other``, each at least once, between close distinct ``fingerprint``s."""
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be from 0 to 6")
-    layouts = open_positions(max_distance)
-    shards = [
-        F.struct(
-            F.lit(number).alias("layout"),
-            F.col("fingerprint").bitwiseAND(_mask_without(positions)).alias("shard"),
-        )
-        for number, positions in enumerate(layouts)
-    ]
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, shard, values in _whole_shards(batches):
-            for left, right in _sharing_bytes(shard, values, layouts[layout], max_distance):
-                is_close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-                yield pa.record_batch([left[is_close], right[is_close]], ["node", "other"])
-
-    return (
-        fingerprints.select(F.inline(F.array(*shards)), "fingerprint")
-        .repartition("layout", "shard")
-        .sortWithinPartitions("layout", "shard")
-        .mapInArrow(search, LINKS)
-    )
-
-
-def open_positions(max_distance: int) -> list[tuple[int, ...]]:
-    """Few sets of ``max_distance`` + 1 byte positions, one of which holds any ``max_distance``."""
-    uncovered = set(combinations(range(8), max_distance))
-    layouts = []
-    while uncovered:
-        choices = combinations(range(8), max_distance + 1)
-        best = max(choices, key=lambda one: len(uncovered & set(combinations(one, max_distance))))
-        uncovered -= set(combinations(best, max_distance))
-        layouts.append(best)
-    return layouts
-
-
-def _mask_without(positions: Iterable[int]) -> int:
-    return int.from_bytes([0 if at in positions else 255 for at in range(8)], "little", signed=True)
-
-
-def _whole_shards(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The sorted rows in runs of one layout that never end inside a shard."""
-    waiting = np.empty((3, 0), np.int64)
-    for batch in batches:
-        rows = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
-        is_last = (rows[:2] == rows[:2, -1:]).all(axis=0)
-        whole, waiting = rows[:, ~is_last], rows[:, is_last]
-        for layout in np.unique(whole[0]):
-            yield layout, *whole[1:, whole[0] == layout]
-    if waiting.size:
-        yield waiting[0, 0], *waiting[1:]
-
-
-def _sharing_bytes(
-    shards: np.ndarray, values: np.ndarray, positions: tuple[int, ...], max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of one shard that share at least 8 - ``max_distance`` bytes, a block at a time."""
-    count = len(values)
-    shard = np.unique(shards, return_inverse=True)[1]
-    terms = np.stack([shard << 11 | at << 8 | values >> 8 * at & 255 for at in positions], axis=1)
-    by_term = np.argsort(terms.ravel(), kind="stable")
-    postings = by_term // len(positions)
-    # For each fingerprint and term: where the later entries of that posting list start and end.
-    starts = np.argsort(by_term).reshape(terms.shape) + 1
-    sizes = np.searchsorted(terms.ravel()[by_term], terms, side="right") - starts
-    partners = sizes.sum(axis=1)
-    blocks = run_starts(offsets_of(partners)[:-1] // _PAIRS_AT_ONCE)
-    for own in np.split(np.arange(count), blocks[1:]):
-        met = postings[ranges(starts[own].ravel(), sizes[own].ravel())]
-        pairs, tally = np.unique(np.repeat(own, partners[own]) * count + met, return_counts=True)
-        pairs = pairs[8 - len(positions) + tally >= 8 - max_distance]
-        yield values[pairs // count], values[pairs % count]
-
-
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words, bounds = split_words(pc.ascii_lower(texts))
     # With one space after every word, each shingle is a slice of the same bytes.

@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from offblock.llm import simhash
+from offblock.llm.byte_index import close_pairs
 from offblock.llm.components import LINKS, connected_components
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
@@ -53,16 +54,17 @@ def test_groups_equal_brute_force(spark):
     assert len(set(component.values())) < len(set(prints))
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_the_index_finds_exactly_the_close_pairs(spark, distance, configure):
+@pytest.mark.parametrize(("distance", "max_shard"), [(0, 9), (1, 9), (2, 1000), (2, 9), (3, 30)])
+def test_the_index_finds_exactly_the_close_pairs(spark, distance, max_shard, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance = random.Random(distance)
     values = [0, 2**64 - 1, chance.getrandbits(64)]
     for _ in range(400):
         values.append(chance.choice(values) ^ 1 << chance.randrange(64))
     values = set(values)
-    close = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
-    found = simhash.close_pairs(frame(spark, zip(map(signed, values)), "fingerprint long"), distance)
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
+    fingerprints = frame(spark, zip(map(signed, values)), "fingerprint long")
+    found = close_pairs(fingerprints, distance, max_shard)
     assert set(map(frozenset, rows_of(found))) == {frozenset(map(signed, pair)) for pair in close}
 
 
