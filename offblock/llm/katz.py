@@ -96,7 +96,7 @@ class KatzModel:
         all its probability to the unknown word, and so scores 0.
         """
         parameters = self.parameters
-        asked = _each_row(blocks, _ask, parameters, f"{_CELLS}, table bigint, block bigint")
+        asked = _each_row(blocks, f"{_CELLS}, table bigint, block bigint", _ask, parameters)
         ngrams = self.ngrams.selectExpr("shard", "cell", f"{_NGRAMS}L AS table")
         tables = ngrams.union(self.contexts.selectExpr("shard", "cell", f"{_CONTEXTS}L"))
         answers = store(
@@ -112,6 +112,14 @@ class KatzModel:
             .applyInArrow(lambda block, found: _score_block(block, found, parameters), SCORES)
         )
 
+    def ngram_counts(self) -> DataFrame:
+        """The n-gram table as plain rows: the vocabulary ``ids`` of each, and its ``count``."""
+        return _as_rows(self.ngrams, self.parameters.order, count=np.int64)
+
+    def backoff_weights(self) -> DataFrame:
+        """The context table as plain rows of ``ids``, ``count`` and ``backoff``."""
+        return _as_rows(self.contexts, self.parameters.order - 1, count=np.int64, backoff=float)
+
     def save(self, folder: str) -> None:
         """Keep the model in a new folder."""
         tables = {"words": self.vocabulary.words, "ngrams": self.ngrams, "contexts": self.contexts}
@@ -148,7 +156,7 @@ def fit(
     shards = (tokens or 0) * (order - 1) // keys_per_shard + 1
     layout = Parameters(order, shards, vocabulary.counts)
     ngrams = store(
-        _each_row(blocks, _count_block, layout, _CELLS)
+        _each_row(blocks, _CELLS, _count_block, layout)
         .groupBy("shard")
         .applyInArrow(
             lambda cells: _merge_counts(cells, order, max_discounted),
@@ -164,7 +172,7 @@ def fit(
     parameters = replace(layout, discounts=discounts)
 
     contexts = store(
-        _each_row(ngrams.select("cell"), _sum_contexts, parameters, _CELLS)
+        _each_row(ngrams.select("cell"), _CELLS, _sum_contexts, parameters)
         .groupBy("shard")
         .applyInArrow(lambda cells: _normalise(cells, parameters), _CELLS)
     )
@@ -187,18 +195,29 @@ def good_turing_discounts(kinds: Counter, limit: int) -> list[float]:
 
 
 def _each_row(
-    rows: DataFrame, work: Callable[..., Iterable[dict]], parameters: Parameters, schema: str
+    rows: DataFrame, schema: str, work: Callable[..., Iterable[dict]], *arguments
 ) -> DataFrame:
     """Run ``work`` on one block or shard at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield from map(pa.record_batch, work(batch.slice(row, 1), parameters))
+                yield from map(pa.record_batch, work(batch.slice(row, 1), *arguments))
 
     return rows.mapInArrow(run, schema)
 
 
+def _as_rows(table: DataFrame, width: int, **types: type) -> DataFrame:
+    def unfold(shard: pa.RecordBatch) -> Iterator[dict]:
+        keys, values = np.hsplit(unpack(shard["cell"], width + len(types)), [width])
+        ids = pa.ListArray.from_arrays(offsets_of(_lengths(keys)), keys[keys != NOTHING])
+        typed = (column.view(kind) for column, kind in zip(values.T, types.values(), strict=True))
+        yield {"ids": ids} | dict(zip(types, typed, strict=True))
+
+    columns = (f"{name} {'double' if kind is float else 'bigint'}" for name, kind in types.items())
+    return _each_row(table, ", ".join(["ids array<bigint>", *columns]), unfold)
+
+
 def _sizes(block: pa.RecordBatch) -> np.ndarray:
     """Each document's tokens, with its end."""
     return block["sizes"][0].values.to_numpy() + 1

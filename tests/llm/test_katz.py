@@ -92,6 +92,10 @@ def test_a_stored_model_is_exactly_normalised(spark, tmp_path):
     vocabulary, blocks = encode_corpus(documents(spark, enumerate(texts)), F.lit(False))
     katz.fit(vocabulary, blocks).save(str(tmp_path / "model"))
     model = katz.KatzModel.load(spark, str(tmp_path / "model"))
+    a, b = (dict(rows_of(model.vocabulary.words))[word] for word in "ab")
+    assert ([a, b], 11) in rows_of(model.ngram_counts())
+    backoff = pytest.approx(DirectModel(texts, 2).backoff(("a",)))
+    assert ([a], 13, backoff) in rows_of(model.backoff_weights())
 
     # P(v w) / P(v) is P(w | v) * P(end | w) / P(end | v). That matrix is similar to the one of
     # transitions, whose rows lack just P(end | v); so the probabilities of all texts sum to 1.
