@@ -1,8 +1,9 @@
 """Packing pieces of documents into few training sequences, without cutting them further.
 
 Spark counts the pieces of each length. The plan is made from that histogram alone, which has at
-most ``capacity`` rows. Each piece then finds its slot by its rank among those of its length, so
-the packing is global and yet no task sees more than its share.
+most ``capacity`` rows. It describes runs of equal sequences, at most a few per length and group,
+and is broadcast. Each piece then finds its slot by its rank among those of its length, so the
+packing is global and yet no task sees more than its share.
 """
 
 from collections import Counter

@@ -121,7 +121,7 @@ def _best_split(examples: np.ndarray, feature: str, above: bool) -> tuple[float,
     values = examples[feature][order]
     bad = np.cumsum(examples["bad"][order])[:-1]
     precision = np.maximum(bad, 1) / np.arange(1, len(values))
-    gains = np.where(values[1:] != values[:-1], bad * np.log2(precision / examples["bad"].mean()), 0)
+    gains = (values[1:] != values[:-1]) * bad * np.log2(precision / examples["bad"].mean())
     best = gains.argmax()
     low, high = sorted(values[best : best + 2])
     threshold = min((low + high) / 2, np.nextafter(high, low))

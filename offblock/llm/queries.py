@@ -68,12 +68,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss covers."""
+    return chat.format_conversations(chat.as_text_parts(read_table(spark, folder, "conversations")))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
     vocabulary, blocks = encode_corpus(read_table(spark, folder, "documents"), in_fold(7, 2))
     scores = katz.fit(vocabulary, blocks).score(blocks)
     trained = F.lit(vocabulary.counts.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score"
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,14 +104,23 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` stands in the packed sequences, with a checksum of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    checked = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``sequence_layout`` describes, with their token ids."""
+    placed = packing.pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(placed)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row per piece."""
     return sequence_layout(read_table(spark, folder, "documents"))
@@ -126,7 +142,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter(found, lambda one: one.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        named = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.concat_ws(",", named)
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return secrets.scan_secrets(docs).select(
@@ -158,3 +175,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.plan_mix(docs, **MIX).select(
         "doc_id", "size", "source_size", "target", taken, "copies", "source"
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        formatted_conversations,
+        language_model_scores,
+        quality_scores,
+        repeated_bytes,
+        packed_pieces,
+        quality_verdicts,
+        secret_spans,
+        nearest_vectors,
+        near_duplicate_groups,
+        source_mix,
+    )
+}

@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "ÄRGER İstanbul ẞ ΣΟΦΟΣ stay, ASCII Falls",
-    "no break em　wide\x85next\x1cseparator     end",
-    "﻿marked \U0001f600 beyond \x00 the plane \U0001f600",
+    "no\u00a0break\u2003em\u3000wide\x85next\x1cseparator \u00a0 \u2028 end",
+    "\ufeffmarked \U0001f600 beyond \x00 the plane \U0001f600",
     "  leading,  double and trailing spaces \r\n\r\n it's  'll ",
     "echo echo echo echo echo",
 ]

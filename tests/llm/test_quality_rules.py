@@ -30,7 +30,8 @@ def test_counts_equal_brute_force(spark):
     bits = ["a", "b", "a", " ", " ", " ", "\n", "\r\n", "#", "<é>", "\U0001f600"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(bits, k=n * 5)) for n in range(60))]
     distinct = [f"w{n}" for n in range(50)]
-    texts += [" ".join(distinct[:n] + distinct[:m]) for n, m in ((49, 0), (50, 0), (45, 15), (44, 15))]
+    near_limits = ((49, 0), (50, 0), (45, 15), (44, 15))
+    texts += [" ".join(distinct[:n] + distinct[:again]) for n, again in near_limits]
     rows = [*enumerate([*texts, prose(chance, 150_000)]), (3, "one"), (None, "no id")]
     judged = quality_rules.apply_rules(with_clashes(documents(spark, rows), "row n_words kept"), [])
     assert judged.columns[:4] == ["doc_id", "text", "row", "a.b c"]
@@ -64,7 +65,8 @@ def test_the_first_rule_that_applies_is_named(spark):
 
 
 def test_learned_rules_hold_on_other_documents(spark, medium_dir):
-    docs, labels = read_table(spark, medium_dir, "documents"), queries.quality_labels(spark, medium_dir)
+    docs = read_table(spark, medium_dir, "documents")
+    labels = queries.quality_labels(spark, medium_dir)
     rules = quality_rules.learn_rules(docs, labels.where(~in_fold(3, 0)))
     judged = quality_rules.apply_rules(docs, rules)
     held_out = judged.where(in_fold(3, 0) & ~judged.base_failed).join(labels, "doc_id")

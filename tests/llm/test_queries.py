@@ -1,25 +1,15 @@
 """The corpus queries against their SQL, and on empty tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from offblock import statements
 from offblock.llm import queries
+from offblock.llm.__main__ import main
 from offblock.llm.corpus import read_table
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import write_corpus
 
-QUERIES = [
-    queries.language_model_scores,
-    queries.quality_scores,
-    queries.repeated_bytes,
-    queries.packed_pieces,
-    queries.quality_verdicts,
-    queries.secret_spans,
-    queries.nearest_vectors,
-    queries.near_duplicate_groups,
-    queries.source_mix,
-]
-
 
 @pytest.mark.parametrize(
     ("query", "statement", "left_out"),
@@ -41,7 +31,7 @@ def test_formatted_conversations_read_back_as_their_turns(spark, medium_dir):
     assert_matches_sql(result, medium_dir, statements.statement("turn_digests"))
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
@@ -49,3 +39,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_no_turns_give_no_conversations(spark, tmp_path):
     turns = read_table(spark, write_corpus(tmp_path), "conversations")
     assert queries.conversation_digests(turns).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["formatted_conversations", small_dir, str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out")["text"][0].as_py().startswith("<|im_start|>")
