@@ -2,15 +2,20 @@
 
 Each stage takes what the one before it kept, and is stored as Parquet before the next one starts.
 All but the last return the columns of ``documents``.
+
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm import mixing, quality_rules, secrets, simhash
 from offblock.llm.corpus import read_table
-from offblock.llm.queries import MIX, SIMHASH, quality_labels, sequence_layout
+from offblock.llm.queries import MIX, SIMHASH, quality_labels, sequence_layout, training_sequences
 from offblock.llm.steps import store
+from offblock.session import start_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -54,7 +59,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` in the folder ``sf_dir`` through all stages."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Like ``run``, but write the packed sequences with their token ids."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--tokenizer-dir", help="by default $TOKENIZER_DIR")
+    options = parser.parse_args()
+    docs = _through(STAGES[:-1], start_session(), options.tables)
+    training_sequences(docs, options.tokenizer_dir).write.parquet(options.output)
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
