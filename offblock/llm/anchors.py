@@ -12,19 +12,26 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from offblock.llm.batches import ranges, raw_bytes, run_starts
+from offblock.llm.batches import pieces_of, ranges, raw_bytes, run_starts
 
+_BYTES_AT_ONCE = 128 << 10
+_LONGEST_TURN = 256 << 10
 _LONGEST_GRAM = 32
 _GRAM_WEIGHTS = np.random.default_rng(0).integers(0, 1 << 64, _LONGEST_GRAM, np.uint64) | 1
 
 
 class Segments(NamedTuple):
-    """Per segment: its text's index, its bytes there, those before its anchor, and a gram hash."""
+    """Per segment: its text's index, its bytes there, those before its anchor, and a gram hash.
+
+    In periodic text a segment is followed by its equal, again and again. Such a run is one entry
+    with so many ``copies``, each of which starts right after the last window of the one before.
+    """
 
     doc: np.ndarray
     start: np.ndarray
     length: np.ndarray
     lead: np.ndarray
+    copies: np.ndarray
     gram: np.ndarray
 
 
@@ -36,8 +43,20 @@ def gram_length(window: int) -> int:
 def segments(texts: pa.Array, window: int) -> Segments:
     """Segments that hold each ``window`` bytes of each text exactly once."""
     data, bounds = raw_bytes(texts)
-    if len(data) < window:
-        return Segments(*np.empty((5, 0), np.int64))
+    found = [np.empty((5, 0), np.int64)]
+    for rows in pieces_of(texts, _BYTES_AT_ONCE):
+        own = bounds[rows.start : rows.stop + 1]
+        # Only a very long text takes several turns, which cut some of its segments in two.
+        for first in range(own[0], own[-1] - window + 1, _LONGEST_TURN):
+            stop = min(first + _LONGEST_TURN + window - 1, own[-1])
+            start, *more = _segments_of(data[first:stop], own.clip(first, stop) - first, window)
+            found.append([start + first, *more])
+    start, *more = np.hstack(found)
+    doc = bounds.searchsorted(start, side="right") - 1
+    return Segments(doc, start - bounds[doc], *more)
+
+
+def _segments_of(data: np.ndarray, bounds: np.ndarray, window: int) -> list[np.ndarray]:
     gram = gram_length(window)
     hashes = _slide(_mixed(data.astype(np.uint32), np.uint32(1)), gram, _mixed)
     placed = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
@@ -46,15 +65,21 @@ def segments(texts: pa.Array, window: int) -> Segments:
     straddling = np.minimum(np.diff(bounds), window - 1)
     unusable = ranges(bounds[1:] - straddling, straddling)
     anchors[unusable[unusable < len(anchors)]] = -1
-    firsts = run_starts(anchors)
-    lengths = np.diff(firsts, append=len(anchors)) + window - 1
-    is_usable = anchors[firsts] >= 0
-    firsts, lengths = firsts[is_usable], lengths[is_usable]
-
-    doc = bounds.searchsorted(firsts, side="right") - 1
-    grams = sliding_window_view(data, gram)[anchors[firsts]] @ _GRAM_WEIGHTS[:gram]
-    lead = anchors[firsts] - firsts
-    return Segments(doc, firsts - bounds[doc], lengths, lead, grams.view(np.int64))
+    starts = run_starts(anchors)
+    lengths = np.diff(starts, append=len(anchors)) + window - 1
+    is_usable = anchors[starts] >= 0
+    starts, lengths = starts[is_usable], lengths[is_usable]
+    grams = (sliding_window_view(data, gram)[anchors[starts]] @ _GRAM_WEIGHTS[:gram]).view(np.int64)
+
+    same_text = np.diff(bounds.searchsorted(starts, side="right")) == 0
+    alike = np.flatnonzero(same_text & (np.diff(lengths) == 0) & (grams[1:] == grams[:-1]))
+    # A segment is shorter than two windows, so its first and its last one cover it.
+    windows, is_copy = sliding_window_view(data, window), np.ones(len(alike), bool)
+    for edge in (starts, starts + lengths - window):
+        is_copy &= (windows[edge[alike]] == windows[edge[alike + 1]]).all(axis=1)
+    heads = np.delete(np.arange(len(starts)), alike[is_copy] + 1)
+    copies, starts = np.diff(heads, append=len(starts)), starts[heads]
+    return [starts, lengths[heads], anchors[starts] - starts, copies, grams[heads]]
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:

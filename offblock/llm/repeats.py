@@ -3,16 +3,14 @@
 1. Each text is cut into overlapping segments around ``anchors``. A segment whose anchor gram
    occurs nowhere else holds no repeat; finding those shuffles hashes and no text.
 2. Equal segments are aggregated into one leaf, so a million copies cost one suffix.
-3. Spark sorts the leaves' suffixes, which start at the anchors. Tasks scan each gram's part of
-   that array for maximal repeats with ``interval_tree``.
-4. A gram with too many distinct leaves for one task is split into its single windows, which are
-   compared by an aggregate. That changes the plan and not the bytes found.
+3. The leaves' suffixes, which start at the anchors, form the ``suffix_array``. Its maximal repeat
+   groups tell which bytes of a leaf also occur earlier in another.
 
 A ``place`` is a struct of document id, text digest and byte offset. Its order says what is earlier.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm import anchors
-from offblock.llm.batches import (
-    cut_bytes,
-    offsets_of,
-    pieces_of,
-    ranges,
-    raw_bytes,
-    run_starts,
-    text_batches,
-)
+from offblock.llm.batches import cut_bytes, offsets_of, ranges, raw_bytes, run_starts, text_batches
 from offblock.llm.corpus import text_digest, text_or_empty
 from offblock.llm.expressions import span
-from offblock.llm.interval_tree import maximal_groups
 from offblock.llm.steps import store
+from offblock.llm.suffix_array import SuffixArray, moved
 
 _DOCUMENT = ["doc", "digest"]
+_SEGMENT = ["start", "length", "lead", "copies"]
 _LAST_ID = 2**63 - 1
+_TEXT_BYTES_TO_COMPARE = 32 << 20
 _TEXT_BYTES_AT_ONCE = 128 << 10
 _ROWS_PER_BATCH = 10_000
-_MEMBER_COLUMNS = "doc digest start skip length first_doc first_digest first_start".split()
 
 
 class RepeatIndex:
@@ -52,6 +43,7 @@ class RepeatIndex:
     """
 
     def __init__(self, docs: DataFrame, min_length: int = 100, max_bucket: int = 100_000):
+        self._min_length = min_length
         self._texts = docs.select(
             F.col("doc_id").cast("bigint"),
             F.ifnull("doc_id", F.lit(_LAST_ID)).alias("doc"),
@@ -64,7 +56,7 @@ class RepeatIndex:
             .groupBy(_gram(min_length), "lead", "segment")
             .agg(F.min("place").alias("place"))
         )
-        self._members = store(_repeat_members(self._leaves, min_length, max_bucket))
+        self._suffixes = SuffixArray(self._leaves, min_length, max_bucket)
 
     def without_repeats(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
@@ -74,9 +66,8 @@ class RepeatIndex:
         """
         first_of_leaf = self._leaves.selectExpr("place.*", "NULL AS span")
         own = span(F.expr("place.start + skip"), F.expr("place.start + skip + length"))
-        later_in_group = self._members.where(_moved("place", "skip") != F.col("first"))
         marks = (
-            first_of_leaf.union(later_in_group.select("place.*", own))
+            first_of_leaf.union(store(self._suffixes.later_parts()).select("place.*", own))
             .groupBy(*_DOCUMENT)
             .agg(F.collect_set("start").alias("firsts"), F.collect_list("span").alias("spans"))
         )
@@ -84,10 +75,11 @@ class RepeatIndex:
             self._texts.join(self._candidates, _DOCUMENT, "left")
             .join(marks, _DOCUMENT, "left")
             .mapInArrow(
-                _cut,
+                partial(_cut, window=self._min_length),
                 "doc_id bigint, n_bytes bigint, kept binary, starts array<int>, ends array<int>",
             )
-            .select("doc_id", "n_bytes", F.zip_with("starts", "ends", span).alias("removed"), "kept")
+            .withColumn("removed", F.zip_with("starts", "ends", span))
+            .select("doc_id", "n_bytes", "removed", "kept")
         )
 
     def repeat_groups(self) -> DataFrame:
@@ -96,16 +88,19 @@ class RepeatIndex:
         ``first_doc_id``, ``first_start`` and ``length`` name the repeat. Where further occurrences
         share a whole segment of it, the repeat is reported in parts, each with all of its own.
         """
+        members = store(self._suffixes.members())
         # A leaf's occurrences are a group of their own, unless other leaves hold all of it too.
         whole_leaves = self._leaves.selectExpr(
             "place", "0 AS skip", "length(segment) AS length", "place AS first"
-        ).join(self._members, ["place", "skip", "length"], "left_anti")
+        ).join(members, ["place", "skip", "length"], "left_anti")
+        stride = f"(length(segment) - {self._min_length - 1})"
         occurrences = store(
             self._segments()
-            .withColumnRenamed("place", "own")
+            .withColumn("by", F.expr(f"explode(sequence(0, (copies - 1) * {stride}, {stride}))"))
+            .select(moved("place", "by").alias("own"), "lead", "segment")
             .join(self._leaves, ["lead", "segment"])
-            .join(self._members.union(whole_leaves), "place")
-            .select("first", "length", _moved("own", "skip").alias("own"))
+            .join(members.union(whole_leaves), "place")
+            .select("first", "length", moved("own", "skip").alias("own"))
             .distinct()
         )
         return occurrences.join(_chains(occurrences), ["first", "length"]).select(
@@ -118,10 +113,13 @@ class RepeatIndex:
         )
 
     def _segments(self) -> DataFrame:
-        """The ``place``, the ``lead`` and the bytes of each candidate ``segment``."""
-        schema = "doc bigint, digest bigint, start bigint, lead bigint, segment binary"
-        rows = self._texts.join(self._candidates, _DOCUMENT).mapInArrow(_segment_bytes, schema)
-        return rows.select(F.struct(*_DOCUMENT, "start").alias("place"), "lead", "segment")
+        """The ``place``, ``lead``, ``copies`` and bytes of each candidate ``segment``."""
+        numbers = "".join(f"{name} bigint, " for name in (*_DOCUMENT, "start", "lead", "copies"))
+        return (
+            self._texts.join(self._candidates, _DOCUMENT)
+            .mapInArrow(_segment_bytes, f"{numbers}segment binary")
+            .select(F.struct(*_DOCUMENT, "start").alias("place"), "lead", "copies", "segment")
+        )
 
 
 def _gram(min_length: int) -> Column:
@@ -129,29 +127,23 @@ def _gram(min_length: int) -> Column:
     return F.xxhash64(gram).alias("gram")
 
 
-def _moved(place: str, by: str) -> Column:
-    return F.col(place).withField("start", F.col(f"{place}.start") + F.col(by))
-
-
 def _candidate_segments(texts: DataFrame, min_length: int) -> DataFrame:
     """Each document's ``segments`` whose anchor gram is an anchor somewhere else too."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for rows in pieces_of(batch["text"], _TEXT_BYTES_AT_ONCE):
-                part = anchors.segments(batch["text"][rows], min_length)
-                parts.append(part._replace(doc=part.doc + rows.start))
-            yield from _keyed(batch, anchors.Segments(*map(np.concatenate, zip(*parts, strict=True))))
-
-    columns = ("key", *_DOCUMENT, "start", "length", "lead")
+        for batch in text_batches(batches, _TEXT_BYTES_TO_COMPARE):
+            yield from _keyed(batch, anchors.segments(batch["text"], min_length))
+
+    columns = ("key", *_DOCUMENT, *_SEGMENT)
     schema = ", ".join([*(f"{name} bigint" for name in columns), "seen_twice boolean"])
     return (
-        texts.mapInArrow(find, schema)
+        # A row's key depends on its batch, so a retried task must form the same batches.
+        texts.sortWithinPartitions(*_DOCUMENT)
+        .mapInArrow(find, schema)
         .withColumn("peers", F.count("*").over(Window.partitionBy("key")))
         .where("seen_twice OR peers > 1")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "length", "lead")).alias("segments"))
+        .agg(F.collect_set(F.struct(*_SEGMENT)).alias("segments"))
     )
 
 
@@ -168,10 +160,8 @@ def _keyed(batch: pa.RecordBatch, found: anchors.Segments) -> list[pa.RecordBatc
         "key": np.where(is_first, found.gram, found.gram ^ digest ^ doc),
         "doc": doc,
         "digest": digest,
-        "start": found.start,
-        "length": found.length,
-        "lead": found.lead,
-        "seen_twice": seen_twice,
+        **{name: getattr(found, name) for name in _SEGMENT},
+        "seen_twice": seen_twice | (found.copies > 1),
     }
     return pa.table(columns).to_batches(_ROWS_PER_BATCH)
 
@@ -186,69 +176,13 @@ def _unnest(lists: pa.ListArray) -> list[np.ndarray]:
 def _segment_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
         data, bounds = raw_bytes(batch["text"])
-        row, start, length, lead = _unnest(batch["segments"])
-        segment = cut_bytes(data[ranges(bounds[row] + start, length)], offsets_of(length))
-        columns = {name: batch[name].take(row) for name in _DOCUMENT}
-        yield pa.record_batch(columns | {"start": start, "lead": lead, "segment": segment})
-
-
-def _repeat_members(leaves: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """For each repeat that several leaves share, a row per leaf: the leaf's ``place``, the bytes
-    to ``skip`` in it, the repeat's ``length``, and the place of its ``first`` occurrence."""
-    sizes = leaves.groupBy("gram").agg(F.count("*").alias("leaves")).where("leaves > 1")
-    buckets = store(leaves.join(sizes, "gram"))
-    scanned = (
-        buckets.where(F.col("leaves") <= max_bucket)
-        .selectExpr(
-            "gram",
-            "substring(segment, int(lead) + 1) AS suffix",
-            "substring(segment, 1, int(lead)) AS before",
-            "place.*",
-        )
-        .repartition("gram")
-        .sortWithinPartitions("gram", "suffix")
-        .mapInArrow(
-            lambda batches: _scan(batches, min_length),
-            ", ".join(f"{name} bigint" for name in _MEMBER_COLUMNS),
-        )
-        .selectExpr(
-            "struct(doc, digest, start) AS place",
-            "skip",
-            "length",
-            "struct(first_doc AS doc, first_digest AS digest, first_start AS start) AS first",
-        )
-    )
-    return scanned.union(_equal_windows(buckets.where(F.col("leaves") > max_bucket), min_length))
-
-
-def _scan(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    def suffix_array() -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(column.to_numpy(False).tolist() for column in batch), strict=True)
-
-    def members() -> Iterator[tuple[int, ...]]:
-        for _, bucket in groupby(suffix_array(), key=lambda entry: entry[0]):
-            _, suffixes, before, docs, digests, starts = zip(*bucket, strict=True)
-            preceding = [some[::-1] for some in before]
-            for left, right, group in maximal_groups(suffixes, preceding, min_length):
-                found = [(docs[at], digests[at], starts[at], len(before[at]) - left) for at in group]
-                first = min((doc, digest, start + skip) for doc, digest, start, skip in found)
-                yield from ((*member, left + right, *first) for member in found)
-
-    for rows in batched(members(), _ROWS_PER_BATCH):
-        yield pa.record_batch(list(np.array(rows).T), _MEMBER_COLUMNS)
-
-
-def _equal_windows(leaves: DataFrame, min_length: int) -> DataFrame:
-    windows = leaves.selectExpr(
-        "place", "segment", f"explode(sequence(0, length(segment) - {min_length})) AS skip"
-    ).selectExpr("place", "skip", f"substring(segment, skip + 1, {min_length}) AS window")
-    shared = (
-        windows.groupBy("window")
-        .agg(F.min(_moved("place", "skip")).alias("first"), F.count("*").alias("leaves"))
-        .where("leaves > 1")
-    )
-    return windows.join(shared, "window").select("place", "skip", F.lit(min_length), "first")
+        segments = np.array(_unnest(batch["segments"]))
+        for first in range(0, segments.shape[1], _ROWS_PER_BATCH):
+            row, start, length, lead, copies = segments[:, first : first + _ROWS_PER_BATCH]
+            segment = cut_bytes(data[ranges(bounds[row] + start, length)], offsets_of(length))
+            columns = {name: batch[name].take(row) for name in _DOCUMENT}
+            own = {"start": start, "lead": lead, "copies": copies, "segment": segment}
+            yield pa.record_batch(columns | own)
 
 
 def _chains(occurrences: DataFrame) -> DataFrame:
@@ -271,24 +205,26 @@ def _chains(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Remove the marked ``spans``, and every segment that is not the first of its leaf."""
     for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
         data, bounds = raw_bytes(batch["text"])
         # With a gap after each text, no run of spans reaches into the next one.
         origins = bounds + np.arange(len(bounds))
-        row, start, length, _ = _unnest(batch["segments"])
+        row, start, length, _, copies = _unnest(batch["segments"])
         first_row, first = _unnest(batch["firsts"])
         span_row, span_start, span_end = _unnest(batch["spans"])
-        segments = origins[row] + start
-        is_later = ~np.isin(segments, origins[first_row] + first)
+        runs, stride = origins[row] + start, length - window + 1
+        spared = np.isin(runs, origins[first_row] + first)
+        later = np.array([runs + spared * stride, runs + (copies - 1) * stride + length])
         starts, ends = _merged(
-            np.concatenate([segments[is_later], origins[span_row] + span_start]),
-            np.concatenate([(segments + length)[is_later], origins[span_row] + span_end]),
+            np.concatenate([later[0, copies > spared], origins[span_row] + span_start]),
+            np.concatenate([later[1, copies > spared], origins[span_row] + span_end]),
         )
         row = origins.searchsorted(starts, side="right") - 1
         per_row = starts.searchsorted(origins)
-        kept = np.delete(data, ranges(starts - row, ends - starts))
+        stretches = np.diff(np.ravel([starts - row, ends - row], "F"), prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(bounds),

@@ -72,6 +72,13 @@ def test_removal_is_exact_on_the_documents_table(spark, small_dir):
     assert_same_rows(index.without_repeats(), brute_force(rows, 100))
 
 
+def test_very_long_texts_are_judged_whole(spark):
+    noise = random.Random(0).randbytes(300_000).hex()
+    rows = [(1, "a" * 5_000_000), (2, "word " * 1_000_000), (3, noise), (4, f"x{noise}y")]
+    kept = RepeatIndex(documents(spark, rows)).without_repeats().select("doc_id", "kept")
+    assert_same_rows(kept, [(1, b"a"), (2, b"word "), (3, noise.encode()), (4, b"xy")])
+
+
 def test_a_repeated_row_is_one_document_and_a_missing_id_comes_last(spark):
     text = prose(random.Random(5), 60)
     index = RepeatIndex(documents(spark, [(None, text), (7, text), (7, text)]))
