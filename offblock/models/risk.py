@@ -167,7 +167,7 @@ def train(
 
     Flights that agree in every factor are first merged into one weighted cell, so the optimiser's
     many passes do not grow with the traffic. ``shrinkage`` is the precision of a normal prior on
-    each weight: it holds rare levels near average and fades for well-observed ones. Every level seen
+    each weight: it holds rare levels near average and fades for well-observed ones. Every level
     gets a weight. A fit that has not converged in ``max_steps`` raises and stores nothing.
     """
     spark = flights.sparkSession

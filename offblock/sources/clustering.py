@@ -20,6 +20,8 @@ from offblock.sources.scratch import materialize
 # How many files a partition gets, from its values and its number of rows.
 FileCount = Callable[[tuple, int], int]
 
+_ROWS_PER_TASK = 4_000_000
+
 
 def arrange_in_files(
     rows: DataFrame,
@@ -46,7 +48,8 @@ def arrange_in_files(
     planned = F.broadcast(small_frame(spark, plan, columns))
 
     # A task writes one file per partition it meets, so partitions of one file can share tasks.
-    tasks, file = spark.sparkContext.defaultParallelism, F.col("_first")
+    needed = sum(count for _, count in totals) // _ROWS_PER_TASK
+    tasks, file = max(needed, spark.sparkContext.defaultParallelism), F.col("_first")
     if sum(files) > len(files):
         tasks, file = sum(files), file + F.expr("zeroifnull(_place) div _per_file")
         rows = _with_cluster_place(rows, sizes, partition_by, cluster_by)

@@ -93,7 +93,7 @@ def parse(lines: DataFrame, files: DataFrame, feed: Feed, on: Sequence[str]) ->
     text = csv_fields.typed_value("get(_fields, int(other.column_no) - 1)", STRING)
     undeclared = f"""transform(
         if(reject_reason IS NULL AND size(_others) > 0, _others, NULL),
-        other -> struct(other.column_no AS column_no, other.column_name AS column_name, {text} value)
+        other -> struct(other.column_no column_no, other.column_name column_name, {text} value)
     )"""
     return (
         _with_fields(join_lookup(lines, _layouts(files, feed), on, "inner"), feed)

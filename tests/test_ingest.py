@@ -105,8 +105,8 @@ def test_a_downloaded_list_may_quote_its_header(spark, tmp_path, lake):
 
 @pytest.mark.parametrize("downloaded", [False, True])
 def test_every_line_is_accepted_quarantined_or_empty(spark, tmp_path, lake, downloaded):
-    names = ["a￿b", "￾c", "d\re", "﻿\x00\x85 "]
-    lines = ["￾X,first", *(f"X,{name}" for name in names), "", "  ", "code,description", 'a"']
+    names = ["a\uffffb", "\ufffec", "d\re", "\ufeff\x00\x85\u2028"]
+    lines = ["\ufffeX,first", *(f"X,{name}" for name in names), "", "  ", "code,description", 'a"']
     carriers = Download("carriers.csv", lines, "code,description")
     flights = Download("2000.csv.bz2", ["", "1", "   ", "\t", "FlightNum", "2", ""], "FlightNum")
     landing = land(spark, tmp_path / "tables", carriers, flights)
@@ -116,7 +116,7 @@ def test_every_line_is_accepted_quarantined_or_empty(spark, tmp_path, lake, down
         (tmp_path / flights.label).write_bytes(bz2.compress(text.encode()))
         landing = DownloadFolder(spark, str(tmp_path))
 
-    accepted = [("￾X", "first"), ("  ", None), ("code", "description")]
+    accepted = [("\ufffeX", "first"), ("  ", None), ("code", "description")]
     accepted += [("X", name) for name in names]
     assert_same_rows(ingest_dimension(lake, landing, carriers.label), accepted)
     assert_same_rows(lake.quarantine(DIMENSION_FEEDS[carriers.label]).select("line"), [('a"',)])

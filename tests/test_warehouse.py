@@ -57,9 +57,9 @@ def test_a_missing_lake_folder_does_not_empty_the_table(tmp_path, notes):
 def test_files_with_drifting_types_load_into_one_schema(tmp_path, warehouse):
     files = {
         "1988": {"Year": [1988], "AirTime": [61], "TailNum": pa.nulls(1), "Remarks": ["x"]},
-        "deep er/1999 again": {"tailnum": ["N1", None], "airtime": [60.5, None], "year": [1999, None]},
+        "a b/19 99": {"tailnum": ["N1", None], "airtime": [60.5, None], "year": [1999, None]},
     }
-    (tmp_path / "lake/deep er").mkdir(parents=True)
+    (tmp_path / "lake/a b").mkdir(parents=True)
     for name, columns in files.items():
         pq.write_table(pa.table(columns), tmp_path / f"lake/{name}.parquet")
 
@@ -99,8 +99,9 @@ def test_an_upsert_touches_no_file_until_the_log_has_doubled(spark, tmp_path, wa
 
 
 def test_a_rewrite_that_stops_between_partitions_loses_nothing(tmp_path, notes):
+    filled = notes.read(NOTES).fillna("filled")
     with stopping_at(Table, "overwrite_partitions"):
-        notes.rewrite_partitions(NOTES, notes.read(NOTES).fillna("filled"), [("1",), ("2",), (None,)])
+        notes.rewrite_partitions(NOTES, filled, NOTES.partitions_of(filled))
     # The worst moment to stop: a partition has lost its old rows and not yet got its new ones.
     for path in data_files(tmp_path / "warehouse/notes/a/part=1"):
         write_records(path, [], NOTES.schema)
