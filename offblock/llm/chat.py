@@ -105,7 +105,7 @@ def format_conversations(
     Null texts, roles and lists of parts are empty, and roles are written URL-encoded. Turns with
     one number, repeated rows included, all stay, ordered by role and content. Turns without a
     number come last, in a null segment. A null ``conv_id`` is a conversation like any other.
-    Other columns are ignored, and no turns give no rows.
+    A long text is kept whole, other columns are ignored, and no turns give no rows.
     """
     role = F.ifnull("role", F.lit(""))
     parts = F.transform(F.ifnull("parts", F.array()), (visitor or PartVisitor()).visit)

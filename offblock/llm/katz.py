@@ -93,7 +93,8 @@ class KatzModel:
         ``score`` is the log10 probability of the words and the end, and ``base_score`` the same
         under add-one unigrams. A null or empty text is just the end. Repeated rows, and rows
         without an id, are counted and scored like any other. A model that has seen no text gives
-        all its probability to the unknown word, and so scores 0.
+        all its probability to the unknown word, and so scores 0. A long text is scored whole,
+        and no documents give no rows.
         """
         parameters = self.parameters
         asked = _each_row(blocks, f"{_CELLS}, table bigint, block bigint", _ask, parameters)

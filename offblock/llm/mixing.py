@@ -53,9 +53,10 @@ def plan_mix(
     number that its stretch of the sum crosses. Documents stand in order of size, so the words
     taken from a source miss its target by less than its longest document.
 
-    A null text has size 0, and null is a source like any other. A source without words gets no
-    copies. Repeated rows are sampled each by itself, ties in size are ordered by a hash of id and
-    text, and an empty table gives an empty result. The four new columns replace any of their name.
+    A null or empty text has size 0, a long one is never cut, and null is a source like any other.
+    A source without words gets no copies. Repeated rows are sampled each by itself, ties in size
+    are ordered by a hash of id and text, and an empty table gives an empty result. The four new
+    columns replace any of their name.
     """
     text = text_or_empty()
     sized = docs.select(

@@ -67,8 +67,9 @@ def apply_rules(
 
     ``base_failed`` marks a text that is too short or too repetitive, ``rule`` is the first
     learned rule that rejects it, and ``kept`` means neither. A null or empty text has no words
-    and fails. Long texts are measured whole, and repeated rows stay repeated. The new columns
-    replace any of their name; all others are returned untouched.
+    and fails. A value equal to a threshold is not above it. Long texts are measured whole,
+    repeated rows stay repeated, and an empty table stays empty. The new columns replace any of
+    their name; all others are returned untouched.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)

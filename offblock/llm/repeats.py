@@ -39,7 +39,8 @@ class RepeatIndex:
     A repeat never crosses documents, and its occurrences may overlap. A null text is empty. Rows
     with the same id and text are one document listed twice. Different texts with one id are
     ordered by their digests, and documents without an id come last. Other columns are ignored.
-    No task scans more than ``max_bucket`` suffixes at a time.
+    A long text is judged whole, and an empty table gives no rows. No task scans more than
+    ``max_bucket`` suffixes at a time.
     """
 
     def __init__(self, docs: DataFrame, min_length: int = 100, max_bucket: int = 100_000):

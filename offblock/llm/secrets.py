@@ -78,8 +78,9 @@ def scan_secrets(
     that a pattern of ``allow_list`` matches as a whole is no entropy finding; the three patterns
     are never suppressed.
 
-    A null or empty text has no findings, a long one is scanned whole, and repeated rows stay
-    repeated. A column named ``secrets`` is replaced, and all others are returned untouched.
+    A null or empty text has no findings, a long one is scanned whole, repeated rows stay
+    repeated, and an empty table stays empty. A column named ``secrets`` is replaced, and all
+    others are returned untouched.
     """
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
 

@@ -29,6 +29,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     A-Z are lower-cased, shingles are joined by single spaces and hashed by XXH64, and repeats
     count. A text of fewer words is one shingle. Without a word, or a text, the fingerprint is 0.
+    A long text votes whole, and a tied vote leaves the bit unset.
     """
 
     @F.arrow_udf("bigint")

@@ -73,7 +73,9 @@ def encode_corpus(docs: DataFrame, held_out: Column) -> tuple[Vocabulary, DataFr
     """The vocabulary of the documents that are not ``held_out``, and all documents as blocks.
 
     A block is one row for some megabytes of text: its ``doc_ids``, whether each is ``held_out``,
-    their ``sizes`` in words, and the packed ids of these ``tokens``. A-Z are lower-cased.
+    their ``sizes`` in words, and the packed ids of these ``tokens``. A-Z are lower-cased, and
+    words of equal count are numbered by their hashes. A null text is empty, a null ``held_out``
+    is false, and other columns are ignored.
     """
     with stored_for_now(_local_blocks(docs, held_out)) as blocks:
         vocabulary = _count_words(blocks)
