@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and is stored as Parquet before the next one starts.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Every stage drops other columns, takes long
+texts whole, treats null in a column as its operator says, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py TABLES OUTPUT
 """
