@@ -45,6 +45,12 @@ def start_local_session(cores: int, settings: dict[str, str] | None = None) -> S
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # With one session in the process, tasks can reuse the code that planning has compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Without its native library, Hadoop starts a chmod process for every file and folder.
+        "spark.driver.defaultJavaOptions": (
+            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -XX:MetaspaceSize=256m"
+        ),
     }
     return start_session(f"local[{cores}]", local | (settings or {}))
 
