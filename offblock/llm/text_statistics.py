@@ -8,12 +8,12 @@ from offblock.llm.expressions import let
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Each ratio's numerator and denominator among the fields of ``statistics``.
+# Each ratio's numerator and denominator. None drifts with the length of a text, as the share of
+# distinct words would, so a rule learned on short texts spares long ones.
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "capitals_per_char": ("n_capitals", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
@@ -46,7 +46,6 @@ def statistics(text: Column) -> Column:
 def _counts(text: Column, words: Column, lines: Column) -> Column:
     return F.struct(
         F.size(words).alias("n_words"),
-        F.size(F.array_distinct(words)).alias("n_distinct_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
