@@ -48,7 +48,9 @@ class SuffixArray:
 
     def later_parts(self) -> DataFrame:
         """``place``, ``skip`` and ``length`` of the parts of leaves that also occur earlier."""
-        return self.members().where(moved("place", "skip") != F.col("first")).drop("first")
+        windows = self._equal_windows().where(moved("place", "skip") != F.col("first"))
+        scanned = self._scan(_later_parts, _PART).select("place", "skip", "length")
+        return scanned.union(windows.drop("first"))
 
     def _scan(
         self, report: Callable[[Iterable[Group]], Iterable[tuple]], columns: tuple[str, ...]
@@ -104,3 +106,14 @@ def _groups(bucket: Iterable[tuple], min_length: int) -> Iterator[Group]:
 def _members(groups: Iterable[Group]) -> Iterator[tuple]:
     for first, length, members in groups:
         yield from ((*place, skip, length, *first) for place, skip in members)
+
+
+def _later_parts(groups: Iterable[Group]) -> Iterator[tuple]:
+    """One row per leaf, however deeply its groups nest: all cover its anchor, and so join up."""
+    parts = {}
+    for first, length, members in groups:
+        for place, skip in members:
+            if (*place[:2], place[2] + skip) != first:
+                start, end = parts.get(place, (skip, 0))
+                parts[place] = min(start, skip), max(end, skip + length)
+    return ((*place, start, end - start) for place, (start, end) in parts.items())
