@@ -12,7 +12,6 @@ the corpus. Keys of all lengths share a table, the shorter ones padded with NOTH
 To score a block of documents, its distinct keys travel to their shards and their values return.
 """
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -66,7 +65,7 @@ class Parameters:
     discounts: Sequence[Sequence[float]] = ()
 
     def discounted(self, length: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-        table = (np.array(self.discounts) * _UNIT).astype(np.int64)
+        table = np.ceil(np.array(self.discounts) * _UNIT).astype(np.int64)
         return counts * _UNIT - table[length, np.minimum(counts, table.shape[1] - 1)]
 
     def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -191,8 +190,7 @@ def good_turing_discounts(kinds: Counter, limit: int) -> list[float]:
         given_up = (count - expected) / (1 - beyond / kinds[1])
         return given_up if 0 < given_up <= count - 1 / _UNIT else _FALLBACK_DISCOUNT
 
-    discounts = [0, *map(discount, range(1, limit + 1)), _TOKEN_DISCOUNT]
-    return [math.ceil(given_up * _UNIT) / _UNIT for given_up in discounts]
+    return [0.0, *map(discount, range(1, limit + 1)), _TOKEN_DISCOUNT]
 
 
 def _each_row(

@@ -216,6 +216,7 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         first_row, first = _unnest(batch["firsts"])
         span_row, span_start, span_end = _unnest(batch["spans"])
         runs, stride = origins[row] + start, length - window + 1
+        # Of a run of equal segments, only the leading one can be the first of its leaf.
         spared = np.isin(runs, origins[first_row] + first)
         later = np.array([runs + spared * stride, runs + (copies - 1) * stride + length])
         starts, ends = _merged(
@@ -224,6 +225,7 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         )
         row = origins.searchsorted(starts, side="right") - 1
         per_row = starts.searchsorted(origins)
+        # Kept and removed stretches alternate.
         stretches = np.diff(np.ravel([starts - row, ends - row], "F"), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         columns = {

@@ -6,6 +6,7 @@ with at most sqrt(2N) steps for N tokens, and that is all that a task needs to h
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,25 +35,30 @@ class WordCounts:
     classes: list[tuple[int, int]]
     texts: int
 
-    @property
+    @cached_property
     def spectrum(self) -> list[tuple[int, int]]:
         """Counts and how many distinct tokens have them, the end of a text included."""
         return [*self.classes, (self.texts, 1)] if self.texts else []
 
-    @property
+    @cached_property
     def tokens(self) -> int:
         return sum(count * kinds for count, kinds in self.spectrum)
 
-    @property
+    @cached_property
     def distinct(self) -> int:
         return sum(kinds for _, kinds in self.spectrum)
 
     def first_ids(self) -> np.ndarray:
         return FIRST_WORD + offsets_of([words for _, words in self.classes])[:-1]
 
-    def of(self, ids: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray]:
         firsts = np.concatenate([[NOTHING, START, UNKNOWN, END], self.first_ids()])
         counts = np.array([0, self.texts, 0, self.texts, *(count for count, _ in self.classes)])
+        return firsts, counts
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        firsts, counts = self._steps
         return counts[firsts.searchsorted(ids, side="right") - 1]
 
 

@@ -40,7 +40,8 @@ class DirectModel:
     def probability(self, context: tuple, word: str) -> float:
         seen = self.after.get(context, Counter())
         if count := seen[word]:
-            return (count - self.given_up[len(context)][min(count, 6)]) / seen.total()
+            given_up = math.ceil(self.given_up[len(context)][min(count, 6)] * 2**16) / 2**16
+            return (count - given_up) / seen.total()
         return self.backoff(context) * (self.probability(context[1:], word) if context else 1)
 
     def _backoff(self, context: tuple) -> float:
