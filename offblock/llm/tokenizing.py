@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -18,8 +19,8 @@ from offblock.llm.corpus import text_or_empty
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_BYTES_PER_CALL = 16 << 10
-_REMEMBERED_BYTES = 12 << 20
+_BYTES_PER_CALL = 64 << 10
+_REMEMBERED_BYTES = 24 << 20
 # Bytes that cannot begin a white space character in UTF-8.
 _IS_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -34,16 +35,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     A null or empty text is one piece of just ``end_id``. Repeated rows and rows without an id are
     documents like any other. An empty table gives no pieces, and other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encoder_type = ChunkEncoder if ChunkEncoder.suits(definition.value) else TextEncoder
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder_type = ChunkEncoder if ChunkEncoder.suits(definition) else TextEncoder
+    # A worker keeps a broadcast value from task to task, and with it all that the encoder learned.
+    encoder = docs.sparkSession.sparkContext.broadcast(encoder_type(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or encoder_type(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder.value.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, PIECES)
@@ -53,10 +55,15 @@ class TextEncoder:
     """Hands each text to the tokenizer as a whole."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets between the texts."""
@@ -78,7 +85,7 @@ class ChunkEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = json.loads(definition)["model"]["vocab"]
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._chunks = pa.array([], pa.binary())
