@@ -78,39 +78,51 @@ def _best_configurations(
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands would make most steps ties, on which the method can circle.
     nudged = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    while True:
-        prices = inverse.sum(axis=0)
-        entering = _dearest_configuration(sizes, prices, capacity)
-        if prices @ entering <= 1 + _OPTIMALITY_GAP:
-            break
-        direction = inverse @ entering
-        shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[np.argmin((inverse @ nudged)[shrinking] / direction[shrinking])]
-        pivot = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot)
-        inverse[leaving], basis[leaving] = pivot, entering
+    # Adding a multiple of the sizes to the prices brings up the configurations without waste first.
+    for bias in (64 * sizes / capacity, 0):
+        while True:
+            prices = inverse.sum(axis=0)
+            offers = _dearest_configurations(sizes, prices + bias, capacity)
+            offers = offers[offers @ prices > 1 + _OPTIMALITY_GAP]
+            if not len(offers):
+                break
+            inverse = _exchange(basis, inverse, offers, nudged)
     for configuration, amount in zip(basis, inverse @ demand, strict=True):
         yield configuration.tolist(), int(amount + 1e-6)
 
 
-def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How many of each size give one sequence the highest price: an unbounded knapsack."""
-    ascending = np.argsort(sizes, kind="stable")
-    cheaper = np.maximum.accumulate(np.concatenate([[0], prices[ascending][:-1]]))
-    useful = ascending[prices[ascending] > cheaper]
+def _exchange(
+    basis: np.ndarray, inverse: np.ndarray, offers: np.ndarray, demand: np.ndarray
+) -> np.ndarray:
+    """Bring offers into ``basis``, steepest edge first, while any saves. Returns its inverse."""
+    tableau = np.column_stack([inverse, inverse @ offers.T, inverse @ demand])
+    directions, amounts = tableau[:, len(inverse) : -1], tableau[:, -1]
+    while (savings := directions.sum(axis=0) - 1 - _OPTIMALITY_GAP / 2).max() > 0:
+        entering = np.argmax(savings / np.sqrt(1 + np.einsum("ij,ij->j", directions, directions)))
+        direction = directions[:, entering].copy()
+        shrinking = np.flatnonzero(direction > 1e-7)
+        leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
+        pivot = tableau[leaving] / direction[leaving]
+        tableau -= np.outer(direction, pivot)
+        tableau[leaving], basis[leaving] = pivot, offers[entering]
+    return tableau[:, : len(inverse)]
+
+
+def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each size, the configuration of the highest price that holds it: a knapsack."""
     # best[room] is the highest price within that room; a negative index finds minus infinity.
     best = np.concatenate([np.zeros(capacity + 1), np.full(capacity, -np.inf)])
-    least = sizes[useful[0]]
-    for first in range(least, capacity + 1, least):
-        rooms = np.arange(first, min(first + least, capacity + 1))
-        fitting = useful[sizes[useful] <= rooms[-1]]
-        best[rooms] = (best[rooms[:, None] - sizes[fitting]] + prices[fitting]).max(axis=1)
-    configuration, room = np.zeros(len(sizes), int), capacity
-    while room >= least:
-        chosen = useful[np.argmax(best[room - sizes[useful]] + prices[useful])]
-        configuration[chosen] += 1
-        room -= sizes[chosen]
-    return configuration
+    choice = np.zeros(capacity + 1, int)
+    for first in range(sizes.min(), capacity + 1, sizes.min()):
+        rooms = np.arange(first, min(first + sizes.min(), capacity + 1))
+        options = best[rooms[:, None] - sizes] + prices
+        best[rooms], choice[rooms] = options.max(axis=1, initial=0), options.argmax(axis=1)
+    configurations, rooms = np.eye(len(sizes), dtype=int), capacity - sizes
+    while len(unfilled := np.flatnonzero(best[rooms] > 0)):
+        chosen = choice[rooms[unfilled]]
+        configurations[unfilled, chosen] += 1
+        rooms[unfilled] -= sizes[chosen]
+    return configurations
 
 
 def _substitute(slots: list[tuple[Counter, int]], count: int) -> Iterator[Run]:
