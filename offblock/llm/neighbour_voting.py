@@ -74,12 +74,13 @@ def classify(docs: DataFrame, model: NeighbourModel, neighbours: int = 7) -> Dat
     examples; a model without examples gives 0.5. Repeated rows stay repeated, and an empty table
     stays empty. The two new columns replace any of their name; all others are returned untouched.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
     def vote(texts: pa.Array) -> pa.Array:
+        voters = NeighbourModel(**shared.value)
         parts = (texts[rows] for rows in pieces_of(texts, _TEXT_BYTES_AT_ONCE))
-        return pa.array(np.concatenate([shared.value.vote(part, neighbours) for part in parts]))
+        return pa.array(np.concatenate([voters.vote(part, neighbours) for part in parts]))
 
     scored = docs.select(F.struct("*").alias("row"), vote(text_or_empty()).alias("score"))
     decided = scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

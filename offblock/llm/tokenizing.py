@@ -37,12 +37,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder_type = ChunkEncoder if ChunkEncoder.suits(definition) else TextEncoder
-    # A worker keeps a broadcast value from task to task, and with it all that the encoder learned.
-    encoder = docs.sparkSession.sparkContext.broadcast(encoder_type(definition))
+    # A worker keeps a broadcast value from task to task, and with it the encoder that it adds.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
-            ids, bounds = encoder.value.encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = encoder_type(shared.value["definition"])
+            ids, bounds = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
         pa.default_memory_pool().release_unused()
