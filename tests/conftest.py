@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
         ),
+        # Executors of a cluster do not have the library, so the workers must not find it here.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
