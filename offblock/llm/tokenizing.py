@@ -81,8 +81,8 @@ class TextEncoder:
 class ChunkEncoder(TextEncoder):
     """Gives the same ids several times faster, by encoding each distinct word only once.
 
-    Byte-level BPE never merges across the point before a space that a visible character follows.
-    Texts are cut into chunks there, and the ids of the chunks met so far are remembered.
+    Texts are cut into chunks where byte-level BPE never merges, and the ids of the chunks met so
+    far are remembered.
     """
 
     def __init__(self, definition: str):
@@ -110,11 +110,7 @@ class ChunkEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _IS_SOLID[data[spaces + 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, bounds)
         chunks = self._remember(cut_bytes(data, cuts))
         starts, sizes = self._chunk_bounds[chunks], np.diff(self._chunk_bounds)[chunks]
         return self._chunk_ids[ranges(starts, sizes)], offsets_of(sizes)[cuts.searchsorted(bounds)]
@@ -139,6 +135,19 @@ class ChunkEncoder(TextEncoder):
         return coded.indices.to_numpy()[known:]
 
 
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Between texts, where an ASCII letter meets other ASCII, before a space that a visible
+    character follows, and on both sides of such a line end."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[bounds] = True
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    blanks = blanks[_IS_SOLID[data[blanks + 1]] & ~is_cut[blanks + 1]]
+    is_cut[blanks] = is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
+    return np.flatnonzero(is_cut)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     doc = np.repeat(np.arange(len(sizes)), counts)

@@ -64,7 +64,7 @@ def test_remembered_chunks_give_the_tokenizers_own_ids(monkeypatch):
     chance = random.Random(8)
     bits = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u1680", "\x85"]
     bits += ["a", "the", "'s", "'", "12", "!", "é", "漢", "\U0001f600", "<|endoftext|>"]
-    bits += ["\x7f", "\x1f", "\0"]
+    bits += ["\x7f", "\x1f", "\0", "\n\n", "Z", "ll", ".", "@", "["]
     for _ in range(30):
         texts = pa.array("".join(chance.choices(bits, k=chance.randrange(12))) for _ in range(100))
         for found, wanted in zip(fast.encode(texts), plain.encode(texts), strict=True):
