@@ -21,16 +21,20 @@ class SplitRanking:
         self._order = [F.xxhash64(*tiebreak), *tiebreak]
         self._group = list(group)
         part = F.shiftright(self._order[0], 64 - partitions.bit_length()).alias("part")
-        self._rows = rows.withColumn("cell", F.struct(*group, part))
+        cell = F.struct(*group, part)
+        # With nullable fields on both sides the join needs no cast, and the window no new shuffle.
+        self._cell_type = rows.select(cell).schema[0].dataType.toNullable()
+        self._rows = rows.withColumn("cell", cell.cast(self._cell_type))
 
     def cells(self) -> DataFrame:
         """Each ``cell`` with its group's columns, its ``rows``, and the group's rows ``before``."""
+        cell = F.struct(*self._group, "part").cast(self._cell_type)
         return (
             self._rows.select("cell.*")
             .groupBy(*self._group, "part")
             .agg(F.count("*").alias("rows"))
             .withColumn("before", running_total("rows", self._group, "part") - F.col("rows"))
-            .select(F.struct(*self._group, "part").alias("cell"), *self._group, "rows", "before")
+            .select(cell.alias("cell"), *self._group, "rows", "before")
         )
 
     def ranked(self, cells: DataFrame) -> DataFrame:
