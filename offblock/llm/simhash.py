@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         )
     )
     distinct = store(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(close_pairs(distinct, max_distance))
+    linked = connected_components(store(close_pairs(distinct, max_distance)))
     grouped = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
     )
