@@ -41,7 +41,12 @@ def cyclic_weights(weights: Sequence[float]) -> Weighting:
 
 
 def plan_mix(
-    docs: DataFrame, weighting: Weighting, budget: float, max_epochs: float, seed: int = 0
+    docs: DataFrame,
+    weighting: Weighting,
+    budget: float,
+    max_epochs: float,
+    seed: int = 0,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Every row of ``docs`` with its ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -56,11 +61,11 @@ def plan_mix(
     A null or empty text has size 0, a long one is never cut, and null is a source like any other.
     A source without words gets no copies. Repeated rows are sampled each by itself, ties in size
     are ordered by a hash of id and text, and an empty table gives an empty result. The four new
-    columns replace any of their name.
+    columns replace any of their name. Only the given ``columns`` are shuffled and returned.
     """
     text = text_or_empty()
     sized = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*columns).alias("row"),
         "source",
         F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", text).alias("lot"),
@@ -79,7 +84,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as ``plan_mix`` says."""
     folded = docs.select(F.struct("*").alias("original"), "doc_id", "source", "text")
-    planned = plan_mix(folded, weighting, budget, max_epochs, seed)
+    planned = plan_mix(folded, weighting, budget, max_epochs, seed, columns=["original"])
     return planned.select(F.inline(F.array_repeat("original", "copies")))
 
 

@@ -170,9 +170,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    docs = read_table(spark, folder, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.plan_mix(docs, **MIX).select(
+    return mixing.plan_mix(docs, **MIX, columns=["doc_id", "source"]).select(
         "doc_id", "size", "source_size", "target", taken, "copies", "source"
     )
 
