@@ -18,9 +18,9 @@ from offblock.llm.corpus import text_or_empty
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _BYTES_PER_CALL = 64 << 10
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 9 << 20
 # Bytes that cannot begin a white space character in UTF-8.
 _IS_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
