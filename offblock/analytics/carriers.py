@@ -7,6 +7,8 @@ from offblock.analytics.timetable import dated
 from offblock.functions.dates import month_start
 from offblock.functions.outcomes import arrived, cancelled, completed, late, present, share
 from offblock.operators import quantiles
+from offblock.operators.joins import join_lookup
+from offblock.sources.scratch import materialize
 
 SERVICE = ("uniquecarrier", "flightnum", "origin", "dest")
 
@@ -41,14 +43,17 @@ def delay_percentiles(flights: DataFrame) -> DataFrame:
         .groupBy(*group, F.col("arrdelay").alias("value"))
         .agg(F.count("*").alias("frequency"))
     )
-    marks = {
-        f"p{percent}": quantiles.percentile(percent).over(Window.partitionBy(*group))
-        for percent in (25, 50, 75, 95, 99)
-    }
-    return (
+    # As a struct, a group with a null carrier or year joins like any other.
+    histogram = materialize(histogram).withColumn("group", F.struct(*group))
+    marks = {f"p{percent}": quantiles.percentile(percent) for percent in (25, 50, 75, 95, 99)}
+    boxes = materialize(
         quantiles.with_places(histogram, group)
-        .withColumns(marks)
-        .groupBy(*group, F.col("total").alias("flights"), *marks)
+        .groupBy("group", F.col("total").alias("flights"))
+        .agg(*(mark.alias(name) for name, mark in marks.items()))
+    )
+    return (
+        join_lookup(histogram, boxes, ["group"], "inner")
+        .groupBy(*group, "flights", *marks)
         .agg(F.expr("sum(if(value > p75 + 1.5D * (p75 - p25), frequency, 0)) AS high_outliers"))
     )
 

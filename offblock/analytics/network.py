@@ -1,10 +1,11 @@
 """The flown routes as a network: central airports, shortest trips and separate parts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.outcomes import completed, present
 from offblock.operators.graphs import connected_components, hop_counts
+from offblock.operators.joins import join_lookup
 from offblock.operators.pagerank import pagerank
 from offblock.sources.scratch import checkpoint
 
@@ -45,5 +46,6 @@ def carrier_components(flights: DataFrame) -> DataFrame:
     """The groups of airports that a carrier's routes of one year connect."""
     network = ["uniquecarrier", "year"]
     members = connected_components(_links(flights).where(present(*network)), network)
-    size = F.count("*").over(Window.partitionBy(*network, "component"))
-    return members.withColumnRenamed("node", "airport").withColumn("component_size", size)
+    component = [*network, "component"]
+    sized = join_lookup(members, members.groupBy(component).count(), component, "inner")
+    return sized.selectExpr(*network, "node AS airport", "component", "count AS component_size")

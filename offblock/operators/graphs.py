@@ -1,14 +1,16 @@
 """Reachability in many graphs at once. Links have ``source`` and ``target``; ``graph`` names the
-columns that tell one graph from another. Every pass is a few shuffles and one checkpoint, and no
-graph is ever gathered in a task.
+columns, never null, that tell one graph from another. Every pass is a few shuffles and is stored,
+and neither a graph nor the links of a hub are ever gathered in a task.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import join_lookup
+from offblock.operators.windows import with_running_total
 from offblock.sources.scratch import checkpoint, materialize
 
 
@@ -19,11 +21,10 @@ def hop_counts(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     64-bit words (Then et al., 2014), so a hub hands on a word per link, not a row per traveller.
     """
     links = materialize(links.select(*graph, "source", "target").distinct())
-    number = F.row_number().over(Window.partitionBy(*graph).orderBy("source")) - 1
+    distinct = links.select(*graph, "source").distinct().withColumn("one", F.lit(1))
     sources = materialize(
-        links.select(*graph, "source")
-        .distinct()
-        .withColumn("number", number)
+        with_running_total(distinct, "one", graph, ["source"], "place")
+        .withColumn("number", F.col("place") - 1)
         .selectExpr(*graph, "source", "number div 64 AS word", "shiftleft(1L, number % 64) AS bit")
     )
     state = sources.selectExpr(*graph, "source AS node", "word", "bit AS seen", "bit AS fresh")
@@ -59,23 +60,21 @@ def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     2014) rewire each component into a star, in a number of passes that grows only with the
     logarithm of its size.
     """
-    around = Window.partitionBy(*graph, "node")
+    node = [*graph, "node"]
+    least = F.min("other").alias("least")
     pairs = links.where("source <> target").selectExpr(*graph, "source AS node", "target AS other")
     while True:
-        neighbours = checkpoint(
-            pairs.selectExpr(*graph, "stack(2, node, other, other, node) AS (node, other)")
-            .distinct()
-            .withColumn("component", F.least("node", F.min("other").over(around)))
-            .withColumn("degree", F.count("*").over(around))
-        )
-        if neighbours.where("component < node AND degree > 1").isEmpty():
-            return neighbours.select(*graph, "node", "component").distinct()
-        large_star = neighbours.where("other > node").select(*graph, "other", "component")
-        pairs = (
-            large_star.toDF(*graph, "node", "other")
-            .withColumn("least", F.min("other").over(around))
-            .selectExpr(*graph, "if(other = least, node, other) AS node", "least AS other")
+        both_ways = pairs.selectExpr(*graph, "stack(2, node, other, other, node) AS (node, other)")
+        neighbours = materialize(both_ways.distinct())
+        around = neighbours.groupBy(node).agg(
+            F.least("node", F.min("other")).alias("component"), F.count("*").alias("degree")
         )
+        if around.where("component < node AND degree > 1").isEmpty():
+            return around.drop("degree")
+        larger = join_lookup(neighbours.where("other > node"), around, node, "inner")
+        large_star = materialize(larger.selectExpr(*graph, "other AS node", "component AS other"))
+        small_star = join_lookup(large_star, large_star.groupBy(node).agg(least), node, "inner")
+        pairs = small_star.selectExpr(*graph, "if(other = least, node, other) node", "least other")
 
 
 def earliest_arrivals(legs: DataFrame, graph: Sequence[str], start: str, change: int) -> DataFrame:

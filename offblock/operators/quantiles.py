@@ -2,23 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.windows import running_total
+from offblock.operators.windows import with_running_total
 
 
 def with_places(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``last_place`` and ``total`` to a histogram of ``value`` and ``frequency`` per group.
 
     ``last_place`` is where the value's last copy stands in ascending order, counted from 1.
+    A group with very many different values is shared among tasks.
     """
-    return histogram.withColumns(
-        {
-            "last_place": running_total("frequency", group, "value"),
-            "total": F.sum("frequency").over(Window.partitionBy(*group)),
-        }
-    )
+    return with_running_total(histogram, "frequency", group, ["value"], "last_place")
 
 
 def _value_at(place: str) -> Column:

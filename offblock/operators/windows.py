@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.sources.scratch import checkpoint
+from offblock.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -18,6 +18,27 @@ def running_total(column: str, group: Sequence[str], *order: str) -> Column:
     return F.sum(column).over(so_far)
 
 
+def with_running_total(
+    rows: DataFrame, column: str, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``running_total`` under ``name``, and the group's ``total``, for groups of any size.
+
+    The rows are cut into even ranges, so a large group lies in many. Each range sums on from
+    where the group's earlier ranges end. ``column`` must not be null; a group's keys may be.
+    """
+    own_range = F.struct(*group, F.spark_partition_id().alias("_number"))
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", own_range))
+    keys = [f"_range.{key}" for key in group]
+    sums = ranged.groupBy("_range").agg(F.sum(column).alias("_sum"))
+    starts = sums.select(
+        "_range",
+        (running_total("_sum", keys, "_range._number") - F.col("_sum")).alias("_start"),
+        F.sum("_sum").over(Window.partitionBy(*keys)).alias("total"),
+    )
+    so_far = F.col("_start") + running_total(column, ["_range"], *order)
+    return ranged.join(starts, "_range").withColumn(name, so_far).drop("_range", "_start")
+
+
 def sliding(
     rows: DataFrame,
     group: Sequence[str],

@@ -64,6 +64,14 @@ def test_components_of_a_long_chain_and_of_scattered_links(spark):
     assert_same_rows(connected_components(links, ["g"]), expected)
 
 
+def test_components_around_a_hub_when_nothing_may_be_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [("g", 150, spoke) for spoke in range(300)] + [("g", 400, 401)]
+    expected = [("g", node, 0) for node in range(300)] + [("g", 400, 400), ("g", 401, 400)]
+    links = frame(spark, rows, "g string, source long, target long")
+    assert_same_rows(connected_components(links, ["g"]), expected)
+
+
 def test_the_earliest_trip_need_not_be_the_shortest(spark):
     legs = [
         (1, "hub", "far", 0, 500),

@@ -13,7 +13,7 @@ from offblock.operators.joins import join_lookup
 from offblock.operators.kmeans import refine_clusters
 from offblock.operators.range_counts import count_partners
 from offblock.operators.sampling import stratified_sample
-from offblock.operators.windows import number_rows, sliding
+from offblock.operators.windows import number_rows, sliding, with_running_total
 from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
@@ -69,6 +69,23 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     assert_same_rows(numbered.select("place", "v"), enumerate(sorted(values)))
 
 
+def test_running_totals_share_a_heavy_group_among_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 12)
+    rows = [("heavy" if n % 10 else [None, "light"][n % 20 // 10], n, n % 7) for n in range(1200)]
+    random.Random(8).shuffle(rows)
+    so_far, running = Counter(), []
+    for group, position, amount in sorted(rows, key=lambda row: row[1]):
+        so_far[group] += amount
+        running.append((group, position, so_far[group]))
+
+    table = frame(spark, rows, "g string, p long, n long")
+    summed = with_running_total(table, "n", ["g"], ["p"], "so_far")
+    found = rows_of(summed.select("g", "p", "so_far", "total", F.spark_partition_id()))
+    assert Counter(row[:4] for row in found) == Counter((*row, so_far[row[0]]) for row in running)
+    assert max(Counter(row[4] for row in found).values()) < len(rows) / 2
+
+
 @pytest.mark.parametrize("cell_rows", [30, 1000])
 def test_partners_are_counted_as_if_they_were_paired(spark, configure, cell_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
