@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.steps import store
+from offblock.operators.joins import join_lookup
 
 LINKS = "node bigint, other bigint"
 
@@ -18,19 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, the smallest node it reaches, unless that is itself.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a
-    star. A step finds each node's least neighbour by an aggregate and hands it out by a join, so
-    no task needs all links of a hub. Each task also contracts the links that it happens to hold,
-    which settles small components early.
+    star. A step finds each node's least neighbour by an aggregate and hands it out by a salted
+    join, so no task gets all links of a hub. Each task also contracts the links that it happens to
+    hold, which settles small components early.
     """
     while True:
         links = store(links.mapInArrow(_contract_batches, LINKS))
         ends = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        around = ends.groupBy("node").agg(
-            F.min("other").alias("least"), F.max("other").alias("most")
+        around = store(
+            ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most"))
         )
         if around.where("least < node AND least < most").count() == 0:
             return links.select("node", F.col("other").alias("component")).distinct()
-        large_star = links.toDF("larger", "node").join(around, "node")
+        large_star = join_lookup(links.toDF("larger", "node"), around, ["node"], "inner")
         hung = large_star.selectExpr("larger AS node", "least(least, node) AS other")
         # Contracting the links that leave one node is the small-star step.
         links = hung.repartition("node").sortWithinPartitions("node")

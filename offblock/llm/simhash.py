@@ -60,11 +60,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
     distinct = store(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(store(close_pairs(distinct, max_distance)))
-    grouped = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
+    grouped = store(
+        distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
+        )
     )
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = store(grouped.drop("first_id").join(names, "group"))
+    named = store(join_lookup(grouped.drop("first_id"), names, ["group"], "inner"))
     return join_lookup(signed, named, ["fingerprint"], "inner").select(
         "doc_id", "fingerprint", "component_id", "group", "text_digest"
     )

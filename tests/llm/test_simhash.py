@@ -33,7 +33,9 @@ def smallest_reachable(nodes: list[int], links: list[tuple[int, int]]) -> dict[i
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_groups_equal_brute_force(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     chance = random.Random(14)
     texts = [*ODD_TEXTS, "ONE", prose(chance, 30_000)]
     for _ in range(4):
@@ -68,7 +70,9 @@ def test_the_index_finds_exactly_the_close_pairs(spark, distance, max_shard, con
     assert set(map(frozenset, rows_of(found))) == {frozenset(map(signed, pair)) for pair in close}
 
 
-def test_long_chains_and_hubs_are_connected_across_tasks(spark, configure):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_long_chains_and_hubs_are_connected_across_tasks(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(15)
     nodes = chance.sample(range(-500, 500), 600)
