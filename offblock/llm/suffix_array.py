@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm.interval_tree import maximal_groups
 from offblock.llm.steps import store
+from offblock.operators.joins import join_lookup
 
 Place = tuple[int, int, int]
 # A repeat's first occurrence, its length, and each member leaf with the bytes to skip in it.
@@ -34,7 +35,7 @@ class SuffixArray:
 
     def __init__(self, leaves: DataFrame, min_length: int, max_bucket: int):
         sizes = leaves.groupBy("gram").agg(F.count("*").alias("leaves")).where("leaves > 1")
-        buckets = store(leaves.join(sizes, "gram"))
+        buckets = store(join_lookup(leaves, store(sizes), ["gram"], "inner"))
         self._min_length = min_length
         self._scannable = buckets.where(F.col("leaves") <= max_bucket)
         self._oversized = buckets.where(F.col("leaves") > max_bucket)
@@ -81,12 +82,13 @@ class SuffixArray:
         windows = self._oversized.selectExpr(
             "place", "segment", f"explode(sequence(0, length(segment) - {length})) AS skip"
         ).selectExpr("place", "skip", f"substring(segment, skip + 1, {length}) AS window")
-        shared = (
+        shared = store(
             windows.groupBy("window")
             .agg(F.min(moved("place", "skip")).alias("first"), F.count("*").alias("leaves"))
             .where("leaves > 1")
         )
-        return windows.join(shared, "window").select("place", "skip", F.lit(length), "first")
+        repeated = join_lookup(windows, shared, ["window"], "inner")
+        return repeated.select("place", "skip", F.lit(length), "first")
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

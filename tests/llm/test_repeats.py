@@ -48,8 +48,9 @@ def patchwork() -> list[tuple]:
     return list(enumerate(texts, start=-5))
 
 
-@pytest.mark.parametrize("max_bucket", [100_000, 3])
-def test_removal_equals_brute_force(spark, max_bucket, configure):
+@pytest.mark.parametrize(("max_bucket", "broadcast_limit"), [(100_000, "10m"), (3, "10m"), (3, -1)])
+def test_removal_equals_brute_force(spark, max_bucket, broadcast_limit, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     rows = patchwork()
     docs = with_clashes(documents(spark, rows), "doc digest start segments")
