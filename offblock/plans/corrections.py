@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.outcomes import present
-from offblock.operators.joins import join_lookup
+from offblock.operators.joins import join_sparse
 from offblock.schemas import BIGINT, FLIGHT_CORRECTIONS, FLIGHT_KEY, STRING, TIMESTAMP, struct
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Table
@@ -51,7 +51,7 @@ def apply_winners(flights: DataFrame, winning: DataFrame) -> DataFrame:
     lacking = [field for field in CORRECTION_COLUMNS if field.name not in flights.columns]
     flights = flights.withColumns({one.name: F.lit(None).cast(one.dataType) for one in lacking})
     stored = (
-        join_lookup(flights, winning.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
+        join_sparse(flights, winning.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.max(_version()).alias("stored_version"),
@@ -64,7 +64,7 @@ def apply_winners(flights: DataFrame, winning: DataFrame) -> DataFrame:
         .withColumn("change_kind", F.when(F.col("was_loaded"), "updated").otherwise("inserted"))
         .drop("stored_version", "was_loaded")
     )
-    untouched = join_lookup(flights, newer.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
+    untouched = join_sparse(flights, newer.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
     return untouched.unionByName(newer, allowMissingColumns=True)
 
 

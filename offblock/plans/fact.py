@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from offblock.functions.dates import IS_REAL_DAY_SQL, date_literal, month_start
 from offblock.operators.joins import fits_broadcast, join_lookup
+from offblock.operators.narrowing import with_narrow_numbers
 from offblock.plans.staging import TEST_RUN_FLIGHTS, publish_staging_view, stage
 from offblock.schemas import BIGINT, DATE, DOUBLE, STRING, struct
 from offblock.session import small_frame
 from offblock.sources.dataset import Dataset
 from offblock.sources.scratch import materialize
-from offblock.sources.tables import Partition, Table
+from offblock.sources.tables import Arranged, Partition, Table
 from offblock.sources.warehouse import Warehouse
 
 # The published columns, in the order that dashboards rely on.
@@ -134,15 +135,23 @@ _UNDATED = [
 ]
 
 
-def fact_rows(staged: DataFrame, read: TableReader, roles: Sequence[Role] = ROLES) -> DataFrame:
+def fact_rows(
+    staged: DataFrame,
+    read: TableReader,
+    roles: Sequence[Role] = ROLES,
+    distribute: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The 39 fact columns and ``month_start``, with dimension tables taken from ``read``.
 
     Each role is a left join: a miss keeps the flight, and a repeated key multiplies it. The
-    details of a role that is not among ``roles`` are left out.
+    details of a role that is not among ``roles`` are left out. ``distribute`` may shuffle the rows
+    by their month, origin and origin city, which is done before they get their other details.
     """
-    rows = staged
-    for role in roles:
-        rows = join_lookup(rows, role.lookup(read(role.table)), [role.flight_key], weigh=staged)
+    lookups = {role.flight_key: role.lookup(read(role.table)) for role in roles}
+    if distribute:
+        rows = _joined_after_shuffle(staged, lookups, distribute)
+    else:
+        rows = _joined(staged, lookups, staged)
     left_out = {name for role in ROLES if role not in roles for name in role.details.values()}
     filled = {f"{name}_filled": F.coalesce(name, F.lit(fill)) for name, fill in FILLS.items()}
     return rows.withColumns(filled | {"month_start": month_start()}).selectExpr(
@@ -150,12 +159,52 @@ def fact_rows(staged: DataFrame, read: TableReader, roles: Sequence[Role] = ROLE
     )
 
 
+def _joined(rows: DataFrame, lookups: dict[str, DataFrame], staged: DataFrame) -> DataFrame:
+    for key, lookup in lookups.items():
+        rows = join_lookup(rows, lookup, [key], weigh=staged)
+    return rows
+
+
+def _joined_after_shuffle(
+    staged: DataFrame, lookups: dict[str, DataFrame], distribute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``distribute`` the flights, and then add all the details that can be broadcast.
+
+    The origin's city decides where a row goes, so a flight travels once for each city that is
+    listed under its origin, and then meets that city's rows of the airports list.
+    """
+    late = {key: lookup for key, lookup in lookups.items() if fits_broadcast(lookup)}
+    early = {key: lookup for key, lookup in lookups.items() if key not in late}
+    origins, city = late.pop("origin", None), ORIGIN.details["city"]
+
+    def send(flights: DataFrame) -> DataFrame:
+        flights = _joined(flights, early, staged)
+        if origins is not None:
+            cities = origins.select("origin", city).distinct()
+            flights = flights.join(F.broadcast(cities), "origin", "left")
+        return distribute(flights.withColumn("month_start", month_start())).drop("month_start")
+
+    needed = [name for name in staged.columns if name in FACT_SCHEMA.names or name in FILLS]
+    rows = with_narrow_numbers(staged.select(*needed), send)
+    if origins is not None:
+        listed = origins.withColumnsRenamed({"origin": "_code", city: "_city"})
+        is_listed = F.expr(f"origin = _code AND {city} <=> _city")
+        rows = rows.join(F.broadcast(listed), is_listed, "left")
+    return _joined(rows, late, staged)
+
+
 def fact_sizes(staged: DataFrame, read: TableReader) -> DataFrame:
     """About how many ``fact_rows`` each month and origin will have, without deriving them."""
     flights = staged.groupBy(month_start().alias("month_start"), "origin").count()
     return flights.join(ORIGIN.lookup(read(ORIGIN.table)), "origin", "left")
 
 
+def arranged_fact(staged: DataFrame, read: TableReader, sizes: DataFrame) -> DataFrame:
+    """``fact_rows`` as ``FACT.arrange`` lays them out, with no details in the shuffle."""
+    distribute = partial(FACT.distribute, sizes=sizes)
+    return FACT.in_file_order(fact_rows(staged, read, distribute=distribute))
+
+
 def unstored_fact(data: Dataset, roles: Sequence[Role] = ROLES) -> DataFrame:
     """The fact table's rows straight from the input tables, for a single analysis."""
     return fact_rows(stage(data.table("flights")), data.table, roles)
@@ -169,7 +218,8 @@ def rebuild_fact(warehouse: Warehouse, *, test_run: bool = False, strict: bool =
         # Fetching the few flights reads only the first files. Below a join, the view's limit
         # would start a task for every file.
         staged = small_frame(warehouse.spark, staged.take(TEST_RUN_FLIGHTS), staged.schema)
-    warehouse.replace(FACT, fact_rows(staged, warehouse.table), fact_sizes(staged, warehouse.table))
+    rows = arranged_fact(staged, warehouse.table, fact_sizes(staged, warehouse.table))
+    warehouse.replace(FACT, Arranged(rows))
 
 
 def published(fact: DataFrame) -> DataFrame:
