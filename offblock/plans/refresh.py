@@ -13,7 +13,7 @@ from offblock.plans.fact import (
     FACT,
     ORIGIN,
     Months,
-    fact_rows,
+    arranged_fact,
     fact_sizes,
     flown_in,
     in_months,
@@ -22,6 +22,7 @@ from offblock.plans.fact import (
 from offblock.plans.load import DIMENSION_TABLES
 from offblock.plans.staging import stage
 from offblock.sources.scratch import materialize
+from offblock.sources.tables import Arranged
 from offblock.sources.warehouse import Warehouse
 
 
@@ -48,8 +49,8 @@ def refresh_months(
     warehouse.open("flights")
     flights = flown_in(warehouse.table("flights"), months)
     staged = stage(amend(flights) if amend else flights)
-    rows, sizes = fact_rows(staged, read), fact_sizes(stage(flights), read)
-    warehouse.overwrite_partitions(FACT, rows, month_partitions(months), sizes)
+    rows = arranged_fact(staged, read, fact_sizes(stage(flights), read))
+    warehouse.overwrite_partitions(FACT, Arranged(rows), month_partitions(months))
 
 
 def refresh_and_report(warehouse: Warehouse, months: Months, **options) -> DataFrame:

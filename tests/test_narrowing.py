@@ -20,6 +20,7 @@ from tests.writes import partitioned_writes, shuffled_columns
 
 WRITE_FACTS = [
     "build_fact",
+    "refresh_fact_airports",
 ]
 
 
