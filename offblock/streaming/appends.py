@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from offblock.plans.fact import FACT, fact_rows, fact_sizes, month_partitions
+from offblock.plans.fact import FACT, arranged_fact, fact_sizes, month_partitions
 from offblock.plans.load import FLIGHTS_TABLE
 from offblock.plans.refresh import months_of
 from offblock.plans.staging import stage
@@ -57,7 +57,7 @@ def grow_fact(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter
     def append(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         staged, read = stage(batch), warehouse.table
-        facts = FACT.arrange(fact_rows(staged, read), fact_sizes(staged, read))
+        facts = arranged_fact(staged, read, fact_sizes(staged, read))
         warehouse.append_once(
             f"{stream}-{number}",
             (source, source.arrange(batch), source.partitions_of(batch)),

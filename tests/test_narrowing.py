@@ -21,6 +21,8 @@ from tests.writes import partitioned_writes, shuffled_columns
 WRITE_FACTS = [
     "build_fact",
     "refresh_fact_airports",
+    "stream_fact_append",
+    "maintain_live_warehouse",
 ]
 
 
