@@ -26,3 +26,9 @@ def rows_per_task(spark, sizes: list[tuple], **options) -> list[int]:
 def test_more_months_get_more_tasks_and_not_larger_ones(spark):
     sizes = [(JULY.replace(year=year), "Zeno", "AAA", 250_000) for year in range(1960, 2000)]
     assert rows_per_task(spark, sizes, file_count=lambda *_: 1) == [500_000] * 20
+
+
+def test_a_large_month_is_sorted_by_several_tasks(spark):
+    sizes = [(JULY, "Zeno", f"A{number}", 100_000) for number in range(50)]
+    sizes.append((None, "Zeno", "AAA", 7))
+    assert sorted(rows_per_task(spark, sizes)) == [7, *[1_000_000] * 5]
