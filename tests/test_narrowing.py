@@ -23,6 +23,7 @@ WRITE_FACTS = [
     "refresh_fact_airports",
     "stream_fact_append",
     "maintain_live_warehouse",
+    "fact_period_city_slice",
 ]
 
 
