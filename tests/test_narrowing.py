@@ -24,6 +24,7 @@ WRITE_FACTS = [
     "stream_fact_append",
     "maintain_live_warehouse",
     "fact_period_city_slice",
+    "fact_reconciliation",
 ]
 
 
