@@ -25,6 +25,7 @@ WRITE_FACTS = [
     "maintain_live_warehouse",
     "fact_period_city_slice",
     "fact_reconciliation",
+    "refresh_fact_months",
 ]
 
 
