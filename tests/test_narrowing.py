@@ -26,6 +26,7 @@ WRITE_FACTS = [
     "fact_period_city_slice",
     "fact_reconciliation",
     "refresh_fact_months",
+    "reopen_warehouse",
 ]
 
 
