@@ -81,7 +81,7 @@ def with_broken_rules(flights: DataFrame) -> DataFrame:
 
 
 def screen(warehouse: Warehouse, flights: DataFrame) -> None:
-    """Replace the clean table and the quarantine table in one pass over the flights."""
+    """Replace the clean table and the quarantine table; each flight goes into one of them."""
     judged = with_broken_rules(flights)
     warehouse.replace_pair(CLEAN, QUARANTINE, judged, fails=F.col("broken_rules") != "")
 
