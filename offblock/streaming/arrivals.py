@@ -53,12 +53,14 @@ def replay(history: DataFrame, job: Job, folder: str, deliveries: int = 2) -> No
     """
     spark = history.sparkSession
     storage, outbox, inbox = Storage(spark), f"{folder}/outbox", f"{folder}/inbox"
-    per_task = history.count() // spark.sparkContext.defaultParallelism
+    rows = history.count()
+    per_task = rows // spark.sparkContext.defaultParallelism
     stretch = min(max(per_task // deliveries, 1), _LONGEST_STRETCH)
-    delivery = F.expr(f"monotonically_increasing_id() div {stretch} % {deliveries}")
-    history.withColumn("delivery", delivery).write.parquet(outbox, partitionBy="delivery")
+    # Each stretch is a file, and whole files are dealt out, so no task has to sort its rows.
+    history.write.options(maxRecordsPerFile=stretch, compression="zstd").parquet(outbox)
+    files = storage.names(outbox) if rows else []
     storage.make_folder(inbox)
     for number in range(deliveries):
-        if storage.exists(f"{outbox}/delivery={number}"):
-            storage.move(f"{outbox}/delivery={number}", f"{inbox}/delivery-{number}")
+        for name in files[number::deliveries]:
+            storage.move(f"{outbox}/{name}", f"{inbox}/delivery-{number}-{name}")
         run(job(watch(spark, inbox, history.schema)), f"{folder}/progress")

@@ -147,3 +147,14 @@ def test_a_running_job_keeps_watching_until_one_of_its_writers_fails(spark, tmp_
     with pytest.raises(Exception, match="saw flight 2"):
         arrivals.run([healthy, failing], str(tmp_path / "progress"), every="1 second")
     assert not spark.streams.active
+
+
+def test_a_replay_sends_each_row_once_and_uses_every_delivery(spark, tmp_path):
+    batches = []
+
+    def job(rows):
+        return [rows.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))]
+
+    arrivals.replay(spark.range(40).selectExpr("id div 2 AS id"), job, str(tmp_path), deliveries=3)
+    assert len(batches) == 3 and all(batches)
+    assert sorted(row.id for batch in batches for row in batch) == sorted([*range(20)] * 2)

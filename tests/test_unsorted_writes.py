@@ -8,6 +8,7 @@ from tests.writes import partitioned_writes
 
 DEAL_FLIGHTS_OUT = [
     "flight_rule_violations",
+    "stream_aircraft_state",
 ]
 
 
