@@ -9,6 +9,7 @@ from tests.writes import partitioned_writes
 DEAL_FLIGHTS_OUT = [
     "flight_rule_violations",
     "stream_aircraft_state",
+    "stream_origin_daily_delays",
 ]
 
 
