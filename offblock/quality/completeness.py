@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.analytics.timetable import dated
 from offblock.functions.outcomes import present
-from offblock.operators.joins import join_lookup
+from offblock.operators.joins import join_sparse
 from offblock.plans.corrections import winners
 from offblock.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.sources.scratch import materialize
@@ -49,7 +49,7 @@ def corrected_columns(flights: DataFrame, corrections: DataFrame) -> DataFrame:
         f"'{name}', {name} <> new.{name}, {name} IS NULL, new.{name} IS NULL" for name in columns
     )
     return (
-        join_lookup(flights, materialize(restated), FLIGHT_KEY, "inner")
+        join_sparse(flights, materialize(restated), FLIGHT_KEY, "inner")
         .selectExpr(f"stack({len(columns)}, {comparisons})")
         .toDF("column_name", "differs", "was_null", "is_null")
         .groupBy("column_name")

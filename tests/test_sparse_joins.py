@@ -2,7 +2,10 @@
 
 import pytest
 
+from offblock import schemas
 from offblock.operators import joins
+from offblock.quality.completeness import corrected_columns
+from tests.builders import correction, flight, records_frame
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -14,3 +17,19 @@ def test_a_sparse_join_is_exact_even_with_a_crowded_filter(spark, configure, mon
     lookup = spark.range(40).selectExpr("nullif(id % 30, 3) AS key", "id AS value")
     expected = rows_of(rows.join(lookup, "key", how))
     assert_same_rows(joins.join_sparse(rows, lookup, ["key"], how), expected)
+
+
+def test_uncorrected_flights_stay_out_of_the_shuffle(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled, weigh = [], joins._heavy_buckets
+
+    def count_and_weigh(rows, bucket):
+        shuffled.append(rows.count())
+        return weigh(rows, bucket)
+
+    monkeypatch.setattr(joins, "_heavy_buckets", count_and_weigh)
+    flights = records_frame(spark, [flight(flightnum=number) for number in range(200)])
+    restated = records_frame(spark, [correction(1, 1, arrdelay=9)], schemas.FLIGHT_CORRECTIONS)
+    changed = corrected_columns(flights, restated).where("changed > 0")
+    assert_same_rows(changed, [("arrdelay", 1, 1, 0, 0)])
+    assert shuffled == [1]
