@@ -49,7 +49,7 @@ def refresh_months(
     warehouse.open("flights")
     flights = flown_in(warehouse.table("flights"), months)
     staged = stage(amend(flights) if amend else flights)
-    rows = arranged_fact(staged, read, fact_sizes(stage(flights), read))
+    rows = arranged_fact(staged, read, fact_sizes(staged, read))
     warehouse.overwrite_partitions(FACT, Arranged(rows), month_partitions(months))
 
 

@@ -1,13 +1,18 @@
 """A task's share of a clustered table does not grow with the table."""
 
 import datetime
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from offblock.plans.fact import FACT
+from offblock.plans.refresh import refresh_months
+from offblock.plans.sandbox import fact_warehouse
 from offblock.schemas import BIGINT, DATE, STRING, struct
 from offblock.session import small_frame
+from tests.builders import flight, records_frame, write_tables
 from tests.comparison import rows_of
+from tests.writes import partitioned_writes
 
 SIZES = struct(month_start=DATE, origin_airport_city=STRING, origin=STRING, count=BIGINT)
 
@@ -32,3 +37,14 @@ def test_a_large_month_is_sorted_by_several_tasks(spark):
     sizes = [(JULY, "Zeno", f"A{number}", 100_000) for number in range(50)]
     sizes.append((None, "Zeno", "AAA", 7))
     assert sorted(rows_per_task(spark, sizes)) == [7, *[1_000_000] * 5]
+
+
+def test_flights_that_a_refresh_adds_are_shared_between_tasks(spark, tmp_path):
+    warehouse = fact_warehouse(spark, write_tables(tmp_path, {"flights": [flight(year=2006)]}))
+    months = [JULY.replace(month=month) for month in (6, 7, 8)]
+    late = records_frame(spark, [flight(year=2007, month=start.month) for start in months] * 10)
+    with partitioned_writes() as written:
+        refresh_months(warehouse, months, amend=late.unionByName)
+    (arranged,) = written
+    assert list(Counter(rows_of(arranged.select(F.spark_partition_id()))).values()) == [10] * 3
+    assert warehouse.read(FACT).count() == 31
