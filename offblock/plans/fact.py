Stop rescanning flights in a refresh (refresh_fact_airports)

Symptom: Carrying a new airports list into the fact table scanned the flights eleven times.
Evidence: On 3.5 million flights the query read 53.0 million rows; finding the months took one pass, and sizing and rewriting them took five each, four of those for undated flights.
Fix: One count of the flights now finds the months and plans their files. Undated flights take one scan, and a table stored by month reads no month twice in a pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1813 -> 1969 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.97 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 680 -> 680 MB; at 6 GB of input CPU 12760 -> 12388 s, shuffle 19.31 -> 19.31 GB, spill 18.98 -> 19.16 GB, read 25.56 -> 11.99 GB, longest task 127 -> 125 s, peak JVM execution memory of a task 1712 -> 1276 MB; with hot keys, at 1 GB of input CPU 1708 -> 1685 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.02 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 680 -> 680 MB.

@@ -134,6 +134,12 @@ _UNDATED = [
     ),
 ]
 
+# The same as one test. Were it any longer, the JVM would not compile the code generated for a scan.
+_ANY_UNDATED = f"""
+    {_UNDATED[0]} OR dayofmonth IS NULL OR dayofmonth < 1 OR dayofmonth > 31
+    OR month IN (4, 6, 9, 11) AND dayofmonth > 30 OR month = 2 AND dayofmonth > 28
+"""
+
 
 def fact_rows(
     staged: DataFrame,
@@ -193,9 +199,13 @@ def _joined_after_shuffle(
     return _joined(rows, late, staged)
 
 
-def fact_sizes(staged: DataFrame, read: TableReader) -> DataFrame:
-    """About how many ``fact_rows`` each month and origin will have, without deriving them."""
-    flights = staged.groupBy(month_start().alias("month_start"), "origin").count()
+def fact_sizes(staged: DataFrame, read: TableReader, by: Sequence[str] = ()) -> DataFrame:
+    """About how many ``fact_rows`` each month and origin will have, without deriving them.
+
+    The counts are split further ``by`` these columns, so that the same pass finds their values.
+    """
+    further = [name for name in by if name.lower() != "origin"]
+    flights = staged.groupBy(month_start().alias("month_start"), "origin", *further).count()
     return flights.join(ORIGIN.lookup(read(ORIGIN.table)), "origin", "left")
 
 
@@ -242,20 +252,26 @@ def month_partitions(months: Months) -> list[Partition]:
     return [(month and month.isoformat(),) for month in months]
 
 
-def flown_in(flights: DataFrame, months: Months) -> DataFrame:
+def flown_in(flights: DataFrame, months: Months, partition_by: Collection[str] = ()) -> DataFrame:
     """The flights, before they are staged, that belong in one of ``months``.
 
     A scan can skip partitions and row groups only by plain tests on the stored columns. So the
-    real months are one scan, and each way in which a date can be impossible is another.
+    real months are one scan, and the undated flights another. No row group is skipped by
+    alternatives that involve a column of ``partition_by``, though. If a part of the date is one,
+    each length of month has its own scan, which leaves out the months that the others read.
     """
     real = [start for start in months if start]
     in_years = F.col("year").isin({start.year for start in real})
     in_season = F.col("month").isin({start.month for start in real})
-    exactly = _among("try_add(try_multiply(year, 12), month)", real)
-    tests = [in_years & in_season & exactly & F.expr(IS_REAL_DAY_SQL)]
-    if None in months:
-        tests += [F.expr(f"({test}) AND ({IS_REAL_DAY_SQL}) IS NOT TRUE") for test in _UNDATED]
-    return reduce(DataFrame.union, map(flights.where, tests))
+    is_listed = in_years & in_season & _among("try_add(try_multiply(year, 12), month)", real)
+    dated = flights.where(is_listed & F.expr(IS_REAL_DAY_SQL))
+    if None not in months:
+        return dated
+    undated = flights.where(f"({IS_REAL_DAY_SQL}) IS NOT TRUE")
+    if {"year", "month", "dayofmonth"}.isdisjoint(map(str.lower, partition_by)):
+        return dated.union(undated.where(_ANY_UNDATED))
+    elsewhere = undated.where(~is_listed.eqNullSafe(True))
+    return reduce(DataFrame.union, map(elsewhere.where, _UNDATED), flights.where(is_listed))
 
 
 def _among(month_number: str, months: Months) -> Column:

@@ -26,30 +26,37 @@ from offblock.sources.tables import Arranged
 from offblock.sources.warehouse import Warehouse
 
 
-def months_of(flights: DataFrame) -> Months:
-    """The months that these flights fall in. The calendar bounds their number."""
-    return {month for (month,) in flights.select(month_start(flight_date())).distinct().collect()}
+def months_of(flights: DataFrame, date: str | None = None) -> Months:
+    """The months that these flights fall in. The calendar bounds their number.
+
+    ``date`` may name a column to go by in place of year, month and day.
+    """
+    starts = flights.select(month_start(date or flight_date()))
+    return {month for (month,) in starts.distinct().collect()}
 
 
 def refresh_months(
     warehouse: Warehouse,
     months: Months,
     amend: Callable[[DataFrame], DataFrame] | None = None,
+    sizes: DataFrame | None = None,
     **dimensions: DataFrame,
 ) -> None:
     """Derive these months of the fact table anew, and leave the files of all others alone.
 
     ``amend`` may change those months' flights on the way, and ``dimensions`` stand in for the
-    warehouse tables of the same names.
+    warehouse tables of the same names. A caller that has the ``fact_sizes`` of these months, or of
+    more, saves a pass over the flights by giving them as ``sizes``.
     """
 
     def read(name: str) -> DataFrame:
         return dimensions[name] if name in dimensions else warehouse.table(name)
 
-    warehouse.open("flights")
-    flights = flown_in(warehouse.table("flights"), months)
+    stored = warehouse.open("flights")
+    flights = flown_in(warehouse.table("flights"), months, stored.partition_by if stored else ())
     staged = stage(amend(flights) if amend else flights)
-    rows = arranged_fact(staged, read, fact_sizes(staged, read))
+    sizes = fact_sizes(staged, read) if sizes is None else sizes.where(in_months(months))
+    rows = arranged_fact(staged, read, sizes)
     warehouse.overwrite_partitions(FACT, Arranged(rows), month_partitions(months))
 
 
@@ -127,7 +134,22 @@ def refresh_airports(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
         return uses(warehouse.read(FACT)).groupBy("iata").agg(F.count("*").alias(name))
 
     before = materialize(usage("fact_rows_before"))
-    refresh_months(warehouse, months_of(uses(warehouse.table("flights"))), airports=edition)
+    if not changed.isEmpty():
+        _refresh_months_using(warehouse, changed, edition)
     warehouse.replace(DIMENSION_TABLES["airports"], edition)
     report = changed.join(before, "iata", "left").join(usage("fact_rows_after"), "iata", "left")
     return report.fillna(0)
+
+
+def _refresh_months_using(warehouse: Warehouse, changed: DataFrame, edition: DataFrame) -> None:
+    """One count of the flights finds the months that use a changed code, and plans their files."""
+    staged = stage(warehouse.table("flights"))
+
+    def marked(rows: DataFrame, end: str) -> DataFrame:
+        marks = changed.selectExpr(f"iata AS {end}", f"true AS {end}_changed")
+        return join_lookup(rows, marks, [end], weigh=staged)
+
+    counted = fact_sizes(marked(staged, "dest"), lambda _: edition, by=["dest_changed"])
+    sizes = materialize(marked(counted, "origin"))
+    months = months_of(sizes.where("origin_changed OR dest_changed"), "month_start")
+    refresh_months(warehouse, months, sizes=sizes, airports=edition)

@@ -23,6 +23,8 @@ from offblock.sources.warehouse import Warehouse
 from tests.builders import DIMENSIONS, correction, data_files, flight, records_frame, write_tables
 from tests.comparison import assert_same_rows, plan_of, rows_of, scanned_folders
 from tests.faults import stopping_at, tearing_record
+from tests.scans import counting_scans
+from tests.writes import partitioned_writes
 
 JUNE, JULY, AUGUST = (datetime.date(2007, month, 1) for month in (6, 7, 8))
 
@@ -214,6 +216,54 @@ def test_a_stopped_airport_refresh_can_be_repeated(spark, tmp_path, warehouse):
     assert pq.read_table(tmp_path / "input/airports.parquet").num_rows == 3
 
 
+def test_an_airport_refresh_scans_for_counts_dated_and_undated_flights(spark, tmp_path, warehouse):
+    give_sources(warehouse, tmp_path, [flight(), flight(dayofmonth=32), flight(year=None)])
+    rebuild_fact(warehouse)
+    edition = records_frame(spark, DIMENSIONS["airports"][1:], schemas.AIRPORTS)
+    with counting_scans() as scans:
+        refresh.refresh_airports(warehouse, edition)
+    assert scans["flights"] == 3
+    with counting_scans() as scans_without_changes:
+        refresh.refresh_airports(warehouse, edition)
+    assert scans_without_changes["flights"] == 0
+    assert_fact_is_current(warehouse)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_an_airport_refresh_bears_null_and_repeated_keys(
+    spark, tmp_path, warehouse, configure, broadcast_limit
+):
+    flights = [
+        flight(month=6, origin=None, dest=None),
+        flight(month=6, dayofmonth=31),
+        *[flight(origin=None, dest="CCC")] * 2,
+        flight(month=8, origin="CCC", dest=None),
+        flight(year=None, origin="CCC", dest="CCC"),
+    ]
+    give_sources(warehouse, tmp_path, flights)
+    rebuild_fact(warehouse)
+    june = month_files(tmp_path, JUNE)
+    listed = [*DIMENSIONS["airports"], DIMENSIONS["airports"][2], {"iata": None, "city": "A"}]
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    report = refresh.refresh_airports(warehouse, records_frame(spark, listed, schemas.AIRPORTS))
+    assert_same_rows(report, [("CCC", "changed", 1, 2, 4, 10)])
+    assert_fact_is_current(warehouse)
+    assert month_files(tmp_path, JUNE) == june
+
+
+def test_a_refresh_with_undated_flights_scans_each_stored_month_once(spark, tmp_path, warehouse):
+    days = [(7, 2), (7, 32), (7, None), (8, 0), (6, 30), (6, 31), (2, 29), (13, 1), (None, 1)]
+    flights = [flight(month=month, dayofmonth=day) for month, day in days]
+    give_sources(warehouse, tmp_path, [])
+    warehouse.replace(FLIGHTS_TABLE, records_frame(spark, flights))
+    warehouse.create(FACT)
+    with partitioned_writes() as written:
+        refresh.refresh_months(warehouse, [JULY, None])
+    folders = re.findall(r"\((\d+) paths\)[^\n]*PartitionFilters: \[[^\]]", plan_of(written[0]))
+    assert sum(map(int, folders)) == len({month for month, _ in days})
+    assert_same_rows(warehouse.read(FACT).select("month_start"), [(JULY,), *[(None,)] * 7])
+
+
 @pytest.mark.parametrize(("target_bytes", "files"), [(45_000, 2), (100_000, 1)])
 def test_reclustering_keeps_the_rows_in_few_files(spark, tmp_path, warehouse, target_bytes, files):
     give_sources(warehouse, tmp_path, [])
