@@ -116,11 +116,14 @@ def airport_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_airports(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
+def refresh_airports(
+    warehouse: Warehouse, edition: DataFrame, *, count_facts: bool = True
+) -> DataFrame:
     """Carry a new airports list into the months that use a changed code, and report per code.
 
     The airports table is replaced last. Until then a repeated run finds the same changes, so a
-    stop on the way leaves no month with stale details.
+    stop on the way leaves no month with stale details. Without ``count_facts``, the report lacks
+    the codes' fact rows before and after, which take a scan of the fact table each.
     """
     warehouse.require(FACT.name)
     warehouse.open("flights")
@@ -133,10 +136,12 @@ def refresh_airports(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     def usage(name: str) -> DataFrame:
         return uses(warehouse.read(FACT)).groupBy("iata").agg(F.count("*").alias(name))
 
-    before = materialize(usage("fact_rows_before"))
+    before = materialize(usage("fact_rows_before")) if count_facts else None
     if not changed.isEmpty():
         _refresh_months_using(warehouse, changed, edition)
     warehouse.replace(DIMENSION_TABLES["airports"], edition)
+    if not count_facts:
+        return changed
     report = changed.join(before, "iata", "left").join(usage("fact_rows_after"), "iata", "left")
     return report.fillna(0)
 

@@ -16,6 +16,7 @@ from offblock.session import small_frame
 from offblock.sources import csv_lines
 from offblock.sources.feeds import FLIGHT_FEED, YEARLY_SUFFIX
 from offblock.sources.lake import QUARANTINE_SCHEMA, lake_rows
+from offblock.sources.scratch import materialize
 from offblock.sources.storage import Storage
 from offblock.sources.warehouse import Warehouse
 
@@ -57,11 +58,13 @@ def grow_fact(flights: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter
     def append(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         staged, read = stage(batch), warehouse.table
-        facts = arranged_fact(staged, read, fact_sizes(staged, read))
+        # Every pass over a batch reads all its columns, so one count plans both tables' writes.
+        sizes = materialize(fact_sizes(staged, read, by=source.partition_by))
+        facts = arranged_fact(staged, read, sizes)
         warehouse.append_once(
             f"{stream}-{number}",
-            (source, source.arrange(batch), source.partitions_of(batch)),
-            (FACT, facts, month_partitions(months_of(batch))),
+            (source, source.arrange(batch), source.partitions_of(sizes)),
+            (FACT, facts, month_partitions(months_of(sizes, "month_start"))),
         )
 
     return [flights.writeStream.foreachBatch(append)]

@@ -51,7 +51,7 @@ def maintain_live_warehouse(spark: SparkSession, data_dir: str, live_from: int =
     replay(flights.where(f"NOT {is_history}"), grow, new_folder(spark, "stream"))
     winners = merge_corrections(warehouse, data.table("flight_corrections"))
     refresh.refresh_months(warehouse, refresh.months_of(winners))
-    refresh.refresh_airports(warehouse, ingest_airports(spark, data_dir))
+    refresh.refresh_airports(warehouse, ingest_airports(spark, data_dir), count_facts=False)
     return published(warehouse.read(FACT))
 
 

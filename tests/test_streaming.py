@@ -14,6 +14,7 @@ from offblock.sources.catalog import Catalog
 from offblock.sources.dataset import Dataset
 from offblock.sources.lake import ACCEPTED, REJECTED
 from offblock.streaming import appends, arrivals, boards
+from offblock.streaming.queries import maintain_live_warehouse
 from tests.builders import (
     DIMENSIONS,
     Download,
@@ -27,6 +28,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tests.faults import Stopped, stopping_at, tearing_record
+from tests.scans import counting_scans
 
 
 def deliver(spark, folder: Path, job: arrivals.Job, schema, *records: dict) -> None:
@@ -70,6 +72,34 @@ def test_a_replayed_batch_adds_no_fact_rows(spark, tmp_path, warehouse):
     assert_same_rows(fact, [(1990, "Zeno"), (2007, "Zeno"), (2007, "Zeno")])
 
 
+def test_a_batch_of_odd_flights_is_read_to_count_it_and_once_per_table(spark, tmp_path, warehouse):
+    lists = DIMENSIONS | {"airports": [*DIMENSIONS["airports"], {"iata": "CCC"}, {"iata": None}]}
+    data = Dataset(spark, write_tables(tmp_path / "input", lists))
+    expose_sources(warehouse, data, DIMENSION_TABLES)
+    undated = [flight(year=None), flight(month=13), flight(month=2, dayofmonth=30)]
+    flights = [*undated, *[flight(origin=None)] * 2, flight(year=1, origin="CCC")]
+    write_records(tmp_path / "inbox/odd.parquet", flights)
+    write_records(tmp_path / "inbox/empty.parquet", [])
+    arriving = arrivals.watch(spark, str(tmp_path / "inbox"), schemas.FLIGHTS, files_per_batch=1)
+    (writer,) = appends.grow_fact(arriving, warehouse)
+    job = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    job.awaitTermination()
+
+    stored = warehouse.table("flights").select("year", "month")
+    assert_same_rows(stored, [(one["year"], one["month"]) for one in flights])
+    years = warehouse.read(FACT).selectExpr("year(month_start)")
+    assert_same_rows(years, zip([None, None, None, 2007, 2007, 1, 1]))
+    assert sum(batch.numInputRows for batch in job.recentProgress) == 3 * len(flights)
+
+
+def test_upkeep_of_a_live_warehouse_never_scans_the_fact_table(spark, tmp_path):
+    tables = write_tables(tmp_path, DIMENSIONS | {"flights": [flight(year=2006)]})
+    with counting_scans() as scans:
+        facts = maintain_live_warehouse(spark, tables)
+    assert_same_rows(facts.select("origin", "origin_airport_city"), [("AAA", None)])
+    assert scans["flights"] and not scans[FACT.name]
+
+
 def test_streamed_flights_outlast_corrections_refreshes_and_rebuilds(spark, tmp_path, warehouse):
     def assert_facts(city: str, *delays: float) -> None:
         facts = warehouse.read(FACT).select("flightnum", "arrdelay_filled", "origin_airport_city")
