@@ -21,35 +21,49 @@ _BOOKKEEPING = {
 }
 
 _LISTED = struct(
-    object_name=STRING,
+    counted_in=STRING,
     place=BIGINT,
+    object_name=STRING,
     column_name=STRING,
     object_kind=STRING,
     data_type=STRING,
     description=STRING,
 )
-_COUNTED = struct(object_name=STRING, row_count=BIGINT, place=BIGINT, present=BIGINT)
+_COUNTED = struct(counted_in=STRING, row_count=BIGINT, place=BIGINT, present=BIGINT)
 
 
 def data_dictionary(warehouse: Warehouse, without: Collection[str] = ()) -> DataFrame:
-    """Type, description, rows and nulls of every column, from one scan of each table and view."""
+    """Type, description, rows and nulls of every column, from one scan of each object at most.
+
+    A table needs no scan of its own if a view shows all its rows and columns unchanged.
+    """
     spark = warehouse.spark
-    listed, counted = [], [small_frame(spark, [], _COUNTED)]
+    objects, views = {}, []
     for entry in spark.catalog.listTables(warehouse.database):
         if entry.isTemporary or entry.name in without:
             continue
         rows, hidden = warehouse.table(entry.name), _BOOKKEEPING.get(entry.name, ())
-        fields = [field for field in rows.schema if field.name not in hidden]
-        kind = "view" if entry.tableType == "VIEW" else "table"
-        for place, field in enumerate(fields):
+        shown = [identifier(column) for column in rows.columns if column not in hidden]
+        objects[entry.name] = rows.selectExpr(*shown)
+        if entry.tableType == "VIEW":
+            views.append(entry.name)
+
+    listed, counted = [], [small_frame(spark, [], _COUNTED)]
+    for name, rows in objects.items():
+        kind, source = "view" if name in views else "table", name
+        if kind == "table":
+            source = next((view for view in views if _shows_whole(objects[view], rows)), name)
+        for field in rows.schema:
+            place = objects[source].columns.index(field.name)
             details = field.dataType.simpleString(), field.metadata.get("comment")
-            listed.append((entry.name, place, field.name.lower(), kind, *details))
-        present = ", ".join(f"count({identifier(field.name)})" for field in fields)
-        totals = rows.selectExpr("count(*) AS row_count", f"array({present}) AS present")
-        counted.append(totals.select(F.lit(entry.name), "row_count", F.posexplode("present")))
+            listed.append((source, place, name, field.name.lower(), kind, *details))
+        if source == name:
+            present = ", ".join(f"count({identifier(column)})" for column in rows.columns)
+            totals = rows.selectExpr("count(*) AS row_count", f"array({present}) AS present")
+            counted.append(totals.select(F.lit(name), "row_count", F.posexplode("present")))
     return (
         reduce(DataFrame.union, counted)
-        .join(small_frame(spark, listed, _LISTED), ["object_name", "place"])
+        .join(small_frame(spark, listed, _LISTED), ["counted_in", "place"])
         .selectExpr(
             "object_name",
             "column_name",
@@ -60,3 +74,13 @@ def data_dictionary(warehouse: Warehouse, without: Collection[str] = ()) -> Data
             "description",
         )
     )
+
+
+def _shows_whole(view: DataFrame, table: DataFrame) -> bool:
+    """Whether the planner finds that reading the table's columns from the view is the same."""
+
+    def plan(rows: DataFrame):
+        whole_rows = rows.selectExpr(f"struct({', '.join(map(identifier, table.columns))})")
+        return whole_rows._jdf.queryExecution().optimizedPlan()
+
+    return set(table.columns) <= set(view.columns) and plan(view).sameResult(plan(table))

@@ -1,8 +1,18 @@
 """The data dictionary of a reopened warehouse against counts from SQL."""
 
+import pytest
+
 from offblock import statements
+from offblock.plans.load import FLIGHTS_TABLE
+from offblock.plans.staging import IMPOSSIBLE_DATES_VIEW, STAGING_VIEW, publish_staging_view
+from offblock.quality.dictionary import data_dictionary
 from offblock.quality.queries import reopen_warehouse
-from tests.comparison import connect, rows_of
+from offblock.sources.catalog import DATABASE
+from offblock.sources.tables import Table
+from offblock.sources.warehouse import Warehouse
+from tests.builders import flight, frame, records_frame
+from tests.comparison import assert_same_rows, connect, rows_of
+from tests.scans import scanned_tables
 
 
 def test_every_object_is_found_with_its_types_and_counts(spark, odd_dir):
@@ -30,3 +40,30 @@ def test_empty_objects_are_listed_too(spark, empty_dir):
     found = rows_of(reopen_warehouse(spark, empty_dir))
     assert len({row[0] for row in found}) == 8
     assert {row[4:6] for row in found} == {(0, 0)}
+
+
+def test_flights_are_counted_in_the_scan_of_their_staging_view(spark, warehouse):
+    flights = [*[flight(tailnum=None)] * 2, flight(year=None, tailnum=""), flight(month=13)]
+    warehouse.replace(FLIGHTS_TABLE, records_frame(spark, flights))
+    publish_staging_view(warehouse)
+    found = data_dictionary(Warehouse.reopen(spark, warehouse.location))
+    tails = found.where("column_name = 'tailnum'").select("object_name", "row_count", "null_count")
+    views = [(STAGING_VIEW, 4, 2), (IMPOSSIBLE_DATES_VIEW, 1, 0)]
+    assert_same_rows(tails, [("flights", 4, 2), *views])
+    assert scanned_tables(found) == {"flights": len(views)}
+
+
+@pytest.mark.parametrize(
+    ("query", "counts"),
+    [
+        ("SELECT code FROM {} WHERE code = 'A'", (2, 0)),
+        ("SELECT DISTINCT code FROM {}", (2, 1)),
+        ("SELECT nullif(code, 'A') AS code FROM {}", (3, 3)),
+    ],
+)
+def test_a_view_that_changes_rows_lends_its_table_no_counts(spark, warehouse, query, counts):
+    codes = frame(spark, zip(["A", "A", None]), "code string")
+    warehouse.replace(Table("codes", codes.schema), codes)
+    warehouse.define_view("shown", query.format(f"{DATABASE}.codes"), {"code": "A code"})
+    found = data_dictionary(warehouse).select("object_name", "row_count", "null_count")
+    assert_same_rows(found, [("codes", 3, 1), ("shown", *counts)])
